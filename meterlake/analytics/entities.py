@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.names import site_of
 from meterlake.operators.components import connected_components
+from meterlake.operators.lookup import attach
 from meterlake.operators.runs import collapse_runs
-from meterlake.operators.skew import attach
 from meterlake.operators.timeline import with_position
 from meterlake.workspace import materialize
 
@@ -87,7 +87,7 @@ def lineage(bronze: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count("*").alias("family_size"), F.min(newest_first)["node"].alias("current_id"))
     )
-    return attach(members, materialize(families), ["component"]).select(
+    return attach(members, families, ["component"]).select(
         F.col("node").alias("entity_id"),
         F.col("component").alias("family_id"),
         "family_size",

@@ -137,8 +137,8 @@ def weekly_profile(bronze: DataFrame) -> DataFrame:
     cell = ["entity_id", "weekday", "hour_of_day"]
     when = {"weekday": iso_weekday(utc_day("timestamp")), "hour_of_day": utc_hour("timestamp")}
 
-    def profile(samples: DataFrame, rank: Ranker) -> DataFrame:
-        readings = one_per_instant(samples).withColumns(when).drop("timestamp")
+    def profile(readings: DataFrame, rank: Ranker) -> DataFrame:
+        readings = readings.withColumns(when).drop("timestamp")
         readings = rank(readings, ["entity_id"], "watts", standby=lambda count: F.ceil(count / 10))
         readings = rank(readings, cell, "watts", lower=lower_middle, upper=upper_middle)
         return readings.groupBy(*cell).agg(
@@ -148,7 +148,7 @@ def weekly_profile(bronze: DataFrame) -> DataFrame:
             F.max("standby").alias("standby_watts"),
         )
 
-    return using_ranks(samples_of(bronze, POWER), ["entity_id"], profile)
+    return using_ranks(samples_of(bronze, POWER), ["entity_id"], one_per_instant, profile)
 
 
 def appliance_runs(
@@ -157,7 +157,12 @@ def appliance_runs(
     """The periods in which an entity kept drawing at least ``on_watts``."""
     readings = readings_of(bronze, POWER).withColumn("on", F.when(F.col("watts") >= on_watts, True))
     runs = collapse_runs(
-        readings, ["entity_id"], "timestamp", "on", value="watts", max_pause_seconds=max_pause_seconds
+        readings,
+        ["entity_id"],
+        "timestamp",
+        "on",
+        value="watts",
+        max_pause_seconds=max_pause_seconds,
     )
     return runs.select(
         "entity_id",

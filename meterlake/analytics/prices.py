@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import finite
 from meterlake.functions.times import periods_of
-from meterlake.schemas import DOUBLE, schema_of
 from meterlake.sources.price_responses import AMOUNTS, PAIR
 
 
@@ -88,14 +87,19 @@ def moving_averages(days: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFra
 
     The recursion has no window function, and its closed form overflows on long histories.
     """
-    closes = days.select(*PAIR, "fecha", "close")
-    names = {f"ema_{span}": span for span in spans}
 
-    def smooth(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("fecha")
-        for name, span in names.items():
-            series[name] = series["close"].ewm(span=span, adjust=False).mean()
-        return series
+    @F.pandas_udf("array<double>")
+    def smooth(histories: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series(
+            pd.Series(closes).ewm(span=span, adjust=False).mean().to_numpy()
+            for closes, span in zip(histories, spans)
+        )
 
-    schema = schema_of(closes.schema, **dict.fromkeys(names, DOUBLE))
-    return closes.groupBy(*PAIR).applyInPandas(smooth, schema)
+    averages = {f"ema_{span}": smooth("close", F.lit(span)) for span in spans}
+    return (
+        days.groupBy(*PAIR)
+        .agg(F.sort_array(F.collect_list(F.struct("fecha", "close"))).alias("history"))
+        .select(*PAIR, "history.fecha", "history.close")
+        .withColumns(averages)
+        .select(*PAIR, F.inline(F.arrays_zip("fecha", "close", *averages)))
+    )

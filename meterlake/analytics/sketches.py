@@ -10,7 +10,7 @@ from meterlake.functions.names import is_electrical
 from meterlake.functions.numbers import is_finite_number
 from meterlake.functions.times import periods_of
 from meterlake.schemas import DAY, LONG, TEXT, schema_of
-from meterlake.sinks.partitions import WriteReport, replace_partitions
+from meterlake.sinks.partitions import WriteReport, dealt_out, replace_partitions
 from meterlake.sources.tables import read_table
 
 ENTITY_SKETCHES = schema_of(date=DAY, device_class_str=TEXT, row_count=LONG, sketch=BinaryType())
@@ -46,7 +46,7 @@ def store_entity_sketches(bronze: DataFrame, path: str) -> WriteReport:
         .groupBy("date", "device_class_str")
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
-    return replace_partitions(sketches, path, "date", check_empty=False, small_partitions=True)
+    return replace_partitions(sketches, path, "date", arrange=dealt_out, check_empty=False)
 
 
 def active_entities(spark: SparkSession, sketch_path: str) -> DataFrame:

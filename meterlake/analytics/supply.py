@@ -25,13 +25,13 @@ def voltage_excursions(bronze: DataFrame, sag: float = 0.9, swell: float = 1.1)
     volts, usual = F.col("volts"), F.col("usual_volts")
     kind = F.when(volts < sag * usual, "sag").when(volts > swell * usual, "swell")
 
-    def episodes(samples: DataFrame, rank: Ranker) -> DataFrame:
-        readings = rank(one_per_instant(samples), ["entity_id"], "volts", usual_volts=lower_middle)
-        labelled = readings.withColumn("kind", kind)
-        return collapse_runs(labelled, ["entity_id", "usual_volts"], "timestamp", "kind", value="volts")
+    def episodes(readings: DataFrame, rank: Ranker) -> DataFrame:
+        ranked = rank(readings, ["entity_id"], "volts", usual_volts=lower_middle)
+        labelled, sensor = ranked.withColumn("kind", kind), ["entity_id", "usual_volts"]
+        return collapse_runs(labelled, sensor, "timestamp", "kind", value="volts")
 
     extreme = F.when(F.col("kind") == "sag", F.col("min_value")).otherwise(F.col("max_value"))
-    return using_ranks(samples_of(bronze, VOLTAGE), ["entity_id"], episodes).select(
+    return using_ranks(samples_of(bronze, VOLTAGE), ["entity_id"], one_per_instant, episodes).select(
         "entity_id",
         "started_at",
         "ended_at",

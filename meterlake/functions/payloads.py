@@ -1,10 +1,16 @@
-"""Checks on JSON text and values."""
+"""Parsing JSON bodies, and checks on the values in them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
 
 def is_one_json_object(text: Column) -> Column:
     """Whether the text is one complete JSON object with nothing after it; false for null.
@@ -15,13 +21,28 @@ def is_one_json_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{") & F.json_array_length(in_list).eqNullSafe(2)
 
 
-def json_kind(value: Column) -> Column:
-    """Kind of a variant: string, number, boolean, array or object; null for a JSON null."""
-    initial = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(initial == '"', "string")
-        .when(initial.isin("t", "f"), "boolean")
-        .when(initial == "[", "array")
-        .when(initial == "{", "object")
-        .when(initial != "n", "number")
+def with_payload(responses: DataFrame, members: str) -> DataFrame:
+    """Add ``payload``: the ``members`` of the body, or null unless it is one whole JSON object.
+
+    A member or list element of another kind than declared is null, and its neighbours are kept.
+    The typed parser, which reads a body once, gives up the whole list around such a value. So only
+    those few bodies are parsed again as variants, which can be converted value by value.
+    """
+    body, struct = F.col("body"), f"struct<{members}>"
+    in_list = F.concat(F.lit('{"values":['), body, F.lit(",{}]}"))
+    typed = F.from_json(in_list, f"values array<{struct}>, misfit string", _STRICT_JSON)
+    fits = F.col("_typed.misfit").isNull() & (F.array_size("_typed.values") == 2)
+    payload = F.when(fits, F.get("_typed.values", 0)).when(
+        is_one_json_object(body), F.try_variant_get(F.try_parse_json(body), "$", struct)
     )
+    return responses.withColumn("_typed", typed).withColumn("payload", payload).drop("_typed")
+
+
+def variant_type(value: Column) -> Column:
+    """The name of the type that a variant holds; null for a JSON null."""
+    return F.nullif(F.schema_of_variant(value), F.lit("VOID"))
+
+
+def is_number_type(type_name: Column) -> Column:
+    """Whether a :func:`variant_type` is that of an unquoted JSON number."""
+    return type_name.isin("BIGINT", "DOUBLE") | type_name.startswith("DECIMAL")

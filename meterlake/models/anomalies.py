@@ -32,14 +32,15 @@ def power_anomalies(
     def middle_if_enough(count: Column) -> Column:
         return F.when(count >= min_history, lower_middle(count))
 
-    def scored(samples: DataFrame, rank: Ranker) -> DataFrame:
-        readings = one_per_instant(samples).withColumn("hour_of_day", utc_hour("timestamp"))
+    def scored(readings: DataFrame, rank: Ranker) -> DataFrame:
+        readings = readings.withColumn("hour_of_day", utc_hour("timestamp"))
         readings = readings.withColumn("past", F.when(is_history, F.col("watts")))
         readings = rank(readings, keys, "past", expected_watts=middle_if_enough)
         readings = readings.withColumn("past", F.when(is_history, deviation))
         readings = rank(readings, keys, "past", spread=lower_middle)
         score = deviation / (_MAD_TO_SIGMA * F.col("spread") + _NOISE_FLOOR_WATTS)
-        return readings.select("entity_id", "timestamp", "watts", "expected_watts", score.alias("score"))
+        shown = ("entity_id", "timestamp", "watts", "expected_watts")
+        return readings.select(*shown, score.alias("score"))
 
-    readings = using_ranks(samples_of(bronze, POWER), ["entity_id"], scored)
+    readings = using_ranks(samples_of(bronze, POWER), ["entity_id"], one_per_instant, scored)
     return readings.where(~is_history & (F.round("score", 6) > threshold))

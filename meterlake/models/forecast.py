@@ -2,7 +2,7 @@
 
 The forecast for an hour is the median of the same hour on earlier days of the same kind, working
 day or weekend. A median minimises absolute error and ignores spikes. Where too few such hours were
-seen, the same hour on any day stands in, and after that the entity's overall median.
+seen, the same hour on any day stands in, and after that the median over the entity's hours.
 """
 
 from __future__ import annotations
@@ -23,35 +23,42 @@ def _routine() -> dict[str, Column]:
     return {"hour_of_day": utc_hour(start), "weekend": is_weekend(utc_day(start))}
 
 
-def _level(*columns: str) -> Column:
-    return F.concat_ws("/", *columns)
+def _median(values: Column) -> Column:
+    """The median of a list that is not empty."""
+    ascending, size = F.sort_array(values), F.size(values)
+    return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2
 
 
 def fit_routines(history: DataFrame, min_hours: int = 48) -> DataFrame:
-    """One row per entity with enough history: its mean, and its median at every level of detail."""
-    overall = F.col("hour_of_day").isNull()
-    trusted = F.col("weekend").isNull() | (F.col("hours") >= _MIN_DAYS_OF_A_KIND)
-    detail = ["entity_id", "hour_of_day", "weekend"]
-    entry = F.struct(_level("hour_of_day", "weekend"), "median")
+    """One row per entity with enough history: its mean, and its usual power at each hour of day.
+
+    The lists hold one value per day, so the calendar bounds them.
+    """
+    watts, weekend = F.col("mean_watts"), F.col("weekend")
+
+    def usual_on(days: str) -> Column:
+        has_enough = F.size(days) >= _MIN_DAYS_OF_A_KIND
+        return F.when(has_enough, _median(F.col(days))).otherwise(F.col("any_day")).alias(days)
+
+    usual = F.struct(usual_on("working_days"), usual_on("weekends"))
     return (
         hourly_power(history)
         .withColumns(_routine())
         .repartition("entity_id")
-        .withColumn("depth", F.explode(F.lit([0, 1, 2])))
-        .withColumn("hour_of_day", F.when(F.col("depth") >= 1, F.col("hour_of_day")))
-        .withColumn("weekend", F.when(F.col("depth") >= 2, F.col("weekend")))
-        .groupBy(*detail)
+        .groupBy("entity_id", "hour_of_day")
         .agg(
             F.count("*").alias("hours"),
-            F.avg("mean_watts").alias("mean"),
-            F.median("mean_watts").alias("median"),
+            F.sum(watts).alias("watt_hours"),
+            F.collect_list(F.when(~weekend, watts)).alias("working_days"),
+            F.collect_list(F.when(weekend, watts)).alias("weekends"),
         )
-        .where(trusted)
+        .withColumn("any_day", _median(F.concat("working_days", "weekends")))
         .groupBy("entity_id")
         .agg(
-            F.max(F.when(overall, F.col("hours"))).alias("hours"),
-            F.max(F.when(overall, F.col("mean"))).alias("baseline_watts"),
-            F.map_from_entries(F.collect_list(entry)).alias("medians"),
+            F.sum("hours").alias("hours"),
+            (F.sum("watt_hours") / F.sum("hours")).alias("baseline_watts"),
+            F.map_from_entries(F.collect_list(F.struct("hour_of_day", usual))).alias("usual"),
+            _median(F.collect_list("any_day")).alias("any_hour"),
         )
         .where(F.col("hours") >= min_hours)
     )
@@ -60,12 +67,13 @@ def fit_routines(history: DataFrame, min_hours: int = 48) -> DataFrame:
 def predict(routines: DataFrame, start: datetime, hours: int) -> DataFrame:
     """Each entity's forecast for ``hours`` from the hour that holds ``start``."""
     first = time_slot(F.lit(start), HOUR)
-    levels = (_level("hour_of_day", "weekend"), _level("hour_of_day"), _level())
-    prediction = F.coalesce(*(F.try_element_at("medians", level) for level in levels))
+    usual = F.try_element_at("usual", "hour_of_day")
+    on_such_a_day = F.when(F.col("weekend"), usual["weekends"]).otherwise(usual["working_days"])
+    prediction = F.coalesce(on_such_a_day, "any_hour").alias("predicted_watts")
     return (
         routines.withColumn("hour", F.explode(F.sequence(first, first + hours - 1)))
         .withColumns(_routine())
-        .select("entity_id", "hour", "baseline_watts", prediction.alias("predicted_watts"))
+        .select("entity_id", "hour", "baseline_watts", prediction)
     )
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.skew import attach
+from meterlake.operators.lookup import Lookup
 from meterlake.schemas import DOUBLE, INT, LONG, schema_of
 from meterlake.workspace import materialize
 
@@ -74,17 +74,16 @@ def clip_across_tasks(
         return F.abs(F.col(number) - F.col("mean_value")) > F.col("reach")
 
     unsettled = outside("min_value") | outside("max_value")
-    state = materialize(
-        rows.groupBy(*keys)
-        .agg(*statistics())
-        .withColumns({"reading_count": F.col("kept_count"), "passes": F.lit(0)})
-    )
-    while not state.where(unsettled).isEmpty():
+    unclipped = {"reading_count": F.col("kept_count"), "passes": F.lit(0)}
+    state = Lookup.of(rows.groupBy(*keys).agg(*statistics()).withColumns(unclipped), keys)
+    while not state.rows.where(unsettled).isEmpty():
         narrowed = (
-            attach(rows, state.where(unsettled), keys)
+            state.where(unsettled)
+            .attach(rows)
             .where(F.col(value).between(F.col("min_value"), F.col("max_value")) & ~outside(value))
             .groupBy(*keys, "reading_count", (F.col("passes") + 1).alias("passes"))
             .agg(*statistics())
         )
-        state = materialize(state.where(~unsettled).unionByName(narrowed).hint("rebalance"))
-    return state.select(*keys, *_OUTCOME.names)
+        groups = state.rows.where(~unsettled).unionByName(narrowed)
+        state = Lookup.of(groups.hint("rebalance"), keys)
+    return state.rows.select(*keys, *_OUTCOME.names)

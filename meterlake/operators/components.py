@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.skew import attach, by_group_size
+from meterlake.operators.lookup import attach
+from meterlake.operators.skew import by_group_size
 from meterlake.workspace import materialize
 
 
@@ -49,8 +50,7 @@ def _union_find(memberships: DataFrame) -> DataFrame:
 
 def _least_per_key(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Add ``least``, the key's least ``column``, without gathering the rows of a hub."""
-    least = materialize(rows.groupBy(*keys).agg(F.min(column).alias("least")))
-    return attach(rows, least, keys)
+    return attach(rows, rows.groupBy(*keys).agg(F.min(column).alias("least")), keys)
 
 
 def _as_edges(rows: DataFrame, high: str, low: str) -> DataFrame:
@@ -61,7 +61,7 @@ def _as_edges(rows: DataFrame, high: str, low: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of the node and its neighbours."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    moved = attach(edges, materialize(least), ["low"], "left")
+    moved = attach(edges, least, ["low"], "left")
     return _as_edges(moved.withColumn("least", F.coalesce("least", "low")), "high", "least")
 
 

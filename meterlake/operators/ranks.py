@@ -9,7 +9,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.skew import attach, by_group_size
+from meterlake.operators.lookup import attach
+from meterlake.operators.skew import Transform, by_group_size
 from meterlake.workspace import materialize
 
 # Maps a group's row count to a position in ascending order, counted from 1.
@@ -61,9 +62,9 @@ def rank_by_counting(
     """A :class:`Ranker` for groups of any size. Null values take no position.
 
     Rows are counted per narrow band of values. The running count of the bands tells which band
-    holds a position, and only the distinct values of that band are sorted.
+    holds a position, and only the distinct values of that band are sorted. The rows are read three
+    times, so they should come from a stored table.
     """
-    rows = materialize(rows)
     number = F.col(value)
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
     banded = rows.where(number.isNotNull()).select(*keys, value, band.alias("_band"))
@@ -83,28 +84,31 @@ def rank_by_counting(
     )
     by_value = Window.partitionBy(*keys, "_band").orderBy(value)
     found = (
-        attach(banded, materialize(wanted_bands), [*keys, "_band"])
+        attach(banded, wanted_bands, [*keys, "_band"])
         .groupBy(*keys, "_band", "_below", "_size", value)
         .count()
         .withColumn("_below", F.col("_below") + F.sum("count").over(by_value) - F.col("count"))
         .groupBy(*keys)
         .agg(*(F.max(F.when(holds(at), number)).alias(name) for name, at in positions.items()))
     )
-    return attach(rows, materialize(found), keys, "left")
+    return attach(rows, found, keys, "left")
 
 
 def using_ranks(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Ranker], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    prepare: Transform,
+    compute: Callable[[DataFrame, Ranker], DataFrame],
 ) -> DataFrame:
-    """Run ``compute`` on all groups, each with the ranker that suits its size.
+    """Run ``prepare`` and then ``compute`` on all groups, with the ranker that suits their size.
 
-    ``compute`` may rank by ``keys`` or by any finer grouping.
+    ``compute`` may rank by ``keys`` or by any finer grouping, as often as it likes.
     """
     return by_group_size(
         rows,
         keys,
-        light=lambda groups: compute(groups, rank_by_sorting),
-        heavy=lambda groups: compute(groups, rank_by_counting),
+        light=lambda groups: compute(prepare(groups), rank_by_sorting),
+        heavy=lambda groups: compute(materialize(prepare(groups)), rank_by_counting),
     )
 
 

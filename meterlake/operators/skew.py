@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import settings
-from meterlake.workspace import materialize
+from meterlake.operators.lookup import Lookup
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_SALTS = 4096
-
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small scan whose rows are costly to process.
@@ -26,21 +24,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
 
 
-def attach(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join a narrow table with one row per key onto ``rows`` without gathering any key.
-
-    The table is counted, so pass it materialized. It is broadcast if it is small. Otherwise the
-    rows are salted, and each entry is copied once for every salt that its key has.
-    """
-    if per_key.count() <= settings.broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(per_key), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], *, light: Transform, heavy: Transform
 ) -> DataFrame:
@@ -52,9 +35,8 @@ def by_group_size(
     """
     limit = settings.heavy_group_rows(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
-    heavy_keys = materialize(sizes.where(F.col("count") > limit).select(*keys))
-    if heavy_keys.isEmpty():
+    heavy_keys = Lookup.of(sizes.where(F.col("count") > limit).select(*keys), keys)
+    if heavy_keys.is_empty:
         return light(rows.repartition(*keys))
-    light_rows = attach(rows, heavy_keys, keys, "left_anti").repartition(*keys)
-    heavy_rows = attach(rows, heavy_keys, keys, "left_semi")
-    return light(light_rows).unionByName(heavy(heavy_rows))
+    light_rows = heavy_keys.attach(rows, "left_anti").repartition(*keys)
+    return light(light_rows).unionByName(heavy(heavy_keys.attach(rows, "left_semi")))

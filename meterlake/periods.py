@@ -8,7 +8,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import (
@@ -40,7 +40,8 @@ ALL_DAYS = DateRange(date.min, date.max)
 def is_among(column: str, days: Days) -> Column:
     """A predicate on a date column that Spark can prune partitions and row groups with."""
     if isinstance(days, DateRange):
-        return F.col(column).between(*(F.lit(str(day)).cast("date") for day in (days.start, days.end)))
+        first, last = (F.lit(str(day)).cast("date") for day in (days.start, days.end))
+        return F.col(column).between(first, last)
     return F.col(column).isin(list(days))
 
 
@@ -89,16 +90,21 @@ def parse_lookback(text: str | None) -> timedelta:
     return timedelta(milliseconds=int(match[1]) * LOOKBACK_UNITS[match[2]])
 
 
-def within_lookback(
-    readings: DataFrame, now: datetime, lookback: str | None = None, measurements: str | None = None
-) -> DataFrame:
-    """The readings after ``now`` minus ``lookback`` and not after ``now``.
+@dataclass(frozen=True)
+class TimeWindow:
+    """The instants after ``start`` and not after ``end``."""
 
-    All measurements count unless ``measurements`` gives a regular expression to search for.
-    """
-    if now.tzinfo is None:
+    start: datetime
+    end: datetime
+
+    def holds(self, column: str) -> Column:
+        """Whether a timestamp column lies inside."""
+        return (F.col(column) > self.start) & (F.col(column) <= self.end)
+
+
+def look_back(span: str | None = None, now: datetime | None = None) -> TimeWindow:
+    """The window of a span like ``5h`` that ends at ``now``, which defaults to this moment."""
+    end = now or datetime.now(UTC)
+    if end.tzinfo is None:
         raise ValueError("now must carry a time zone")
-    recent = (F.col("timestamp") > now - parse_lookback(lookback)) & (F.col("timestamp") <= now)
-    if measurements is not None:
-        recent &= F.col("measurement").rlike(measurements)
-    return readings.where(recent)
+    return TimeWindow(end - parse_lookback(span), end)

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.latest import latest_per_key
-from meterlake.periods import ALL_DAYS, Days
+from meterlake.periods import ALL_DAYS, Days, is_among
 from meterlake.schemas import DAY, LONG, READING_KEY, SENSOR_BRONZE, schema_of
-from meterlake.sinks.merge import batch_wins, merge_into
+from meterlake.sinks.merge import upsert_into
 from meterlake.sinks.partitions import WriteReport, replace_partitions
 from meterlake.sources.day_folders import FileGroup, group_files, scan_days
 from meterlake.sources.tables import small_table
@@ -41,7 +41,7 @@ def upsert_readings(changes: DataFrame, bronze_path: str) -> WriteReport:
         spark, schema = changes.sparkSession, changes.schema
         return scan_days(spark, bronze_path, schema, days=days, keep_other_columns=True).rows
 
-    return merge_into(changes, bronze_path, "date", batch_wins(READING_KEY), read_stored=read_stored)
+    return upsert_into(changes, bronze_path, "date", READING_KEY, read_stored)
 
 
 def _count_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -66,9 +66,12 @@ def preview_upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return changed.select(*READING_KEY, origin.alias("origin"))
 
 
-def with_origin(bronze: DataFrame, preview: DataFrame) -> DataFrame:
+def with_origin(bronze: DataFrame, preview: DataFrame, changed_days: Days) -> DataFrame:
     """Label the rows of an upserted table from the upsert's preview; the others were kept."""
-    return join_null_safe(bronze, preview, READING_KEY, "left").fillna({"origin": "kept"})
+    changed = is_among("date", changed_days)
+    labelled = join_null_safe(bronze.where(changed), preview, READING_KEY, "left")
+    rows = labelled.unionByName(bronze.where(~changed), allowMissingColumns=True)
+    return rows.fillna({"origin": "kept"})
 
 
 def preview_replace(stored: DataFrame, batch: DataFrame) -> DataFrame:

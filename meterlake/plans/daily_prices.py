@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.latest import latest_per_key
 from meterlake.schemas import ALL_PAIRS_SILVER, PRICE_BRONZE, PRICE_RESPONSES, PRICE_SILVER
 from meterlake.sinks.merge import merge_into
-from meterlake.sinks.partitions import WriteReport, replace_partitions
+from meterlake.sinks.partitions import WriteReport, dealt_out, replace_partitions
 from meterlake.sinks.quarantine import body_if_rejected, settle_responses
 from meterlake.sources.price_responses import (
     BAR_ORDER,
@@ -25,7 +25,7 @@ from meterlake.sources.price_responses import (
     for_pair,
     parse_price_responses,
 )
-from meterlake.workspace import cached, materialize
+from meterlake.workspace import cached, materialize_and_measure
 
 # Silver's names for a bar's close, high and low.
 _SILVER_NAMES = {"close": "precio_cierre", "high": "maximo", "low": "minimo"}
@@ -75,11 +75,11 @@ def run_daily_prices(
     """
     responses = for_pair(spark.read.schema(PRICE_RESPONSES).parquet(source_path), coin, currency)
     with _screened(responses, quarantine_path, strict) as (parsed, rejected):
-        bars = materialize(bronze_bars(dated_bars(parsed)))
-    if bars.isEmpty():
+        bars, measured = materialize_and_measure(bronze_bars(dated_bars(parsed)), size=F.count("*"))
+    if not measured["size"]:
         return PriceReport(rejected)
 
-    write = partial(replace_partitions, column="fecha", check_empty=False, small_partitions=True)
+    write = partial(replace_partitions, column="fecha", arrange=dealt_out, check_empty=False)
     bronze = write(bars.select(*PRICE_BRONZE.names), bronze_path)
     silver = write(silver_days(bars), silver_path) if silver_path else WriteReport()
     return PriceReport(rejected, bronze, silver)
@@ -104,7 +104,7 @@ def merge_all_pairs_silver(
     with _screened(responses, quarantine_path, strict) as (parsed, rejected):
         renamed = current_bars(parsed).withColumnsRenamed(_SILVER_NAMES | {"volumefrom": "volumen"})
         days = renamed.select(*ALL_PAIRS_SILVER.names)
-        silver = merge_into(days, silver_path, "fecha", newer_fetch_wins, small_partitions=True)
+        silver = merge_into(days, silver_path, "fecha", newer_fetch_wins, arrange=dealt_out)
     return PriceReport(rejected, silver=silver)
 
 
@@ -113,7 +113,8 @@ def _screened(
     responses: DataFrame, quarantine_path: str | None, strict: bool
 ) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Parse the responses once, for the quarantine and for the bars."""
-    parsed = parse_price_responses(responses).withColumn("body", body_if_rejected(REJECTED_STATUSES))
+    body = body_if_rejected(REJECTED_STATUSES)
+    parsed = parse_price_responses(responses).withColumn("body", body)
     with cached(parsed):
         rejected = settle_responses(parsed.drop("bars"), REJECTED_STATUSES, quarantine_path, strict)
         yield parsed, rejected

@@ -11,7 +11,7 @@ from meterlake.functions.names import is_electrical
 from meterlake.periods import Days, resolve_range
 from meterlake.quality.values import check_values
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS
-from meterlake.sinks.partitions import WriteReport, replace_partitions
+from meterlake.sinks.partitions import WriteReport, as_read, gathered, replace_partitions
 from meterlake.sources.day_folders import conform, scan_source
 
 
@@ -42,7 +42,8 @@ def refresh_silver(
     """Replace the silver days that have electrical rows among the bronze ``days``.
 
     Rows whose value is blank or no number stay, and are copied to ``quarantine_path`` if given.
-    A strict run fails on them, and on unreadable files, before silver is touched.
+    A strict run fails on them, and on unreadable files, before silver is touched. Day folders are
+    read once and written without a shuffle.
     """
     checks_values = strict or quarantine_path is not None
     schema = READINGS if checks_values else ELECTRICITY_SILVER
@@ -50,7 +51,8 @@ def refresh_silver(
     scan = scan_source(spark, bronze_path, schema, days=days, skip_unreadable=tolerant)
     if checks_values:
         check_values(scan.rows, quarantine_path, strict=strict)
-    written = replace_partitions(electricity(scan.rows), silver_path, "date")
+    arrange = as_read if scan.groups else gathered
+    written = replace_partitions(electricity(scan.rows), silver_path, "date", arrange=arrange)
     return SilverReport(days, written, scan.skipped_paths)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.names import column_named
 from meterlake.operators.latest import latest_per_key
+from meterlake.periods import TimeWindow
 from meterlake.plans.bronze_upkeep import upsert_readings
 from meterlake.quality.series_responses import check_point_times
 from meterlake.schemas import READING_KEY, SERIES_RESPONSES
@@ -97,15 +98,29 @@ def merge_sensor_bronze(
     source_path: str,
     bronze_path: str,
     *,
+    window: TimeWindow | None = None,
+    measurements: str | None = None,
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> IngestReport:
-    """Upsert the latest point of each reading, keeping the stored readings that no point names."""
-    parsed = parse_series_responses(spark.read.schema(SERIES_RESPONSES).parquet(source_path))
+    """Upsert the latest point of each reading, keeping the stored readings that no point names.
+
+    With a ``window``, only the points inside it count, and responses fetched before it are not even
+    parsed. All measurements count unless ``measurements`` is a regular expression to search for.
+    """
+    responses = spark.read.schema(SERIES_RESPONSES).parquet(source_path)
+    wanted = F.col("date").isNotNull()
+    if window is not None:
+        responses = responses.where(F.col("fetched_at") > window.start)
+        wanted &= window.holds("timestamp")
+    if measurements is not None:
+        wanted &= F.col("measurement").rlike(measurements)
+
+    parsed = parse_series_responses(responses)
     screening = screen(parsed, quarantine_path, strict)
-    points = wide_points(parsed, screening.columns | {"entity_id", "measurement"})
-    latest = latest_per_key(points.where(F.col("date").isNotNull()), READING_KEY, POINT_ORIGIN)
-    return IngestReport(screening.rejected, upsert_readings(latest.drop(*POINT_ORIGIN), bronze_path))
+    points = wide_points(parsed, screening.columns | {"entity_id", "measurement"}).where(wanted)
+    changes = latest_per_key(points, READING_KEY, POINT_ORIGIN).drop(*POINT_ORIGIN)
+    return IngestReport(screening.rejected, upsert_readings(changes, bronze_path))
 
 
 def with_other_cells(bronze: DataFrame, shown: list[str]) -> DataFrame:

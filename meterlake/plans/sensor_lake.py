@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import storage
+from meterlake.periods import TimeWindow
 from meterlake.plans.daily_gold import per_class, write_gold
 from meterlake.plans.electricity_silver import refresh_silver
 from meterlake.plans.sensor_bronze import merge_sensor_bronze
@@ -67,11 +68,16 @@ def replace_and_refresh(batch: DataFrame, lake: Lake) -> LakeReport:
 
 
 def run_sensor_lake(
-    spark: SparkSession, source_path: str, lake: Lake, *, strict: bool = False
+    spark: SparkSession,
+    source_path: str,
+    lake: Lake,
+    *,
+    window: TimeWindow | None = None,
+    strict: bool = False,
 ) -> LakeReport:
     """Take landed responses through all layers, counting a reading once where fetches overlap."""
     ingest = merge_sensor_bronze(
-        spark, source_path, lake.bronze, quarantine_path=lake.quarantine, strict=strict
+        spark, source_path, lake.bronze, window=window, quarantine_path=lake.quarantine, strict=strict
     )
     report = refresh_layers(spark, lake, ingest.bronze.partitions)
     return replace(report, bronze=ingest.bronze, rejected=ingest.rejected)

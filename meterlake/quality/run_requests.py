@@ -16,7 +16,7 @@ from meterlake.functions.times import (
     week_start,
 )
 from meterlake.operators.joins import join_within
-from meterlake.operators.skew import attach
+from meterlake.operators.lookup import attach
 
 
 def lookback_windows(requests: DataFrame, bronze: DataFrame) -> DataFrame:

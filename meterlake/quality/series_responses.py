@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.payloads import json_kind
+from meterlake.functions.payloads import is_number_type, variant_type
 from meterlake.functions.times import DAY, HOUR, MICROS, time_slot
 from meterlake.operators.joins import join_within
 from meterlake.operators.ranks import with_ordinal
@@ -81,14 +81,14 @@ def column_catalog(responses: DataFrame) -> DataFrame:
     """Every cell name that any point has, in order, with its use and how often it is a number."""
     cells = long_cells(parse_series_responses(responses, cell_type="variant"))
     usage = (
-        cells.withColumn("kind", json_kind(F.col("cell")))
+        cells.withColumn("type", variant_type(F.col("cell")))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("point_count"),
             F.count_distinct("response_id").alias("response_count"),
             F.min("fetched_at").alias("first_seen"),
-            F.count("kind").alias("filled_count"),
-            F.count_if(F.col("kind") == "number").alias("number_count"),
+            F.count("type").alias("filled_count"),
+            F.count_if(is_number_type(F.col("type"))).alias("number_count"),
         )
     )
     ordinal = F.col("ordinal").cast("int")

@@ -16,7 +16,7 @@ from meterlake.quality.files import count_values, schema_audit
 from meterlake.queries.scratch import bronze_table, lake_with, new_lake, refetched_batch
 from meterlake.schemas import READING_KEY, READINGS, TEXT, schema_of
 from meterlake.sinks.audited import AuditedWriter
-from meterlake.sinks.partitions import replace_partitions
+from meterlake.sinks.partitions import replace_partitions, salted
 from meterlake.sinks.versioned import publish_days, read_published
 from meterlake.sources.day_folders import scan_days
 from meterlake.sources.tables import read_input, read_table, read_text_partitioned
@@ -43,8 +43,8 @@ def partition_replace_single_day(spark: SparkSession, data_dir: str) -> DataFram
 def partition_replace_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace partitions keyed by units such as ``km/h`` and ``%``, and summarize each."""
     path = new_lake(spark).bronze
-    replace_partitions(bronze_table(spark, data_dir), path, "measurement")
-    replace_partitions(refetched_batch(spark, data_dir), path, "measurement")
+    for rows in (bronze_table(spark, data_dir), refetched_batch(spark, data_dir)):
+        replace_partitions(rows, path, "measurement", arrange=salted)
     stored = read_text_partitioned(spark, path, READINGS, "measurement")
     return _summarize(stored, "measurement").drop("first_at")
 
@@ -103,7 +103,8 @@ def partition_replace_concurrent(spark: SparkSession, data_dir: str) -> DataFram
 
 def partition_replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the replace: each affected day, and the readings that it would lose."""
-    return bronze_upkeep.preview_replace(bronze_table(spark, data_dir), refetched_batch(spark, data_dir))
+    batch = refetched_batch(spark, data_dir)
+    return bronze_upkeep.preview_replace(bronze_table(spark, data_dir), batch)
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +112,9 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with(spark, data_dir, "sensor_bronze")
     changes = bronze_upkeep.latest_changes(read_input(spark, data_dir, "sensor_refetch"))
     preview = bronze_upkeep.preview_upsert(bronze_table(spark, data_dir), changes)
-    bronze_upkeep.upsert_readings(changes, lake.bronze)
+    written = bronze_upkeep.upsert_readings(changes, lake.bronze)
     stored = read_table(spark, lake.bronze, READINGS).select(*READING_KEY, "value")
-    return bronze_upkeep.with_origin(stored, preview)
+    return bronze_upkeep.with_origin(stored, preview, written.partitions)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

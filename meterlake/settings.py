@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 SLICE_SECONDS = "spark.meterlake.sliceSeconds"
 HEAVY_GROUP_ROWS = "spark.meterlake.heavyGroupRows"
-BROADCAST_ROWS = "spark.meterlake.broadcastRows"
+BROADCAST_BYTES = "spark.meterlake.broadcastBytes"
 
 
 def slice_seconds(spark: SparkSession) -> int:
@@ -25,6 +25,6 @@ def heavy_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_GROUP_ROWS, "200000"))
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """Most rows of a narrow per-key table that are still broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Greatest measured size of a table that is still broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))

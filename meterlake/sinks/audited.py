@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import storage
-from meterlake.sinks.partitions import WriteReport, has_partition, replace_partitions
+from meterlake.sinks.partitions import WriteReport, as_read, has_partition, replace_partitions
 from meterlake.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class AuditedWriter:
         staged = read_table(spark, batch_path, rows.schema)
         if audit is not None:
             audit(staged)
-        replace_partitions(staged, self._path, self._column, check_empty=False)
+        replace_partitions(staged, self._path, self._column, arrange=as_read, check_empty=False)
 
         while self._staged:
             self._staged.pop().remove()

@@ -1,73 +1,101 @@
-"""Merging a batch into a partitioned table, rewriting only the partitions that it touches."""
+"""Merging a batch into a partitioned table, rewriting only the partitions that it touches.
+
+Stored rows stay in place until the write commits, so a lost executor can read them again. One
+table takes one merge at a time.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake import settings
+from meterlake import settings, storage
 from meterlake.operators.joins import join_null_safe
+from meterlake.operators.lookup import total_bytes
 from meterlake.sinks.partitions import (
     BATCH_ID,
+    Arrange,
     WriteReport,
     append_to_partitions,
-    partition_values,
+    as_read,
+    gathered,
+    partitions_seen,
     replace_partitions,
 )
 from meterlake.sources.tables import read_partitions
-from meterlake.workspace import materialize
+from meterlake.workspace import materialize_and_measure
 
-# Takes the stored rows of the touched partitions and the batch; gives those partitions' new rows.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class _Batch:
+    """A stored batch, the partitions that it touches, and whether its keys may be broadcast."""
 
-def batch_wins(keys: Sequence[str]) -> Merge:
-    """An upsert: a batch row replaces all stored rows of its key. Null keys are equal."""
+    rows: DataFrame
+    partitions: list
+    has_small_keys: bool
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        unmentioned = join_null_safe(stored, batch.select(*keys), keys, "left_anti")
-        return unmentioned.unionByName(batch, allowMissingColumns=True)
 
-    return merge
+def _stage(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> _Batch:
+    stored, measured = materialize_and_measure(
+        rows,
+        partitions=partitions_seen(rows, column),
+        key_bytes=total_bytes(rows.select(*keys).schema),
+    )
+    is_small = measured["key_bytes"] <= settings.broadcast_bytes(rows.sparkSession)
+    return _Batch(stored, list(measured["partitions"]), is_small)
 
 
 def merge_into(
-    batch: DataFrame,
+    rows: DataFrame,
     path: str,
     column: str,
-    merge: Merge,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
     *,
-    read_stored: Callable[[list], DataFrame] | None = None,
-    small_partitions: bool = False,
+    arrange: Arrange = gathered,
 ) -> WriteReport:
-    """Replace the partitions that ``batch`` touches with the merge of their rows and the batch.
+    """Replace the partitions that ``rows`` touch with ``merge`` of their stored rows and these."""
+    batch = _stage(rows, column)
+    if not batch.partitions:
+        return WriteReport()
+    stored = read_partitions(rows.sparkSession, path, rows.schema, column, batch.partitions)
+    merged = merge(stored, batch.rows)
+    return replace_partitions(merged, path, column, arrange=arrange, check_empty=False)
 
-    Stored rows are read with the batch's schema unless ``read_stored`` is given. They stay in
-    place until the write commits, so a lost executor can read them again. One table takes one
-    merge at a time.
+
+def upsert_into(
+    rows: DataFrame,
+    path: str,
+    column: str,
+    keys: Sequence[str],
+    read_stored: Callable[[list], DataFrame],
+) -> WriteReport:
+    """Let each row replace all stored rows of its key, or be added. Null keys are equal.
+
+    ``read_stored`` reads the touched partitions. The columns of both sides are kept. If the batch's
+    keys are small enough to broadcast, stored rows go from file to file without a shuffle.
     """
-    batch = materialize(batch)
-    touched = partition_values(batch, column)
-    if not touched:
+    batch = _stage(rows, column, keys)
+    if not batch.partitions:
         return WriteReport()
-    if read_stored is None:
-        stored = read_partitions(batch.sparkSession, path, batch.schema, column, touched)
-    else:
-        stored = read_stored(touched)
-    return replace_partitions(
-        merge(stored, batch), path, column, check_empty=False, small_partitions=small_partitions
-    )
+    mentioned, added, arrange = batch.rows.select(*keys), batch.rows, gathered
+    if batch.has_small_keys:
+        mentioned, added, arrange = F.broadcast(mentioned), gathered(added, column), as_read
+    kept = join_null_safe(read_stored(batch.partitions), mentioned, keys, "left_anti")
+    merged = kept.unionByName(added, allowMissingColumns=True)
+    return replace_partitions(merged, path, column, arrange=arrange, check_empty=False)
 
 
 def fold_into(
-    batch: DataFrame, batch_id: int, path: str, column: str, combine: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, batch_id: int, path: str, column: str, combine: Callable[[DataFrame], DataFrame]
 ) -> WriteReport:
     """Add a stream's batch of partial totals to the stored ones, exactly once.
 
     Adding is not repeatable, so every partition records the last batch that it took in. When a
     batch comes again after a failure, the partitions that already have it do not take it again.
+    The broadcast has at most one row per partition.
     """
     stamp = F.lit(batch_id).cast("bigint")
 
@@ -76,23 +104,23 @@ def fold_into(
         due = partial.join(F.broadcast(done), column, "left_anti")
         return combine(stored.unionByName(due).drop(BATCH_ID)).withColumn(BATCH_ID, stamp)
 
-    return merge_into(batch.withColumn(BATCH_ID, stamp), path, column, merge)
+    return merge_into(rows.withColumn(BATCH_ID, stamp), path, column, merge)
 
 
-def append_new(batch: DataFrame, path: str, column: str, keys: Sequence[str]) -> WriteReport:
+def append_new(rows: DataFrame, path: str, column: str, keys: Sequence[str]) -> WriteReport:
     """Append the rows whose ``keys`` their partition does not hold yet. Null keys are equal.
 
-    If the batch is small, the hashes of its keys are broadcast to thin out the stored side, so
-    that the touched partitions are scanned but not shuffled.
+    If the batch's keys are small enough to broadcast, they thin out the stored side first, so that
+    the touched partitions are scanned but not shuffled.
     """
-    spark = batch.sparkSession
-    batch = materialize(batch)
-    sizes = dict(batch.groupBy(column).count().collect())
-    if not sizes:
+    spark = rows.sparkSession
+    if not storage.exists(spark, path):
+        return append_to_partitions(rows, path, column)
+    batch = _stage(rows, column, keys)
+    if not batch.partitions:
         return WriteReport()
-    stored = read_partitions(spark, path, batch.select(*keys, column).schema, column, sizes)
-    if sum(sizes.values()) <= settings.broadcast_rows(spark):
-        hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
-        stored = stored.withColumn("_hash", F.xxhash64(*keys)).join(hashes, "_hash", "left_semi")
-    new = join_null_safe(batch, stored.select(*keys), keys, "left_anti")
-    return append_to_partitions(new, path, column)
+    schema = rows.select(*keys, column).schema
+    known = read_partitions(spark, path, schema, column, batch.partitions).select(*keys)
+    if batch.has_small_keys:
+        known = join_null_safe(known, F.broadcast(batch.rows.select(*keys)), keys, "left_semi")
+    return append_to_partitions(join_null_safe(batch.rows, known, keys, "left_anti"), path, column)

@@ -7,7 +7,7 @@ partitions are only swapped out once every task has succeeded, so a failed job c
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterlake.functions.names import column_named
 from meterlake.schemas import TEXT
 from meterlake.sources.day_folders import day_folder, stored_days
 from meterlake.sources.tables import no_rows
@@ -23,6 +24,33 @@ logger = logging.getLogger(__name__)
 
 BATCH_ID = "batch_id"
 
+# Deals rows to the writing tasks, given the partition column. A task writes one file for each
+# partition that it has rows of, so this decides both the balance and the number of files.
+Arrange = Callable[[DataFrame, str], DataFrame]
+
+_UNEVEN_SALTS = 16
+
+
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """For rows in any order. Adaptive execution splits large partitions and packs small ones."""
+    return rows.hint("rebalance", column)
+
+
+def as_read(rows: DataFrame, _column: str) -> DataFrame:
+    """For rows that come straight from partition folders, and so need no shuffle."""
+    return rows
+
+
+def dealt_out(rows: DataFrame, column: str) -> DataFrame:
+    """For many small partitions, where opening the files is the whole cost: use every core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(column))
+
+
+def salted(rows: DataFrame, column: str) -> DataFrame:
+    """For a few partitions of very different size: cut each up before it is gathered."""
+    salt = F.pmod(F.xxhash64(*map(column_named, rows.columns)), F.lit(_UNEVEN_SALTS))
+    return rows.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
+
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -39,6 +67,11 @@ def has_partition(rows: DataFrame, column: str) -> Column:
     return present & (F.col(column) != "") if rows.schema[column].dataType == TEXT else present
 
 
+def partitions_seen(rows: DataFrame, column: str) -> Column:
+    """An aggregate of the partitions that ``rows`` would be written to, in order."""
+    return F.sort_array(F.collect_set(F.when(has_partition(rows, column), F.col(column))))
+
+
 def partition_values(rows: DataFrame, column: str) -> list:
     """The partitions that ``rows`` would be written to, in order."""
     values = rows.where(has_partition(rows, column)).select(column).distinct()
@@ -46,38 +79,31 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 
 def replace_partitions(
-    rows: DataFrame,
-    path: str,
-    column: str,
-    *,
-    check_empty: bool = True,
-    small_partitions: bool = False,
+    rows: DataFrame, path: str, column: str, *, arrange: Arrange = gathered, check_empty: bool = True
 ) -> WriteReport:
     """Make each partition in ``rows`` hold exactly its rows, and leave the others untouched.
 
     Rows without a partition key are dropped and counted. If there are no others, nothing is
     written at all. Finding the first row is cheap for a scan, but repeats the shuffles of a plan
     that has some, so a caller that knows of rows passes ``check_empty=False``.
-
-    Adaptive execution splits large partitions over many tasks and packs small ones together.
-    ``small_partitions`` is for tables of many tiny partitions, where opening files is the whole
-    cost: it deals them out to all cores instead.
     """
     if check_empty and rows.where(has_partition(rows, column)).isEmpty():
         logger.info("No rows for %s, so nothing is written", path)
         return WriteReport(dropped_rows=rows.count())
-    return _write(rows, path, [column], "overwrite", small_partitions)
+    return _write(arrange(rows, column), path, [column], "overwrite")
 
 
 def replace_batch(rows: DataFrame, path: str, column: str, batch_id: int) -> WriteReport:
     """Store a stream's batch in a subfolder of each partition, which a repeat of it replaces."""
-    labelled = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+    labelled = gathered(rows, column).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
     return _write(labelled, path, [column, BATCH_ID], "overwrite")
 
 
-def append_to_partitions(rows: DataFrame, path: str, column: str) -> WriteReport:
+def append_to_partitions(
+    rows: DataFrame, path: str, column: str, *, arrange: Arrange = gathered
+) -> WriteReport:
     """Add rows to their partitions, keeping those that are there."""
-    return _write(rows, path, [column], "append")
+    return _write(arrange(rows, column), path, [column], "append")
 
 
 def replace_with_no_rows(
@@ -94,21 +120,13 @@ def replace_with_no_rows(
     return emptied
 
 
-def _write(
-    rows: DataFrame, path: str, folders: list[str], mode: str, small_partitions: bool = False
-) -> WriteReport:
-    column = folders[0]
-    if small_partitions:
-        arranged = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    else:
-        arranged = rows.hint("rebalance", column)
-
+def _write(rows: DataFrame, path: str, folders: list[str], mode: str) -> WriteReport:
     # Observed in the writing stage, where a retried task is counted only once.
     observation = Observation()
-    keyed = has_partition(rows, column)
-    observed = arranged.observe(
+    keyed = has_partition(rows, folders[0])
+    observed = rows.observe(
         observation,
-        F.collect_set(F.when(keyed, F.col(column))).alias("partitions"),
+        partitions_seen(rows, folders[0]).alias("partitions"),
         F.count_if(keyed).alias("row_count"),
         F.count_if(~keyed).alias("dropped_rows"),
     )
@@ -116,6 +134,6 @@ def _write(
     writer.partitionBy(*folders).parquet(path)
 
     seen = observation.get
-    report = WriteReport(tuple(sorted(seen["partitions"])), seen["row_count"], seen["dropped_rows"])
-    logger.info("Wrote %d rows to %d partitions of %s", seen["row_count"], len(report.partitions), path)
-    return report
+    partitions, row_count = tuple(seen["partitions"]), seen["row_count"]
+    logger.info("Wrote %d rows to %d partitions of %s", row_count, len(partitions), path)
+    return WriteReport(partitions, row_count, seen["dropped_rows"])

@@ -1,8 +1,8 @@
 """Decoding the landed answers of the daily price service.
 
 A body looks like ``{"Response": "Success", "Data": {"Data": [{"time": ..., "close": ...}]}}``.
-It is parsed as a variant, because the rules depend on the kind of a value: a missing list differs
-from a null one, and the number 12.5 is a time while the string "12.5" is not.
+Fields are read as text and converted afterwards, so that one bad value costs only that value. The
+time keeps its kind, because the number 12.5 is a time while the string "12.5" is not.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import to_integer, to_number
-from meterlake.functions.payloads import is_one_json_object, json_kind
+from meterlake.functions.payloads import is_number_type, variant_type, with_payload
 from meterlake.functions.times import epoch_day
+from meterlake.operators.columns import with_computed_once
 from meterlake.operators.latest import latest_per_key
 from meterlake.operators.skew import spread
 
@@ -27,9 +28,8 @@ REJECTED_STATUSES = ("unreadable", "api_error", "bad_shape")
 RESPONSE_ORDER = ("fetched_at", "response_id")
 BAR_ORDER = ("time", "bar_index")
 
-_BAR_LIST = "array<struct<time: variant, {}>>".format(
-    ", ".join(f"{name}: string" for name in AMOUNTS + LABELS)
-)
+_BAR = ", ".join(["time variant", *(f"{name} string" for name in AMOUNTS + LABELS)])
+_MEMBERS = f"Response string, Message string, Data struct<Data array<struct<{_BAR}>>>"
 
 
 def for_pair(responses: DataFrame, coin: str, currency: str) -> DataFrame:
@@ -42,55 +42,53 @@ def parse_price_responses(responses: DataFrame) -> DataFrame:
 
     The status is unreadable, api_error, bad_shape, empty or ok. Only ok responses have bars.
     """
-    document = F.when(is_one_json_object(F.col("body")), F.try_parse_json("body"))
-    failed = F.try_variant_get("document", "$.Response", "string").eqNullSafe("Error")
-    has_inner_data = F.try_variant_get("document", "$.Data.Data", "variant").isNotNull()
+    payload = F.col("payload")
+    failed, bars = payload["Response"].eqNullSafe("Error"), payload["Data"]["Data"]
+    inner_names = F.json_object_keys(F.get_json_object("body", "$.Data"))
+    has_no_list = payload["Data"].isNotNull() & bars.isNull()
     status = (
-        F.when(F.col("document").isNull(), "unreadable")
+        F.when(payload.isNull(), "unreadable")
         .when(failed, "api_error")
-        .when(has_inner_data & F.col("bars").isNull(), "bad_shape")
-        .when(F.array_size("bars") > 0, "ok")
+        .when(has_no_list & F.array_contains(inner_names, "Data"), "bad_shape")
+        .when(F.array_size(bars) > 0, "ok")
         .otherwise("empty")
     )
-    return (
-        spread(responses, "response_id")
-        .withColumn("document", document)
-        .withColumn("bars", F.when(~failed, F.try_variant_get("document", "$.Data.Data", _BAR_LIST)))
-        .withColumn("status", status)
-        .withColumn("message", F.when(failed, F.try_variant_get("document", "$.Message", "string")))
-        .drop("document")
-    )
+    parts = {
+        "bars": F.when(~failed, bars),
+        "status": status,
+        "message": F.when(failed, payload["Message"]),
+    }
+    return with_payload(spread(responses, "response_id"), _MEMBERS).withColumns(parts).drop("payload")
 
 
 def _epoch_seconds(time: Column) -> Column:
-    kind = json_kind(time)
-    quoted = to_integer(F.try_variant_get(time, "$", "string"))
-    return F.when(kind == "number", F.try_variant_get(time, "$", "bigint")).when(
-        kind == "string", quoted
+    """An integer, quoted or not, or else an unquoted number without its fraction."""
+    truncated = F.when(is_number_type(variant_type(time)), F.try_variant_get(time, "$", "bigint"))
+    return F.coalesce(to_integer(F.try_variant_get(time, "$", "string")), truncated)
+
+
+def _typed_bars(parsed: DataFrame) -> DataFrame:
+    bar = F.col("bar")
+    listed = parsed.select(*PAIR, *RESPONSE_ORDER, F.posexplode_outer("bars").alias("bar_index", "bar"))
+    return with_computed_once(listed.where(bar.isNotNull()), "time", _epoch_seconds(bar["time"])).select(
+        "*",
+        *(to_number(bar[name]).alias(name) for name in AMOUNTS),
+        *(bar[name].alias(name) for name in LABELS),
+        epoch_day(F.col("time")).alias("fecha"),
     )
 
 
 def decode_bars(parsed: DataFrame) -> DataFrame:
     """One typed row per bar. ``rejected_fields`` names the fields that conversion emptied."""
     bar = F.col("bar")
-    given = {name: bar[name].isNotNull() for name in AMOUNTS}
-    given["time"] = json_kind(bar["time"]).isNotNull()
-    emptied = [F.when(given[name] & F.col(name).isNull(), name) for name in sorted(given)]
-    return (
-        parsed.select(*PAIR, *RESPONSE_ORDER, F.posexplode_outer("bars").alias("bar_index", "bar"))
-        .where(bar.isNotNull())
-        .withColumn("time", _epoch_seconds(bar["time"]))
-        .withColumns({name: to_number(bar[name]) for name in AMOUNTS})
-        .withColumns({name: bar[name] for name in LABELS})
-        .withColumn("fecha", epoch_day(F.col("time")))
-        .withColumn("rejected_fields", F.concat_ws(",", *emptied))
-        .drop("bar")
-    )
+    given = {name: bar[name] for name in AMOUNTS} | {"time": variant_type(bar["time"])}
+    emptied = (F.when(F.isnull(name) & given[name].isNotNull(), name) for name in sorted(given))
+    return _typed_bars(parsed).withColumn("rejected_fields", F.concat_ws(",", *emptied)).drop("bar")
 
 
 def dated_bars(parsed: DataFrame) -> DataFrame:
-    """The bars that can be given a day."""
-    return decode_bars(parsed).where(F.col("fecha").isNotNull()).drop("rejected_fields")
+    """The typed bars that can be given a day."""
+    return _typed_bars(parsed).where(F.col("fecha").isNotNull()).drop("bar")
 
 
 def current_bars(parsed: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.payloads import is_one_json_object
+from meterlake.functions.payloads import with_payload
 from meterlake.functions.times import parse_instant, utc_day
+from meterlake.operators.columns import with_computed_once
 from meterlake.operators.skew import spread
 from meterlake.schemas import READINGS
 from meterlake.sources.column_names import storable_names
@@ -24,24 +25,22 @@ TIME_COLUMNS = ("_time", "timestamp", "time")
 # Bookkeeping columns of the store's query language, which bronze leaves out.
 QUERY_COLUMNS = ("result", "table", "_start", "_stop")
 
+# The cell that a series' name sets, and the start of the names of those that its tags set.
+NAME_COLUMN = "measurement"
+TAG_PREFIX = "tag_"
+
 # Where a point came from. In this order they also tell which of two points is the later one.
 POINT_ORIGIN = ("fetched_at", "response_id", "series_index", "row_index")
 POINT_KEY = POINT_ORIGIN[1:]
 
 REJECTED_STATUSES = ("unreadable", "error", "no_time")
 
-_PAYLOAD = """
+_MEMBERS = """
     error string,
     series array<struct<
-        name: string, tags: map<string, {cell}>, columns: array<string>, values: array<array<{cell}>>
-    >>,
-    malformed string
+        name string, tags map<string, {cell}>, columns array<string>, values array<array<{cell}>>
+    >>
 """
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
 
 
 def has_points(series: Column) -> Column:
@@ -56,23 +55,20 @@ def parse_series_responses(responses: DataFrame, cell_type: str = "string") -> D
     were quoted and compact JSON otherwise. As variants, they keep their kind.
     """
     payload = F.col("payload")
-    parsed = F.from_json("body", _PAYLOAD.format(cell=cell_type), _STRICT_JSON)
-    readable = payload.isNotNull() & payload["malformed"].isNull()
 
     def occurs(name: str) -> Column:
         return F.exists("series", lambda one: has_points(one) & F.array_contains(one.columns, name))
 
     status = (
-        F.when(~readable, "unreadable")
+        F.when(payload.isNull(), "unreadable")
         .when(payload["error"].isNotNull(), "error")
         .when(F.col("time_column").isNotNull(), "ok")
         .when(F.exists("series", has_points), "no_time")
         .otherwise("empty")
     )
     return (
-        spread(responses, "response_id")
-        .withColumn("payload", F.when(is_one_json_object(F.col("body")), parsed))
-        .withColumn("series", F.when(readable, payload["series"]))
+        with_payload(spread(responses, "response_id"), _MEMBERS.format(cell=cell_type))
+        .withColumn("series", payload["series"])
         .withColumn("time_column", F.coalesce(*(F.when(occurs(n), n) for n in TIME_COLUMNS)))
         .withColumn("status", status)
         .drop("payload")
@@ -84,88 +80,81 @@ def _or_empty(entries: Column) -> Column:
 
 
 def _cell_names(series: Column) -> Column:
-    """The series' columns, then ``measurement`` if it has a name, then one name per tag."""
-    tag_names = F.transform(F.map_keys(series["tags"]), lambda tag: F.concat(F.lit("tag_"), tag))
-    measurement = F.array(F.when(series["name"].isNotNull(), "measurement"))
-    return F.concat(_or_empty(series["columns"]), measurement, _or_empty(tag_names))
+    """The series' columns, then the cell for its name if it has one, then one per tag."""
+    tag_names = F.transform(F.map_keys(series["tags"]), lambda tag: F.concat(F.lit(TAG_PREFIX), tag))
+    own_name = F.array(F.when(series["name"].isNotNull(), NAME_COLUMN))
+    return F.concat(_or_empty(series["columns"]), own_name, _or_empty(tag_names))
 
 
 def bronze_column_names() -> Column:
     """The names under which a parsed response's points have cells in bronze."""
-    names = F.array_distinct(F.flatten(F.transform(F.filter("series", has_points), _cell_names)))
+    names = F.array_compact(F.flatten(F.transform(F.filter("series", has_points), _cell_names)))
     left_out = F.array("time_column", *map(F.lit, (*QUERY_COLUMNS, "timestamp", "date")))
-    return F.when(F.col("time_column").isNotNull(), F.array_except(F.array_compact(names), left_out))
+    return F.when(F.col("time_column").isNotNull(), F.array_except(names, left_out))
 
 
-def explode_series(parsed: DataFrame) -> DataFrame:
-    """One row per series with points: ``series_index``, its ``values`` and its ``slots``.
+def _explode_series(parsed: DataFrame) -> DataFrame:
+    """One row per series with points, with the ``names`` of its cells.
 
-    There is one slot per cell name. It gives either the cell's ``position`` in a values row or
-    the ``constant`` that the series' name or a tag sets. A repeated name's last use wins.
+    The first ``width`` names stand for the cells of a values row, the rest for the ``constants``.
     """
     series = F.col("series")
     cell_type = parsed.schema["series"].dataType.elementType["tags"].dataType.valueType
     constants = F.concat(
         F.array(series["name"].cast(cell_type)), _or_empty(F.map_values(series["tags"]))
     )
-    width = F.size(_or_empty(series["columns"]))
-
-    def slot(name: Column, index: Column) -> Column:
-        is_last_use = F.array_position(F.reverse("names"), name) == F.size("names") - index
-        position = F.when(index < width, index).alias("position")
-        constant = F.when(index >= width, F.get(constants, index - width)).alias("constant")
-        return F.when(is_last_use, F.struct(name.alias("name"), position, constant))
-
     about = ("response_id", "fetched_at", "time_column")
     return (
         parsed.select(*about, F.posexplode_outer("series").alias("series_index", "series"))
         .where(has_points(series))
-        .withColumn("names", _cell_names(series))
         .select(
             *about,
             "series_index",
             series["values"].alias("values"),
-            F.array_compact(F.transform("names", slot)).alias("slots"),
+            _cell_names(series).alias("names"),
+            F.size(_or_empty(series["columns"])).alias("width"),
+            constants.alias("constants"),
         )
+        .withColumn("names_backwards", F.reverse("names"))
     )
 
 
-def _explode_points(series: DataFrame, *kept: str) -> DataFrame:
-    rows = F.posexplode_outer("values").alias("row_index", "row")
-    return series.select("fetched_at", "response_id", "series_index", *kept, rows)
+def _position(name: Column | str) -> Column:
+    """Where the last use of a name stands in a series' names; null if it has none."""
+    from_the_end = F.nullif(F.array_position("names_backwards", name), F.lit(0))
+    return F.size("names_backwards") - from_the_end.cast("int")
+
+
+def _explode_points(series: DataFrame) -> DataFrame:
+    return series.select("*", F.posexplode_outer("values").alias("row_index", "row"))
 
 
-def _slot_named(name: Column) -> Column:
-    return F.get("slots", F.array_position("slots.name", name).cast("int") - 1)
+def _cell(position: Column) -> Column:
+    constant = F.get("constants", position - F.col("width"))
+    return F.when(position < F.col("width"), F.get("row", position)).otherwise(constant)
 
 
 def long_cells(parsed: DataFrame) -> DataFrame:
     """One row per point and ``column_name`` that it has, with its ``cell``, which may be null."""
+    last_uses = F.transform("names", lambda name, at: F.when(_position(name) == at, name))
     return (
-        _explode_points(explode_series(parsed), "slots")
-        .select(*POINT_ORIGIN, "row", F.inline_outer("slots"))
-        .where(F.col("name").isNotNull())
-        .select(
-            *POINT_ORIGIN,
-            F.col("name").alias("column_name"),
-            F.coalesce(F.get("row", "position"), "constant").alias("cell"),
-        )
+        _explode_points(_explode_series(parsed).withColumn("last_uses", last_uses))
+        .select("*", F.posexplode_outer("last_uses").alias("position", "column_name"))
+        .where(F.col("column_name").isNotNull())
+        .select(*POINT_ORIGIN, "column_name", _cell(F.col("position")).alias("cell"))
     )
 
 
-def _timed_points(series: DataFrame, *kept: str) -> DataFrame:
-    located = series.withColumn("time_position", _slot_named(F.col("time_column"))["position"])
-    return (
-        _explode_points(located, "time_column", "time_position", *kept)
-        .withColumn("time_text", F.get("row", "time_position"))
-        .withColumn("timestamp", parse_instant(F.col("time_text")))
-    )
+def _timed_points(series: DataFrame) -> DataFrame:
+    located = series.withColumn("time_position", _position(F.col("time_column")))
+    points = _explode_points(located).withColumn("time_text", F.get("row", "time_position"))
+    return with_computed_once(points, "timestamp", parse_instant(F.col("time_text")))
 
 
 def point_times(parsed: DataFrame) -> DataFrame:
     """One row per point with its response's ``time_column``, ``time_text`` and ``timestamp``."""
-    points = _timed_points(explode_series(parsed))
-    return points.select(*POINT_KEY, "time_column", "time_text", "timestamp")
+    points = _timed_points(_explode_series(parsed))
+    return points.select(*POINT_ORIGIN, "time_column", "time_text", "timestamp")
 
 
 def wide_points(parsed: DataFrame, names: Collection[str]) -> DataFrame:
@@ -175,19 +164,19 @@ def wide_points(parsed: DataFrame, names: Collection[str]) -> DataFrame:
     """
     names = sorted(names)
     stored = storable_names(set(names) - set(READINGS.names), [*READINGS.names, *POINT_ORIGIN])
-    wanted = F.transform(
+    positions = F.transform(
         F.lit(names).cast("array<string>"),
-        lambda name: F.when(name != F.col("time_column"), _slot_named(name)),
+        lambda name: F.when(name != F.col("time_column"), _position(name)),
     )
-    series = explode_series(parsed).withColumn("wanted", wanted)
 
-    def cell(index: int) -> Column:
-        slot = F.col("wanted")[index]
-        return F.coalesce(F.get("row", slot["position"]), slot["constant"])
+    def cell(index: int, name: str) -> Column:
+        position = F.get("positions", index)
+        may_be_constant = name == NAME_COLUMN or name.startswith(TAG_PREFIX)
+        return _cell(position) if may_be_constant else F.get("row", position)
 
-    return _timed_points(series, "wanted").select(
+    return _timed_points(_explode_series(parsed).withColumn("positions", positions)).select(
         *POINT_ORIGIN,
-        *(cell(index).alias(stored.get(name, name)) for index, name in enumerate(names)),
+        *(cell(index, name).alias(stored.get(name, name)) for index, name in enumerate(names)),
         "timestamp",
         utc_day("timestamp").alias("date"),
     )

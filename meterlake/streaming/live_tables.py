@@ -11,7 +11,8 @@ from meterlake.functions.names import is_electrical, site_of
 from meterlake.functions.times import HOUR, MINUTE, floor_time, time_slot, utc_day
 from meterlake.operators.runs import merge_spans
 from meterlake.schemas import DAY, DOUBLE, INSTANT, LONG, TEXT, schema_of
-from meterlake.sinks.merge import batch_wins, fold_into, merge_into
+from meterlake.sinks.merge import fold_into, merge_into
+from meterlake.sinks.partitions import dealt_out
 from meterlake.sources.tables import read_table
 
 HOURLY_STATS = schema_of(
@@ -76,8 +77,11 @@ def latest_state(bronze: DataFrame, target_path: str, buckets: int = 16) -> Data
         .withColumn("bucket", F.pmod(F.xxhash64("entity_id"), F.lit(buckets)))
     )
 
+    def changed_wins(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, "entity_id", "left_anti").unionByName(changed)
+
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        merge_into(changed, target_path, "bucket", batch_wins(["entity_id"]), small_partitions=True)
+        merge_into(changed, target_path, "bucket", changed_wins, arrange=dealt_out)
 
     return state.writeStream.outputMode("update").foreachBatch(upsert)
 
@@ -104,7 +108,8 @@ def online_sessions(
         fold_into(spans.drop("slot"), batch_id, target_path, "date", combine)
 
     reports = bronze.where(F.col("entity_id").isNotNull())
-    return reports.select(site_of("entity_id").alias("site"), "timestamp").writeStream.foreachBatch(update)
+    sightings = reports.select(site_of("entity_id").alias("site"), "timestamp")
+    return sightings.writeStream.foreachBatch(update)
 
 
 def read_sessions(
