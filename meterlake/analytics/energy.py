@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.analytics.power import daily_energy
 from meterlake.analytics.prices import fill_calendar
 from meterlake.analytics.readings import ENERGY, readings_of
-from meterlake.functions.names import site_of
+from meterlake.functions.names import device_of, site_of
 from meterlake.functions.numbers import to_number
-from meterlake.functions.times import utc_day, week_start
+from meterlake.functions.times import DAY, is_weekend, utc_day, utc_hour, week_start
 from meterlake.operators.timeline import summarize_steps
 
 
+@dataclass(frozen=True)
+class TimeOfUseTariff:
+    """The price of a kWh in each band, and the UTC hours of a working day that each covers.
+
+    Weekends are off-peak throughout.
+    """
+
+    peak_price: float = 0.30
+    standard_price: float = 0.15
+    off_peak_price: float = 0.08
+    peak_hours: range = range(17, 21)
+    off_peak_hours: range = range(0, 7)
+
+
 def _use(counter: Column, previous: Column) -> Column:
     """The rise of a counter, its own value after a reset, and 0 for the first reading."""
     return F.when(counter < previous, counter).otherwise(F.coalesce(counter - previous, F.lit(0.0)))
 
 
-def daily_use(bronze: DataFrame) -> DataFrame:
-    """kWh per entity and UTC day. Use belongs to the day of the reading that shows it."""
+def _use_by_slice(bronze: DataFrame) -> DataFrame:
+    """Each entity's ``kwh`` and ``resets`` per time slice, which never straddles an hour."""
     counter, first, previous = F.col(ENERGY.column), F.col("first_value"), F.col("previous_value")
     slices = summarize_steps(
         readings_of(bronze, ENERGY),
@@ -29,11 +46,23 @@ def daily_use(bronze: DataFrame) -> DataFrame:
         kwh=F.sum(_use(counter, previous)),
         resets=F.count_if(counter < previous),
     )
-    return slices.groupBy("entity_id", utc_day("first_at").alias("day")).agg(
-        F.sum(F.col("kwh") + _use(first, previous)).alias("kwh"),
-        F.sum("row_count").alias("reading_count"),
-        (F.sum("resets") + F.count_if(first < previous)).alias("reset_count"),
-        F.max_by("last_value", "last_at").alias("closing_kwh"),
+    opens_with_reset = F.when(first < previous, 1).otherwise(0)
+    return slices.withColumns(
+        {"kwh": F.col("kwh") + _use(first, previous), "resets": F.col("resets") + opens_with_reset}
+    )
+
+
+def daily_use(bronze: DataFrame) -> DataFrame:
+    """kWh per entity and UTC day. Use belongs to the day of the reading that shows it."""
+    return (
+        _use_by_slice(bronze)
+        .groupBy("entity_id", utc_day("first_at").alias("day"))
+        .agg(
+            F.sum("kwh").alias("kwh"),
+            F.sum("row_count").alias("reading_count"),
+            F.sum("resets").alias("reset_count"),
+            F.max_by("last_value", "last_at").alias("closing_kwh"),
+        )
     )
 
 
@@ -97,10 +126,56 @@ def cost_in_coin(bronze: DataFrame, closes: DataFrame, tariff: float = 0.15) ->
     """
     last_day = bronze.select(utc_day(F.max("timestamp"))).scalar()
     rates = fill_calendar(closes, until=last_day).select(F.col("fecha").alias("day"), "close")
+    cost = F.col("kwh") * tariff / F.col("close")
     return (
         daily_use(bronze)
         .groupBy(site_of("entity_id").alias("site"), "day")
         .agg(F.sum("kwh").alias("kwh"))
         .join(F.broadcast(rates), "day", "left")
-        .select("site", "day", "kwh", "close", (F.col("kwh") * tariff / F.col("close")).alias("cost"))
+        .select("site", "day", "kwh", "close", cost.alias("cost"))
+    )
+
+
+def time_of_use_cost(bronze: DataFrame, tariff: TimeOfUseTariff = TimeOfUseTariff()) -> DataFrame:
+    """Each site's weekly kWh and cost per tariff band, by the hour of the reading that shows them."""
+    day, hour, band = utc_day("first_at"), utc_hour("first_at"), F.col("band")
+    band_of_slice = (
+        F.when(is_weekend(day) | hour.isin(*tariff.off_peak_hours), "off_peak")
+        .when(hour.isin(*tariff.peak_hours), "peak")
+        .otherwise("standard")
+    )
+    price = (
+        F.when(band == "off_peak", tariff.off_peak_price)
+        .when(band == "peak", tariff.peak_price)
+        .otherwise(tariff.standard_price)
+    )
+    return (
+        _use_by_slice(bronze)
+        .groupBy(
+            site_of("entity_id").alias("site"),
+            week_start(day).alias("week_start"),
+            band_of_slice.alias("band"),
+        )
+        .agg(F.sum("kwh").alias("kwh"))
+        .withColumn("cost", F.col("kwh") * price)
+    )
+
+
+def cross_check_meters(bronze: DataFrame) -> DataFrame:
+    """What a device's counter and its power readings each say that it used in a day.
+
+    A ``ratio`` far from 1 on a well covered day points to a wrong unit or a failing sensor. Power
+    counts by its size, since a generator reports it as negative while its counter still rises.
+    """
+    device = device_of(F.col("entity_id")).alias("device")
+    counted = daily_use(bronze).groupBy(device, "day").agg(F.sum("kwh").alias("counter_kwh"))
+    integrated = (
+        daily_energy(bronze)
+        .groupBy(device, "day")
+        .agg(
+            F.sum(F.abs("kwh")).alias("power_kwh"),
+            (F.avg("covered_seconds") / DAY).alias("covered_share"),
+        )
     )
+    ratio = F.try_divide("counter_kwh", "power_kwh")
+    return counted.join(integrated, ["device", "day"]).withColumn("ratio", ratio)

@@ -129,6 +129,32 @@ def peak_demand(bronze: DataFrame) -> DataFrame:
     )
 
 
+def solar_self_use(bronze: DataFrame) -> DataFrame:
+    """How much of what a site generated in a day it used itself, netted hour by hour.
+
+    An entity generates in the hours in which its mean power is negative. Sites have a row for the
+    days on which they generated anything.
+    """
+    kwh = F.col("mean_watts") / 1000
+    generated, consumed = F.col("generated_kwh"), F.col("consumed_kwh")
+    return (
+        hourly_power(bronze)
+        .groupBy(site_of("entity_id").alias("site"), "hour")
+        .agg(
+            F.sum(F.greatest(-kwh, F.lit(0.0))).alias("generated_kwh"),
+            F.sum(F.greatest(kwh, F.lit(0.0))).alias("consumed_kwh"),
+        )
+        .groupBy("site", utc_day(slot_start(F.col("hour"), HOUR)).alias("day"))
+        .agg(
+            F.sum(generated).alias("generated_kwh"),
+            F.sum(consumed).alias("consumed_kwh"),
+            F.sum(F.least(generated, consumed)).alias("self_used_kwh"),
+        )
+        .where(generated > 0)
+        .withColumn("self_use_share", F.col("self_used_kwh") / generated)
+    )
+
+
 def weekly_profile(bronze: DataFrame) -> DataFrame:
     """Mean and exact median power per entity, weekday and hour, and the entity's standby level.
 

@@ -68,6 +68,11 @@ def period_bars(days: DataFrame) -> DataFrame:
     )
 
 
+def with_log_return(days: DataFrame) -> DataFrame:
+    """Add ``log_return``, the logarithm of the close over the previous calendar day's."""
+    return days.withColumn("log_return", F.log(F.col("close") / on_day_before("close")))
+
+
 def rolling_stats(days: DataFrame) -> DataFrame:
     """Daily return, 7-day mean, 30-day volatility and drawdown from the highest close so far."""
     close = F.col("close")

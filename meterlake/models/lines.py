@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.analytics.prices import on_day_before
+from meterlake.analytics.prices import on_day_before, with_log_return
 from meterlake.analytics.readings import POWER, TEMPERATURE, readings_of
 from meterlake.functions.names import site_of
 from meterlake.functions.times import utc_day
-from meterlake.sources.price_responses import PAIR
+from meterlake.sources.price_responses import PAIR, for_pair
+from meterlake.workspace import materialize
 
 
 def _span(values: Column) -> Column:
@@ -51,7 +52,7 @@ def next_day_close(days: DataFrame, min_samples: int = 20, min_span: float = 1e-
     x = F.when(y.isNotNull(), F.col("previous_return"))
     next_return = F.regr_intercept(y, x) + F.regr_slope(y, x) * F.max_by(y, "fecha")
     return (
-        days.withColumn("log_return", F.log(F.col("close") / on_day_before("close")))
+        with_log_return(days)
         .withColumn("previous_return", on_day_before("log_return"))
         .groupBy(*PAIR)
         .agg(
@@ -64,3 +65,26 @@ def next_day_close(days: DataFrame, min_samples: int = 20, min_span: float = 1e-
         .where((F.col("sample_count") >= min_samples) & (F.col("span") > min_span))
         .drop("span")
     )
+
+
+def market_beta(
+    days: DataFrame, coin: str = "BTC", currency: str = "USD", min_samples: int = 20
+) -> DataFrame:
+    """How strongly and how closely each pair's daily log return follows that of a leading pair.
+
+    The leading pair has one row per calendar day, which bounds the broadcast.
+    """
+    y, x = F.col("log_return"), F.col("market_return")
+    returns = materialize(with_log_return(days).where(y.isNotNull()).select(*PAIR, "fecha", y))
+    market = for_pair(returns, coin, currency).select("fecha", y.alias("market_return"))
+    correlation = F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.stddev_pop(x))
+    return (
+        returns.join(F.broadcast(market), "fecha")
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.regr_slope(y, x).alias("beta"),
+            correlation.alias("correlation"),
+        )
+        .where(F.col("sample_count") >= min_samples)
+    )

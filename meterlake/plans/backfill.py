@@ -11,7 +11,7 @@ from meterlake.functions.times import week_start
 from meterlake.periods import is_among, week_of
 from meterlake.plans.electricity_silver import electricity
 from meterlake.schemas import DAY, ELECTRICITY_SILVER, INT, LONG, schema_of
-from meterlake.sinks.partitions import WriteReport, partition_values, replace_partitions
+from meterlake.sinks.partitions import WriteReport, arrange_for, partition_values, replace_partitions
 from meterlake.sources.day_folders import scan_source
 from meterlake.sources.tables import read_table, small_table
 
@@ -29,7 +29,7 @@ def backfill_silver(
     silver_path: str,
     ledger_path: str,
     *,
-    write: Callable[[DataFrame, str, str], WriteReport] = replace_partitions,
+    write: Callable[..., WriteReport] = replace_partitions,
 ) -> list[date]:
     """Write every week that the ledger lacks, oldest first, and return their Mondays.
 
@@ -40,11 +40,13 @@ def backfill_silver(
     finished = {entry.week_start for entry in ledger}
     attempt = 1 + max((entry.attempt for entry in ledger), default=0)
 
-    silver = electricity(scan_source(spark, bronze_path, ELECTRICITY_SILVER).rows)
+    scan = scan_source(spark, bronze_path, ELECTRICITY_SILVER)
+    silver = electricity(scan.rows)
     weeks = silver.select(week_start("date").alias("week_start"))
     pending = partition_values(weeks.where(~is_among("week_start", finished)), "week_start")
     for monday in pending:
-        written = write(silver.where(is_among("date", week_of(monday))), silver_path, "date")
+        week = silver.where(is_among("date", week_of(monday)))
+        written = write(week, silver_path, "date", arrange=arrange_for(scan), check_empty=False)
         entry = small_table(spark, [(monday, attempt, written.row_count)], LEDGER)
         entry.write.mode("append").parquet(ledger_path)
     return pending

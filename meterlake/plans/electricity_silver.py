@@ -11,7 +11,7 @@ from meterlake.functions.names import is_electrical
 from meterlake.periods import Days, resolve_range
 from meterlake.quality.values import check_values
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS
-from meterlake.sinks.partitions import WriteReport, as_read, gathered, replace_partitions
+from meterlake.sinks.partitions import WriteReport, arrange_for, replace_partitions
 from meterlake.sources.day_folders import conform, scan_source
 
 
@@ -51,8 +51,8 @@ def refresh_silver(
     scan = scan_source(spark, bronze_path, schema, days=days, skip_unreadable=tolerant)
     if checks_values:
         check_values(scan.rows, quarantine_path, strict=strict)
-    arrange = as_read if scan.groups else gathered
-    written = replace_partitions(electricity(scan.rows), silver_path, "date", arrange=arrange)
+    silver = electricity(scan.rows)
+    written = replace_partitions(silver, silver_path, "date", arrange=arrange_for(scan))
     return SilverReport(days, written, scan.skipped_paths)
 
 

@@ -38,10 +38,10 @@ class Lake:
 class LakeReport:
     """What a run wrote to each layer, the days that it emptied and the responses it rejected."""
 
-    silver: WriteReport
-    gold: WriteReport
-    emptied_days: tuple[date, ...]
     bronze: WriteReport = WriteReport()
+    silver: WriteReport = WriteReport()
+    gold: WriteReport = WriteReport()
+    emptied_days: tuple[date, ...] = ()
     rejected: dict[str, int] = field(default_factory=dict)
 
 
@@ -51,6 +51,8 @@ def refresh_layers(spark: SparkSession, lake: Lake, days: Collection[date]) -> L
     A day without electrical rows is emptied, so that the layers equal a full rebuild. For that
     reason an unreadable bronze file stops the run: it must not pass for an empty day.
     """
+    if not days:
+        return LakeReport()
     silver = refresh_silver(spark, lake.bronze, lake.silver, days, skip_unreadable=False).silver
     stored = read_partitions(spark, lake.silver, ELECTRICITY_SILVER, "date", silver.partitions)
     gold = write_gold(stored, lake.gold, per_class)
@@ -58,7 +60,7 @@ def refresh_layers(spark: SparkSession, lake: Lake, days: Collection[date]) -> L
     without_rows = set(days).difference(silver.partitions)
     emptied = replace_with_no_rows(spark, lake.silver, stored.schema, without_rows)
     replace_with_no_rows(spark, lake.gold, per_class(stored).schema, without_rows)
-    return LakeReport(silver, gold, emptied)
+    return LakeReport(silver=silver, gold=gold, emptied_days=emptied)
 
 
 def replace_and_refresh(batch: DataFrame, lake: Lake) -> LakeReport:

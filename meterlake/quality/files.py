@@ -25,7 +25,7 @@ def schema_audit(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataF
 
     found = defaultdict(set)
     for group in scan.groups:
-        stored = {original_name(field.name): field.dataType.simpleString() for field in group.layout}
+        stored = {original_name(one.name): one.dataType.simpleString() for one in group.layout}
         for index, name in enumerate(map(original_name, columns)):
             found[group.day, index, name].add(stored.get(name, "absent"))
     types = small_table(
@@ -34,7 +34,7 @@ def schema_audit(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataF
         schema_of(date=DAY, index=INT, column_name=TEXT, stored_types=TEXT, type_count=INT),
     )
 
-    filled = F.array(*(F.count(column_named(name)) for name in columns))
+    filled = F.array(*(F.count(column_named(name)) for name in columns)).cast("array<bigint>")
     counts = (
         scan.rows.groupBy("date")
         .agg(F.count("*").alias("row_count"), filled.alias("filled"))

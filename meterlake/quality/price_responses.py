@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import finite, is_finite
+from meterlake.functions.times import utc_day
 from meterlake.operators.latest import latest_per_key
 from meterlake.operators.timeline import summarize_steps
 from meterlake.sinks.quarantine import body_if_rejected, settle_responses
@@ -79,3 +80,32 @@ def close_revisions(bars: DataFrame) -> DataFrame:
         F.max_by("last_value", "last_at").alias("last_close"),
         F.coalesce(F.max(changed_at), F.min("first_at")).alias("settled_at"),
     )
+
+
+def refetch_plan(current: DataFrame) -> DataFrame:
+    """The stretches of days, from each pair's first bar to its last, that lack a final close.
+
+    A bar is final if it has a finite close and was fetched after its day had ended. A stretch holds
+    ``unusable_days`` with any other bar, and on the rest of its days there is no bar at all.
+    """
+    fecha, is_final = F.col("fecha"), F.col("is_final")
+    in_order = Window.partitionBy(*PAIR).orderBy("fecha")
+    next_final = F.lead("final_day").over(Window.partitionBy(*PAIR).orderBy("final_day"))
+    final = is_finite(F.col("close")) & (utc_day("fetched_at") > fecha)
+    return (
+        current.withColumn("is_final", final.eqNullSafe(True))
+        .withColumn("final_day", F.max(F.when(is_final, fecha)).over(in_order))
+        .groupBy(*PAIR, "final_day")
+        .agg(
+            F.min(fecha).alias("first_bar"),
+            F.max(fecha).alias("last_bar"),
+            F.count_if(~is_final).alias("unusable_days"),
+        )
+        .select(
+            *PAIR,
+            F.coalesce(F.date_add("final_day", 1), "first_bar").alias("first_day"),
+            F.coalesce(F.date_sub(next_final, 1), "last_bar").alias("last_day"),
+            "unusable_days",
+        )
+        .where(F.col("first_day") <= F.col("last_day"))
+    )

@@ -12,14 +12,17 @@ from meterlake.functions.times import DAY, HOUR, MICROS, time_slot
 from meterlake.operators.joins import join_within
 from meterlake.operators.ranks import with_ordinal
 from meterlake.operators.timeline import pauses, with_previous
+from meterlake.schemas import READING_KEY
 from meterlake.sinks.quarantine import body_if_rejected, fail_on_any, quarantine, settle_responses
 from meterlake.sources.series_responses import (
     POINT_KEY,
+    POINT_ORIGIN,
     REJECTED_STATUSES,
     has_points,
     long_cells,
     parse_series_responses,
     point_times,
+    wide_points,
 )
 from meterlake.workspace import materialize
 
@@ -97,16 +100,14 @@ def column_catalog(responses: DataFrame) -> DataFrame:
 
 def schema_drift(parsed: DataFrame) -> DataFrame:
     """The columns that a site's measurement gained or lost since the previous fetch of it."""
-    series = F.col("series")
+    series, fetch = F.col("series"), ["fetched_at", "response_id"]
     column_sets = (
-        parsed.select("site", "fetched_at", "response_id", F.explode_outer("series").alias("series"))
+        parsed.select("site", *fetch, F.explode_outer("series").alias("series"))
         .where(series["name"].isNotNull() & has_points(series))
-        .groupBy("site", series["name"].alias("measurement"), "fetched_at", "response_id")
+        .groupBy("site", series["name"].alias("measurement"), *fetch)
         .agg(F.array_compact(F.flatten(F.collect_set(series["columns"]))).alias("columns"))
     )
-    compared = with_previous(
-        column_sets, ["site", "measurement"], ["fetched_at", "response_id"], ["response_id", "columns"]
-    )
+    compared = with_previous(column_sets, ["site", "measurement"], fetch, ["response_id", "columns"])
     now, before = F.col("columns"), F.col("previous.columns")
     differing = F.concat(F.array_except(now, before), F.array_except(before, now))
     change = F.when(F.array_contains(now, F.col("column_name")), "added").otherwise("removed")
@@ -138,3 +139,20 @@ def coverage_gaps(parsed: DataFrame, lookback_seconds: int = 5 * HOUR) -> DataFr
     return with_failures.groupBy("site", earlier.alias("gap_start"), gap_end.alias("gap_end")).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("failed_responses")
     )
+
+
+def corrections(parsed: DataFrame) -> DataFrame:
+    """The readings whose last fetched value differs from their first: what a merge overwrites."""
+    version = F.struct(*POINT_ORIGIN, "value")
+    return (
+        wide_points(parsed, ["entity_id", "measurement", "value"])
+        .where(F.col("date").isNotNull())
+        .groupBy(*READING_KEY)
+        .agg(
+            F.count("*").alias("point_count"),
+            F.min(version)["value"].alias("first_value"),
+            F.max(version)["value"].alias("last_value"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+        .where(~F.col("first_value").eqNullSafe(F.col("last_value")))
+    )

@@ -73,3 +73,18 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_power_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each power reading with its device's latest voltage and current, and the power factor."""
     return supply.power_factor(bronze_table(spark, data_dir))
+
+
+def time_of_use_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's weekly kWh and cost in the peak, standard and off-peak bands."""
+    return energy.time_of_use_cost(bronze_table(spark, data_dir))
+
+
+def meter_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's daily kWh by its counter and by its power readings, side by side."""
+    return energy.cross_check_meters(bronze_table(spark, data_dir))
+
+
+def solar_self_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site generated in a day, and how much of that it used itself."""
+    return power.solar_self_use(bronze_table(spark, data_dir))

@@ -149,3 +149,42 @@ ASOF LEFT JOIN (FROM per_device WHERE quantity = 'voltage') v
 ASOF LEFT JOIN (FROM per_device WHERE quantity = 'current') c
     ON c.device = p.device AND c.timestamp <= p.timestamp
 """
+
+COST_BY_BAND = f"""{READINGS}
+SELECT site, date_trunc('week', day)::DATE AS week_start, band, sum(used) AS kwh,
+    sum(used) * CASE band WHEN 'peak' THEN 0.30 WHEN 'standard' THEN 0.15 ELSE 0.08 END AS cost
+FROM (
+    SELECT *, CASE WHEN isodow(day) >= 6 OR hour(timestamp) <= 6 THEN 'off_peak'
+        WHEN hour(timestamp) BETWEEN 17 AND 20 THEN 'peak' ELSE 'standard' END AS band
+    FROM uses
+)
+GROUP BY site, week_start, band
+"""
+
+COUNTER_AGAINST_POWER = f"""
+WITH counted AS (
+    SELECT regexp_replace(entity_id, '_[^_]*$', '') AS device, day, sum(kwh) AS counter_kwh
+    FROM ({DAILY_USE}) GROUP BY ALL
+),
+integrated AS (
+    SELECT regexp_replace(entity_id, '_[^_]*$', '') AS device, day, sum(abs(kwh)) AS power_kwh,
+        avg(covered_seconds) / 86400 AS covered_share
+    FROM ({INTEGRATED_POWER}) GROUP BY ALL
+)
+SELECT *, counter_kwh / nullif(power_kwh, 0) AS ratio FROM counted JOIN integrated USING (device, day)
+"""
+
+OWN_USE_OF_GENERATION = f"""{READINGS},
+entity_hours AS (
+    SELECT site, day, entity_id, hour(timestamp) AS hour_of_day, avg(watts) / 1000 AS kwh
+    FROM power GROUP BY ALL
+),
+site_hours AS (
+    SELECT site, day, hour_of_day, coalesce(-sum(kwh) FILTER (kwh < 0), 0) AS made,
+        coalesce(sum(kwh) FILTER (kwh > 0), 0) AS drawn
+    FROM entity_hours GROUP BY ALL
+)
+SELECT site, day, sum(made) AS generated_kwh, sum(drawn) AS consumed_kwh,
+    sum(least(made, drawn)) AS self_used_kwh, self_used_kwh / generated_kwh AS self_use_share
+FROM site_hours GROUP BY site, day HAVING sum(made) > 0
+"""

@@ -28,9 +28,11 @@ def sensor_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping fetches into stored bronze, and return bronze."""
-    lake, source = lake_with(spark, data_dir, "sensor_bronze"), input_path(data_dir, "series_responses")
+    lake = lake_with(spark, data_dir, "sensor_bronze")
+    source = input_path(data_dir, "series_responses")
     merge_sensor_bronze(spark, source, lake.bronze, quarantine_path=lake.quarantine)
-    return read_table(spark, lake.bronze, READINGS).select(*READING_KEY, "device_class_str", "value")
+    stored = read_table(spark, lake.bronze, READINGS)
+    return stored.select(*READING_KEY, "device_class_str", "value")
 
 
 def series_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +64,8 @@ def series_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans that no successful five-hour fetch covered, so that they can be fetched again."""
     return audits.coverage_gaps(_parsed(spark, data_dir))
+
+
+def series_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a later fetch delivered with another value than the first."""
+    return audits.corrections(_parsed(spark, data_dir))

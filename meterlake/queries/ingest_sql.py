@@ -92,3 +92,11 @@ SELECT site, earlier AS gap_start, later - INTERVAL 5 HOURS AS gap_end, (
 ) AS failed_responses
 FROM neighbours n WHERE later > earlier + INTERVAL 5 HOURS
 """
+
+CORRECTED_READINGS = f"""{SERIES_POINTS}
+SELECT date, timestamp, entity_id, measurement, count(*) AS point_count,
+    first(value ORDER BY fetched_at, response_id, series_index, row_index) AS first_value,
+    last(value ORDER BY fetched_at, response_id, series_index, row_index) AS last_value,
+    max(fetched_at) AS last_fetched_at
+FROM dated GROUP BY ALL HAVING first_value IS DISTINCT FROM last_value
+"""

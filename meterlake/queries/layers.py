@@ -13,8 +13,10 @@ from meterlake.plans.daily_gold import per_class, per_entity, read_gold, run_dai
 from meterlake.plans.electricity_silver import run_electricity_silver
 from meterlake.plans.sensor_lake import refresh_layers, replace_and_refresh, run_sensor_lake
 from meterlake.quality import run_requests, values
+from meterlake.quality.layers import repeats, silver_freshness
 from meterlake.queries.scratch import bronze_table, lake_with, new_lake, refetched_batch
-from meterlake.schemas import ELECTRICITY_SILVER
+from meterlake.schemas import ELECTRICITY_SILVER, READINGS
+from meterlake.sinks.partitions import replace_partitions
 from meterlake.sources.day_folders import stored_days
 from meterlake.sources.tables import input_path, read_input, read_table
 
@@ -89,3 +91,17 @@ def run_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each silver run's range of days, and count what it would write."""
     requests = read_input(spark, data_dir, "run_requests")
     return run_requests.date_ranges(requests, bronze_table(spark, data_dir))
+
+
+def bronze_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the readings that bronze stores more than once, and those whose copies disagree."""
+    return repeats(bronze_table(spark, data_dir))
+
+
+def silver_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver job, let a batch replace some bronze days, and find silver's outdated days."""
+    lake = lake_with(spark, data_dir, "sensor_bronze")
+    run_electricity_silver(spark, lake.bronze, lake.silver, *SILVER_BOUNDS)
+    replace_partitions(refetched_batch(spark, data_dir), lake.bronze, "date")
+    bronze = read_table(spark, lake.bronze, READINGS)
+    return silver_freshness(bronze, read_table(spark, lake.silver, ELECTRICITY_SILVER))

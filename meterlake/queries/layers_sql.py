@@ -108,3 +108,33 @@ SELECT device_class_str, value,
     max(timestamp) AS last_at
 FROM electrical WHERE n IS NULL GROUP BY ALL
 """
+
+REPEATED_READINGS = f"""{SENSOR_ROWS},
+versions AS (
+    SELECT date, timestamp, entity_id, measurement, value, count(*) AS n FROM bronze GROUP BY ALL
+),
+readings AS (
+    SELECT date, sum(n) AS copies, count(*) AS versions
+    FROM versions GROUP BY date, timestamp, entity_id, measurement
+)
+SELECT date, sum(copies)::BIGINT AS row_count, count(*) AS reading_count,
+    count(*) FILTER (copies > 1) AS repeated_readings,
+    count(*) FILTER (versions > 1) AS conflicting_readings
+FROM readings GROUP BY date
+"""
+
+SILVER_DAY_STATUSES = f"""{SENSOR_ROWS},
+both_sides AS (
+    SELECT {SILVER_COLUMNS}, 1 AS expected, 0 AS held FROM replaced
+    UNION ALL
+    SELECT {SILVER_COLUMNS}, 0, 1 FROM bronze WHERE date BETWEEN '2024-02-17' AND '2024-03-10'
+),
+copies AS (
+    SELECT * REPLACE (sum(expected) AS expected, sum(held) AS held) FROM both_sides
+    WHERE device_class_str {ELECTRICAL} GROUP BY ALL
+)
+SELECT date, CASE WHEN sum(held) = 0 THEN 'missing' WHEN sum(expected) = 0 THEN 'orphaned'
+        WHEN bool_and(expected = held) THEN 'current' ELSE 'stale' END AS status,
+    sum(expected)::BIGINT AS expected_rows, sum(held)::BIGINT AS stored_rows
+FROM copies GROUP BY date
+"""

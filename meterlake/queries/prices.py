@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analytics import prices
-from meterlake.models.lines import next_day_close
+from meterlake.models.lines import market_beta, next_day_close
 from meterlake.plans.daily_prices import merge_all_pairs_silver, run_daily_prices
-from meterlake.quality.price_responses import audit_responses, bar_problems, close_revisions
+from meterlake.quality.price_responses import (
+    audit_responses,
+    bar_problems,
+    close_revisions,
+    refetch_plan,
+)
 from meterlake.queries.scratch import new_lake
 from meterlake.schemas import ALL_PAIRS_SILVER, PRICE_BRONZE, PRICE_SILVER
 from meterlake.sources.price_responses import (
@@ -100,3 +105,13 @@ def price_trend_ema(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_next_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's return fitted on the previous day's, and the next close that it implies."""
     return next_day_close(_priced_days(spark, data_dir))
+
+
+def price_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly and how closely each pair's daily return follows that of BTC/USD."""
+    return market_beta(_priced_days(spark, data_dir))
+
+
+def price_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days for which a pair has no final close, so that they can be fetched."""
+    return refetch_plan(current_bars(_parsed(spark, data_dir)))

@@ -150,3 +150,27 @@ SELECT fits.*, close * exp(intercept + slope * ln(ratio)) AS next_close
 FROM fits JOIN ratios USING (fsym, tsym)
 QUALIFY fecha = max(fecha) OVER (PARTITION BY fsym, tsym)
 """
+
+BETAS = f"""{_DAY_ON_DAY}
+SELECT p.fsym, p.tsym, count(*) AS sample_count, regr_slope(ln(p.ratio), ln(m.ratio)) AS beta,
+    nullif(corr(ln(p.ratio), ln(m.ratio)), 'nan') AS correlation
+FROM ratios p JOIN ratios m ON m.fecha = p.fecha AND m.fsym = 'BTC' AND m.tsym = 'USD'
+WHERE p.ratio IS NOT NULL AND m.ratio IS NOT NULL GROUP BY ALL HAVING count(*) >= 20
+"""
+
+DAYS_TO_REFETCH = f"""{PRICE_BARS},
+calendar AS (
+    SELECT fsym, tsym,
+        unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 DAY))::DATE AS fecha
+    FROM current_bars GROUP BY fsym, tsym
+),
+lacking AS (
+    SELECT fsym, tsym, fecha, response_id,
+        fecha - (row_number() OVER (PARTITION BY fsym, tsym ORDER BY fecha))::INT AS stretch
+    FROM calendar LEFT JOIN current_bars USING (fsym, tsym, fecha)
+    WHERE (isfinite(close) AND fetched_at::DATE > fecha) IS NOT TRUE
+)
+SELECT fsym, tsym, min(fecha) AS first_day, max(fecha) AS last_day,
+    count(response_id) AS unusable_days
+FROM lacking GROUP BY fsym, tsym, stretch
+"""

@@ -106,3 +106,13 @@ SELECT timestamp, device_class_str, domain, entity_id, friendly_name_str, friend
     state_class_str, value, measurement, latitude, longitude, date
 FROM mixed
 """
+
+# How many files a day ends up in depends on its size, so that column is left out.
+COMPACTED_DAYS = f"""{SENSOR_ROWS},
+compacted AS (
+    SELECT date, count(*) AS rows_after
+    FROM (SELECT DISTINCT * EXCLUDE (is_legacy) FROM mixed) GROUP BY date
+)
+SELECT date, count(*) AS rows_before, count(*) FILTER (is_legacy) AS legacy_rows, rows_after
+FROM mixed JOIN compacted USING (date) GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.names import column_named
 from meterlake.schemas import TEXT
-from meterlake.sources.day_folders import day_folder, stored_days
+from meterlake.sources.day_folders import Scan, day_folder, stored_days
 from meterlake.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
@@ -52,6 +52,11 @@ def salted(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
 
 
+def arrange_for(scan: Scan) -> Arrange:
+    """How to write a scan's rows by day: as they are if they come from day folders."""
+    return as_read if scan.groups else gathered
+
+
 @dataclass(frozen=True)
 class WriteReport:
     """The partitions written, in order, their rows, and the rows dropped for lack of a key."""

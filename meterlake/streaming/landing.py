@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from meterlake.schemas import TEXT, schema_of
+from meterlake.streaming.runner import file_stream
 
 
 def read_response_files(
@@ -26,11 +27,8 @@ def read_response_files(
         "body": F.col("value"),
     }
     labels = {name: TEXT for name in schema.names if name not in derived}
-    files = (
-        spark.readStream.schema(schema_of(value=TEXT, **labels))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .text(folder, wholetext=True, pathGlobFilter="*.json")
-    )
+    reader = file_stream(spark, schema_of(value=TEXT, **labels), files_per_batch)
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json")
     return files.withColumns(derived).select(*schema.names)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from meterlake import storage
@@ -15,12 +15,20 @@ from meterlake.workspace import new_folder
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
+def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+    """A reader of bounded batches that takes every new file, whatever its modification time.
+
+    By default Spark would pass over a file that is dated a week before the newest one.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of bounded batches."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return stream.parquet(path).select(*schema.names)
+    """The Parquet files that arrive in a folder, as a stream."""
+    return file_stream(spark, schema, files_per_batch).parquet(path).select(*schema.names)
 
 
 def run(writer: DataStreamWriter, checkpoint_path: str, every_seconds: int | None = None) -> None:
