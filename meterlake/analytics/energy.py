@@ -12,7 +12,8 @@ from meterlake.analytics.prices import fill_calendar
 from meterlake.analytics.readings import ENERGY, readings_of
 from meterlake.functions.names import device_of, site_of
 from meterlake.functions.numbers import to_number
-from meterlake.functions.times import DAY, is_weekend, utc_day, utc_hour, week_start
+from meterlake.functions.times import DAY, HOUR, is_weekend, utc_day, utc_hour, week_start
+from meterlake.operators.lookup import attach
 from meterlake.operators.timeline import summarize_steps
 
 
@@ -35,14 +36,15 @@ def _use(counter: Column, previous: Column) -> Column:
     return F.when(counter < previous, counter).otherwise(F.coalesce(counter - previous, F.lit(0.0)))
 
 
-def _use_by_slice(bronze: DataFrame) -> DataFrame:
-    """Each entity's ``kwh`` and ``resets`` per time slice, which never straddles an hour."""
+def _use_by_slice(bronze: DataFrame, within: int) -> DataFrame:
+    """Each entity's ``kwh`` and ``resets`` per time slice, in spans of ``within`` seconds."""
     counter, first, previous = F.col(ENERGY.column), F.col("first_value"), F.col("previous_value")
     slices = summarize_steps(
         readings_of(bronze, ENERGY),
         ["entity_id"],
         ["timestamp"],
         ENERGY.column,
+        within,
         kwh=F.sum(_use(counter, previous)),
         resets=F.count_if(counter < previous),
     )
@@ -55,7 +57,7 @@ def _use_by_slice(bronze: DataFrame) -> DataFrame:
 def daily_use(bronze: DataFrame) -> DataFrame:
     """kWh per entity and UTC day. Use belongs to the day of the reading that shows it."""
     return (
-        _use_by_slice(bronze)
+        _use_by_slice(bronze, DAY)
         .groupBy("entity_id", utc_day("first_at").alias("day"))
         .agg(
             F.sum("kwh").alias("kwh"),
@@ -121,19 +123,14 @@ def use_by_map_cell(bronze: DataFrame) -> DataFrame:
 def cost_in_coin(bronze: DataFrame, closes: DataFrame, tariff: float = 0.15) -> DataFrame:
     """Each site's daily kWh and their ``cost`` in coins, at the latest ``close`` known that day.
 
-    ``closes`` are one pair's, and ``tariff`` is the price of a kWh in that pair's currency. The
-    filled calendar has one row per day, which bounds the broadcast.
+    ``closes`` are one pair's, and ``tariff`` is the price of a kWh in that pair's currency.
     """
     last_day = bronze.select(utc_day(F.max("timestamp"))).scalar()
     rates = fill_calendar(closes, until=last_day).select(F.col("fecha").alias("day"), "close")
-    cost = F.col("kwh") * tariff / F.col("close")
-    return (
-        daily_use(bronze)
-        .groupBy(site_of("entity_id").alias("site"), "day")
-        .agg(F.sum("kwh").alias("kwh"))
-        .join(F.broadcast(rates), "day", "left")
-        .select("site", "day", "kwh", "close", cost.alias("cost"))
-    )
+    site = site_of("entity_id").alias("site")
+    use = daily_use(bronze).groupBy(site, "day").agg(F.sum("kwh").alias("kwh"))
+    cost = (F.col("kwh") * tariff / F.col("close")).alias("cost")
+    return attach(use, rates, ["day"], "left").select("site", "day", "kwh", "close", cost)
 
 
 def time_of_use_cost(bronze: DataFrame, tariff: TimeOfUseTariff = TimeOfUseTariff()) -> DataFrame:
@@ -150,7 +147,7 @@ def time_of_use_cost(bronze: DataFrame, tariff: TimeOfUseTariff = TimeOfUseTarif
         .otherwise(tariff.standard_price)
     )
     return (
-        _use_by_slice(bronze)
+        _use_by_slice(bronze, HOUR)
         .groupBy(
             site_of("entity_id").alias("site"),
             week_start(day).alias("week_start"),

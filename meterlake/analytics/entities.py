@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.names import site_of
+from meterlake.functions.times import utc_day
 from meterlake.operators.components import connected_components
 from meterlake.operators.lookup import attach
 from meterlake.operators.runs import collapse_runs
@@ -44,14 +45,24 @@ def catalog(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _possible_changes(bronze: DataFrame, attribute: str) -> DataFrame:
+    """The rows at which an entity's attribute may take another value.
+
+    Of a day with one value, only the first row can. Nearly all days are like that and shrink
+    before the shuffle, and only the others are read again in full.
+    """
+    entity_day = ["entity_id", "day"]
+    known = bronze.where(F.col("entity_id").isNotNull() & F.col(attribute).isNotNull())
+    rows = known.select("entity_id", utc_day("timestamp").alias("day"), attribute, "timestamp")
+    firsts = materialize(rows.groupBy(*entity_day, attribute).agg(F.min("timestamp").alias("timestamp")))
+    mixed_days = firsts.groupBy(*entity_day).count().where(F.col("count") > 1)
+    return firsts.unionByName(attach(rows, mixed_days.select(*entity_day), entity_day, "left_semi"))
+
+
 def name_history(bronze: DataFrame) -> DataFrame:
     """Each entity's display names as numbered validity periods without holes or overlaps."""
     name = "friendly_name_str"
-    names = (
-        bronze.where(F.col("entity_id").isNotNull() & F.col(name).isNotNull())
-        .groupBy("entity_id", "timestamp")
-        .agg(F.max(name).alias(name))
-    )
+    names = _possible_changes(bronze, name).groupBy("entity_id", "timestamp").agg(F.max(name).alias(name))
     runs = collapse_runs(names, ["entity_id"], "timestamp", name)
     versions = materialize(runs.select("entity_id", name, "started_at"))
     return with_position(versions, ["entity_id"], "started_at").select(

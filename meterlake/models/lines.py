@@ -9,6 +9,7 @@ from meterlake.analytics.prices import on_day_before, with_log_return
 from meterlake.analytics.readings import POWER, TEMPERATURE, readings_of
 from meterlake.functions.names import site_of
 from meterlake.functions.times import utc_day
+from meterlake.operators.lookup import attach
 from meterlake.sources.price_responses import PAIR, for_pair
 from meterlake.workspace import materialize
 
@@ -70,16 +71,13 @@ def next_day_close(days: DataFrame, min_samples: int = 20, min_span: float = 1e-
 def market_beta(
     days: DataFrame, coin: str = "BTC", currency: str = "USD", min_samples: int = 20
 ) -> DataFrame:
-    """How strongly and how closely each pair's daily log return follows that of a leading pair.
-
-    The leading pair has one row per calendar day, which bounds the broadcast.
-    """
+    """How strongly and how closely each pair's daily log return follows that of a leading pair."""
     y, x = F.col("log_return"), F.col("market_return")
     returns = materialize(with_log_return(days).where(y.isNotNull()).select(*PAIR, "fecha", y))
     market = for_pair(returns, coin, currency).select("fecha", y.alias("market_return"))
     correlation = F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.stddev_pop(x))
     return (
-        returns.join(F.broadcast(market), "fecha")
+        attach(returns, market, ["fecha"])
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("sample_count"),

@@ -1,22 +1,29 @@
-"""Deterministic choice of one row per key."""
+"""Deterministic choice of the latest rows of each key. Null keys are equal.
+
+Spark plans both choices as a group limit before the shuffle, so each input task sends on only its
+own latest rows of a key, however many others it has.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that comes last by ``order`` for each key. Null keys are equal.
+    """The one row that comes last by ``order`` for each key."""
+    return _in_first_place(rows, keys, order, F.row_number())
+
+
+def all_latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows that share the greatest ``order`` of their key."""
+    return _in_first_place(rows, keys, order, F.rank())
+
 
-    Spark plans this as a group limit before the shuffle, so each input task sends one row per
-    key however many copies of it there are.
-    """
+def _in_first_place(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], place: Column
+) -> DataFrame:
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return (
-        rows.withColumn("_place", F.row_number().over(newest_first))
-        .where(F.col("_place") == 1)
-        .drop("_place")
-    )
+    return rows.withColumn("_place", place.over(newest_first)).where(F.col("_place") == 1).drop("_place")

@@ -9,20 +9,22 @@ Throughout, ``order`` starts with a timestamp column and orders each key's rows
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake import settings
-from meterlake.functions.times import MICROS, floor_div, micros_between, time_slot
+from meterlake.functions.times import DAY, MICROS, floor_div, micros_between, time_slot
 
 SLICE = "_slice"
 
 
-def sliced(rows: DataFrame, time: str) -> DataFrame:
-    """Add the number of each row's time slice."""
-    return rows.withColumn(SLICE, time_slot(time, settings.slice_seconds(rows.sparkSession)))
+def sliced(rows: DataFrame, time: str, within: int = DAY) -> DataFrame:
+    """Add the number of each row's time slice, which lies inside a span of ``within`` seconds."""
+    width = math.gcd(settings.slice_seconds(rows.sparkSession), within)
+    return rows.withColumn(SLICE, time_slot(time, width))
 
 
 def border_lane(at_border: Column) -> Column:
@@ -53,6 +55,7 @@ def summarize_steps(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
+    within: int = DAY,
     **aggregates: Column,
 ) -> DataFrame:
     """Aggregate the steps between consecutive rows, giving one row per key and time slice.
@@ -65,7 +68,7 @@ def summarize_steps(
     time = order[0]
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    steps = sliced(rows, time).withColumns(
+    steps = sliced(rows, time, within).withColumns(
         {
             "previous_at": F.lag(time).over(in_slice),
             "previous_value": F.lag(value).over(in_slice),

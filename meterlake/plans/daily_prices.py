@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.latest import latest_per_key
+from meterlake.operators.latest import all_latest_per_key, latest_per_key
 from meterlake.schemas import ALL_PAIRS_SILVER, PRICE_BRONZE, PRICE_RESPONSES, PRICE_SILVER
 from meterlake.sinks.merge import merge_into
 from meterlake.sinks.partitions import WriteReport, dealt_out, replace_partitions
@@ -44,11 +44,8 @@ def bronze_bars(bars: DataFrame) -> DataFrame:
     """For each day of one pair, all bars of the latest response that has the day.
 
     This is what running the responses one after the other would leave, each replacing its days.
-    There is one winner per calendar day, which bounds the broadcast.
     """
-    winner = F.max(F.struct(*RESPONSE_ORDER))["response_id"].alias("response_id")
-    winners = bars.groupBy("fecha").agg(winner)
-    return bars.join(F.broadcast(winners), ["fecha", "response_id"], "left_semi")
+    return all_latest_per_key(bars, ["fecha"], RESPONSE_ORDER)
 
 
 def silver_days(bronze: DataFrame) -> DataFrame:

@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from meterlake.functions.times import DAY
+
 SLICE_SECONDS = "spark.meterlake.sliceSeconds"
 HEAVY_GROUP_ROWS = "spark.meterlake.heavyGroupRows"
 BROADCAST_BYTES = "spark.meterlake.broadcastBytes"
 
+# The busiest key is taken to hold one row in this many.
+_ROWS_PER_HOT_ROW = 3
+
 
 def slice_seconds(spark: SparkSession) -> int:
-    """Width of the time slices over which one key's rows are spread.
+    """Width of the time slices over which one key's rows are spread. It divides a day.
 
-    It divides an hour, so that no slice straddles an hour or a day.
+    Wide slices leave less to join at their borders. So the default is the widest one at which the
+    busiest key gives no core more than its share of a single day: eight hours on 8 cores, and
+    about a minute on 4000.
     """
-    seconds = int(spark.conf.get(SLICE_SECONDS, "3600"))
-    if seconds <= 0 or 3600 % seconds:
-        raise ValueError(f"{SLICE_SECONDS} must divide 3600, got {seconds}")
+    configured = spark.conf.get(SLICE_SECONDS, None)
+    if configured is None:
+        widest = max(1, DAY * _ROWS_PER_HOT_ROW // spark.sparkContext.defaultParallelism)
+        return next(seconds for seconds in range(widest, 0, -1) if DAY % seconds == 0)
+    seconds = int(configured)
+    if seconds <= 0 or DAY % seconds:
+        raise ValueError(f"{SLICE_SECONDS} must divide {DAY}, got {seconds}")
     return seconds
 
 

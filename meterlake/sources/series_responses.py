@@ -116,13 +116,13 @@ def _explode_series(parsed: DataFrame) -> DataFrame:
             constants.alias("constants"),
         )
         .withColumn("names_backwards", F.reverse("names"))
+        .withColumn("positions_backwards", F.sequence(F.size("names") - 1, F.lit(0)))
     )
 
 
 def _position(name: Column | str) -> Column:
     """Where the last use of a name stands in a series' names; null if it has none."""
-    from_the_end = F.nullif(F.array_position("names_backwards", name), F.lit(0))
-    return F.size("names_backwards") - from_the_end.cast("int")
+    return F.get("positions_backwards", F.array_position("names_backwards", name).cast("int") - 1)
 
 
 def _explode_points(series: DataFrame) -> DataFrame:

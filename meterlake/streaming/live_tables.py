@@ -12,7 +12,6 @@ from meterlake.functions.times import HOUR, MINUTE, floor_time, time_slot, utc_d
 from meterlake.operators.runs import merge_spans
 from meterlake.schemas import DAY, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from meterlake.sinks.merge import fold_into, merge_into
-from meterlake.sinks.partitions import dealt_out
 from meterlake.sources.tables import read_table
 
 HOURLY_STATS = schema_of(
@@ -81,7 +80,7 @@ def latest_state(bronze: DataFrame, target_path: str, buckets: int = 16) -> Data
         return stored.join(changed, "entity_id", "left_anti").unionByName(changed)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        merge_into(changed, target_path, "bucket", changed_wins, arrange=dealt_out)
+        merge_into(changed, target_path, "bucket", changed_wins)
 
     return state.writeStream.outputMode("update").foreachBatch(upsert)
 

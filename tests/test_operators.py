@@ -5,10 +5,12 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake import settings
 from meterlake.operators.components import connected_components
 from meterlake.operators.kmeans import k_means
 from meterlake.operators.latest import latest_per_key
@@ -43,7 +45,13 @@ def rows(spark, timelines):
     return small_table(spark, records, TIMELINE)
 
 
-def test_previous_rows_cross_slice_borders(rows, timelines):
+@pytest.mark.parametrize("cores, seconds", [(1, 86400), (8, 28800), (4000, 64), (10**6, 1)])
+def test_slices_narrow_as_the_cluster_grows(cores, seconds):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(defaultParallelism=cores))
+    assert settings.slice_seconds(session) == seconds
+
+
+def test_previous_rows_cross_slice_borders(rows, timelines, any_scale):
     wanted = [
         (key, time, before and before[0])
         for key, points in timelines.items()
@@ -52,7 +60,7 @@ def test_previous_rows_cross_slice_borders(rows, timelines):
     assert_rows(with_previous(rows, ["key"], ["time"], ["time"]), "key time previous.time", wanted)
 
 
-def test_positions_and_following_times(rows, timelines):
+def test_positions_and_following_times(rows, timelines, any_scale):
     wanted = [
         (key, time, position, after and after[0])
         for key, points in timelines.items()
