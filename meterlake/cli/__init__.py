@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from meterlake.cli import jobs, reports, streams
+from meterlake.cli import jobs, options, reports, streams
 from meterlake.errors import RejectedInputError, UnreadableFilesError
 from meterlake.session import start_session
 
@@ -25,6 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="meterlake", description="Jobs for a lake of sensor readings and coin prices."
     )
+    options.add_session(parser)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for module in (jobs, streams, reports):
         module.add_commands(commands)
@@ -49,5 +50,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
-    with start_session(f"meterlake {arguments.command}") as spark:
+    with start_session(f"meterlake {arguments.command}", options.session_settings(arguments)) as spark:
         return execute(spark, arguments)

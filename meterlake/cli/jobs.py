@@ -15,10 +15,9 @@ from meterlake.plans.daily_gold import run_daily_aggregation
 from meterlake.plans.daily_prices import PriceReport, merge_all_pairs_silver, run_daily_prices
 from meterlake.plans.electricity_silver import SilverReport, run_electricity_silver
 from meterlake.plans.sensor_bronze import IngestReport, merge_sensor_bronze, run_sensor_bronze
-from meterlake.plans.sensor_lake import Lake, LakeReport, replace_and_refresh, run_sensor_lake
-from meterlake.schemas import PRICE_RESPONSES, READINGS
-from meterlake.sinks.partitions import WriteReport, partition_values
-from meterlake.sources.day_folders import scan_source
+from meterlake.plans.sensor_lake import Lake, LakeReport, catch_up, replace_and_refresh, run_sensor_lake
+from meterlake.schemas import PRICE_RESPONSES
+from meterlake.sinks.partitions import WriteReport
 
 _PRICES = "table of landed price responses"
 _SERIES = "table of landed sensor responses"
@@ -43,7 +42,8 @@ def all_pairs_prices(spark: SparkSession, args: Namespace) -> PriceReport:
 
 def sensor_bronze(spark: SparkSession, args: Namespace) -> IngestReport:
     """Replace the bronze days that sensor responses cover in full."""
-    return run_sensor_bronze(spark, args.source, args.bronze, **options.rejects(args))
+    paths = (args.source, args.bronze)
+    return run_sensor_bronze(spark, *paths, max_loss=args.max_loss, **options.rejects(args))
 
 
 def sensor_merge(spark: SparkSession, args: Namespace) -> IngestReport:
@@ -55,7 +55,8 @@ def sensor_merge(spark: SparkSession, args: Namespace) -> IngestReport:
 def electricity_silver(spark: SparkSession, args: Namespace) -> SilverReport:
     """Refresh the electrical readings of some days, by default of the last full week."""
     bounds = (args.start_date, args.end_date)
-    return run_electricity_silver(spark, args.bronze, args.silver, *bounds, **options.rejects(args))
+    chosen = {"verify_pages": args.verify_pages, "versioned": args.versioned, **options.rejects(args)}
+    return run_electricity_silver(spark, args.bronze, args.silver, *bounds, **chosen)
 
 
 def daily_aggregation(spark: SparkSession, args: Namespace) -> WriteReport:
@@ -73,12 +74,16 @@ def replace_days(spark: SparkSession, args: Namespace) -> LakeReport | dict:
     """Let a batch replace its whole days in bronze, and refresh them in silver and gold."""
     lake, batch = Lake.under(args.lake), spark.read.parquet(args.batch).drop("row_id")
     if not args.dry_run:
-        return replace_and_refresh(batch, lake)
-    stored = scan_source(spark, lake.bronze, READINGS, days=partition_values(batch, "date")).rows
-    preview = bronze_upkeep.preview_replace(stored, batch).orderBy("date")
+        return replace_and_refresh(batch, lake, max_loss=args.max_loss)
+    preview = bronze_upkeep.preview_replace_at(batch, lake.bronze).orderBy("date")
     return {"days": [day.asDict() for day in preview.collect()]}
 
 
+def catch_up_layers(spark: SparkSession, args: Namespace) -> LakeReport:
+    """Find the silver and gold days that no longer match bronze, and rebuild only those."""
+    return catch_up(spark, Lake.under(args.lake), options.open_range(args))
+
+
 def upsert_readings(spark: SparkSession, args: Namespace) -> WriteReport:
     """Upsert late and corrected readings into bronze; the greatest row_id of a reading wins."""
     changes = bronze_upkeep.latest_changes(spark.read.parquet(args.batch))
@@ -109,6 +114,7 @@ def add_commands(commands) -> None:
     options.add_rejects(job)
 
     job = add_command(commands, "sensor-bronze", sensor_bronze, source=_SERIES, bronze=_BRONZE)
+    options.add_max_loss(job)
     options.add_rejects(job)
 
     job = add_command(commands, "sensor-merge", sensor_merge, source=_SERIES, bronze=_BRONZE)
@@ -120,6 +126,8 @@ def add_commands(commands) -> None:
         commands, "electricity-silver", electricity_silver, bronze=_BRONZE, silver=_SILVER
     )
     options.add_bounds(job, default="the last full week, unless both are given")
+    job.add_argument("--verify_pages", action="store_true", help="also skip files that are damaged inside")
+    job.add_argument("--versioned", action="store_true", help="let runs and readers of silver overlap")
     options.add_rejects(job)
 
     job = add_command(
@@ -133,6 +141,10 @@ def add_commands(commands) -> None:
 
     job = add_command(commands, "replace-days", replace_days, batch=_BATCH, lake=_LAKE)
     job.add_argument("--dry_run", action="store_true", help="only tell what each day would lose")
+    options.add_max_loss(job)
+
+    job = add_command(commands, "catch-up", catch_up_layers, lake=_LAKE)
+    options.add_bounds(job, default="no limit")
 
     add_command(commands, "upsert-readings", upsert_readings, batch=_BATCH, bronze=_BRONZE)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from meterlake.periods import DateRange, TimeWindow, look_back, parse_day, parse_lookback
+from meterlake.session import object_store_settings
 
 
 def add_command(commands, name: str, run: Callable, **paths: str) -> ArgumentParser:
@@ -39,6 +40,39 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def share(text: str) -> float:
+    """A number from 0 to 1."""
+    if not 0 <= float(text) <= 1:
+        raise ArgumentTypeError(f"Expected a share from 0 to 1, got {text!r}")
+    return float(text)
+
+
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting written KEY=VALUE."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def add_session(parser: ArgumentParser) -> None:
+    """Where Spark runs and where the lake lies, for runs that ``spark-submit`` does not launch."""
+    meaning = "a Spark setting, such as spark.master or spark.jars.packages; may be repeated"
+    parser.add_argument("--conf", type=setting, action="append", metavar="KEY=VALUE", help=meaning)
+    meaning = "the S3-compatible store behind s3a:// paths"
+    parser.add_argument("--store", type=checked_by(object_store_settings), metavar="URL", help=meaning)
+
+
+def session_settings(arguments: Namespace) -> dict[str, str]:
+    """The settings for :func:`add_session`. Those given one by one overrule the store's."""
+    store = object_store_settings(arguments.store) if arguments.store else {}
+    return store | dict(arguments.conf or ())
+
+
+def add_max_loss(parser: ArgumentParser) -> None:
+    """The guard of a job that replaces whole days."""
+    meaning = "change nothing if a day would lose more than this share of its rows; default: no limit"
+    parser.add_argument("--max_loss", type=share, metavar="SHARE", help=meaning)
+
+
 def add_rejects(parser: ArgumentParser) -> None:
     """What to do with input that the job cannot use."""
     parser.add_argument("--quarantine", metavar="PATH", help="where to keep unusable input")

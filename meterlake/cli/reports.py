@@ -11,9 +11,9 @@ from meterlake.analytics import energy, entities, power, prices, sketches, suppl
 from meterlake.cli import options
 from meterlake.models import anomalies, device_classes, disaggregation, forecast, lines, load_shapes
 from meterlake.quality import layers, price_responses, sensors, series_responses, values
-from meterlake.quality.files import schema_audit
+from meterlake.quality.files import inventory, schema_audit
 from meterlake.schemas import ELECTRICITY_SILVER, PRICE_RESPONSES, READINGS, SERIES_RESPONSES
-from meterlake.sources.day_folders import scan_source
+from meterlake.sources.inputs import scan_source
 from meterlake.sources.price_responses import current_bars, dated_bars, parse_price_responses
 from meterlake.sources.series_responses import long_cells, parse_series_responses
 
@@ -99,6 +99,7 @@ REPORTS: dict[str, tuple[Inputs, Callable[..., DataFrame]]] = {
     "value-quantiles": (_bronze, sketches.value_quantiles),
     "value-problems": (_bronze, values.value_problems),
     "bronze-repeats": (_bronze, layers.repeats),
+    "bronze-files": (_bronze_files, inventory),
     "bronze-schemas": (_bronze_files, schema_audit),
     "silver-freshness": (_bronze_and_silver, layers.silver_freshness),
     "series-audit": (_series, series_responses.audit_responses),

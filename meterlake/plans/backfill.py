@@ -12,7 +12,7 @@ from meterlake.periods import is_among, week_of
 from meterlake.plans.electricity_silver import electricity
 from meterlake.schemas import DAY, ELECTRICITY_SILVER, INT, LONG, schema_of
 from meterlake.sinks.partitions import WriteReport, arrange_for, partition_values, replace_partitions
-from meterlake.sources.day_folders import scan_source
+from meterlake.sources.inputs import scan_source
 from meterlake.sources.tables import read_table, small_table
 
 LEDGER = schema_of(week_start=DAY, attempt=INT, rows_written=LONG)

@@ -1,4 +1,4 @@
-"""Keeping stored bronze right and tidy: upserts, dry runs and compaction."""
+"""Keeping stored bronze right and tidy: upserts, guarded replaces, dry runs and compaction."""
 
 from __future__ import annotations
 
@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.latest import latest_per_key
 from meterlake.periods import ALL_DAYS, Days, is_among
-from meterlake.schemas import DAY, LONG, READING_KEY, SENSOR_BRONZE, schema_of
+from meterlake.schemas import DAY, LONG, READING_KEY, READINGS, SENSOR_BRONZE, schema_of
+from meterlake.sinks.audited import AuditedWriter
 from meterlake.sinks.merge import upsert_into
-from meterlake.sinks.partitions import WriteReport, replace_partitions
-from meterlake.sources.day_folders import FileGroup, group_files, scan_days
+from meterlake.sinks.partitions import WriteReport, partition_values, replace_partitions
+from meterlake.sinks.quarantine import fail_on_any
+from meterlake.sources.day_folders import FileGroup, conform, folders_of_days, group_files, scan_days
 from meterlake.sources.tables import small_table
 
 COMPACTION_REPORT = schema_of(
@@ -92,6 +94,32 @@ def preview_replace(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def preview_replace_at(batch: DataFrame, bronze_path: str) -> DataFrame:
+    """:func:`preview_replace` against stored bronze, of which only the batch's days are opened."""
+    stored = scan_days(batch.sparkSession, bronze_path, READINGS, days=partition_values(batch, "date"))
+    return preview_replace(stored.rows, conform(batch, READINGS))
+
+
+def replace_days(
+    batch: DataFrame, bronze_path: str, *, max_loss: float | None = None, check_empty: bool = True
+) -> WriteReport:
+    """Let a batch replace its whole days, unless one would lose over ``max_loss`` of its rows.
+
+    A fetch of a few hours that is taken for a whole day wipes the day's other hours. With a limit,
+    such a batch raises :class:`~meterlake.errors.RejectedInputError` and changes nothing.
+    """
+    if max_loss is None:
+        return replace_partitions(batch, bronze_path, "date", check_empty=check_empty)
+
+    def refuse_losses(staged: DataFrame) -> None:
+        loses_more = F.col("lost_rows") > max_loss * F.col("stored_rows")
+        days = preview_replace_at(staged, bronze_path).where(loses_more)
+        fail_on_any(days, f"days that would lose over {max_loss:.0%} of their rows")
+
+    with AuditedWriter(bronze_path, "date") as writer:
+        return writer.replace(batch, refuse_losses)
+
+
 def compact_bronze(
     spark: SparkSession, path: str, *, days: Days = ALL_DAYS, schema: StructType = SENSOR_BRONZE
 ) -> DataFrame:
@@ -104,7 +132,7 @@ def compact_bronze(
     if not scan.groups:
         return small_table(spark, [], COMPACTION_REPORT)
     written = replace_partitions(scan.rows.distinct(), path, "date", check_empty=False)
-    after = group_files(spark, path, written.partitions)
+    after = group_files(spark, folders_of_days(spark, path, written.partitions))
 
     current = set(schema_of(schema)) - set(schema_of(date=DAY))
     legacy = [group for group in scan.groups if not current <= set(group.layout)]

@@ -12,7 +12,7 @@ from meterlake.periods import ALL_DAYS, Days, parse_day
 from meterlake.plans.electricity_silver import electricity
 from meterlake.schemas import ELECTRICITY_SILVER
 from meterlake.sinks.partitions import WriteReport, replace_partitions
-from meterlake.sources.day_folders import scan_source
+from meterlake.sources.inputs import scan_source
 from meterlake.sources.tables import no_rows, read_table
 
 # Turns silver rows into a gold table with a date column.

@@ -12,7 +12,9 @@ from meterlake.periods import Days, resolve_range
 from meterlake.quality.values import check_values
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS
 from meterlake.sinks.partitions import WriteReport, arrange_for, replace_partitions
-from meterlake.sources.day_folders import conform, scan_source
+from meterlake.sinks.versioned import new_run_id, publish_days
+from meterlake.sources.day_folders import conform
+from meterlake.sources.inputs import scan_source
 
 
 @dataclass(frozen=True)
@@ -38,21 +40,33 @@ def refresh_silver(
     quarantine_path: str | None = None,
     strict: bool = False,
     skip_unreadable: bool = True,
+    verify_pages: bool = False,
+    versioned: bool = False,
 ) -> SilverReport:
     """Replace the silver days that have electrical rows among the bronze ``days``.
 
     Rows whose value is blank or no number stay, and are copied to ``quarantine_path`` if given.
     A strict run fails on them, and on unreadable files, before silver is touched. Day folders are
-    read once and written without a shuffle.
+    written without a shuffle, and read once unless ``verify_pages`` looks for damage inside files.
+
+    A ``versioned`` silver takes several runs at once, and its readers only ever see whole days.
     """
+    # Taken before bronze is listed, so that the run which saw the newer bronze wins.
+    run_id = new_run_id()
     checks_values = strict or quarantine_path is not None
     schema = READINGS if checks_values else ELECTRICITY_SILVER
     tolerant = skip_unreadable and not strict
-    scan = scan_source(spark, bronze_path, schema, days=days, skip_unreadable=tolerant)
+    scan = scan_source(
+        spark, bronze_path, schema, days=days, skip_unreadable=tolerant, verify_pages=verify_pages
+    )
     if checks_values:
         check_values(scan.rows, quarantine_path, strict=strict)
-    silver = electricity(scan.rows)
-    written = replace_partitions(silver, silver_path, "date", arrange=arrange_for(scan))
+
+    silver, arrange = electricity(scan.rows), arrange_for(scan)
+    if versioned:
+        written = publish_days(silver, silver_path, run_id, arrange=arrange)
+    else:
+        written = replace_partitions(silver, silver_path, "date", arrange=arrange)
     return SilverReport(days, written, scan.skipped_paths)
 
 
@@ -64,11 +78,12 @@ def run_electricity_silver(
     end_date: str | None = None,
     *,
     today: date | None = None,
-    quarantine_path: str | None = None,
     strict: bool = False,
+    **options,
 ) -> SilverReport:
-    """Refresh the days between two YYYY-MM-DD bounds, or else the last full week."""
+    """Refresh the days between two YYYY-MM-DD bounds, or else the last full week.
+
+    The ``options`` are those of :func:`refresh_silver`.
+    """
     days = resolve_range(start_date, end_date, today, strict=strict)
-    return refresh_silver(
-        spark, bronze_path, silver_path, days, quarantine_path=quarantine_path, strict=strict
-    )
+    return refresh_silver(spark, bronze_path, silver_path, days, strict=strict, **options)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from meterlake.functions.names import column_named
 from meterlake.operators.latest import latest_per_key
 from meterlake.periods import TimeWindow
-from meterlake.plans.bronze_upkeep import upsert_readings
+from meterlake.plans.bronze_upkeep import replace_days, upsert_readings
 from meterlake.quality.series_responses import check_point_times
 from meterlake.schemas import READING_KEY, SERIES_RESPONSES
-from meterlake.sinks.partitions import WriteReport, replace_partitions
+from meterlake.sinks.partitions import WriteReport
 from meterlake.sinks.quarantine import body_if_rejected, settle_responses
 from meterlake.sources.column_names import original_name
 from meterlake.sources.series_responses import (
@@ -76,20 +76,22 @@ def run_sensor_bronze(
     source_path: str,
     bronze_path: str,
     *,
+    max_loss: float | None = None,
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> IngestReport:
     """Replace every day that the landed responses have points for. Repeated points all stay.
 
     The responses must cover their days in full. For fetches of a few hours, use
-    :func:`merge_sensor_bronze`, since a replace would lose the rest of the day.
+    :func:`merge_sensor_bronze`, since a replace would lose the rest of the day. ``max_loss`` is the
+    greatest share of a stored day that the run may wipe.
     """
     parsed = parse_series_responses(spark.read.schema(SERIES_RESPONSES).parquet(source_path))
     screening = screen(parsed, quarantine_path, strict)
     if not screening.has_points:
         return IngestReport(screening.rejected)
     points = wide_points(parsed, screening.columns).drop(*POINT_ORIGIN)
-    written = replace_partitions(points, bronze_path, "date", check_empty=False)
+    written = replace_days(points, bronze_path, max_loss=max_loss, check_empty=False)
     return IngestReport(screening.rejected, written)
 
 
@@ -118,6 +120,8 @@ def merge_sensor_bronze(
 
     parsed = parse_series_responses(responses)
     screening = screen(parsed, quarantine_path, strict)
+    if not screening.has_points:
+        return IngestReport(screening.rejected)
     points = wide_points(parsed, screening.columns | {"entity_id", "measurement"}).where(wanted)
     changes = latest_per_key(points, READING_KEY, POINT_ORIGIN).drop(*POINT_ORIGIN)
     return IngestReport(screening.rejected, upsert_readings(changes, bronze_path))

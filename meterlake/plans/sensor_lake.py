@@ -7,14 +7,19 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake import storage
-from meterlake.periods import TimeWindow
-from meterlake.plans.daily_gold import per_class, write_gold
+from meterlake.periods import ALL_DAYS, Days, TimeWindow, is_among
+from meterlake.plans.bronze_upkeep import replace_days
+from meterlake.plans.daily_gold import per_class, read_gold, write_gold
 from meterlake.plans.electricity_silver import refresh_silver
 from meterlake.plans.sensor_bronze import merge_sensor_bronze
+from meterlake.quality.layers import gold_freshness, silver_freshness
 from meterlake.schemas import ELECTRICITY_SILVER
-from meterlake.sinks.partitions import WriteReport, replace_partitions, replace_with_no_rows
+from meterlake.sinks.partitions import WriteReport, partition_values, replace_with_no_rows
+from meterlake.sources.day_folders import scan_days
+from meterlake.sources.inputs import scan_source
 from meterlake.sources.tables import read_partitions
 
 
@@ -63,12 +68,26 @@ def refresh_layers(spark: SparkSession, lake: Lake, days: Collection[date]) -> L
     return LakeReport(silver=silver, gold=gold, emptied_days=emptied)
 
 
-def replace_and_refresh(batch: DataFrame, lake: Lake) -> LakeReport:
+def replace_and_refresh(batch: DataFrame, lake: Lake, *, max_loss: float | None = None) -> LakeReport:
     """Let a batch replace its whole days in bronze, and bring those days up to date above it."""
-    bronze = replace_partitions(batch, lake.bronze, "date")
+    bronze = replace_days(batch, lake.bronze, max_loss=max_loss)
     return replace(refresh_layers(batch.sparkSession, lake, bronze.partitions), bronze=bronze)
 
 
+def catch_up(spark: SparkSession, lake: Lake, days: Days = ALL_DAYS) -> LakeReport:
+    """Rebuild those of ``days`` on which silver or gold no longer follows from the layer below.
+
+    It goes by the stored rows alone, so it repairs the lake after a run that died between two
+    layers, and after bronze was changed by something that told nobody.
+    """
+    bronze = scan_source(spark, lake.bronze, ELECTRICITY_SILVER, days=days).rows
+    silver = scan_days(spark, lake.silver, ELECTRICITY_SILVER, days=days).rows
+    gold = read_gold(spark, lake.gold, per_class).where(is_among("date", days))
+    statuses = silver_freshness(bronze, silver).unionByName(gold_freshness(per_class(silver), gold))
+    outdated = statuses.where(F.col("status") != "current")
+    return refresh_layers(spark, lake, partition_values(outdated, "date"))
+
+
 def run_sensor_lake(
     spark: SparkSession,
     source_path: str,

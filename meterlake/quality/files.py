@@ -11,9 +11,37 @@ from meterlake.functions.names import column_named
 from meterlake.periods import ALL_DAYS, Days
 from meterlake.schemas import DAY, INT, LONG, TEXT, schema_of
 from meterlake.sources.column_names import original_name
-from meterlake.sources.day_folders import Scan, scan_days
+from meterlake.sources.day_folders import Scan, day_of_file, folders_of_days, scan_days
+from meterlake.sources.footers import inspect_files
 from meterlake.sources.tables import small_table
 
+# A day whose files average less than this is worth compacting.
+SMALL_FILE_BYTES = 8 * 2**20
+
+
+def inventory(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Each stored day's files, bytes and rows, from footers alone, and whether to compact it.
+
+    Compaction is due where the files differ in layout, or are several and small. It has to wait
+    while a day has an unreadable file.
+    """
+    files = inspect_files(spark, list(folders_of_days(spark, path, days).values()))
+    file_count = F.col("file_count")
+    fragmented = (file_count > 1) & (F.col("byte_count") < file_count * SMALL_FILE_BYTES)
+    is_due = (fragmented | (F.col("layout_count") > 1)) & (F.col("unreadable_files") == 0)
+    return (
+        files.groupBy(day_of_file("path").alias("date"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("byte_count").alias("byte_count"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+            F.count_distinct("layout").alias("layout_count"),
+            F.count("problem").alias("unreadable_files"),
+        )
+        .withColumn("compaction_due", is_due)
+        .orderBy("date")
+    )
+
 
 def schema_audit(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataFrame:
     """Per day and column: the types that the files store it in, and how well it is filled.

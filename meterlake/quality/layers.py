@@ -1,7 +1,9 @@
-"""Whether bronze is tidy, and whether silver still matches it."""
+"""Whether bronze is tidy, and whether the layers above still match it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,33 +31,47 @@ def repeats(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprints(silver: DataFrame, label: str) -> DataFrame:
+def _fingerprints(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Each day's row count and sum of row hashes, which the order of the rows does not change."""
     # A hash passes over nulls, so it is also told which columns they are in.
-    row_hash = F.xxhash64(*ELECTRICITY_SILVER.names, *map(F.isnull, ELECTRICITY_SILVER.names))
-    return silver.groupBy("date").agg(
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return rows.groupBy("date").agg(
         F.count("*").alias(f"{label}_rows"),
         F.sum(row_hash.cast("decimal(20, 0)")).alias(f"{label}_hash"),
     )
 
 
-def silver_freshness(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per day, whether silver holds what the silver job would write from bronze now.
-
-    The ``status`` is current, stale, missing from silver, or orphaned: no longer in bronze. Both
-    layers are scanned once, and only a row per task and day is shuffled.
-    """
-    expected, stored = F.col("expected_rows"), F.col("stored_rows")
-    same = (expected == stored) & (F.col("expected_hash") == F.col("stored_hash"))
+def _compare_days(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per day, whether the stored rows equal the expected ones in the columns that those have."""
+    expected_rows, stored_rows = F.col("expected_rows"), F.col("stored_rows")
+    same = (expected_rows == stored_rows) & (F.col("expected_hash") == F.col("stored_hash"))
     status = (
-        F.when(stored == 0, "missing")
-        .when(expected == 0, "orphaned")
+        F.when(stored_rows == 0, "missing")
+        .when(expected_rows == 0, "orphaned")
         .when(same, "current")
         .otherwise("stale")
     )
     return (
-        _fingerprints(electricity(bronze), "expected")
-        .join(_fingerprints(silver, "stored"), "date", "full")
+        _fingerprints(expected, expected.columns, "expected")
+        .join(_fingerprints(stored, expected.columns, "stored"), "date", "full")
         .fillna(0, ["expected_rows", "stored_rows"])
-        .select("date", status.alias("status"), expected, stored)
+        .select("date", status.alias("status"), expected_rows, stored_rows)
     )
+
+
+def silver_freshness(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per day, whether silver holds what the silver job would write from bronze now.
+
+    The ``status`` is current, stale, missing from silver, or orphaned: no longer in bronze. Both
+    layers are scanned once, and only a row per task and day is shuffled.
+    """
+    return _compare_days(electricity(bronze), silver)
+
+
+def gold_freshness(summary: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per day, whether gold holds a fresh ``summary`` of silver, with the statuses of silver.
+
+    The last digits of a mean depend on the order of its sum, so means are compared as floats.
+    """
+    mean = F.col("mean_value").cast("float")
+    return _compare_days(summary.withColumn("mean_value", mean), gold.withColumn("mean_value", mean))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import week_start
 from meterlake.periods import is_among
+from meterlake.plans.bronze_upkeep import latest_changes, upsert_readings
 from meterlake.plans.daily_gold import per_class, per_entity, read_gold, run_daily_aggregation
 from meterlake.plans.electricity_silver import run_electricity_silver
-from meterlake.plans.sensor_lake import refresh_layers, replace_and_refresh, run_sensor_lake
+from meterlake.plans.sensor_lake import catch_up, refresh_layers, replace_and_refresh, run_sensor_lake
 from meterlake.quality import run_requests, values
 from meterlake.quality.layers import repeats, silver_freshness
 from meterlake.queries.scratch import bronze_table, lake_with, new_lake, refetched_batch
@@ -68,6 +69,15 @@ def layer_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.select(*_GOLD_KEY, "row_count", "mean_value", refreshed)
 
 
+def layer_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers, upsert a batch into bronze alone, let the others catch up, and return gold."""
+    lake = lake_with(spark, data_dir, "sensor_bronze")
+    refresh_layers(spark, lake, stored_days(spark, lake.bronze))
+    upsert_readings(latest_changes(read_input(spark, data_dir, "sensor_refetch")), lake.bronze)
+    rebuilt = is_among("date", catch_up(spark, lake).gold.partitions).alias("rebuilt")
+    return read_gold(spark, lake.gold, per_class).select(*_GOLD_KEY, "row_count", "mean_value", rebuilt)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per day for every bronze row: kept in silver, or left out and why."""
     legacy = read_input(spark, data_dir, "sensor_legacy")

@@ -1,6 +1,14 @@
 """The results of the silver and gold queries, stated in DuckDB's SQL."""
 
-from meterlake.queries.shared_sql import ELECTRICAL, SENSOR_ROWS, SERIES_POINTS, finite, number
+from meterlake.queries.shared_sql import (
+    ELECTRICAL,
+    LATEST_CHANGES,
+    SAME_READING,
+    SENSOR_ROWS,
+    SERIES_POINTS,
+    finite,
+    number,
+)
 
 SILVER_COLUMNS = f"""
     timestamp, device_class_str, domain, entity_id, friendly_name_str, friendly_name,
@@ -39,6 +47,22 @@ SELECT date, device_class_str, measurement, count(*) AS row_count,
 FROM replaced WHERE device_class_str {ELECTRICAL} GROUP BY date, device_class_str, measurement
 """
 
+GOLD_AFTER_UPSERT = f"""{LATEST_CHANGES},
+both_sides AS (
+    SELECT {SILVER_COLUMNS}, 1 AS side FROM changes
+    UNION ALL
+    SELECT {SILVER_COLUMNS}, 1 FROM bronze a ANTI JOIN changes b ON {SAME_READING}
+    UNION ALL
+    SELECT {SILVER_COLUMNS}, -1 FROM bronze
+),
+silver AS (SELECT * FROM both_sides WHERE device_class_str {ELECTRICAL}),
+balances AS (SELECT * REPLACE (sum(side) AS side) FROM silver GROUP BY ALL)
+SELECT date, device_class_str, measurement, count(*) AS row_count,
+    avg({finite("value")}) AS mean_value,
+    date IN (SELECT date FROM balances WHERE side <> 0) AS rebuilt
+FROM silver WHERE side = 1 GROUP BY date, device_class_str, measurement
+"""
+
 ROW_ACCOUNTS = f"""{SENSOR_ROWS},
 fates AS (
     SELECT date, is_legacy, CASE WHEN device_class_str {ELECTRICAL} THEN 'silver'

@@ -40,6 +40,18 @@ replaced AS (
     SELECT * EXCLUDE (row_id) FROM refetch WHERE date IS NOT NULL
 )"""
 
+SAME_READING = """
+    a.date = b.date AND a.timestamp IS NOT DISTINCT FROM b.timestamp
+    AND a.entity_id IS NOT DISTINCT FROM b.entity_id
+    AND a.measurement IS NOT DISTINCT FROM b.measurement
+"""
+
+LATEST_CHANGES = f"""{SENSOR_ROWS},
+changes AS (
+    SELECT * FROM refetch WHERE timestamp IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY date, timestamp, entity_id, measurement)
+)"""
+
 READINGS = f"""{SENSOR_ROWS},
 samples AS (
     SELECT *, split_part(entity_id, '_', 1) AS site, timestamp::DATE AS day,

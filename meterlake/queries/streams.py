@@ -9,7 +9,7 @@ from meterlake.schemas import ALL_PAIRS_SILVER, ELECTRICITY_SILVER, LONG, READIN
 from meterlake.sources.tables import read_input, read_table
 from meterlake.streaming import layers, live_tables
 from meterlake.streaming.apparent_power import APPARENT_POWER, apparent_power
-from meterlake.streaming.runner import replay
+from meterlake.streaming.replay import replay
 
 _SAMPLE_COLUMNS = ("timestamp", "entity_id", "device_class_str", "measurement", "value")
 

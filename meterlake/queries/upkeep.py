@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import RejectedInputError
 from meterlake.plans import bronze_upkeep
-from meterlake.quality.files import count_values, schema_audit
+from meterlake.quality.files import count_values, inventory, schema_audit
 from meterlake.queries.scratch import bronze_table, lake_with, new_lake, refetched_batch
 from meterlake.schemas import READING_KEY, READINGS, TEXT, schema_of
 from meterlake.sinks.audited import AuditedWriter
 from meterlake.sinks.partitions import replace_partitions, salted
-from meterlake.sinks.versioned import publish_days, read_published
+from meterlake.sinks.versioned import publish_days
 from meterlake.sources.day_folders import scan_days
 from meterlake.sources.tables import read_input, read_table, read_text_partitioned
+from meterlake.sources.versions import read_published
 from meterlake.workspace import materialize
 
 DAY_TO_REPAIR = date(2024, 2, 29)
@@ -128,6 +129,11 @@ def bronze_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_audit(spark, lake_with(spark, data_dir, "sensor_legacy", "sensor_bronze").bronze)
 
 
+def bronze_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days of mixed bronze in order, with their files, rows and need of compaction."""
+    return inventory(spark, lake_with(spark, data_dir, "sensor_legacy", "sensor_bronze").bronze)
+
+
 def scan_mixed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of bronze as text, although old files store some columns as doubles and lack others."""
     lake = lake_with(spark, data_dir, "sensor_legacy", "sensor_bronze")

@@ -1,12 +1,6 @@
 """The results of the queries that maintain bronze, stated in DuckDB's SQL."""
 
-from meterlake.queries.shared_sql import SENSOR_ROWS
-
-_SAME_READING = """
-    a.date = b.date AND a.timestamp IS NOT DISTINCT FROM b.timestamp
-    AND a.entity_id IS NOT DISTINCT FROM b.entity_id
-    AND a.measurement IS NOT DISTINCT FROM b.measurement
-"""
+from meterlake.queries.shared_sql import LATEST_CHANGES, SAME_READING, SENSOR_ROWS
 
 REPLACED_DAYS = f"{SENSOR_ROWS} SELECT date, timestamp, entity_id, measurement, value FROM replaced"
 
@@ -51,14 +45,14 @@ REPLACE_PREVIEW = f"""{SENSOR_ROWS},
 incoming AS (
     SELECT date, count(*) AS incoming_rows, count(*) FILTER (is_new) AS new_rows
     FROM (
-        SELECT date, date IS NOT NULL AND NOT EXISTS (FROM bronze b WHERE {_SAME_READING}) AS is_new
+        SELECT date, date IS NOT NULL AND NOT EXISTS (FROM bronze b WHERE {SAME_READING}) AS is_new
         FROM refetch a
     )
     GROUP BY ALL
 ),
 kept AS (
     SELECT date, count(*) AS held, count(*) FILTER (is_lost) AS lost
-    FROM (SELECT date, NOT EXISTS (FROM refetch b WHERE {_SAME_READING}) AS is_lost FROM bronze a)
+    FROM (SELECT date, NOT EXISTS (FROM refetch b WHERE {SAME_READING}) AS is_lost FROM bronze a)
     GROUP BY ALL
 )
 SELECT date,
@@ -67,18 +61,14 @@ SELECT date,
 FROM incoming LEFT JOIN kept USING (date)
 """
 
-UPSERTED_READINGS = f"""{SENSOR_ROWS},
-changes AS (
-    SELECT * FROM refetch WHERE timestamp IS NOT NULL AND date IS NOT NULL
-    QUALIFY row_id = max(row_id) OVER (PARTITION BY date, timestamp, entity_id, measurement)
-)
+UPSERTED_READINGS = f"""{LATEST_CHANGES}
 SELECT date, timestamp, entity_id, measurement, value,
-    CASE WHEN EXISTS (FROM bronze b WHERE {_SAME_READING}) THEN 'updated' ELSE 'inserted' END
+    CASE WHEN EXISTS (FROM bronze b WHERE {SAME_READING}) THEN 'updated' ELSE 'inserted' END
         AS origin
 FROM changes a
 UNION ALL
 SELECT date, timestamp, entity_id, measurement, value, 'kept'
-FROM bronze a ANTI JOIN changes b ON {_SAME_READING}
+FROM bronze a ANTI JOIN changes b ON {SAME_READING}
 """
 
 STORED_COLUMN_TYPES = f"""{SENSOR_ROWS},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time that planning takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Nobody watches the web page of a scheduled run.
+    "spark.ui.enabled": "false",
 }
 
 # Settings that the submitted configuration may overrule.
@@ -24,11 +27,24 @@ _DEFAULTS = {
 }
 
 
-def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``settings`` on top of those of ``spark-submit``.
+def object_store_settings(url: str, region: str = "auto") -> dict[str, str]:
+    """The settings that send ``s3a://`` paths to the S3-compatible store at ``url``.
 
-    The master, extra jars and object-store credentials come from there.
+    They hold no keys, which would show in process lists and event logs. Spark and Arrow both find
+    those in the standard AWS environment variables.
     """
+    address = urlsplit(url)
+    if address.scheme not in ("http", "https") or not address.netloc:
+        raise ValueError(f"Expected an address like https://store.example.com, got {url!r}")
+    return {
+        "spark.hadoop.fs.s3a.endpoint": f"{address.scheme}://{address.netloc}",
+        "spark.hadoop.fs.s3a.endpoint.region": region,
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+    }
+
+
+def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with ``settings`` on top of those of ``spark-submit``, if it launched the run."""
     chosen = {**_AT_START, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     submitted = spark.sparkContext.getConf()

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from meterlake import storage
-from meterlake.sinks.partitions import WriteReport, as_read, has_partition, replace_partitions
+from meterlake.sinks.partitions import (
+    STAGING_PREFIX,
+    WriteReport,
+    append_to_partitions,
+    has_partition,
+    overwrite_partitions,
+    warn_of_leftovers,
+)
 from meterlake.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
-# Folders of unfinished writes start like this. The dot hides them from readers.
-STAGING_PREFIX = ".spark-staging-"
-
-
-def staging_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the staging folders inside a table, whoever made them."""
-    return [name for name in storage.children(spark, path) if name.startswith(STAGING_PREFIX)]
+# Reads the staged rows, and raises if it objects to them.
+Audit = Callable[[DataFrame], None]
 
 
 class AuditedWriter:
     """Replaces partitions of one table only after the staged batch has passed an audit.
 
     A write that fails leaves the table as it was, and leaves its staging folder for inspection.
-    The writer's next successful write removes it. Staging folders of other runs are reported and
-    left alone: they may belong to a job that is still running, or hold the only copy of a
-    partition whose commit was interrupted.
+    The writer removes it on its next successful write, or when its ``with`` block ends.
     """
 
     def __init__(self, path: str, column: str) -> None:
@@ -36,10 +34,14 @@ class AuditedWriter:
         self._column = column
         self._staged: list[storage.OwnFolder] = []
 
-    def replace(
-        self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
-    ) -> WriteReport:
-        """Stage ``rows``, let ``audit`` read them and raise if it objects, then publish them."""
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._remove_staged()
+
+    def replace(self, rows: DataFrame, audit: Audit | None = None) -> WriteReport:
+        """Stage ``rows``, let ``audit`` read them, then publish exactly what it has read."""
         spark = rows.sparkSession
         if rows.where(has_partition(rows, self._column)).isEmpty():
             return WriteReport(dropped_rows=rows.count())
@@ -47,14 +49,16 @@ class AuditedWriter:
         staging = storage.OwnFolder(spark, self._path, STAGING_PREFIX)
         self._staged.append(staging)
         batch_path = storage.join(staging.path, "batch")
-        report = replace_partitions(rows, batch_path, self._column, check_empty=False)
+        report = append_to_partitions(rows, batch_path, self._column)
         staged = read_table(spark, batch_path, rows.schema)
         if audit is not None:
             audit(staged)
-        replace_partitions(staged, self._path, self._column, arrange=as_read, check_empty=False)
+        overwrite_partitions(staged, self._path, self._column)
+
+        self._remove_staged()
+        warn_of_leftovers(spark, self._path)
+        return report
 
+    def _remove_staged(self) -> None:
         while self._staged:
             self._staged.pop().remove()
-        for name in staging_folders(spark, self._path):
-            logger.warning("%s holds %s, which another run made", self._path, name)
-        return report

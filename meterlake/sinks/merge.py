@@ -77,6 +77,8 @@ def upsert_into(
     ``read_stored`` reads the touched partitions. The columns of both sides are kept. If the batch's
     keys are small enough to broadcast, stored rows go from file to file without a shuffle.
     """
+    if not storage.exists(rows.sparkSession, path):
+        return replace_partitions(rows, path, column, check_empty=False)
     batch = _stage(rows, column, keys)
     if not batch.partitions:
         return WriteReport()

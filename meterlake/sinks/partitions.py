@@ -15,15 +15,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterlake import storage
 from meterlake.functions.names import column_named
 from meterlake.schemas import TEXT
 from meterlake.sources.day_folders import Scan, day_folder, stored_days
 from meterlake.sources.tables import no_rows
+from meterlake.sources.versions import is_versioned
 
 logger = logging.getLogger(__name__)
 
 BATCH_ID = "batch_id"
 
+# Folders of unfinished writes start like this. The dot hides them from readers.
+STAGING_PREFIX = ".spark-staging-"
+
+# The times of readings hardly repeat, so a dictionary of them would be built only to be dropped.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#timestamp": "false"}
+
 # Deals rows to the writing tasks, given the partition column. A task writes one file for each
 # partition that it has rows of, so this decides both the balance and the number of files.
 Arrange = Callable[[DataFrame, str], DataFrame]
@@ -83,6 +91,17 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return sorted(value for (value,) in values.collect())
 
 
+def staging_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the staging folders inside a table, whoever made them."""
+    return storage.children(spark, path, STAGING_PREFIX)
+
+
+def warn_of_leftovers(spark: SparkSession, path: str) -> None:
+    """Log the staging folders that a table still holds after a finished write."""
+    for name in staging_folders(spark, path):
+        logger.warning("%s holds %s, which another run made", path, name)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, column: str, *, arrange: Arrange = gathered, check_empty: bool = True
 ) -> WriteReport:
@@ -91,11 +110,21 @@ def replace_partitions(
     Rows without a partition key are dropped and counted. If there are no others, nothing is
     written at all. Finding the first row is cheap for a scan, but repeats the shuffles of a plan
     that has some, so a caller that knows of rows passes ``check_empty=False``.
+
+    Spark removes this write's staging folder. Any other is logged and left alone: it may belong to
+    a job that is still running, or hold the only copy of a partition whose commit was cut off.
     """
     if check_empty and rows.where(has_partition(rows, column)).isEmpty():
         logger.info("No rows for %s, so nothing is written", path)
         return WriteReport(dropped_rows=rows.count())
-    return _write(arrange(rows, column), path, [column], "overwrite")
+    report = overwrite_partitions(arrange(rows, column), path, column)
+    warn_of_leftovers(rows.sparkSession, path)
+    return report
+
+
+def overwrite_partitions(rows: DataFrame, path: str, column: str) -> WriteReport:
+    """The write alone of :func:`replace_partitions`, for rows that are checked and arranged."""
+    return _write(rows, path, [column], "overwrite")
 
 
 def replace_batch(rows: DataFrame, path: str, column: str, batch_id: int) -> WriteReport:
@@ -126,6 +155,9 @@ def replace_with_no_rows(
 
 
 def _write(rows: DataFrame, path: str, folders: list[str], mode: str) -> WriteReport:
+    if folders[0] == "date" and is_versioned(rows.sparkSession, path):
+        raise ValueError(f"{path} is versioned, so its readers would not see plain day folders")
+
     # Observed in the writing stage, where a retried task is counted only once.
     observation = Observation()
     keyed = has_partition(rows, folders[0])
@@ -136,7 +168,7 @@ def _write(rows: DataFrame, path: str, folders: list[str], mode: str) -> WriteRe
         F.count_if(~keyed).alias("dropped_rows"),
     )
     writer = observed.where(keyed).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*folders).parquet(path)
+    writer.options(**PARQUET_OPTIONS).partitionBy(*folders).parquet(path)
 
     seen = observation.get
     partitions, row_count = tuple(seen["partitions"]), seen["row_count"]

@@ -1,26 +1,22 @@
 """Replacing days of a table that several runs write at once and that is read meanwhile.
 
 Swapping folders in place lets two commits interleave and pulls files from under a reader. Here
-each run writes ``run=<id>/date=<day>/`` beside the others and then sets one marker file. Readers
-take every day from the newest marked run that has it. Nothing is locked, renamed or deleted, so
-it also holds on object stores.
+each run writes ``run=<id>/date=<day>/`` beside the others and then sets one marker file, which
+:mod:`meterlake.sources.versions` goes by. No stored day is locked, renamed or deleted, so it also
+holds on object stores.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from meterlake import storage
-from meterlake.schemas import schema_of
-from meterlake.sinks.partitions import WriteReport, append_to_partitions
-from meterlake.sources.day_folders import day_folder, stored_days
-from meterlake.sources.tables import no_rows
-
-_PUBLISHED = "_PUBLISHED"
+from meterlake.sinks.partitions import Arrange, WriteReport, append_to_partitions, gathered
+from meterlake.sources.day_folders import stored_days
+from meterlake.sources.versions import PUBLISHED_MARKER, RUN_PREFIX
 
 
 def new_run_id() -> str:
@@ -28,39 +24,19 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
 
 
-def publish_days(rows: DataFrame, path: str, run_id: str | None = None) -> WriteReport:
+def publish_days(
+    rows: DataFrame, path: str, run_id: str | None = None, *, arrange: Arrange = gathered
+) -> WriteReport:
     """Replace the days in ``rows``, all at the same moment.
 
     Where runs overlap, the one with the greater id wins, whichever finishes first.
     """
-    folder = storage.join(path, f"run={run_id or new_run_id()}")
-    if storage.exists(rows.sparkSession, folder):
+    spark = rows.sparkSession
+    if stored_days(spark, path):
+        raise ValueError(f"{path} holds plain day folders, which versions would hide")
+    folder = storage.join(path, RUN_PREFIX + (run_id or new_run_id()))
+    if storage.exists(spark, folder):
         raise FileExistsError(f"{folder} exists; every attempt needs a run id of its own")
-    report = append_to_partitions(rows, folder, "date")
-    storage.touch(rows.sparkSession, storage.join(folder, _PUBLISHED))
+    report = append_to_partitions(rows, folder, "date", arrange=arrange)
+    storage.touch(spark, storage.join(folder, PUBLISHED_MARKER))
     return report
-
-
-def _versions(spark: SparkSession, path: str) -> dict[date, list[str]]:
-    """The published folders of each day, oldest first."""
-    versions: dict[date, list[str]] = {}
-    for name in storage.children(spark, path):
-        run = storage.join(path, name)
-        if storage.exists(spark, storage.join(run, _PUBLISHED)):
-            for day in stored_days(spark, run):
-                versions.setdefault(day, []).append(day_folder(run, day))
-    return versions
-
-
-def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table as it is now. Later writes do not change the DataFrame."""
-    current = [folders[-1] for folders in _versions(spark, path).values()]
-    if not current:
-        return no_rows(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*current).to(schema_of(schema))
-
-
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """Day folders that no new reader will open, for the store's retention rules to expire."""
-    return sorted(folder for folders in _versions(spark, path).values() for folder in folders[:-1])

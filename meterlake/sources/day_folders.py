@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -23,7 +23,7 @@ from meterlake.errors import UnreadableFilesError
 from meterlake.functions.names import column_named
 from meterlake.functions.numbers import to_number
 from meterlake.functions.times import DATE_PATTERN
-from meterlake.periods import ALL_DAYS, Days, is_among
+from meterlake.periods import ALL_DAYS, Days
 from meterlake.schemas import DAY, DOUBLE, TEXT, schema_of
 from meterlake.sources.column_names import original_name, storable_names
 from meterlake.sources.footers import inspect_files
@@ -31,8 +31,8 @@ from meterlake.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
-_DAY_FOLDER = f"date=({DATE_PATTERN})"
-_STREAM_LOG = "_spark_metadata"
+DAY_PREFIX = "date="
+_DAY_FOLDER = f"{DAY_PREFIX}({DATE_PATTERN})"
 
 
 @dataclass(frozen=True)
@@ -70,23 +70,33 @@ def stored_days(spark: SparkSession, path: str) -> list[date]:
 
 def day_folder(path: str, day: date) -> str:
     """The folder that holds one day."""
-    return storage.join(path, f"date={day}")
+    return storage.join(path, f"{DAY_PREFIX}{day}")
+
+
+def folders_of_days(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> dict[date, str]:
+    """The folder of each of ``days`` that is stored."""
+    return {day: day_folder(path, day) for day in stored_days(spark, path) if day in days}
+
+
+def day_of_file(path: Column | str) -> Column:
+    """The day that names the folder which a file lies under."""
+    return F.regexp_extract(path, f".*/{_DAY_FOLDER}/", 1).cast("date")
 
 
 def group_files(
-    spark: SparkSession, path: str, days: Sequence[date], *, verify_pages: bool = False
+    spark: SparkSession, folders: Mapping[date, str], *, verify_pages: bool = False
 ) -> tuple[FileGroup, ...]:
-    """Group the files of stored ``days`` by layout.
+    """Group the files in each day's folder by layout.
 
     Single files are only named where a day is mixed or damaged. Otherwise the result has one
     entry per day, however many files there are.
     """
-    if not days:
+    if not folders:
         return ()
-    files = inspect_files(spark, [day_folder(path, day) for day in days], verify_pages=verify_pages)
+    files = inspect_files(spark, list(folders.values()), verify_pages=verify_pages)
     whole_day = (F.count("*").over(Window.partitionBy("day")) == 1) & F.col("layout").isNotNull()
     summary = (
-        files.withColumn("day", F.regexp_extract("path", f".*/{_DAY_FOLDER}/", 1).cast("date"))
+        files.withColumn("day", day_of_file("path"))
         .repartition("day")
         .groupBy("day", "layout")
         .agg(
@@ -102,30 +112,36 @@ def group_files(
             layout=StructType.fromJson(json.loads(row.layout)) if row.layout else None,
             file_count=row.file_count,
             row_count=row.row_count or 0,
-            paths=tuple(row.paths or [day_folder(path, row.day)]),
+            paths=tuple(row.paths or [folders[row.day]]),
         )
         for row in sorted(summary.collect(), key=lambda row: (row.day, row.layout or ""))
     )
 
 
 def scan_days(
+    spark: SparkSession, path: str, schema: StructType, *, days: Days = ALL_DAYS, **options: bool
+) -> Scan:
+    """Read the stored ``days`` of a table, with the ``options`` of :func:`scan_folders`."""
+    return scan_folders(spark, path, folders_of_days(spark, path, days), schema, **options)
+
+
+def scan_folders(
     spark: SparkSession,
     path: str,
+    folders: Mapping[date, str],
     schema: StructType,
     *,
-    days: Days = ALL_DAYS,
     keep_other_columns: bool = False,
     skip_unreadable: bool = False,
     verify_pages: bool = False,
 ) -> Scan:
-    """Read the stored ``days`` under ``schema``, whatever types the files use.
+    """Read day folders of the table at ``path`` under ``schema``, whatever types the files use.
 
     A column that a file lacks is null. With ``keep_other_columns``, stored columns outside the
     schema are added, as text if the files disagree on their type. Unreadable files raise
     :class:`UnreadableFilesError` unless ``skip_unreadable`` is set.
     """
-    chosen = [day for day in stored_days(spark, path) if day in days]
-    groups = group_files(spark, path, chosen, verify_pages=verify_pages)
+    groups = group_files(spark, folders, verify_pages=verify_pages)
     unreadable = _unreadable_paths(groups)
     if unreadable and not skip_unreadable:
         raise UnreadableFilesError(f"{len(unreadable)} unreadable files, such as {unreadable[0]}")
@@ -143,27 +159,6 @@ def scan_days(
     return Scan(rows, groups)
 
 
-def scan_source(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    days: Days = ALL_DAYS,
-    skip_unreadable: bool = False,
-) -> Scan:
-    """Read a job's input, which must exist: day folders, or a plain table with a date column.
-
-    A stream's output counts as a plain table, because only its log knows which files are valid.
-    """
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"No table at {path}")
-    entries = storage.children(spark, path)
-    data = [name for name in entries if not name.startswith(("_", "."))]
-    if _STREAM_LOG in entries or (data and not any(re.fullmatch(_DAY_FOLDER, n) for n in data)):
-        return Scan(conform(spark.read.parquet(path), schema).where(is_among("date", days)))
-    return scan_days(spark, path, schema, days=days, skip_unreadable=skip_unreadable)
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns and types of ``schema``."""
     stored = {original_name(column.name): column for column in rows.schema}

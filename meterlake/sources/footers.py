@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from meterlake.schemas import LONG, TEXT, schema_of
+from meterlake.sources.tables import no_rows
 
-FILE_FACTS = schema_of(path=TEXT, layout=TEXT, row_count=LONG, problem=TEXT)
+FILE_FACTS = schema_of(path=TEXT, byte_count=LONG, layout=TEXT, row_count=LONG, problem=TEXT)
 
 # A Parquet file ends with the footer's length in four bytes and these four.
 _MAGIC = b"PAR1"
@@ -40,6 +41,8 @@ def inspect_files(
     Bytes are fetched first and parsed afterwards. A failing store therefore fails the task, which
     Spark retries, and is never mistaken for a damaged file.
     """
+    if not folders:
+        return no_rows(spark, FILE_FACTS)
     configured = {option: spark.conf.get(key, None) for option, key in _S3_SETTINGS.items()}
     s3_options = {option: value for option, value in configured.items() if value}
     facts_schema = to_arrow_schema(FILE_FACTS)
@@ -84,7 +87,7 @@ def inspect_files(
             facts = []
             for path in batch["path"].to_pylist():
                 with open_file(path, stores) as file:
-                    facts.append({"path": path, **describe(fetch(file))})
+                    facts.append({"path": path, "byte_count": file.size(), **describe(fetch(file))})
             yield pa.RecordBatch.from_pylist(facts, facts_schema)
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))

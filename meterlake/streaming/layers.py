@@ -12,7 +12,7 @@ from meterlake.plans.electricity_silver import electricity
 from meterlake.plans.sensor_bronze import screen
 from meterlake.schemas import INSTANT, TEXT, schema_of
 from meterlake.sinks.merge import append_new
-from meterlake.sinks.partitions import append_to_partitions
+from meterlake.sinks.partitions import PARQUET_OPTIONS, append_to_partitions
 from meterlake.sources.series_responses import POINT_KEY, parse_series_responses, wide_points
 
 READING_IDENTITY = schema_of(timestamp=INSTANT, entity_id=TEXT, measurement=TEXT, value=TEXT)
@@ -53,7 +53,7 @@ def price_silver(responses: DataFrame, silver_path: str, quarantine_path: str) -
 
 def electricity_silver(bronze: DataFrame, silver_path: str) -> DataStreamWriter:
     """Append the electrical rows of new bronze files to silver, without a shuffle."""
-    writer = electricity(bronze).writeStream.format("parquet")
+    writer = electricity(bronze).writeStream.format("parquet").options(**PARQUET_OPTIONS)
     return writer.partitionBy("date").option("path", silver_path)
 
 

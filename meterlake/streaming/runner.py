@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from meterlake import storage
-from meterlake.workspace import new_folder
-
-Job = Callable[[DataFrame], DataStreamWriter]
-
 
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
     """A reader of bounded batches that takes every new file, whatever its modification time.
@@ -38,28 +30,3 @@ def run(writer: DataStreamWriter, checkpoint_path: str, every_seconds: int | Non
     else:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
     writer.option("checkpointLocation", checkpoint_path).start().awaitTermination()
-
-
-def replay(rows: DataFrame, job: Job, batches: int = 3) -> None:
-    """Feed all of a stored table to a streaming job, with a restart after the first batch.
-
-    Rows are dealt to the batches in turn. Every batch thus brings late rows for every day, and
-    neighbouring repeats end up in different batches: the hardest order that a job can meet.
-    """
-    spark = rows.sparkSession
-    root = new_folder(spark, "replay")
-    waiting = storage.OwnFolder(spark, root, "waiting-")
-    landing = storage.OwnFolder(spark, root, "landing-")
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
-    dealt.write.mode("append").partitionBy("delivery").parquet(waiting.path)
-
-    def data_entries(folder: str) -> list[str]:
-        return [name for name in storage.children(spark, folder) if not name.startswith(("_", "."))]
-
-    deliveries = data_entries(waiting.path)
-    for arrivals in filter(None, (deliveries[:1], deliveries[1:])):
-        files = max(len(data_entries(storage.join(waiting.path, name))) for name in arrivals)
-        for name in arrivals:
-            waiting.hand_over(name, landing)
-        stream = read_landing(spark, landing.path, rows.schema, files)
-        run(job(stream), storage.join(root, "checkpoint"))

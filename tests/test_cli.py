@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterlake.cli import build_parser, execute
+from meterlake.cli.options import session_settings
 from meterlake.cli.reports import REPORTS
 from meterlake.schemas import (
     PRICE_RESPONSES,
@@ -46,6 +47,9 @@ def run(spark, capsys):
         "electricity-silver --bronze b",
         "daily-aggregation --source s --gold g --date today",
         "sensor-merge --source s --bronze b --lookback 5hours",
+        "replace-days --batch b --lake l --max_loss 10",
+        "--conf spark.master catch-up --lake l",
+        "--store store.example.com catch-up --lake l",
         "report no-such-report --source s --output o",
     ],
 )
@@ -55,6 +59,14 @@ def test_malformed_arguments_are_refused_before_spark_starts(line):
     assert refusal.value.code == 2
 
 
+def test_single_settings_overrule_those_of_the_store():
+    region = "spark.hadoop.fs.s3a.endpoint.region"
+    line = f"--store https://store.example.com/ --conf {region}=north --conf a=b=c catch-up --lake l"
+    chosen = session_settings(build_parser().parse_args(line.split()))
+    assert chosen["spark.hadoop.fs.s3a.endpoint"] == "https://store.example.com"
+    assert (chosen[region], chosen["a"]) == ("north", "b=c")
+
+
 def test_help_describes_every_report(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["report", "--help"])
@@ -107,6 +119,7 @@ def test_upkeep_commands(spark, run, lake, tmp_path):
     assert run("compact", bronze=lake.bronze, start_date="2024-03-05")["days"][0]["rows_after"] == 2
     assert_rows(read_table(spark, lake.bronze, READINGS), "value", [("1",), ("9",)])
     assert run("replace-days", batch=batch, lake=tmp_path)["gold"]["partitions"] == ["2024-03-05"]
+    assert run("catch-up", lake=tmp_path)["gold"]["partitions"] == []
 
 
 def test_stream_commands(spark, run, lake, tmp_path):

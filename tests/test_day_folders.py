@@ -7,10 +7,11 @@ import pytest
 
 from meterlake.errors import UnreadableFilesError
 from meterlake.periods import DateRange
-from meterlake.quality.files import read_report
+from meterlake.quality.files import inventory, read_report
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS, SENSOR_BRONZE, SENSOR_LEGACY
-from meterlake.sources.day_folders import scan_days, scan_source
-from tests.support import assert_rows, day, files_under, reading, write_days, write_file
+from meterlake.sources.day_folders import scan_days
+from meterlake.sources.inputs import scan_source
+from tests.support import assert_rows, day, files_under, reading, rows_of, write_days, write_file
 
 FIRST, SECOND = "2024-03-01T10:00", "2024-03-02T10:00"
 
@@ -53,6 +54,21 @@ def test_unreadable_files_are_skipped_and_listed(spark, damaged):
     assert_rows(read_report(scan), "date row_count value_count skipped_files", wanted)
 
 
+def test_the_inventory_lists_days_in_order_with_their_files(spark, damaged):
+    write_days(damaged, [reading("2024-03-03T10:00", 2.0)], SENSOR_LEGACY)
+    write_days(damaged, [reading("2024-03-03T11:00")] * 2)
+    sizes = [
+        sum(path.stat().st_size for path in files_under(Path(damaged, f"date={day(number)}")))
+        for number in (1, 2, 3)
+    ]
+    assert rows_of(inventory(spark, damaged)) == [
+        (day(1), 1, sizes[0], 1, 1, 0, False),
+        (day(2), 4, sizes[1], 1, 2, 2, False),
+        (day(3), 2, sizes[2], 3, 2, 0, True),
+    ]
+    assert rows_of(inventory(spark, damaged, [day(9)])) == []
+
+
 def test_unreadable_files_stop_a_scan_by_default(spark, damaged):
     with pytest.raises(UnreadableFilesError, match="2 unreadable"):
         scan_days(spark, damaged, READINGS)

@@ -1,5 +1,6 @@
 """The silver and gold jobs, and the upkeep of bronze. Damaged files are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from math import nan
 from pathlib import Path
 
@@ -10,13 +11,13 @@ from meterlake.errors import RejectedInputError, UnreadableFilesError
 from meterlake.plans import bronze_upkeep
 from meterlake.plans.backfill import backfill_silver, read_ledger
 from meterlake.plans.daily_gold import per_class, per_entity, read_gold, run_daily_aggregation
-from meterlake.plans.electricity_silver import run_electricity_silver
-from meterlake.plans.sensor_lake import refresh_layers, replace_and_refresh, run_sensor_lake
+from meterlake.plans.electricity_silver import refresh_silver, run_electricity_silver
+from meterlake.plans.sensor_lake import catch_up, refresh_layers, replace_and_refresh, run_sensor_lake
 from meterlake.quality.layers import silver_freshness
 from meterlake.queries.upkeep import bronze_compaction
 from meterlake.queries.upkeep_sql import COMPACTED_DAYS
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS, SENSOR_LEGACY, SERIES_RESPONSES
-from meterlake.sinks.partitions import replace_partitions
+from meterlake.sinks.partitions import replace_partitions, staging_folders
 from meterlake.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
@@ -119,6 +120,52 @@ def test_a_day_that_loses_its_electrical_rows_is_emptied_above_bronze(spark, lak
     assert untouched == [files_under(Path(p, "date=2024-03-01")) for p in (lake.silver, lake.gold)]
 
 
+def test_catching_up_rebuilds_exactly_the_outdated_days(spark, lake):
+    write_days(lake.bronze, [on(1), on(1, None, entity=None, unit=None), on(2), on(3), on(4)])
+    assert catch_up(spark, lake).gold.partitions == (day(1), day(2), day(3), day(4))
+    changes = [on(2, "7"), on(3, "8"), on(4, kind="door"), on(5)]
+    replace_partitions(bronze_of(spark, changes), lake.bronze, "date")
+    refresh_silver(spark, lake.bronze, lake.silver, [day(3)])
+
+    report = catch_up(spark, lake)
+    assert (report.gold.partitions, report.emptied_days) == ((day(2), day(3), day(5)), (day(4),))
+    wanted = [(day(1), 1), (day(1), None), (day(2), 7), (day(3), 8), (day(5), 1)]
+    assert_rows(read_gold(spark, lake.gold, per_class), "date mean_value", wanted)
+    assert catch_up(spark, lake).silver.partitions == ()
+
+
+def test_a_replace_that_loses_too_much_changes_no_day(spark, lake):
+    hours = [reading(f"2024-03-01T0{hour}:00") for hour in range(4)]
+    write_days(lake.bronze, hours)
+    before, batch = files_under(lake.bronze), bronze_of(spark, [*hours[:3], on(2), reading(None)])
+    with pytest.raises(RejectedInputError, match="lose over 20%"):
+        bronze_upkeep.replace_days(batch, lake.bronze, max_loss=0.2)
+    assert files_under(lake.bronze) == before and not staging_folders(spark, lake.bronze)
+
+    report = bronze_upkeep.replace_days(batch, lake.bronze, max_loss=0.25)
+    assert (report.row_count, report.dropped_rows) == (4, 1)
+    assert_rows(read_table(spark, lake.bronze, READINGS), "date", [(day(1),)] * 3 + [(day(2),)])
+
+
+def test_versioned_silver_takes_overlapping_runs_and_feeds_gold(spark, lake):
+    def refresh(*days):
+        return refresh_silver(spark, lake.bronze, lake.silver, days, versioned=True)
+
+    write_days(lake.bronze, [on(1), on(2), on(3)])
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(refresh, (day(1), day(3)), (day(2), day(2))))
+    write_days(lake.bronze, [on(3, "5")])
+    refresh(day(3))
+
+    run_daily_aggregation(spark, lake.silver, lake.gold)
+    wanted = [(day(1), 1, 1), (day(2), 1, 1), (day(3), 2, 3)]
+    assert_rows(read_gold(spark, lake.gold, per_entity), "date row_count mean_value", wanted)
+    with pytest.raises(ValueError, match="is versioned"):
+        refresh_silver(spark, lake.bronze, lake.silver, [day(1)])
+    with pytest.raises(ValueError, match="plain day folders"):
+        refresh_silver(spark, lake.bronze, lake.gold, [day(1)], versioned=True)
+
+
 def test_a_damaged_day_is_neither_emptied_nor_rewritten(spark, lake):
     write_days(lake.bronze, [on(1)])
     add_garbage(lake, 1)

@@ -9,7 +9,7 @@ from meterlake.plans.electricity_silver import electricity
 from meterlake.queries import electricity as reports
 from meterlake.queries import ingest, layers, prices, sensors
 from meterlake.schemas import ELECTRICITY_SILVER
-from meterlake.sources.day_folders import scan_source
+from meterlake.sources.inputs import scan_source
 from tests.support import day, plan_of, reading, write_days
 
 

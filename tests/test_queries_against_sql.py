@@ -83,6 +83,7 @@ JOBS = {
     layers.daily_aggregation_job: layers_sql.GOLD_PER_ENTITY,
     layers.sensor_lake_end_to_end: layers_sql.GOLD_FROM_RESPONSES,
     layers.layer_incremental_refresh: layers_sql.GOLD_AFTER_REPLACE,
+    layers.layer_catch_up: layers_sql.GOLD_AFTER_UPSERT,
     layers.silver_stale_days: layers_sql.SILVER_DAY_STATUSES,
     upkeep.partition_replace: upkeep_sql.REPLACED_DAYS,
     upkeep.partition_replace_single_day: upkeep_sql.DAYS_AFTER_REPAIR,

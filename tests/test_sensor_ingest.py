@@ -105,6 +105,16 @@ def test_a_replace_leaves_other_days_and_counts_untimed_points(spark, lake, land
     assert_rows(stored(spark, lake), "date value", [(day(4), "old"), (day(5), "5")])
 
 
+def test_a_fetch_of_some_hours_may_be_kept_from_wiping_its_day(spark, lake, landed):
+    write_days(lake.bronze, [reading("2024-03-05T01:00", "early"), reading(NOON, "old")])
+    source = landed(series_response(1, power_series((NOON, 5)) | {"tags": {"fw.build": "7"}}))
+    with pytest.raises(RejectedInputError):
+        run_sensor_bronze(spark, source, lake.bronze, max_loss=0)
+    assert_rows(stored(spark, lake), "value", [("early",), ("old",)])
+    run_sensor_bronze(spark, source, lake.bronze, max_loss=0.5)
+    assert_rows(stored(spark, lake), "value `tag_fw.build`", [("5", "7")])
+
+
 def test_unusable_responses_are_quarantined_and_write_nothing(spark, lake, landed):
     source = landed(
         series_response(1, body='{"error":"timeout"}'),

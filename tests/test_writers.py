@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from meterlake import workspace
 from meterlake.schemas import DAY, LONG, READINGS, TEXT, schema_of
 from meterlake.sinks import partitions, versioned
-from meterlake.sinks.audited import AuditedWriter, staging_folders
+from meterlake.sinks.audited import AuditedWriter
 from meterlake.sinks.merge import append_new, fold_into
-from meterlake.sinks.partitions import WriteReport, replace_partitions
+from meterlake.sinks.partitions import WriteReport, replace_partitions, staging_folders
+from meterlake.sources import versions
 from meterlake.sources.tables import read_table, read_text_partitioned, small_table
 from tests.support import (
     assert_rows,
@@ -120,15 +121,15 @@ def test_a_refused_batch_is_left_staged_until_the_next_write(spark, path):
 
 def test_the_later_run_wins_whichever_is_published_first(spark, lake):
     versioned.publish_days(on_days(spark, "first", 1, 2, 3), lake.bronze, "1")
-    opened_early = versioned.read_published(spark, lake.bronze, READINGS)
+    opened_early = versions.read_published(spark, lake.bronze, READINGS)
     versioned.publish_days(on_days(spark, "third", 3), lake.bronze, "3")
     versioned.publish_days(on_days(spark, "second", 2, 3), lake.bronze, "2")
     write_days(Path(lake.bronze, "run=4"), [reading("2024-03-01T10:00", "unfinished")])
 
-    now = versioned.read_published(spark, lake.bronze, READINGS)
+    now = versions.read_published(spark, lake.bronze, READINGS)
     assert_rows(now, "date value", [(day(1), "first"), (day(2), "second"), (day(3), "third")])
     assert_rows(opened_early, "value", [("first",)] * 3)
-    assert len(versioned.superseded_folders(spark, lake.bronze)) == 3
+    assert len(versions.superseded_folders(spark, lake.bronze)) == 3
     with pytest.raises(FileExistsError):
         versioned.publish_days(on_days(spark, "again", 1), lake.bronze, "3")
 
