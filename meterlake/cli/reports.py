@@ -97,7 +97,7 @@ REPORTS: dict[str, tuple[Inputs, Callable[..., DataFrame]]] = {
     "sensor-stuck": (_bronze, sensors.stuck_sensors),
     "sensor-ranges": (_bronze, sensors.plausible_ranges),
     "value-quantiles": (_bronze, sketches.value_quantiles),
-    "value-problems": (_bronze, values.value_problems),
+    "value-problems": (_bronze, values.audit_values),
     "bronze-repeats": (_bronze, layers.repeats),
     "bronze-files": (_bronze_files, inventory),
     "bronze-schemas": (_bronze_files, schema_audit),

@@ -1,7 +1,7 @@
 """Reading numbers from text.
 
-A bare cast accepts too much (``1d``, ``0x1p3``, tabs), so the text is matched first. Only spaces
-count as padding.
+A bare cast accepts too much (``1d``, ``0x1p3``, tabs). So the text may only hold the characters of a
+decimal number and spaces, and the cast decides whether they are in order.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
-_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[0-9.eE +-]++"
+_NON_FINITE = r" *(?i:nan|[+-]?inf(?:inity)?) *"
+_INTEGER = r" *[+-]?[0-9]+ *"
 
 
 def _spells(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *(?:{pattern}) *\z")
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def to_number(text: Column) -> Column:
@@ -41,8 +41,8 @@ def finite(number: Column) -> Column:
 
 
 def is_finite_number(text: Column) -> Column:
-    """Whether the text spells a decimal number that a double can hold."""
-    return _spells(text, _DECIMAL) & is_finite(text.try_cast("double"))
+    """Whether the text spells a decimal number that a double can hold. It is never null."""
+    return _spells(text, _DECIMAL) & is_finite(text.try_cast("double")).eqNullSafe(True)
 
 
 def to_finite_number(text: Column) -> Column:

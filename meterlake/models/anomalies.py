@@ -33,7 +33,6 @@ def power_anomalies(
         return F.when(count >= min_history, lower_middle(count))
 
     def scored(readings: DataFrame, rank: Ranker) -> DataFrame:
-        readings = readings.withColumn("hour_of_day", utc_hour("timestamp"))
         readings = readings.withColumn("past", F.when(is_history, F.col("watts")))
         readings = rank(readings, keys, "past", expected_watts=middle_if_enough)
         readings = readings.withColumn("past", F.when(is_history, deviation))
@@ -42,5 +41,6 @@ def power_anomalies(
         shown = ("entity_id", "timestamp", "watts", "expected_watts")
         return readings.select(*shown, score.alias("score"))
 
-    readings = using_ranks(samples_of(bronze, POWER), ["entity_id"], one_per_instant, scored)
+    samples = samples_of(bronze, POWER).select(utc_hour("timestamp").alias("hour_of_day"), "*")
+    readings = using_ranks(samples, keys, one_per_instant, scored)
     return readings.where(~is_history & (F.round("score", 6) > threshold))

@@ -26,6 +26,11 @@ class Deadband:
     max_hold_seconds: int
     decimals: int = 3
 
+    @property
+    def clear_move(self) -> float:
+        """A move greater than this leaves the band however it is rounded."""
+        return self.width + 10**-self.decimals
+
 
 def thin(rows: DataFrame, keys: Sequence[str], time: str, value: str, band: Deadband) -> DataFrame:
     """The rows kept of each key, with ``stands_for``: itself and the dropped rows after it.
@@ -33,8 +38,8 @@ def thin(rows: DataFrame, keys: Sequence[str], time: str, value: str, band: Dead
     Each decision depends on the one before, which no built-in can express. Sorted rows stream
     through the task in Arrow batches, and only the last kept row is held in between.
     """
-    width, max_hold, decimals = band.width, band.max_hold_seconds * MICROS, band.decimals
-    columns = rows.columns
+    width, clear_move, decimals = band.width, band.clear_move, band.decimals
+    max_hold, columns = band.max_hold_seconds * MICROS, rows.columns
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_for = None, 0
@@ -45,7 +50,8 @@ def thin(rows: DataFrame, keys: Sequence[str], time: str, value: str, band: Dead
             numbers = batch[value].to_numpy().tolist()
             places = batch["_place"].to_numpy().tolist()
             for index, (place, at, number) in enumerate(zip(places, instants, numbers)):
-                moved = round(abs(number - kept_value), decimals) > width
+                move = abs(number - kept_value)
+                moved = move > clear_move or (move > width and round(move, decimals) > width)
                 if moved or place == 1 or at - kept_at >= max_hold:
                     kept.append(index)
                     kept_at, kept_value = at, number
@@ -77,7 +83,7 @@ def thin_in_pieces(
     the row before it is therefore kept whatever came earlier, and thinning can start afresh
     there. The first such jump of each time slice opens a piece.
     """
-    certain_jump = 2 * (band.width + 10**-band.decimals)
+    certain_jump = 2 * band.clear_move
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(time)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     jumps = F.abs(F.col(value) - F.lag(value).over(in_slice)) > certain_jump

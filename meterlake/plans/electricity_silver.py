@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.names import is_electrical
 from meterlake.periods import Days, resolve_range
-from meterlake.quality.values import check_values
+from meterlake.quality.values import problem_rows, settle_values
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS
 from meterlake.sinks.partitions import WriteReport, arrange_for, replace_partitions
 from meterlake.sinks.versioned import new_run_id, publish_days
@@ -60,7 +60,7 @@ def refresh_silver(
         spark, bronze_path, schema, days=days, skip_unreadable=tolerant, verify_pages=verify_pages
     )
     if checks_values:
-        check_values(scan.rows, quarantine_path, strict=strict)
+        settle_values(problem_rows(scan.rows), quarantine_path, strict=strict)
 
     silver, arrange = electricity(scan.rows), arrange_for(scan)
     if versioned:

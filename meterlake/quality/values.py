@@ -9,34 +9,39 @@ from meterlake.functions.names import is_electrical, tidy_class
 from meterlake.functions.numbers import finite, is_finite_number, number_problem
 from meterlake.sinks.partitions import replace_partitions
 from meterlake.sinks.quarantine import fail_on_any
+from meterlake.workspace import materialize
 
 
-def _problem_rows(bronze: DataFrame) -> DataFrame:
+def problem_rows(bronze: DataFrame) -> DataFrame:
+    """The electrical rows whose value is no finite number, with the ``reason``."""
     value = F.col("value")
-    unusable = bronze.where(is_electrical() & (value.isNull() | ~is_finite_number(value)))
+    unusable = bronze.where(is_electrical() & ~is_finite_number(value))
     return unusable.withColumn("reason", number_problem(value))
 
 
-def check_values(bronze: DataFrame, quarantine_path: str | None, *, strict: bool = False) -> None:
-    """Quarantine, by day, the electrical rows whose text silver would lose; raise if ``strict``."""
-    lost = _problem_rows(bronze).where(F.col("reason").isin("blank", "not_a_number"))
+def settle_values(problems: DataFrame, quarantine_path: str | None, *, strict: bool = False) -> None:
+    """Quarantine, by day, the problem rows whose text silver would lose; raise if ``strict``."""
+    lost = problems.where(F.col("reason").isin("blank", "not_a_number"))
     if strict:
         fail_on_any(lost.select("entity_id", "timestamp", "value"), "values that are no numbers")
     elif quarantine_path:
         replace_partitions(lost, quarantine_path, "date")
 
 
-def value_problems(bronze: DataFrame) -> DataFrame:
-    """The electrical values that do not become finite numbers, by class, text and reason."""
-    return (
-        _problem_rows(bronze)
-        .groupBy("device_class_str", "value", "reason")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("entity_id").alias("entity_count"),
-            F.min("timestamp").alias("first_at"),
-            F.max("timestamp").alias("last_at"),
-        )
+def audit_values(
+    bronze: DataFrame, quarantine_path: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """The electrical values that do not become finite numbers, by class, text and reason.
+
+    Rows with blank or junk text are quarantined, or raise if ``strict``.
+    """
+    problems = materialize(problem_rows(bronze))
+    settle_values(problems, quarantine_path, strict=strict)
+    return problems.groupBy("device_class_str", "value", "reason").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("entity_id").alias("entity_count"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
     )
 
 

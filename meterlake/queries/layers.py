@@ -86,9 +86,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The electrical values that are no finite numbers. Blank and junk ones are quarantined."""
-    bronze = bronze_table(spark, data_dir)
-    values.check_values(bronze, new_lake(spark).quarantine)
-    return values.value_problems(bronze)
+    return values.audit_values(bronze_table(spark, data_dir), new_lake(spark).quarantine)
 
 
 def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time that planning takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every stream would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Nobody watches the web page of a scheduled run.
     "spark.ui.enabled": "false",
 }
@@ -22,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default type, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rebalanced rows shrink to about a third as Parquet, so this gives files of a useful size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # A task that has rows of a few partitions writes them side by side instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }

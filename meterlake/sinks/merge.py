@@ -1,7 +1,8 @@
 """Merging a batch into a partitioned table, rewriting only the partitions that it touches.
 
 Stored rows stay in place until the write commits, so a lost executor can read them again. One
-table takes one merge at a time.
+table takes one merge at a time. A batch is stored first, to learn which partitions it touches; the
+first load of a table has nothing to meet and skips that.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from meterlake.sinks.partitions import (
     partitions_seen,
     replace_partitions,
 )
-from meterlake.sources.tables import read_partitions
+from meterlake.sources.tables import no_rows, read_partitions
 from meterlake.workspace import materialize_and_measure
 
 
@@ -57,11 +58,14 @@ def merge_into(
     arrange: Arrange = gathered,
 ) -> WriteReport:
     """Replace the partitions that ``rows`` touch with ``merge`` of their stored rows and these."""
-    batch = _stage(rows, column)
-    if not batch.partitions:
-        return WriteReport()
-    stored = read_partitions(rows.sparkSession, path, rows.schema, column, batch.partitions)
-    merged = merge(stored, batch.rows)
+    spark = rows.sparkSession
+    if storage.exists(spark, path):
+        batch = _stage(rows, column)
+        if not batch.partitions:
+            return WriteReport()
+        merged = merge(read_partitions(spark, path, rows.schema, column, batch.partitions), batch.rows)
+    else:
+        merged = merge(no_rows(spark, rows.schema), rows)
     return replace_partitions(merged, path, column, arrange=arrange, check_empty=False)
 
 

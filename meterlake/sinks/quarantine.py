@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from meterlake.errors import RejectedInputError
 from meterlake.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def fail_on_any(rejected: DataFrame, what: str) -> None:
     """Raise :class:`RejectedInputError`, showing one of the rows, if there are any."""
@@ -40,8 +43,11 @@ def settle_responses(
     """
     rejected = verdicts.where(F.col("status").isin(*statuses))
     counts = dict(sorted(rejected.groupBy("status").count().collect()))
-    if counts and strict:
+    if not counts:
+        return counts
+    if strict:
         fail_on_any(rejected.select("response_id", "status"), f"unusable responses {counts}")
-    if counts and path:
+    logger.info("Setting aside unusable responses: %s", counts)
+    if path:
         quarantine(rejected, path, ["response_id"])
     return counts

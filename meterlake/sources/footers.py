@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
+from meterlake import settings, storage
 from meterlake.schemas import LONG, TEXT, schema_of
 from meterlake.sources.tables import no_rows
 
@@ -36,7 +37,8 @@ def inspect_files(
 
     A readable file has its ``row_count`` and its ``layout``, a Spark schema as JSON. Any other
     has a ``problem``. Only footers are fetched, which exposes foreign and cut-off files;
-    ``verify_pages`` decodes each file in full to find damage inside as well.
+    ``verify_pages`` decodes each file in full to find damage inside as well. On a file system that
+    Arrow cannot open, Spark fetches the files, and has to fetch them whole.
 
     Bytes are fetched first and parsed afterwards. A failing store therefore fails the task, which
     Spark retries, and is never mistaken for a damaged file.
@@ -85,11 +87,15 @@ def inspect_files(
         stores: dict = {}
         for batch in batches:
             facts = []
-            for path in batch["path"].to_pylist():
-                with open_file(path, stores) as file:
+            for entry in batch.to_pylist():
+                path, content = entry["path"], entry.get("content")
+                with open_file(path, stores) if content is None else pa.BufferReader(content) as file:
                     facts.append({"path": path, "byte_count": file.size(), **describe(fetch(file))})
             yield pa.RecordBatch.from_pylist(facts, facts_schema)
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
-    tasks = spark.sparkContext.defaultParallelism
-    return listing.select("path").coalesce(tasks).mapInArrow(inspect, FILE_FACTS)
+    if storage.scheme_of(spark, folders[0]) in settings.arrow_schemes(spark):
+        files = listing.select("path").coalesce(spark.sparkContext.defaultParallelism)
+    else:
+        files = listing.select("path", "content")
+    return files.mapInArrow(inspect, FILE_FACTS)

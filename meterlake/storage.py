@@ -21,6 +21,12 @@ def join(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds a path, also where the path leaves that to the default."""
+    file_system, _ = _resolve(spark, path)
+    return file_system.getUri().getScheme()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from meterlake import settings
 from meterlake.plans.sensor_lake import Lake
 from meterlake.session import start_session
 from tests.odd_tables import write_odd_tables
+from tests.support import AT_SCALE
 
 
 @pytest.fixture(scope="session")
@@ -31,23 +31,24 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""
-    changed = []
+    before = {}
 
     def set_value(key, value):
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield set_value
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def at_scale(configure):
-    """Makes small tables take the paths of huge ones: heavy groups and joins without broadcast."""
-    configure(settings.HEAVY_GROUP_ROWS, 25)
-    configure(settings.BROADCAST_BYTES, 0)
-    configure(settings.SLICE_SECONDS, 600)
+    for key, value in AT_SCALE.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["small", "at_scale"])

@@ -11,9 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meterlake import settings
 from meterlake.schemas import SENSOR_BRONZE
 from meterlake.sources.tables import INPUT_TABLES, input_path, small_table
 
+# Makes small tables take the paths of huge ones: heavy groups, narrow slices and no broadcast.
+AT_SCALE = {settings.HEAVY_GROUP_ROWS: 25, settings.SLICE_SECONDS: 600, settings.BROADCAST_BYTES: 0}
+
 
 def at(text):
     """A UTC instant."""

@@ -31,6 +31,7 @@ def test_numbers(check):
     cases = {"1": 1, " -2.5 ": -2.5, "+.5": 0.5, "5.": 5, "1E3": 1000, "1e999": inf}
     cases |= {"NaN": nan, "nan": nan, "-INF": -inf, "+Infinity": inf}
     junk = [None, "", " ", ".", "e3", "1d", "1f", "0x1p3", "12,5", "1_000", "\t1", "1\n", "١"]
+    junk += ["1 2", "- 1", "--1", "1-", "1.2.3", "1e", "1e+", "1e2.5", "1e 2", "+", "-nan", "in f"]
     check(numbers.to_number, cases | dict.fromkeys(junk))
 
 
@@ -39,6 +40,10 @@ def test_finite_numbers(check):
     check(numbers.to_finite_number, cases)
 
 
+def test_any_text_either_is_a_finite_number_or_is_not(check):
+    check(numbers.is_finite_number, {"7": True} | dict.fromkeys([None, "", " ", "1-", "x", "inf"], False))
+
+
 def test_integers(check):
     cases = {" 12 ": 12, "-3": -3, "+4": 4, "12.5": None, "1e3": None, "9" * 19: None, "": None}
     check(numbers.to_integer, cases)

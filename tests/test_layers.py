@@ -12,7 +12,7 @@ from meterlake.plans import bronze_upkeep
 from meterlake.plans.backfill import backfill_silver, read_ledger
 from meterlake.plans.daily_gold import per_class, per_entity, read_gold, run_daily_aggregation
 from meterlake.plans.electricity_silver import refresh_silver, run_electricity_silver
-from meterlake.plans.sensor_lake import catch_up, refresh_layers, replace_and_refresh, run_sensor_lake
+from meterlake.plans.sensor_lake import Lake, catch_up, refresh_layers, replace_and_refresh, run_sensor_lake
 from meterlake.quality.layers import silver_freshness
 from meterlake.queries.upkeep import bronze_compaction
 from meterlake.queries.upkeep_sql import COMPACTED_DAYS
@@ -62,6 +62,17 @@ def test_silver_keeps_the_electrical_rows_of_the_range(spark, lake):
     assert all(pq.read_schema(path).names == READINGS.names[:-1] for path in files_under(lake.silver))
 
 
+def test_the_lake_may_lie_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.home.link./lake", tmp_path.as_uri())
+    local, mounted = Lake.under(str(tmp_path)), Lake.under("viewfs://home/lake")
+    write_days(local.bronze, [on(2, 2.5)], SENSOR_LEGACY)
+    write_days(local.bronze, [on(2, "3")])
+    add_garbage(local, 2)
+    report = refresh_silver(spark, mounted.bronze, mounted.silver, [day(2)])
+    assert report.skipped_files == (f"{mounted.bronze}/date={day(2)}/garbage.parquet",)
+    assert_rows(silver_of(spark, local), "value", [(2.5,), (3,)])
+
+
 def test_scheduled_runs_leave_other_weeks_and_skip_empty_ones(spark, lake):
     write_days(lake.bronze, [on(3), on(4), on(10), on(11, kind="door")])
     run_electricity_silver(spark, lake.bronze, lake.silver, today=day(20))

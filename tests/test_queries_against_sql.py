@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterlake.queries import (
@@ -21,7 +23,7 @@ from meterlake.queries import (
     upkeep_sql,
 )
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql
+from tests.support import AT_SCALE, assert_matches_sql
 
 REPORTS = {
     prices.price_response_audit: prices_sql.RESPONSE_STATUSES,
@@ -109,28 +111,50 @@ STREAMS = {
 QUERIES = REPORTS | JOBS | STREAMS
 
 
-def name_of(query):
-    return query.__name__
+def on_tables(tables, queries):
+    """Runs a test for each of the queries on the sample, odd or empty tables."""
+    cases = [pytest.param((query, tables), id=query.__name__) for query in queries]
+    return pytest.mark.parametrize("case", cases)
 
 
-@pytest.mark.parametrize("query", REPORTS, ids=name_of)
-def test_report_on_sample_tables(spark, data_dir, query):
-    assert assert_matches_sql(query(spark, data_dir), REPORTS[query], data_dir) > 0
+@pytest.fixture(scope="module")
+def matched_rows(request, spark, data_dir, odd_dir, tmp_path_factory):
+    """Gives the number of rows of a case, and fails if they are not those of its statement.
 
+    Planning takes most of the time and only one core, so the selected cases run side by side.
+    """
+    empty_dir, huge = tmp_path_factory.mktemp("empty"), spark.newSession()
+    write_tables(empty_dir, {})
+    for key, value in AT_SCALE.items():
+        huge.conf.set(key, value)
+    inputs = {"sample": (spark, data_dir), "odd": (huge, odd_dir), "empty": (spark, str(empty_dir))}
 
-@pytest.mark.parametrize("query", QUERIES, ids=name_of)
-def test_query_on_odd_tables_as_if_they_were_huge(spark, odd_dir, at_scale, query):
-    assert assert_matches_sql(query(spark, odd_dir), QUERIES[query], odd_dir) > 0
+    def compare(query, tables):
+        session, folder = inputs[tables]
+        return assert_matches_sql(query(session, folder), QUERIES[query], folder)
 
+    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        comparisons = {case: pool.submit(compare, *case) for case in cases}
+        yield lambda case: comparisons[case].result()
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(
-    "query", [layers.electricity_silver_job, ingest.sensor_bronze_merge], ids=name_of
-)
-def test_job_on_sample_tables(spark, data_dir, query):
-    assert assert_matches_sql(query(spark, data_dir), JOBS[query], data_dir) > 0
+
+@on_tables("sample", REPORTS)
+def test_report_on_sample_tables(matched_rows, case):
+    assert matched_rows(case) > 0
+
+
+@on_tables("odd", QUERIES)
+def test_query_on_odd_tables_as_if_they_were_huge(matched_rows, case):
+    assert matched_rows(case) > 0
+
+
+@on_tables("sample", [layers.electricity_silver_job, ingest.sensor_bronze_merge])
+def test_job_on_sample_tables(matched_rows, case):
+    assert matched_rows(case) > 0
 
 
-@pytest.mark.parametrize("query", JOBS, ids=name_of)
-def test_job_on_empty_tables(spark, tmp_path, query):
-    write_tables(tmp_path, {})
-    assert assert_matches_sql(query(spark, str(tmp_path)), JOBS[query], str(tmp_path)) == 0
+@on_tables("empty", JOBS)
+def test_job_on_empty_tables(matched_rows, case):
+    assert matched_rows(case) == 0

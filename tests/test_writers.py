@@ -56,6 +56,15 @@ def test_exactly_the_days_of_the_batch_are_replaced(spark, path, arrange):
     assert folder_names(path) == ["date=2024-03-01", "date=2024-03-02", "date=2024-03-03"]
 
 
+def test_a_day_with_a_third_of_the_rows_is_shared_between_tasks(spark, lake, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    offset = F.when(F.col("id") % 3 == 0, 0).otherwise(1 + F.col("id") % 20).cast("int")
+    rows = spark.range(60_000, numPartitions=8).withColumn("date", F.date_add(F.lit(day(1)), offset))
+    replace_partitions(rows.withColumn("noise", F.xxhash64("id")), lake.bronze, "date")
+    sizes = [pq.read_metadata(file).num_rows for file in files_under(Path(lake.bronze, "date=2024-03-01"))]
+    assert sum(sizes) == 20_000 and max(sizes) <= 60_000 / 8
+
+
 def test_a_single_day_keeps_its_key_in_the_path_only(spark, path):
     replace_partitions(on_days(spark, "new", 2), path, "date")
     (written,) = files_under(Path(path, "date=2024-03-02"))
