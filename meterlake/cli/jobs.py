@@ -18,6 +18,7 @@ from meterlake.plans.sensor_bronze import IngestReport, merge_sensor_bronze, run
 from meterlake.plans.sensor_lake import Lake, LakeReport, catch_up, replace_and_refresh, run_sensor_lake
 from meterlake.schemas import PRICE_RESPONSES
 from meterlake.sinks.partitions import WriteReport
+from meterlake.sources.tables import read_responses
 
 _PRICES = "table of landed price responses"
 _SERIES = "table of landed sensor responses"
@@ -29,14 +30,14 @@ _BATCH = "Parquet rows with bronze's columns"
 
 def daily_prices(spark: SparkSession, args: Namespace) -> PriceReport:
     """Turn one pair's price responses into typed bronze and one silver row per day."""
-    pair = {"coin": args.coin, "currency": args.currency}
+    selection = {"coin": args.coin, "currency": args.currency, "fetched_after": args.fetched_after}
     paths = (args.source, args.bronze, args.silver)
-    return run_daily_prices(spark, *paths, **pair, **options.rejects(args))
+    return run_daily_prices(spark, *paths, **selection, **options.rejects(args))
 
 
 def all_pairs_prices(spark: SparkSession, args: Namespace) -> PriceReport:
     """Upsert price responses into the daily table that all pairs share."""
-    responses = spark.read.schema(PRICE_RESPONSES).parquet(args.source)
+    responses = read_responses(spark, args.source, PRICE_RESPONSES, args.fetched_after)
     return merge_all_pairs_silver(responses, args.silver, **options.rejects(args))
 
 
@@ -108,9 +109,11 @@ def add_commands(commands) -> None:
     )
     job.add_argument("--coin", default="BTC", help="default: BTC")
     job.add_argument("--currency", default="USD", help="default: USD")
+    options.add_fetched_after(job)
     options.add_rejects(job)
 
     job = add_command(commands, "all-pairs-prices", all_pairs_prices, source=_PRICES, silver=_SILVER)
+    options.add_fetched_after(job)
     options.add_rejects(job)
 
     job = add_command(commands, "sensor-bronze", sensor_bronze, source=_SERIES, bronze=_BRONZE)

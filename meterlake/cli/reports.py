@@ -16,6 +16,7 @@ from meterlake.schemas import ELECTRICITY_SILVER, PRICE_RESPONSES, READINGS, SER
 from meterlake.sources.inputs import scan_source
 from meterlake.sources.price_responses import current_bars, dated_bars, parse_price_responses
 from meterlake.sources.series_responses import long_cells, parse_series_responses
+from meterlake.sources.tables import read_responses
 
 # Reads the arguments of a report's function from what the command line names.
 Inputs = Callable[[SparkSession, Namespace], tuple]
@@ -45,7 +46,7 @@ def _bronze_files(spark: SparkSession, args: Namespace) -> tuple:
 
 
 def _series_bodies(spark: SparkSession, args: Namespace) -> tuple:
-    return (spark.read.schema(SERIES_RESPONSES).parquet(args.source),)
+    return (read_responses(spark, args.source, SERIES_RESPONSES),)
 
 
 def _series(spark: SparkSession, args: Namespace) -> tuple:
@@ -53,7 +54,7 @@ def _series(spark: SparkSession, args: Namespace) -> tuple:
 
 
 def _prices(spark: SparkSession, args: Namespace) -> tuple:
-    return (parse_price_responses(spark.read.schema(PRICE_RESPONSES).parquet(args.source)),)
+    return (parse_price_responses(read_responses(spark, args.source, PRICE_RESPONSES)),)
 
 
 def _all_bars(spark: SparkSession, args: Namespace) -> tuple:

@@ -54,10 +54,18 @@ def collapse_runs(
         return same_label & (pause <= max_pause_seconds * MICROS)
 
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(time)
+    neighbours = {
+        "_continues": continues(in_slice, time, time),
+        "_repeats": F.col(label) == F.lead(label).over(in_slice),
+        "_opens_slice": F.lag(time).over(in_slice).isNull(),
+        "_ends_slice": F.lead(time).over(in_slice).isNull(),
+    }
+    # Inside a slice, a row that can be in no wanted run is done with once its neighbours have seen it.
+    may_count = F.col("_continues") | F.col("_repeats") if min_rows > 1 else F.col(label).isNotNull()
     pieces = (
         sliced(rows, time)
-        .withColumn("_continues", continues(in_slice, time, time))
-        .withColumn("_ends_slice", F.lead(time).over(in_slice).isNull())
+        .withColumns(neighbours)
+        .where(may_count | F.col("_opens_slice") | F.col("_ends_slice"))
         .withColumn("_piece", _run_number(F.col("_continues"), in_slice))
         .groupBy(*keys, SLICE, "_piece", label)
         .agg(

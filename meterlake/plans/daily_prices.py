@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from meterlake.sources.price_responses import (
     for_pair,
     parse_price_responses,
 )
+from meterlake.sources.tables import read_responses
 from meterlake.workspace import cached, materialize_and_measure
 
 # Silver's names for a bar's close, high and low.
@@ -63,14 +65,16 @@ def run_daily_prices(
     *,
     coin: str = "BTC",
     currency: str = "USD",
+    fetched_after: datetime | None = None,
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> PriceReport:
     """Replace the days that one pair's landed responses cover, in bronze and in silver.
 
-    Without a ``silver_path`` only bronze is written, and without bars neither is.
+    Without a ``silver_path`` only bronze is written, and without bars neither is. A scheduled run
+    passes ``fetched_after``: older responses cannot win a day that newer ones have.
     """
-    responses = for_pair(spark.read.schema(PRICE_RESPONSES).parquet(source_path), coin, currency)
+    responses = for_pair(read_responses(spark, source_path, PRICE_RESPONSES, fetched_after), coin, currency)
     with _screened(responses, quarantine_path, strict) as (parsed, rejected):
         bars, measured = materialize_and_measure(bronze_bars(dated_bars(parsed)), size=F.count("*"))
     if not measured["size"]:

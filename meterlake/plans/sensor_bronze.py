@@ -23,6 +23,7 @@ from meterlake.sources.series_responses import (
     parse_series_responses,
     wide_points,
 )
+from meterlake.sources.tables import read_responses
 from meterlake.workspace import cached
 
 # Beyond this many columns, names are being used as data and the long layout is the one to use.
@@ -86,7 +87,7 @@ def run_sensor_bronze(
     :func:`merge_sensor_bronze`, since a replace would lose the rest of the day. ``max_loss`` is the
     greatest share of a stored day that the run may wipe.
     """
-    parsed = parse_series_responses(spark.read.schema(SERIES_RESPONSES).parquet(source_path))
+    parsed = parse_series_responses(read_responses(spark, source_path, SERIES_RESPONSES))
     screening = screen(parsed, quarantine_path, strict)
     if not screening.has_points:
         return IngestReport(screening.rejected)
@@ -110,10 +111,9 @@ def merge_sensor_bronze(
     With a ``window``, only the points inside it count, and responses fetched before it are not even
     parsed. All measurements count unless ``measurements`` is a regular expression to search for.
     """
-    responses = spark.read.schema(SERIES_RESPONSES).parquet(source_path)
+    responses = read_responses(spark, source_path, SERIES_RESPONSES, window and window.start)
     wanted = F.col("date").isNotNull()
     if window is not None:
-        responses = responses.where(F.col("fetched_at") > window.start)
         wanted &= window.holds("timestamp")
     if measurements is not None:
         wanted &= F.col("measurement").rlike(measurements)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from meterlake import storage
 from meterlake.periods import ALL_DAYS, Days, is_among
 from meterlake.sources.day_folders import DAY_PREFIX, Scan, conform, folders_of_days, scan_folders
+from meterlake.sources.tables import require_table
 from meterlake.sources.versions import RUN_PREFIX, current_folders
 
 _STREAM_LOG = "_spark_metadata"
@@ -25,10 +26,8 @@ def scan_source(
     """Read ``days`` of day folders, of a versioned table, or of a plain table with a date column.
 
     A stream's output counts as a plain table, because only its log knows which files are valid.
-    The input must exist, so that a mistyped path does not pass for an empty table.
     """
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"No table at {path}")
+    require_table(spark, path)
     entries = storage.data_children(spark, path)
     has_runs, has_days = (any(name.startswith(key) for name in entries) for key in (RUN_PREFIX, DAY_PREFIX))
     is_flat = not (has_runs or has_days) if entries else storage.is_file(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,21 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def require_table(spark: SparkSession, path: str) -> None:
+    """Raise FileNotFoundError for an input that is absent, so that it does not pass for empty."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"No table at {path}")
+
+
+def read_responses(
+    spark: SparkSession, path: str, schema: StructType, fetched_after: datetime | None = None
+) -> DataFrame:
+    """A table of landed responses, or its recent part, which the scan picks by Parquet's statistics."""
+    require_table(spark, path)
+    responses = spark.read.schema(schema).parquet(path)
+    return responses if fetched_after is None else responses.where(F.col("fetched_at") > fetched_after)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

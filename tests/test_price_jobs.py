@@ -14,6 +14,7 @@ from meterlake.sources.price_responses import decode_bars, parse_price_responses
 from meterlake.sources.tables import read_table
 from tests.support import (
     assert_rows,
+    at,
     bar,
     day,
     files_under,
@@ -108,6 +109,13 @@ def test_a_later_run_replaces_only_its_days(spark, lake, run_job):
     assert_rows(stored, "fecha precio_cierre", [(day(1), 10), (day(2), 21)])
 
 
+def test_a_scheduled_run_passes_over_older_fetches(spark, lake, run_job):
+    older = price_response(2, bar(1, 10), bar(2, 20), fetched_at="2024-03-02")
+    report = run_job(older, price_response(1, bar(2, 21)), fetched_after=at("2024-03-02"))
+    assert report.bronze.partitions == (day(2),)
+    assert_rows(read_table(spark, lake.silver, PRICE_SILVER), "fecha precio_cierre", [(day(2), 21)])
+
+
 def test_rejected_responses_are_quarantined_once_and_write_nothing(spark, lake, run_job):
     responses = [price_response(1, body=API_ERROR), price_response(2, body="<html>")]
     for _ in range(2):
