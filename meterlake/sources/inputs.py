@@ -30,7 +30,7 @@ def scan_source(
     require_table(spark, path)
     entries = storage.data_children(spark, path)
     has_runs, has_days = (any(name.startswith(key) for name in entries) for key in (RUN_PREFIX, DAY_PREFIX))
-    is_flat = not (has_runs or has_days) if entries else storage.is_file(spark, path)
+    is_flat = bool(entries) and not (has_runs or has_days)
     if is_flat or storage.exists(spark, storage.join(path, _STREAM_LOG)):
         return Scan(conform(spark.read.parquet(path), schema).where(is_among("date", days)))
     folders = current_folders(spark, path, days) if has_runs else folders_of_days(spark, path, days)

@@ -33,16 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a single file."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).isFile()
-
-
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Sorted names directly inside ``folder`` that start with ``prefix``; none if it is absent."""
-    file_system, pattern = _resolve(spark, join(folder, f"{prefix}*"))
-    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern))
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    has_prefix = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location, has_prefix))
 
 
 def data_children(spark: SparkSession, folder: str) -> list[str]:

@@ -9,7 +9,7 @@ from meterlake.errors import UnreadableFilesError
 from meterlake.periods import DateRange
 from meterlake.quality.files import inventory, read_report
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS, SENSOR_BRONZE, SENSOR_LEGACY
-from meterlake.sources.day_folders import scan_days
+from meterlake.sources.day_folders import scan_days, stored_days
 from meterlake.sources.inputs import scan_source
 from tests.support import assert_rows, day, files_under, reading, rows_of, write_days, write_file
 
@@ -36,6 +36,12 @@ def test_paths_may_hold_spaces_and_signs(spark, tmp_path):
     assert_rows(scan_days(spark, str(folder), READINGS).rows, "value", [("2.0",), ("3",)])
 
 
+def test_a_path_is_not_taken_for_a_pattern_when_days_are_listed(spark, tmp_path):
+    folder = tmp_path / "lake [10:00]"
+    write_days(folder, [reading(FIRST)])
+    assert stored_days(spark, str(folder)) == [day(1)]
+
+
 @pytest.fixture
 def damaged(lake):
     write_days(lake.bronze, [reading(FIRST), reading(SECOND, None)])
