@@ -46,13 +46,9 @@ def upsert_readings(changes: DataFrame, bronze_path: str) -> WriteReport:
     return upsert_into(changes, bronze_path, "date", READING_KEY, read_stored)
 
 
-def _count_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """How many ``stored`` and ``incoming`` rows each reading on the batch's days has.
-
-    The days are bounded by the calendar, and broadcasting them lets Spark prune the others.
-    """
-    days = F.broadcast(batch.select("date").distinct())
-    old = stored.join(days, "date", "left_semi").select(*READING_KEY, F.lit(False).alias("is_new"))
+def _count_readings(stored: DataFrame, batch: DataFrame, days: Days) -> DataFrame:
+    """How many ``stored`` and ``incoming`` rows each reading on the batch's ``days`` has."""
+    old = stored.where(is_among("date", days)).select(*READING_KEY, F.lit(False).alias("is_new"))
     new = batch.select(*READING_KEY, F.lit(True).alias("is_new"))
     return (
         old.unionByName(new)
@@ -61,18 +57,13 @@ def _count_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def preview_upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each changed reading with its ``origin``: updated if it is stored already, else inserted."""
-    origin = F.when(F.col("stored") > 0, "updated").otherwise("inserted")
-    changed = _count_readings(stored, changes).where(F.col("incoming") > 0)
-    return changed.select(*READING_KEY, origin.alias("origin"))
-
-
-def with_origin(bronze: DataFrame, preview: DataFrame, changed_days: Days) -> DataFrame:
-    """Label the rows of an upserted table from the upsert's preview; the others were kept."""
-    changed = is_among("date", changed_days)
-    labelled = join_null_safe(bronze.where(changed), preview, READING_KEY, "left")
-    rows = labelled.unionByName(bronze.where(~changed), allowMissingColumns=True)
+def with_origin(after: DataFrame, before: DataFrame, changes: DataFrame, days: Days) -> DataFrame:
+    """Add to each row after an upsert into ``days`` its ``origin``: updated, inserted or kept."""
+    origin = F.when(F.col("stored") > 0, "updated").otherwise("inserted").alias("origin")
+    changed = _count_readings(before, changes, days).where(F.col("incoming") > 0)
+    touched = is_among("date", days)
+    labelled = join_null_safe(after.where(touched), changed.select(*READING_KEY, origin), READING_KEY, "left")
+    rows = labelled.unionByName(after.where(~touched), allowMissingColumns=True)
     return rows.fillna({"origin": "kept"})
 
 
@@ -82,7 +73,7 @@ def preview_replace(stored: DataFrame, batch: DataFrame) -> DataFrame:
     undated = F.col("date").isNull()
     action = F.when(undated, "drop").when(F.sum(old) > 0, "replace").otherwise("create")
     return (
-        _count_readings(stored, batch)
+        _count_readings(stored, batch, partition_values(batch, "date"))
         .groupBy("date")
         .agg(
             action.alias("action"),

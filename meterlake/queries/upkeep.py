@@ -112,10 +112,9 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the batch by reading, and return bronze with what happened to each row."""
     lake = lake_with(spark, data_dir, "sensor_bronze")
     changes = bronze_upkeep.latest_changes(read_input(spark, data_dir, "sensor_refetch"))
-    preview = bronze_upkeep.preview_upsert(bronze_table(spark, data_dir), changes)
     written = bronze_upkeep.upsert_readings(changes, lake.bronze)
     stored = read_table(spark, lake.bronze, READINGS).select(*READING_KEY, "value")
-    return bronze_upkeep.with_origin(stored, preview, written.partitions)
+    return bronze_upkeep.with_origin(stored, bronze_table(spark, data_dir), changes, written.partitions)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -56,13 +58,14 @@ def apparent_power(bronze: DataFrame, target_path: str, sides_path: str) -> Data
     """Write each pair once, in the batch that brings the later of its two sides."""
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
-        days_in_reach = F.explode(F.array(*map(utc_day, _reach("timestamp")))).alias("date")
-        days = partition_values(batch.select(days_in_reach), "date")
+        sides_on = partial(read_partitions, batch.sparkSession, sides_path, SIDES, "date")
+        days = replace_batch(batch, sides_path, "date", batch_id).partitions
         if not days:
             return
-        replace_batch(batch, sides_path, "date", batch_id)
-        sides = read_partitions(batch.sparkSession, sides_path, SIDES, "date", days)
-        new, old = sides.where(F.col(BATCH_ID) == batch_id), sides.where(F.col(BATCH_ID) < batch_id)
+        new = sides_on(days).where(F.col(BATCH_ID) == batch_id)
+        days_in_reach = F.explode(F.array(*map(utc_day, _reach("timestamp")))).alias("date")
+        sides = sides_on(partition_values(new.select(days_in_reach), "date"))
+        old = sides.where(F.col(BATCH_ID) < batch_id)
         pairs = pair_up(new, sides).unionByName(pair_up(old, new))
         replace_batch(pairs.withColumn("date", utc_day("voltage_at")), target_path, "date", batch_id)
 

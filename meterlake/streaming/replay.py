@@ -19,8 +19,8 @@ Job = Callable[[DataFrame], DataStreamWriter]
 def replay(rows: DataFrame, job: Job, batches: int = 3) -> None:
     """Feed all of ``rows`` to ``job``, with a restart after the first batch.
 
-    Rows are dealt to the batches in turn. Every batch thus brings late rows for every day, and
-    neighbouring repeats end up in different batches: the hardest order that a job can meet.
+    Rows are dealt to the deliveries in turn. The restarted job thus gets late rows for every day,
+    and repeats of rows that it has seen: the hardest order that it can meet.
     """
     spark = rows.sparkSession
     root = new_folder(spark, "replay")
