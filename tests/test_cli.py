@@ -107,6 +107,20 @@ def test_sensor_commands_from_responses_to_a_report(spark, run, lake, tmp_path):
     assert_rows(spark.read.parquet(output), "status stored_rows", [("current", 2)])
 
 
+def test_reports_on_bronze_and_on_a_versioned_silver(spark, run, lake, tmp_path):
+    def report(name, **options):
+        run("report", name, source=lake.bronze, output=tmp_path / name, **options)
+        return spark.read.parquet(str(tmp_path / name))
+
+    write_days(lake.bronze, [reading("2024-03-05T01:00", value) for value in ("5", "12,5")])
+    bounds = {"start_date": "2024-03-05", "end_date": "2024-03-05"}
+    layers = {"bronze": lake.bronze, "silver": lake.silver}
+    run("electricity-silver", "--versioned", "--verify_pages", **layers, **bounds)
+    assert_rows(report("silver-freshness", silver=lake.silver), "status stored_rows", [("current", 2)])
+    assert_rows(report("bronze-files"), "file_count row_count", [(1, 2)])
+    assert_rows(report("value-problems"), "value reason", [("12,5", "not_a_number")])
+
+
 def test_upkeep_commands(spark, run, lake, tmp_path):
     write_days(lake.bronze, [reading("2024-03-05T01:00")] * 2 + [reading("2024-03-05T02:00")])
     changes = [reading("2024-03-05T02:00", value, row_id=int(value)) for value in "98"]

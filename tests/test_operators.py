@@ -17,7 +17,8 @@ from meterlake.operators.latest import latest_per_key
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.ranks import lower_middle, using_ranks, with_ordinal
 from meterlake.operators.runs import collapse_runs
-from meterlake.operators.timeline import carry_forward, pauses, with_position, with_previous
+from meterlake.operators.skew import by_group_size
+from meterlake.operators.timeline import SLICE, carry_forward, pauses, sliced, with_position, with_previous
 from meterlake.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from meterlake.sources.tables import small_table
 from tests.support import assert_rows, at, plan_of, rows_of
@@ -51,6 +52,22 @@ def test_slices_narrow_as_the_cluster_grows(cores, seconds):
     assert settings.slice_seconds(session) == seconds
 
 
+def test_a_key_with_a_third_of_a_day_gives_no_core_more_than_its_share(spark):
+    seconds = spark.range(86_400).withColumn("time", F.timestamp_seconds("id"))
+    hot = seconds.where(F.col("id") % 3 == 0)
+    (largest,) = sliced(hot, "time").groupBy(SLICE).count().agg(F.max("count")).first()
+    assert largest <= math.ceil(86_400 / spark.sparkContext.defaultParallelism)
+
+
+def test_only_groups_beyond_the_limit_take_the_heavy_way(rows, at_scale):
+    def marked(way):
+        return lambda groups: groups.withColumn("way", F.lit(way))
+
+    ways = by_group_size(rows, ["key"], light=marked("light"), heavy=marked("heavy"))
+    wanted = [("hot", "heavy", 600), ("few", "light", 20), ("one", "light", 1)]
+    assert_rows(ways.groupBy("key", "way").count(), "key way count", wanted)
+
+
 def test_previous_rows_cross_slice_borders(rows, timelines, any_scale):
     wanted = [
         (key, time, before and before[0])
