@@ -1 +1,8 @@
-"""PySpark jobs for a bronze, silver and gold lake of home-sensor readings and coin prices."""
+"""PySpark jobs for a bronze, silver and gold lake of sensor readings and coin prices."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with their tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

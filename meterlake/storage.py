@@ -27,6 +27,18 @@ def scheme_of(spark: SparkSession, path: str) -> str:
     return file_system.getUri().getScheme()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The size of a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)

@@ -49,6 +49,16 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder and read them from there.
+
+    Unlike a checkpoint, the table is compressed, is read column by column and has a known size.
+    """
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are computed again."""
