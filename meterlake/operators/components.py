@@ -78,17 +78,22 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
-def _contract_stars(memberships: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps, which shorten chains geometrically.
+def least_reachable(links: DataFrame, one: str, other: str) -> DataFrame:
+    """For every linked ``node`` but the least of each component, that least node as ``component``.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The holders of a
-    label are tied to its least holder only, so there are never more edges than memberships.
+    Large-star and small-star steps alternate, which shortens chains geometrically. See Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    labelled = memberships.where(F.col("label").isNotNull())
-    edges = _as_edges(_least_per_key(labelled, ["scope", "label"], "node"), "node", "least")
+    ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = _as_edges(ends, "high", "low")
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
+    return edges.toDF("node", "component")
+
+
+def _contract_stars(memberships: DataFrame) -> DataFrame:
+    """Tie the holders of a label to its least holder only, so that edges never outnumber memberships."""
+    labelled = memberships.where(F.col("label").isNotNull())
+    reached = least_reachable(_least_per_key(labelled, ["scope", "label"], "node"), "node", "least")
     nodes = memberships.select("node").distinct()
-    return nodes.join(edges, F.col("node") == F.col("high"), "left").select(
-        "node", F.coalesce("low", "node").alias("component")
-    )
+    return nodes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
