@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.corpus import read_table, spread
+from meterlake.llm.decontamination import find_leaks
 from meterlake.llm.language import fit_language_model
+from meterlake.llm.near_duplicates import duplicate_classes
+from meterlake.llm.repeats import remove_repeats
 from meterlake.llm.token_shards import read_token_shards, write_token_shards
 from meterlake.llm.warc import read_archive, write_archive
 from meterlake.workspace import new_folder
@@ -36,6 +39,32 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes or paraphrases benchmark items, and how many."""
+    docs = _documents(spark, data_dir)
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    counted = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("share").alias("lcs_share"))
+    per_document = docs.select("doc_id").join(counted, "doc_id", "left").fillna(0, ["n_items", "lcs_share"])
+    return per_document.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "lcs_share")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, named after the one document of it that would stay."""
+    classes = duplicate_classes(_documents(spark, data_dir))
+    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 50 bytes that an earlier one has are cut, and a hash of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(docs: DataFrame) -> DataFrame:
     """Write ``docs`` as packed ids of the byte-level vocabulary in ``$TOKENIZER_DIR``, and read them back."""
     folder = new_folder(docs.sparkSession, "tokens")
