@@ -10,20 +10,13 @@ from pyspark.sql import functions as F
 from meterlake import storage
 from meterlake.sources.tables import input_path
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality long, toxic long",
-}
-
 # Parquet's usual row group, which one task must read alone.
 _ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of :data:`TABLES` from a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(input_path(data_dir, name))
+    """``documents``, ``pages``, ``benchmark`` or ``labels`` from a data folder."""
+    return spark.read.parquet(input_path(data_dir, name))
 
 
 def spread(docs: DataFrame) -> DataFrame:

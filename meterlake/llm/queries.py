@@ -3,22 +3,53 @@
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.corpus import read_table, spread
 from meterlake.llm.decontamination import find_leaks
 from meterlake.llm.language import fit_language_model
+from meterlake.llm.mixing import Level, mix_corpus
 from meterlake.llm.near_duplicates import duplicate_classes
+from meterlake.llm.pseudonyms import replace_personal_data
+from meterlake.llm.quality import fit_quality_rules, judge_quality
 from meterlake.llm.repeats import remove_repeats
+from meterlake.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
+from meterlake.llm.text_statistics import word_count
 from meterlake.llm.token_shards import read_token_shards, write_token_shards
 from meterlake.llm.warc import read_archive, write_archive
 from meterlake.workspace import new_folder
 
+# The default mix: the sources of each domain but the web, and the weights of domains and languages.
+DOMAIN_SOURCES = {
+    "books": ["src10", "src11", "src12", "src13", "src14"],
+    "science": ["src15", "src16", "src17", "src18", "src19"],
+}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.3, "science": 0.2}
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
+OTHER_LANGUAGE_WEIGHT = 0.02
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"))
+
+
+def _spelled(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _domain() -> Column:
+    listed = (F.when(F.col("source").isin(sources), domain) for domain, sources in DOMAIN_SOURCES.items())
+    return F.coalesce(*listed, F.lit("web"))
+
+
+def default_mix() -> list[Level]:
+    """The tree of domains, languages and sources, in which the sources weigh alike."""
+    languages = Level(F.col("lang"), LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT)
+    return [Level(_domain(), DOMAIN_WEIGHTS), languages, Level(F.col("source"))]
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +70,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, under ``$SURROGATE_KEY`` or else a key for this run."""
+    key = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
+    replaced = replace_personal_data(_documents(spark, data_dir), key)
+    n_entities = F.size("entities").cast("long").alias("n_entities")
+    return replaced.select("doc_id", "text", n_entities, _spelled(F.col("entities")).alias("spans"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes or paraphrases benchmark items, and how many."""
     docs = _documents(spark, data_dir)
@@ -65,6 +104,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a hash for the base kinds, and the spans of all kinds."""
+    docs = _documents(spark, data_dir)
+    kinds = [rule.kind for rule in BASE_RULES + FORMAT_RULES]
+    span = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")).alias("rank"), "kind", "end")
+    gathered = find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+
+    def of(*wanted: str) -> Column:
+        return F.filter(F.coalesce("found", F.array()), lambda secret: secret.kind.isin(*wanted))
+
+    base_kinds = kinds[: len(BASE_RULES)]
+    per_document = docs.select("doc_id").join(gathered, "doc_id", "left")
+    return per_document.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_spelled(of(*base_kinds)), 256).alias("base_sha256"),
+        _spelled(of(*kinds)).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a decision list from the labelled documents, and judge all."""
+    docs = _documents(spark, data_dir)
+    judged = judge_quality(docs, fit_quality_rules(docs, read_table(spark, data_dir, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many words as the corpus has, drawn in the default mix: one row per document and epoch read."""
+    n_tokens = word_count("text")
+    mixed = mix_corpus(_documents(spark, data_dir), default_mix(), n_tokens).select("row.*", "epoch")
+    return mixed.select("doc_id", "epoch", _domain().alias("domain"), "lang", "source", n_tokens.alias("n_tokens"))
+
+
 def token_round_trip(docs: DataFrame) -> DataFrame:
     """Write ``docs`` as packed ids of the byte-level vocabulary in ``$TOKENIZER_DIR``, and read them back."""
     folder = new_folder(docs.sparkSession, "tokens")
