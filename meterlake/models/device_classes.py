@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.names import is_electrical, tidy_class
 from meterlake.functions.numbers import to_finite_number
+from meterlake.operators.lookup import attach
 from meterlake.schemas import ELECTRICAL_CLASSES
 from meterlake.workspace import materialize
 
 CLASSES = (*ELECTRICAL_CLASSES, "other")
 FEATURES = ("measurement", "domain", "state_class_str", "magnitude")
 
-# Feature values are hashed to this many tokens, which bounds the model that is broadcast.
-_TOKENS = 2**16
-
 # Pseudo-count of every token, and the number of values that a feature is assumed to take.
 _SMOOTHING = 0.01
 _VALUES_PER_FEATURE = 20
@@ -50,7 +48,7 @@ def _labels(kinds: DataFrame) -> DataFrame:
 
 def _token_shares(kinds: DataFrame) -> DataFrame:
     """The share of an entity's rows that show each token, so that all entities weigh the same."""
-    tokens = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_TOKENS)) for name in FEATURES]
+    tokens = [F.concat_ws("=", F.lit(name), name) for name in FEATURES]
     entity_rows = F.sum("rows").over(Window.partitionBy("entity_id")) / len(FEATURES)
     return (
         kinds.withColumn("token", F.explode(F.array(*tokens)))
@@ -65,7 +63,7 @@ def infer_classes(bronze: DataFrame) -> DataFrame:
     kinds = materialize(_row_kinds(bronze))
     labels = _labels(kinds)
     class_sizes = dict(labels.groupBy("label").count().collect())
-    examples = _token_shares(kinds).join(labels, "entity_id", "left")
+    examples = materialize(_token_shares(kinds).join(labels, "entity_id", "left"))
     share = F.col("share")
 
     def own(name: str) -> Column:
@@ -79,7 +77,7 @@ def infer_classes(bronze: DataFrame) -> DataFrame:
 
     model = examples.groupBy("token").agg(*(F.sum(own(name) * share).alias(name) for name in CLASSES))
     scores = (
-        examples.join(F.broadcast(model), "token")
+        attach(examples, model, ["token"])
         .groupBy("entity_id", "label")
         .agg(*(log_score(name).alias(name) for name in CLASSES))
     )

@@ -1,20 +1,21 @@
 """Splitting a main feed's power into the kinds of appliance behind it.
 
-Metered devices teach the signature of each kind: its mean power in every hour of a working day
+Metered devices teach the signature of each kind: its typical power in every hour of a working day
 and of a weekend day. A feed's own routine is then explained as a non-negative mix of signatures.
 Kinds with similar routines cannot be told apart this way, so the split is an estimate, and what
 it does not account for is reported as unexplained.
 """
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.analytics.power import hourly_power
 from meterlake.functions.times import HOUR, is_weekend, slot_start, utc_day, utc_hour
-from meterlake.schemas import DOUBLE, INT, TEXT, schema_of
-from meterlake.sources.tables import small_table
+from meterlake.operators.lookup import attach
 from meterlake.workspace import materialize
 
 FEED_KIND = "feed"
@@ -23,8 +24,11 @@ UNEXPLAINED = "(unexplained)"
 
 SLOTS = 48
 
-# Rarer kinds are pooled: 48 slots cannot separate many more signatures than this.
-MAX_KINDS = 24
+# A kind is a generator if it is negative in this many slots. Fewer are a meter's error codes.
+_GENERATING_SLOTS = 6
+
+# Among many kinds some fit any noise, so one joins a mix only if it removes this share of the error.
+_MIN_GAIN = 0.05
 
 
 def kind_of(entity_id: Column | str) -> Column:
@@ -33,58 +37,72 @@ def kind_of(entity_id: Column | str) -> Column:
     return F.coalesce(F.nullif(word, F.lit("")), F.lit(OTHER_KIND))
 
 
-def learn_signatures(routines: DataFrame) -> dict[str, np.ndarray]:
-    """The mean routine of each kind's devices. A slot that none was seen in gets the kind's mean."""
-    by_frequency = routines.groupBy("kind").count().orderBy(F.desc("count"), "kind")
-    named = [row.kind for row in by_frequency.head(MAX_KINDS)]
-    kind = F.when(F.col("kind").isin(named), F.col("kind")).otherwise(OTHER_KIND)
-    signatures: dict[str, np.ndarray] = {}
-    for name, slot, watts in routines.groupBy(kind, "slot").agg(F.avg("watts")).collect():
-        signatures.setdefault(name, np.full(SLOTS, np.nan))[slot] = watts
-    return {
-        name: np.nan_to_num(watts, nan=np.nanmean(watts)) for name, watts in sorted(signatures.items())
-    }
-
-
-def fit_mixes(routines: DataFrame, signatures: dict[str, np.ndarray]) -> DataFrame:
-    """Per feed, the number of average ``devices`` of each kind that best gives its routine."""
-    basis = np.array(list(signatures.values())).reshape(-1, SLOTS).T
-
-    def non_negative_least_squares(slots, watts):
-        """The active-set method of Lawson and Hanson."""
-        design = basis[slots]
-        mix = np.zeros(design.shape[1])
-        for _ in range(3 * len(mix)):
-            pull = np.where(mix > 0, 0.0, design.T @ (watts - design @ mix))
-            if pull.max() <= 1e-9 * np.abs(design.T @ watts).max():
-                break
-            free = mix > 0
-            free[pull.argmax()] = True
-            while True:
-                target = np.zeros_like(mix)
-                target[free] = np.linalg.lstsq(design[:, free], watts, rcond=None)[0]
-                (negative,) = np.nonzero(target < 0)
-                if not len(negative):
-                    break
-                steps = mix[negative] / (mix[negative] - target[negative])
-                mix += steps.min() * (target - mix)
-                free[negative[steps.argmin()]] = False
-            mix = target
-        return mix
-
-    @F.pandas_udf("array<double>")
-    def fit(slots: pd.Series, watts: pd.Series) -> pd.Series:
-        return pd.Series(map(non_negative_least_squares, slots, watts))
+def learn_signatures(routines: DataFrame) -> DataFrame:
+    """Per ``appliance`` kind its ``signature``, the median routine of its devices.
 
+    A slot that no device was seen in gets the mean of the others. A consumer's signature is never
+    negative, and a generator's never positive.
+    """
+    medians = routines.groupBy("kind", "slot").agg(F.percentile_approx("watts", 0.5).alias("watts"))
+    generates = F.count_if(F.col("watts") < 0).over(Window.partitionBy("kind")) >= _GENERATING_SLOTS
+    watts = F.when(generates, F.least("watts", F.lit(0.0))).otherwise(F.greatest("watts", F.lit(0.0)))
+    signature = F.array(*(F.coalesce(F.col("seen")[slot], "mean") for slot in range(SLOTS)))
     return (
-        routines.groupBy("entity_id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "watts"))).alias("routine"))
-        .select("entity_id", fit("routine.slot", "routine.watts").alias("devices"))
+        medians.withColumn("watts", watts)
+        .groupBy(F.col("kind").alias("appliance"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "watts"))).alias("seen"), F.avg("watts").alias("mean"))
+        .select("appliance", signature.alias("signature"))
     )
 
 
-def disaggregate(bronze: DataFrame) -> DataFrame:
-    """Each feed's hourly mean power by ``appliance``. An hour's parts add up to ``feed_watts``."""
+def fit_mixes(routines: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Per feed, all ``kinds`` and the number of typical ``devices`` of each that best gives its routine."""
+
+    @F.pandas_udf("array<double>")
+    def fit(bases: pd.Series, slots: pd.Series, watts: pd.Series) -> pd.Series:
+        designs = (np.array(list(basis)).reshape(-1, SLOTS).T[seen] for basis, seen in zip(bases, slots))
+        return pd.Series(map(_sparse_mix, designs, watts))
+
+    kinds = F.sort_array(F.collect_list(F.struct("appliance", "signature"))).alias("kinds")
+    catalog = signatures.agg(kinds).withColumn("kind", F.lit(FEED_KIND))
+    routine = F.sort_array(F.collect_list(F.struct("slot", "watts"))).alias("routine")
+    feeds = attach(routines.groupBy("kind", "entity_id").agg(routine), catalog, ["kind"])
+    return feeds.select("entity_id", "kinds", fit("kinds.signature", "routine.slot", "routine.watts").alias("devices"))
+
+
+def _sparse_mix(design: np.ndarray, watts: np.ndarray) -> np.ndarray:
+    """Non-negative least squares by the active-set method of Lawson and Hanson, stopped early."""
+    mix, residual = np.zeros(design.shape[1]), watts
+    lengths = np.maximum(np.linalg.norm(design, axis=0), 1e-12)
+    for _ in range(3 * min(design.shape)):
+        free = mix > 0
+        free[np.where(free, -np.inf, design.T @ residual / lengths).argmax()] = True
+        widened = _refitted(design, watts, mix, free)
+        left = watts - design @ widened
+        if left @ left >= (1 - _MIN_GAIN) * (residual @ residual):
+            break
+        mix, residual = widened, left
+    return mix
+
+
+def _refitted(design: np.ndarray, watts: np.ndarray, mix: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Move toward the best fit of the ``free`` kinds, dropping each that would turn negative."""
+    while True:
+        target = np.zeros_like(mix)
+        target[free] = np.linalg.lstsq(design[:, free], watts, rcond=None)[0]
+        (negative,) = np.nonzero(target < 0)
+        if not len(negative):
+            return target
+        steps = mix[negative] / (mix[negative] - target[negative])
+        mix = mix + steps.min() * (target - mix)
+        free[negative[steps.argmin()]] = False
+
+
+def disaggregate(bronze: DataFrame, learn_before: date | None = None) -> DataFrame:
+    """Each feed's hourly mean power by ``appliance``. An hour's parts add up to ``feed_watts``.
+
+    With ``learn_before``, the days from then on are split without having been seen, to score the model.
+    """
     hour_start = F.col("hour_start")
     hours = materialize(
         hourly_power(bronze)
@@ -93,28 +111,20 @@ def disaggregate(bronze: DataFrame) -> DataFrame:
         .withColumn("kind", kind_of("entity_id"))
     )
     is_feed = F.col("kind") == FEED_KIND
-    routines = hours.groupBy("kind", "entity_id", "slot").agg(F.avg("mean_watts").alias("watts"))
-    signatures = learn_signatures(routines.where(~is_feed))
-    per_device = small_table(
-        bronze.sparkSession,
-        [(slot, kind, watts[slot]) for kind, watts in signatures.items() for slot in range(SLOTS)],
-        schema_of(slot=INT, appliance=TEXT, watts=DOUBLE),
-    )
-    by_slot = per_device.groupBy("slot").agg(
-        F.sort_array(F.collect_list(F.struct("appliance", "watts"))).alias("per_device")
-    )
+    seen = hours if learn_before is None else hours.where(utc_day(hour_start) < learn_before)
+    routines = seen.groupBy("kind", "entity_id", "slot").agg(F.median("mean_watts").alias("watts"))
+    mixes = fit_mixes(routines.where(is_feed), learn_signatures(routines.where(~is_feed)))
 
-    def scaled(part: Column, devices: Column) -> Column:
-        return part.withField("watts", part["watts"] * devices)
+    def part_of(kind: Column, devices: Column) -> Column:
+        watts = kind["signature"][F.col("slot")] * devices
+        return F.struct(kind["appliance"].alias("appliance"), watts.alias("watts"))
 
-    parts = F.coalesce(F.zip_with("per_device", "devices", scaled), F.array())
     rest = F.aggregate("parts", F.col("mean_watts"), lambda left, part: left - part["watts"])
     remainder = F.struct(F.lit(UNEXPLAINED).alias("appliance"), rest.alias("watts"))
     return (
         hours.where(is_feed)
-        .join(fit_mixes(routines.where(is_feed), signatures), "entity_id")
-        .join(F.broadcast(by_slot), "slot", "left")
-        .withColumn("parts", parts)
+        .join(mixes, "entity_id", "left")
+        .withColumn("parts", F.coalesce(F.zip_with("kinds", "devices", part_of), F.array()))
         .select(
             "entity_id",
             hour_start,

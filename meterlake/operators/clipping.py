@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.lookup import Lookup
+from meterlake.operators.lookup import Lookup, attach
 from meterlake.schemas import DOUBLE, INT, LONG, schema_of
 from meterlake.workspace import materialize
 
@@ -57,16 +57,21 @@ def clip_across_tasks(
 
     What a group keeps is always an interval, so the rows are stored once and a pass only narrows
     two bounds per group. Groups drop out of the passes as they settle.
+
+    Sums are taken around the group's median. Those of many large and nearly equal values would
+    drift further than the values spread, and make outliers of them all.
     """
     rows = materialize(rows.select(*keys, value))
+    medians = rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, 100).alias("pivot"))
+    rows, centred = attach(rows, medians, keys), F.col(value) - F.col("pivot")
 
     def statistics() -> list[Column]:
-        reach = deviations * F.stddev_pop(value) + slack
+        reach = deviations * F.stddev_pop(centred) + slack
         return [
             F.count("*").alias("kept_count"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
+            (F.max("pivot") + F.avg(centred)).alias("mean_value"),
             reach.alias("reach"),
         ]
 

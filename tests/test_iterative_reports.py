@@ -8,8 +8,11 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from meterlake.analytics.thinning import thin_power
+from meterlake.analytics.readings import POWER, readings_of
+from meterlake.analytics.thinning import POWER_DEADBAND, thin_power
+from meterlake.operators import deadband
 from meterlake.quality.sensors import plausible_ranges
 from tests.odd_tables import odd_readings
 from tests.support import assert_same_rows, at, bronze_of, reading, rows_of
@@ -86,3 +89,23 @@ def test_clipping_ends_where_a_loop_ends(spark, records, any_scale):
         wanted.append((*key, len(points), len(kept), passes, min(kept), max(kept), mean))
     assert max(row[4] for row in wanted) >= 5
     assert_same_rows(rows_of(plausible_ranges(bronze_of(spark, records))), wanted)
+
+
+def fast_feed(spark, count, value):
+    """Forty readings a second of one entity."""
+    time = F.timestamp_millis(int(at("2024-03-01").timestamp()) * 1000 + 25 * F.col("id"))
+    labels = {"entity_id": F.lit("feed_power"), "measurement": F.lit("W"), "device_class_str": F.lit("power")}
+    return spark.range(count).withColumns(labels | {"timestamp": time, "value": value.cast("string")})
+
+
+def test_a_stuck_sensor_with_very_many_readings_keeps_them_all(spark):
+    found = plausible_ranges(fast_feed(spark, 200_001, F.lit("12345678.9")))
+    assert rows_of(found) == [("feed_power", "W", 200_001, 200_001, 0, *[12345678.9] * 3)]
+
+
+def test_a_smooth_feed_is_thinned_in_several_pieces(spark):
+    ramp = fast_feed(spark, 400_000, F.col("id") / 100)
+    pieces = deadband._with_piece(readings_of(ramp, POWER), ["entity_id"], "timestamp", "watts", POWER_DEADBAND)
+    assert max(rows_of(pieces.groupBy("_piece").count(), "count")) == (144_000,)
+    wanted = [(number / 100, min(1001, 400_000 - number)) for number in range(0, 400_000, 1001)]
+    assert_same_rows(rows_of(thin_power(ramp), "watts", "stands_for"), wanted)

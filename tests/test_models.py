@@ -125,3 +125,13 @@ def test_the_sample_feed_is_mostly_explained_and_adds_up(spark, data_dir):
     )
     assert np.allclose(hours.parts, hours.feed_watts)
     assert hours.rest.sum() <= 0.3 * hours.feed_watts.abs().sum()
+
+
+def test_no_kind_is_pooled_and_a_spike_makes_no_consumer_negative(spark):
+    kinds = ["lamps", *("x" * length for length in range(1, 31))]
+    rows = hourly("h1_lamps_power", range(24), lambda time: -999 if time.hour == 3 else 60 * (time.hour >= 18))
+    rows += [reading(MONDAY, "5", f"h1_{kind}_power") for kind in kinds[1:]]
+    rows += hourly("main_feed_power", range(24), lambda time: 120 * (time.hour >= 18))
+    found = disaggregation.disaggregate(bronze_of(spark, rows))
+    assert set(rows_of(found, "appliance")) == {(kind,) for kind in (*kinds, disaggregation.UNEXPLAINED)}
+    assert_rows(found.where("abs(watts) > 1e-6"), "appliance watts", [("lamps", 120)] * 6)
