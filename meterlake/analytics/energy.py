@@ -163,6 +163,7 @@ def cross_check_meters(bronze: DataFrame) -> DataFrame:
 
     A ``ratio`` far from 1 on a well covered day points to a wrong unit or a failing sensor. Power
     counts by its size, since a generator reports it as negative while its counter still rises.
+    On a day on which one of a device's two sensors was silent, that sensor's columns are null.
     """
     device = device_of(F.col("entity_id")).alias("device")
     counted = daily_use(bronze).groupBy(device, "day").agg(F.sum("kwh").alias("counter_kwh"))
@@ -174,5 +175,11 @@ def cross_check_meters(bronze: DataFrame) -> DataFrame:
             (F.avg("covered_seconds") / DAY).alias("covered_share"),
         )
     )
-    ratio = F.try_divide("counter_kwh", "power_kwh")
-    return counted.join(integrated, ["device", "day"]).withColumn("ratio", ratio)
+    days_of_either = (F.count(name).over(Window.partitionBy("device")) for name in ("counter_kwh", "power_kwh"))
+    return (
+        counted.join(integrated, ["device", "day"], "full")
+        .withColumn("has_both", F.least(*days_of_either) > 0)
+        .where("has_both")
+        .drop("has_both")
+        .withColumn("ratio", F.try_divide("counter_kwh", "power_kwh"))
+    )

@@ -12,6 +12,7 @@ from meterlake.functions.times import (
     HOUR,
     MICROS,
     MINUTE,
+    floor_div,
     floor_time,
     iso_weekday,
     micros_between,
@@ -22,7 +23,7 @@ from meterlake.functions.times import (
 )
 from meterlake.operators.ranks import Ranker, lower_middle, upper_middle, using_ranks
 from meterlake.operators.runs import collapse_runs
-from meterlake.operators.timeline import summarize_steps
+from meterlake.operators.timeline import summarize_steps, with_previous
 
 JOULES_PER_KWH = 1000 * HOUR
 
@@ -129,16 +130,29 @@ def peak_demand(bronze: DataFrame) -> DataFrame:
     )
 
 
+def hourly_energy(bronze: DataFrame, max_hold_seconds: int = 2 * HOUR) -> DataFrame:
+    """The ``kwh`` of :func:`daily_energy` per entity and ``hour``, numbered from the epoch."""
+    steps = with_previous(readings_of(bronze, POWER), ["entity_id"], ["timestamp"], ["timestamp", "watts"])
+    since, hour_micros = F.unix_micros("previous.timestamp"), HOUR * MICROS
+    until = F.least(F.unix_micros("timestamp"), since + max_hold_seconds * MICROS)
+    hour_start = F.col("hour") * hour_micros
+    held = F.least(until, hour_start + hour_micros) - F.greatest(since, hour_start)
+    return (
+        steps.withColumn("hour", F.explode(F.sequence(*(floor_div(at, hour_micros) for at in (since, until - 1)))))
+        .groupBy("entity_id", "hour")
+        .agg((F.sum(F.col("previous.watts") * held) / (MICROS * JOULES_PER_KWH)).alias("kwh"))
+    )
+
+
 def solar_self_use(bronze: DataFrame) -> DataFrame:
     """How much of what a site generated in a day it used itself, netted hour by hour.
 
-    An entity generates in the hours in which its mean power is negative. Sites have a row for the
+    An entity generates in the hours in which its energy is negative. Sites have a row for the
     days on which they generated anything.
     """
-    kwh = F.col("mean_watts") / 1000
-    generated, consumed = F.col("generated_kwh"), F.col("consumed_kwh")
+    kwh, generated, consumed = F.col("kwh"), F.col("generated_kwh"), F.col("consumed_kwh")
     return (
-        hourly_power(bronze)
+        hourly_energy(bronze)
         .groupBy(site_of("entity_id").alias("site"), "hour")
         .agg(
             F.sum(F.greatest(-kwh, F.lit(0.0))).alias("generated_kwh"),

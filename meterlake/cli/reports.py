@@ -113,7 +113,7 @@ REPORTS: dict[str, tuple[Inputs, Callable[..., DataFrame]]] = {
     "price-audit": (_prices, price_responses.audit_responses),
     "price-revisions": (_all_bars, price_responses.close_revisions),
     "price-problems": (_current_bars, price_responses.bar_problems),
-    "price-refetch-plan": (_current_bars, price_responses.refetch_plan),
+    "price-refetch-plan": (_prices, price_responses.refetch_plan),
     "price-calendar": (_priced_days, prices.fill_calendar),
     "price-periods": (_priced_days, prices.period_bars),
     "price-rolling": (_priced_days, prices.rolling_stats),

@@ -16,6 +16,7 @@ from meterlake.sources.price_responses import (
     PAIR,
     REJECTED_STATUSES,
     RESPONSE_ORDER,
+    current_bars,
 )
 from meterlake.workspace import materialize
 
@@ -82,29 +83,34 @@ def close_revisions(bars: DataFrame) -> DataFrame:
     )
 
 
-def refetch_plan(current: DataFrame) -> DataFrame:
-    """The stretches of days, from each pair's first bar to its last, that lack a final close.
+def refetch_plan(parsed: DataFrame) -> DataFrame:
+    """The stretches of days that lack a final close, over all days of a pair's bars and attempted fetches.
 
-    A bar is final if it has a finite close and was fetched after its day had ended. A stretch holds
-    ``unusable_days`` with any other bar, and on the rest of its days there is no bar at all.
+    A bar is final if it was fetched after its day had ended and has a positive, finite close, or a
+    close of zero before the coin's listing. A stretch holds ``unusable_days`` with any other bar,
+    and on the rest of its days there is no bar at all.
     """
-    fecha, is_final = F.col("fecha"), F.col("is_final")
-    in_order = Window.partitionBy(*PAIR).orderBy("fecha")
-    next_final = F.lead("final_day").over(Window.partitionBy(*PAIR).orderBy("final_day"))
-    final = is_finite(F.col("close")) & (utc_day("fetched_at") > fecha)
+    fecha, close, is_final = F.col("fecha"), F.col("close"), F.col("is_final")
+    pair = Window.partitionBy(*PAIR)
+    is_priced = is_finite(close) & (close > 0)
+    is_unlisted = (close == 0) & (F.count_if(is_priced).over(pair.orderBy(fecha)) == 0)
+    final = (is_priced | is_unlisted) & (utc_day("fetched_at") > fecha)
+    bars = current_bars(parsed).select(*PAIR, fecha, final.eqNullSafe(True).alias("is_final"))
+    attempts = parsed.select(*PAIR, utc_day("fetched_at").alias("fecha")).distinct()
+    next_final = F.lead("final_day").over(pair.orderBy("final_day"))
     return (
-        current.withColumn("is_final", final.eqNullSafe(True))
-        .withColumn("final_day", F.max(F.when(is_final, fecha)).over(in_order))
+        bars.unionByName(attempts, allowMissingColumns=True)
+        .withColumn("final_day", F.max(F.when(is_final, fecha)).over(pair.orderBy(fecha)))
         .groupBy(*PAIR, "final_day")
         .agg(
-            F.min(fecha).alias("first_bar"),
-            F.max(fecha).alias("last_bar"),
+            F.min(fecha).alias("first_seen"),
+            F.max(fecha).alias("last_seen"),
             F.count_if(~is_final).alias("unusable_days"),
         )
         .select(
             *PAIR,
-            F.coalesce(F.date_add("final_day", 1), "first_bar").alias("first_day"),
-            F.coalesce(F.date_sub(next_final, 1), "last_bar").alias("last_day"),
+            F.coalesce(F.date_add("final_day", 1), "first_seen").alias("first_day"),
+            F.coalesce(F.date_sub(next_final, 1), "last_seen").alias("last_day"),
             "unusable_days",
         )
         .where(F.col("first_day") <= F.col("last_day"))

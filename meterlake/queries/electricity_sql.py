@@ -171,13 +171,25 @@ integrated AS (
         avg(covered_seconds) / 86400 AS covered_share
     FROM ({INTEGRATED_POWER}) GROUP BY ALL
 )
-SELECT *, counter_kwh / nullif(power_kwh, 0) AS ratio FROM counted JOIN integrated USING (device, day)
+SELECT *, counter_kwh / nullif(power_kwh, 0) AS ratio FROM counted FULL JOIN integrated USING (device, day)
+WHERE device IN (SELECT device FROM counted INTERSECT SELECT device FROM integrated)
 """
 
 OWN_USE_OF_GENERATION = f"""{READINGS},
+spans AS (
+    SELECT *, lead(timestamp) OVER (PARTITION BY entity_id ORDER BY timestamp) AS next_at,
+        least(next_at, timestamp + INTERVAL 2 HOURS) AS ends_at
+    FROM power QUALIFY next_at IS NOT NULL
+),
+parts AS (
+    SELECT *, epoch_us(least(ends_at, hour_start + INTERVAL 1 HOUR))
+        - epoch_us(greatest(timestamp, hour_start)) AS micros
+    FROM (SELECT *, date_trunc('hour', timestamp) + to_hours(unnest([0, 1, 2])) AS hour_start FROM spans)
+),
 entity_hours AS (
-    SELECT site, day, entity_id, hour(timestamp) AS hour_of_day, avg(watts) / 1000 AS kwh
-    FROM power GROUP BY ALL
+    SELECT site, hour_start::DATE AS day, entity_id, hour(hour_start) AS hour_of_day,
+        sum(watts * micros) / 3.6e12 AS kwh
+    FROM parts WHERE micros > 0 GROUP BY site, entity_id, hour_start
 ),
 site_hours AS (
     SELECT site, day, hour_of_day, coalesce(-sum(kwh) FILTER (kwh < 0), 0) AS made,

@@ -114,4 +114,4 @@ def price_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days for which a pair has no final close, so that they can be fetched."""
-    return refetch_plan(current_bars(_parsed(spark, data_dir)))
+    return refetch_plan(_parsed(spark, data_dir))

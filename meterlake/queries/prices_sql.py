@@ -162,13 +162,22 @@ DAYS_TO_REFETCH = f"""{PRICE_BARS},
 calendar AS (
     SELECT fsym, tsym,
         unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 DAY))::DATE AS fecha
-    FROM current_bars GROUP BY fsym, tsym
+    FROM (
+        SELECT fsym, tsym, fecha FROM current_bars
+        UNION ALL SELECT fsym, tsym, timezone('UTC', fetched_at)::DATE FROM price_responses
+    ) GROUP BY fsym, tsym
+),
+listings AS (
+    SELECT fsym, tsym, min(fecha) AS listed_on FROM current_bars WHERE isfinite(close) AND close > 0 GROUP BY ALL
 ),
 lacking AS (
     SELECT fsym, tsym, fecha, response_id,
         fecha - (row_number() OVER (PARTITION BY fsym, tsym ORDER BY fecha))::INT AS stretch
-    FROM calendar LEFT JOIN current_bars USING (fsym, tsym, fecha)
-    WHERE (isfinite(close) AND fetched_at::DATE > fecha) IS NOT TRUE
+    FROM calendar LEFT JOIN current_bars USING (fsym, tsym, fecha) LEFT JOIN listings USING (fsym, tsym)
+    WHERE (
+        fetched_at::DATE > fecha
+        AND (isfinite(close) AND close > 0 OR close = 0 AND (fecha < listed_on) IS NOT FALSE)
+    ) IS NOT TRUE
 )
 SELECT fsym, tsym, min(fecha) AS first_day, max(fecha) AS last_day,
     count(response_id) AS unusable_days
