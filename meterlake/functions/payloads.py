@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+
+from meterlake.operators.columns import let
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -26,18 +29,43 @@ def with_payload(responses: DataFrame, members: str) -> DataFrame:
 
     A member or list element of another kind than declared is null, and its neighbours are kept.
     The typed parser, which reads a body once, gives up the whole list around such a value. So only
-    those few bodies are parsed again as variants, which can be converted value by value.
+    those few bodies are parsed again, level by level. A cell is spelled alike on both ways.
     """
     body, struct = F.col("body"), f"struct<{members}>"
     in_list = F.concat(F.lit('{"values":['), body, F.lit(",{}]}"))
     typed = F.from_json(in_list, f"values array<{struct}>, misfit string", _STRICT_JSON)
     fits = F.col("_typed.misfit").isNull() & (F.array_size("_typed.values") == 2)
-    payload = F.when(fits, F.get("_typed.values", 0)).when(
-        is_one_json_object(body), F.try_variant_get(F.try_parse_json(body), "$", struct)
-    )
+    shape = F.try_variant_get(F.try_parse_json(body), "$", struct)
+    salvaged = let(shape, lambda known: _by_level(body, known, DataType.fromDDL(struct)))
+    payload = F.when(fits, F.get("_typed.values", 0)).when(is_one_json_object(body), salvaged)
     return responses.withColumn("_typed", typed).withColumn("payload", payload).drop("_typed")
 
 
+def _by_level(text: Column, shape: Column, declared: DataType) -> Column:
+    """The value that ``text`` spells, taking its parts as text so that none can spoil another.
+
+    ``shape`` is the same value converted from a variant. It is null where the kind is wrong, but
+    has lost the spelling of numbers and the order of members.
+    """
+    match declared:
+        case StringType():
+            return text
+        case ArrayType(elementType=element):
+            parts = F.from_json(text, "array<string>")
+            return F.zip_with(parts, shape, lambda part, known: _by_level(part, known, element))
+        case MapType(valueType=StringType()):
+            return F.when(shape.isNotNull(), F.from_json(text, declared))
+        case StructType(fields=fields):
+
+            def members(parts: Column) -> Column:
+                values = (_by_level(parts[one.name], shape[one.name], one.dataType) for one in fields)
+                return F.struct(*(value.alias(one.name) for value, one in zip(values, fields)))
+
+            parts = F.from_json(text, ", ".join(f"{one.name} string" for one in fields))
+            return F.when(shape.isNotNull(), let(parts, members))
+    return shape
+
+
 def variant_type(value: Column) -> Column:
     """The name of the type that a variant holds; null for a JSON null."""
     return F.nullif(F.schema_of_variant(value), F.lit("VOID"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def with_computed_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
     every place that names it. It does not do so for the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(column)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for all its uses in ``body``, also those inside lambdas and branches."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
