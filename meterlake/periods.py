@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import (
     DATE_PATTERN,
     DEFAULT_LOOKBACK,
+    HOUR,
     LOOKBACK_PATTERN,
     LOOKBACK_UNITS,
+    MICROS,
 )
 
 logger = logging.getLogger(__name__)
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -87,7 +91,10 @@ def parse_lookback(text: str | None) -> timedelta:
     if not match:
         units = ", ".join(LOOKBACK_UNITS)
         raise ValueError(f"Expected digits followed by one of {units}, got {text!r}")
-    return timedelta(milliseconds=int(match[1]) * LOOKBACK_UNITS[match[2]])
+    try:
+        return timedelta(milliseconds=int(match[1]) * LOOKBACK_UNITS[match[2]])
+    except OverflowError as error:
+        raise ValueError(f"The look-back {text!r} is longer than any calendar") from error
 
 
 @dataclass(frozen=True)
@@ -102,9 +109,34 @@ class TimeWindow:
         return (F.col(column) > self.start) & (F.col(column) <= self.end)
 
 
+def in_any_range(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """Whether a timestamp lies in one of some ranges of epoch microseconds, both ends included.
+
+    Ranges that touch are joined, and Spark can push the predicate into a scan.
+    """
+    joined: list[list[int]] = []
+    for first, last in sorted(ranges):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    tests = [F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in joined]
+    # Joining the oldest two keeps the expression shallow, however many ranges there are.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0] if tests else F.lit(False)
+
+
+def in_hours(column: str, hours: Iterable[int]) -> Column:
+    """:func:`in_any_range` for whole hours, numbered from the epoch."""
+    return in_any_range(column, ((hour * HOUR * MICROS, (hour + 1) * HOUR * MICROS - 1) for hour in hours))
+
+
 def look_back(span: str | None = None, now: datetime | None = None) -> TimeWindow:
     """The window of a span like ``5h`` that ends at ``now``, which defaults to this moment."""
     end = now or datetime.now(UTC)
     if end.tzinfo is None:
         raise ValueError("now must carry a time zone")
+    if parse_lookback(span) > end - EPOCH:
+        raise ValueError(f"The look-back {span!r} reaches before 1970")
     return TimeWindow(end - parse_lookback(span), end)

@@ -13,7 +13,7 @@ from meterlake.quality.values import problem_rows, settle_values
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS
 from meterlake.sinks.partitions import WriteReport, arrange_for, replace_partitions
 from meterlake.sinks.versioned import new_run_id, publish_days
-from meterlake.sources.day_folders import conform
+from meterlake.sources.day_folders import conform, verifying_on_failure
 from meterlake.sources.inputs import scan_source
 
 
@@ -47,7 +47,8 @@ def refresh_silver(
 
     Rows whose value is blank or no number stay, and are copied to ``quarantine_path`` if given.
     A strict run fails on them, and on unreadable files, before silver is touched. Day folders are
-    written without a shuffle, and read once unless ``verify_pages`` looks for damage inside files.
+    written without a shuffle, and read once. Damage inside files is looked for when a read fails,
+    or beforehand with ``verify_pages``. A damaged file gives no rows, not even from its sound parts.
 
     A ``versioned`` silver takes several runs at once, and its readers only ever see whole days.
     """
@@ -56,18 +57,19 @@ def refresh_silver(
     checks_values = strict or quarantine_path is not None
     schema = READINGS if checks_values else ELECTRICITY_SILVER
     tolerant = skip_unreadable and not strict
-    scan = scan_source(
-        spark, bronze_path, schema, days=days, skip_unreadable=tolerant, verify_pages=verify_pages
-    )
-    if checks_values:
-        settle_values(problem_rows(scan.rows), quarantine_path, strict=strict)
-
-    silver, arrange = electricity(scan.rows), arrange_for(scan)
-    if versioned:
-        written = publish_days(silver, silver_path, run_id, arrange=arrange)
-    else:
-        written = replace_partitions(silver, silver_path, "date", arrange=arrange)
-    return SilverReport(days, written, scan.skipped_paths)
+
+    def attempt(verify: bool) -> SilverReport:
+        scan = scan_source(spark, bronze_path, schema, days=days, skip_unreadable=tolerant, verify_pages=verify)
+        if checks_values:
+            settle_values(problem_rows(scan.rows), quarantine_path, strict=strict)
+        silver, arrange = electricity(scan.rows), arrange_for(scan)
+        if versioned:
+            written = publish_days(silver, silver_path, run_id + "-verified" * verify, arrange=arrange)
+        else:
+            written = replace_partitions(silver, silver_path, "date", arrange=arrange)
+        return SilverReport(days, written, scan.skipped_paths)
+
+    return attempt(True) if verify_pages else verifying_on_failure(attempt)
 
 
 def run_electricity_silver(

@@ -9,7 +9,6 @@ from meterlake.functions.times import DAY
 SLICE_SECONDS = "spark.meterlake.sliceSeconds"
 HEAVY_GROUP_ROWS = "spark.meterlake.heavyGroupRows"
 BROADCAST_BYTES = "spark.meterlake.broadcastBytes"
-ARROW_SCHEMES = "spark.meterlake.arrowSchemes"
 
 # The busiest key is taken to hold one row in this many.
 _ROWS_PER_HOT_ROW = 3
@@ -40,8 +39,3 @@ def heavy_group_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """Greatest measured size of a table that is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
-
-
-def arrow_schemes(spark: SparkSession) -> list[str]:
-    """The file systems that Arrow can open on the executors, to fetch a footer without its file."""
-    return spark.conf.get(ARROW_SCHEMES, "file,s3,s3a").split(",")

@@ -14,7 +14,7 @@ from meterlake.sinks.partitions import (
     append_to_partitions,
     has_partition,
     overwrite_partitions,
-    warn_of_leftovers,
+    with_leftovers,
 )
 from meterlake.sources.tables import read_table
 
@@ -56,8 +56,7 @@ class AuditedWriter:
         overwrite_partitions(staged, self._path, self._column)
 
         self._remove_staged()
-        warn_of_leftovers(spark, self._path)
-        return report
+        return with_leftovers(report, spark, self._path)
 
     def _remove_staged(self) -> None:
         while self._staged:

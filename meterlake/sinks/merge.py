@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import settings, storage
+from meterlake.functions.times import HOUR, time_slot
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.lookup import total_bytes
+from meterlake.periods import in_hours
 from meterlake.sinks.partitions import (
     BATCH_ID,
     Arrange,
@@ -23,6 +25,7 @@ from meterlake.sinks.partitions import (
     append_to_partitions,
     as_read,
     gathered,
+    in_time_order,
     partitions_seen,
     replace_partitions,
 )
@@ -32,21 +35,27 @@ from meterlake.workspace import materialize_and_measure
 
 @dataclass(frozen=True)
 class _Batch:
-    """A stored batch, the partitions that it touches, and whether its keys may be broadcast."""
+    """A stored batch, the partitions that it touches, and whether its keys may be broadcast.
+
+    ``hours`` are those of its rows if they are keyed by time, else None.
+    """
 
     rows: DataFrame
     partitions: list
     has_small_keys: bool
+    hours: list[int] | None
 
 
 def _stage(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> _Batch:
+    hours = F.collect_set(time_slot("timestamp", HOUR)) if "timestamp" in keys else F.lit(None)
     stored, measured = materialize_and_measure(
         rows,
         partitions=partitions_seen(rows, column),
         key_bytes=total_bytes(rows.select(*keys).schema),
+        hours=hours,
     )
     is_small = measured["key_bytes"] <= settings.broadcast_bytes(rows.sparkSession)
-    return _Batch(stored, list(measured["partitions"]), is_small)
+    return _Batch(stored, list(measured["partitions"]), is_small, measured["hours"])
 
 
 def merge_into(
@@ -116,17 +125,21 @@ def fold_into(
 def append_new(rows: DataFrame, path: str, column: str, keys: Sequence[str]) -> WriteReport:
     """Append the rows whose ``keys`` their partition does not hold yet. Null keys are equal.
 
-    If the batch's keys are small enough to broadcast, they thin out the stored side first, so that
-    the touched partitions are scanned but not shuffled.
+    If the keys include ``timestamp``, files are written in its order and only the batch's hours are
+    read from them. If the batch's keys are small enough to broadcast, they thin out the stored side
+    first, so that it is not shuffled.
     """
-    spark = rows.sparkSession
+    spark, arrange = rows.sparkSession, in_time_order if "timestamp" in keys else gathered
     if not storage.exists(spark, path):
-        return append_to_partitions(rows, path, column)
+        return append_to_partitions(rows, path, column, arrange=arrange)
     batch = _stage(rows, column, keys)
     if not batch.partitions:
         return WriteReport()
     schema = rows.select(*keys, column).schema
     known = read_partitions(spark, path, schema, column, batch.partitions).select(*keys)
+    if batch.hours is not None:
+        known = known.where(in_hours("timestamp", batch.hours) | F.col("timestamp").isNull())
     if batch.has_small_keys:
         known = join_null_safe(known, F.broadcast(batch.rows.select(*keys)), keys, "left_semi")
-    return append_to_partitions(join_null_safe(batch.rows, known, keys, "left_anti"), path, column)
+    new = join_null_safe(batch.rows, known, keys, "left_anti")
+    return append_to_partitions(new, path, column, arrange=arrange)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from meterlake import storage
 from meterlake.functions.names import column_named
 from meterlake.schemas import TEXT
-from meterlake.sources.day_folders import Scan, day_folder, stored_days
-from meterlake.sources.tables import no_rows
+from meterlake.sources.day_folders import EMPTIED_MARKER, Scan, folders_of_days
+from meterlake.sources.tables import STREAM_LOG, no_rows
 from meterlake.sources.versions import is_versioned
 
 logger = logging.getLogger(__name__)
@@ -60,6 +60,12 @@ def salted(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
 
 
+def in_time_order(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`gathered`, and ordered so that a reader of a few hours skips the other pages."""
+    folders = [name for name in (column, BATCH_ID) if name in rows.columns]
+    return gathered(rows, column).sortWithinPartitions(*folders, "timestamp")
+
+
 def arrange_for(scan: Scan) -> Arrange:
     """How to write a scan's rows by day: as they are if they come from day folders."""
     return as_read if scan.groups else gathered
@@ -67,11 +73,15 @@ def arrange_for(scan: Scan) -> Arrange:
 
 @dataclass(frozen=True)
 class WriteReport:
-    """The partitions written, in order, their rows, and the rows dropped for lack of a key."""
+    """The partitions written, in order, their rows, and the rows dropped for lack of a key.
+
+    ``leftovers`` names the staging folders of other runs that the table still holds.
+    """
 
     partitions: tuple = ()
     row_count: int = 0
     dropped_rows: int = 0
+    leftovers: tuple[str, ...] = ()
 
 
 def has_partition(rows: DataFrame, column: str) -> Column:
@@ -96,10 +106,20 @@ def staging_folders(spark: SparkSession, path: str) -> list[str]:
     return storage.children(spark, path, STAGING_PREFIX)
 
 
-def warn_of_leftovers(spark: SparkSession, path: str) -> None:
-    """Log the staging folders that a table still holds after a finished write."""
-    for name in staging_folders(spark, path):
+def with_leftovers(report: WriteReport, spark: SparkSession, path: str) -> WriteReport:
+    """Log and add to the report of a finished write the staging folders that the table still holds."""
+    leftovers = tuple(staging_folders(spark, path))
+    for name in leftovers:
         logger.warning("%s holds %s, which another run made", path, name)
+    return replace(report, leftovers=leftovers)
+
+
+def require_plain_table(spark: SparkSession, path: str) -> None:
+    """Raise ValueError for a table whose readers would not see partition folders written into it."""
+    if is_versioned(spark, path):
+        raise ValueError(f"{path} is versioned, so its readers would not see plain day folders")
+    if storage.exists(spark, storage.join(path, STREAM_LOG)):
+        raise ValueError(f"{path} has a stream's log, so its readers would not see other files")
 
 
 def replace_partitions(
@@ -117,9 +137,7 @@ def replace_partitions(
     if check_empty and rows.where(has_partition(rows, column)).isEmpty():
         logger.info("No rows for %s, so nothing is written", path)
         return WriteReport(dropped_rows=rows.count())
-    report = overwrite_partitions(arrange(rows, column), path, column)
-    warn_of_leftovers(rows.sparkSession, path)
-    return report
+    return with_leftovers(overwrite_partitions(arrange(rows, column), path, column), rows.sparkSession, path)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, column: str) -> WriteReport:
@@ -127,10 +145,12 @@ def overwrite_partitions(rows: DataFrame, path: str, column: str) -> WriteReport
     return _write(rows, path, [column], "overwrite")
 
 
-def replace_batch(rows: DataFrame, path: str, column: str, batch_id: int) -> WriteReport:
+def replace_batch(
+    rows: DataFrame, path: str, column: str, batch_id: int, *, arrange: Arrange = gathered
+) -> WriteReport:
     """Store a stream's batch in a subfolder of each partition, which a repeat of it replaces."""
-    labelled = gathered(rows, column).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-    return _write(labelled, path, [column, BATCH_ID], "overwrite")
+    labelled = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+    return _write(arrange(labelled, column), path, [column, BATCH_ID], "overwrite")
 
 
 def append_to_partitions(
@@ -146,17 +166,17 @@ def replace_with_no_rows(
     """Replace those of ``days`` that are stored with an empty file, and return them.
 
     A batch can only replace the days that it has rows for. This is the replace for a day whose
-    new content is nothing.
+    new content is nothing. Its folder stays, but no longer counts as a stored day.
     """
-    emptied = tuple(sorted(set(days).intersection(stored_days(spark, path))))
-    for day in emptied:
-        no_rows(spark, schema).drop("date").write.mode("overwrite").parquet(day_folder(path, day))
-    return emptied
+    folders = folders_of_days(spark, path, set(days))
+    for folder in folders.values():
+        no_rows(spark, schema).drop("date").write.mode("overwrite").parquet(folder)
+        storage.touch(spark, storage.join(folder, EMPTIED_MARKER))
+    return tuple(folders)
 
 
 def _write(rows: DataFrame, path: str, folders: list[str], mode: str) -> WriteReport:
-    if folders[0] == "date" and is_versioned(rows.sparkSession, path):
-        raise ValueError(f"{path} is versioned, so its readers would not see plain day folders")
+    require_plain_table(rows.sparkSession, path)
 
     # Observed in the writing stage, where a retried task is counted only once.
     observation = Observation()

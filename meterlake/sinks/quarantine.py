@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +34,18 @@ def body_if_rejected(statuses: Sequence[str]) -> Column:
 
 
 def settle_responses(
-    verdicts: DataFrame, statuses: Sequence[str], path: str | None, strict: bool
+    verdicts: DataFrame, statuses: Sequence[str], path: str | None, strict: bool, counts: Mapping | None = None
 ) -> dict[str, int]:
     """Deal with the responses whose ``status`` is one of ``statuses``, and count them by it.
 
     A strict run fails on them. Otherwise they go to the quarantine at ``path``, if there is one.
-    ``verdicts`` is read twice, so pass it cached or materialized.
+    ``verdicts`` is read twice, so pass it cached or materialized. A caller that has the
+    ``counts`` of all statuses spares the first reading.
     """
     rejected = verdicts.where(F.col("status").isin(*statuses))
-    counts = dict(sorted(rejected.groupBy("status").count().collect()))
+    if counts is None:
+        counts = dict(rejected.groupBy("status").count().collect())
+    counts = {status: counts[status] for status in sorted(statuses) if counts.get(status)}
     if not counts:
         return counts
     if strict:

@@ -8,7 +8,9 @@ holds on object stores.
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from meterlake import storage
 from meterlake.sinks.partitions import Arrange, WriteReport, append_to_partitions, gathered
 from meterlake.sources.day_folders import stored_days
-from meterlake.sources.versions import PUBLISHED_MARKER, RUN_PREFIX
+from meterlake.sources.versions import RUN_PREFIX, current_manifest, marker_of
 
 
 def new_run_id() -> str:
@@ -34,9 +36,10 @@ def publish_days(
     spark = rows.sparkSession
     if stored_days(spark, path):
         raise ValueError(f"{path} holds plain day folders, which versions would hide")
-    folder = storage.join(path, RUN_PREFIX + (run_id or new_run_id()))
+    run = RUN_PREFIX + (run_id or new_run_id())
+    folder = storage.join(path, run)
     if storage.exists(spark, folder):
         raise FileExistsError(f"{folder} exists; every attempt needs a run id of its own")
     report = append_to_partitions(rows, folder, "date", arrange=arrange)
-    storage.touch(spark, storage.join(folder, PUBLISHED_MARKER))
+    storage.write_text(spark, marker_of(path, run), json.dumps(asdict(current_manifest(spark, path, run))))
     return report

@@ -10,10 +10,13 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -34,6 +37,14 @@ logger = logging.getLogger(__name__)
 DAY_PREFIX = "date="
 _DAY_FOLDER = f"{DAY_PREFIX}({DATE_PATTERN})"
 
+# Marks the folder of a day that was replaced by no rows.
+EMPTIED_MARKER = "_EMPTIED"
+
+# Makes a page whose bytes have changed fail the read, instead of giving other values.
+_READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
+
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class FileGroup:
@@ -63,9 +74,8 @@ class Scan:
 
 
 def stored_days(spark: SparkSession, path: str) -> list[date]:
-    """The days that have a folder, in order."""
-    matches = (re.fullmatch(_DAY_FOLDER, name) for name in storage.children(spark, path))
-    return [date.fromisoformat(match[1]) for match in matches if match]
+    """The days that have a folder and were not emptied, in order."""
+    return list(folders_of_days(spark, path))
 
 
 def day_folder(path: str, day: date) -> str:
@@ -75,12 +85,21 @@ def day_folder(path: str, day: date) -> str:
 
 def folders_of_days(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> dict[date, str]:
     """The folder of each of ``days`` that is stored."""
-    return {day: day_folder(path, day) for day in stored_days(spark, path) if day in days}
+    matches = (re.fullmatch(_DAY_FOLDER, name) for name in storage.children(spark, path, DAY_PREFIX))
+    named = (date.fromisoformat(match[1]) for match in matches if match)
+    folders = {day: day_folder(path, day) for day in named if day in days}
+    return {day: folder for day, folder in folders.items() if not _is_emptied(spark, folder)}
+
+
+def _is_emptied(spark: SparkSession, folder: str) -> bool:
+    """Whether a day holds nothing but the empty file that replaced it."""
+    is_marked = storage.exists(spark, storage.join(folder, EMPTIED_MARKER))
+    return is_marked and len(storage.data_children(spark, folder)) <= 1
 
 
 def day_of_file(path: Column | str) -> Column:
     """The day that names the folder which a file lies under."""
-    return F.regexp_extract(path, f".*/{_DAY_FOLDER}/", 1).cast("date")
+    return F.regexp_extract(path, f".*/{_DAY_FOLDER}/", 1).try_cast("date")
 
 
 def group_files(
@@ -94,22 +113,23 @@ def group_files(
     if not folders:
         return ()
     files = inspect_files(spark, list(folders.values()), verify_pages=verify_pages)
-    whole_day = (F.count("*").over(Window.partitionBy("day")) == 1) & F.col("layout").isNotNull()
+    on_day = Window.partitionBy("day")
+    all_readable = F.count("problem").over(on_day) == 0
+    is_uniform = all_readable & (F.min("layout").over(on_day) == F.max("layout").over(on_day))
     summary = (
         files.withColumn("day", day_of_file("path"))
-        .repartition("day")
+        .withColumn("path", F.when(~is_uniform, F.col("path")))
         .groupBy("day", "layout")
         .agg(
             F.count("*").alias("file_count"),
             F.sum("row_count").alias("row_count"),
             F.sort_array(F.collect_list("path")).alias("paths"),
         )
-        .withColumn("paths", F.when(~whole_day, F.col("paths")))
     )
     return tuple(
         FileGroup(
             day=row.day,
-            layout=StructType.fromJson(json.loads(row.layout)) if row.layout else None,
+            layout=_parsed_layout(row.layout),
             file_count=row.file_count,
             row_count=row.row_count or 0,
             paths=tuple(row.paths or [folders[row.day]]),
@@ -145,20 +165,51 @@ def scan_folders(
     unreadable = _unreadable_paths(groups)
     if unreadable and not skip_unreadable:
         raise UnreadableFilesError(f"{len(unreadable)} unreadable files, such as {unreadable[0]}")
-    for skipped in unreadable:
-        logger.warning("Skipping unreadable file %s", skipped)
-
-    readable = [group for group in groups if group.layout is not None]
+    readable = _readable(groups)
     if keep_other_columns:
         schema = _with_other_columns(schema, (group.layout for group in readable))
     rows = no_rows(spark, schema)
     for read in _plan_reads(readable, schema):
         stored_schema = schema_of(StructType(read.fields), date=DAY)
-        stored = spark.read.schema(stored_schema).option("basePath", path).parquet(*read.paths)
+        stored = spark.read.schema(stored_schema).options(basePath=path, **_READ_OPTIONS).parquet(*read.paths)
         rows = rows.union(conform(stored, schema))
     return Scan(rows, groups)
 
 
+def scan_files(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, *, verify_pages: bool = False
+) -> Scan:
+    """Read a batch of single files under ``schema``, skipping and logging the unreadable ones.
+
+    A row's ``date`` is that of the file's day folder, or else its own.
+    """
+    files = inspect_files(spark, paths, verify_pages=verify_pages).withColumn("day", day_of_file("path"))
+    groups = tuple(
+        FileGroup(file.day, _parsed_layout(file.layout), 1, file.row_count or 0, (file.path,))
+        for file in files.collect()
+    )
+    rows = no_rows(spark, schema)
+    for read in _plan_reads(_readable(groups), schema):
+        stored = spark.read.schema(StructType(read.fields)).options(**_READ_OPTIONS).parquet(*read.paths)
+        day = F.coalesce(day_of_file("_metadata.file_path"), "date")
+        rows = rows.union(conform(stored, schema).withColumn("date", day))
+    return Scan(rows, groups)
+
+
+def verifying_on_failure(job: Callable[[bool], Result]) -> Result:
+    """Run ``job(verify_pages=False)``, and if Spark cannot decode some file, once more with True.
+
+    Sound files are thus read once. The job must change nothing when it fails.
+    """
+    try:
+        return job(False)
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    logger.warning("A file could not be decoded, so the pages of all files are verified")
+    return job(True)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns and types of ``schema``."""
     stored = {original_name(column.name): column for column in rows.schema}
@@ -221,3 +272,13 @@ def _with_other_columns(schema: StructType, layouts: Iterable[StructType]) -> St
 
 def _unreadable_paths(groups: Iterable[FileGroup]) -> tuple[str, ...]:
     return tuple(path for group in groups if group.layout is None for path in group.paths)
+
+
+def _readable(groups: Sequence[FileGroup]) -> list[FileGroup]:
+    for skipped in _unreadable_paths(groups):
+        logger.warning("Skipping unreadable file %s", skipped)
+    return [group for group in groups if group.layout is not None]
+
+
+def _parsed_layout(text: str | None) -> StructType | None:
+    return StructType.fromJson(json.loads(text)) if text else None

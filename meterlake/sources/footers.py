@@ -1,101 +1,114 @@
-"""What each Parquet file holds, read from the files' footers by a Spark job."""
+"""What each Parquet file holds, read from the files' footers."""
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from meterlake import settings, storage
+from meterlake import storage
 from meterlake.schemas import LONG, TEXT, schema_of
-from meterlake.sources.tables import no_rows
+from meterlake.sources.tables import no_rows, small_table
+from meterlake.task_files import TaskFiles
+
+logger = logging.getLogger(__name__)
 
 FILE_FACTS = schema_of(path=TEXT, byte_count=LONG, layout=TEXT, row_count=LONG, problem=TEXT)
 
 # A Parquet file ends with the footer's length in four bytes and these four.
 _MAGIC = b"PAR1"
 _TRAILER_BYTES = 8
+_BUFFER_BYTES = 1 << 20
 
-# Arrow's S3 options, and the Hadoop settings that they are taken from.
-_S3_SETTINGS = {
-    "access_key": "spark.hadoop.fs.s3a.access.key",
-    "secret_key": "spark.hadoop.fs.s3a.secret.key",
-    "endpoint_override": "spark.hadoop.fs.s3a.endpoint",
-    "region": "spark.hadoop.fs.s3a.endpoint.region",
-}
+# The types that Spark reads Parquet's unsigned integers as.
+_UNSIGNED = {"uint8": "short", "uint16": "integer", "uint32": "long", "uint64": "decimal(20,0)"}
 
 
-def inspect_files(
-    spark: SparkSession, folders: Sequence[str], *, verify_pages: bool = False
-) -> DataFrame:
-    """One row per non-empty data file in ``folders``.
+def inspect_files(spark: SparkSession, paths: Sequence[str], *, verify_pages: bool = False) -> DataFrame:
+    """One row per data file among and under ``paths``, also for one of zero bytes.
 
     A readable file has its ``row_count`` and its ``layout``, a Spark schema as JSON. Any other
     has a ``problem``. Only footers are fetched, which exposes foreign and cut-off files;
-    ``verify_pages`` decodes each file in full to find damage inside as well. On a file system that
-    Arrow cannot open, Spark fetches the files, and has to fetch them whole.
+    ``verify_pages`` also decodes each file, a few pages at a time, to find damage inside.
+
+    Executors do the work through Arrow. Where Arrow cannot reach the file system, the session
+    fetches the same bytes through Hadoop, one file after another.
 
-    Bytes are fetched first and parsed afterwards. A failing store therefore fails the task, which
-    Spark retries, and is never mistaken for a damaged file.
+    A failing store raises its error, and is never mistaken for a damaged file.
     """
-    if not folders:
+    if not paths:
         return no_rows(spark, FILE_FACTS)
-    configured = {option: spark.conf.get(key, None) for option, key in _S3_SETTINGS.items()}
-    s3_options = {option: value for option, value in configured.items() if value}
-    facts_schema = to_arrow_schema(FILE_FACTS)
-
-    def open_file(path: str, stores: dict) -> pa.NativeFile:
-        scheme, _, rest = path.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem().open_input_file(rest)
-        if scheme in ("s3", "s3a"):
-            if "s3" not in stores:
-                stores["s3"] = fs.S3FileSystem(**s3_options)
-            return stores["s3"].open_input_file(rest.lstrip("/"))
-        store, inner_path = fs.FileSystem.from_uri(path)
-        return store.open_input_file(inner_path)
-
-    def fetch(file: pa.NativeFile) -> bytes:
-        size = file.size()
-        if verify_pages or size < _TRAILER_BYTES:
-            return file.read()
-        trailer = file.read_at(_TRAILER_BYTES, size - _TRAILER_BYTES)
-        length = int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES
-        if not trailer.endswith(_MAGIC) or length > size:
-            return trailer
-        return _MAGIC + file.read_at(length, size - length)
-
-    def describe(content: bytes) -> dict:
-        try:
-            parquet = pq.ParquetFile(pa.BufferReader(content))
-            if verify_pages:
-                parquet.scan_contents()
-        except (pa.ArrowException, OSError) as error:
-            return {"problem": str(error)}
-        fields = [
-            {"name": field.name, "type": from_arrow_type(field.type).jsonValue()}
-            for field in parquet.schema_arrow
-        ]
-        return {"layout": json.dumps({"fields": fields}), "row_count": parquet.metadata.num_rows}
+    listing, files = storage.data_files(spark, paths), TaskFiles.of(spark)
+
+    def facts(path: str, opened: BinaryIO) -> dict:
+        with opened as file:
+            return {"path": path, **_describe(file, verify_pages)}
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores: dict = {}
         for batch in batches:
-            facts = []
-            for entry in batch.to_pylist():
-                path, content = entry["path"], entry.get("content")
-                with open_file(path, stores) if content is None else pa.BufferReader(content) as file:
-                    facts.append({"path": path, "byte_count": file.size(), **describe(fetch(file))})
-            yield pa.RecordBatch.from_pylist(facts, facts_schema)
-
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
-    if storage.scheme_of(spark, folders[0]) in settings.arrow_schemes(spark):
-        files = listing.select("path").coalesce(spark.sparkContext.defaultParallelism)
-    else:
-        files = listing.select("path", "content")
-    return files.mapInArrow(inspect, FILE_FACTS)
+            found = [facts(path, files.open(path)) for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(FILE_FACTS))
+
+    if files.can_reach(storage.qualified(spark, paths[0])):
+        return listing.mapInArrow(inspect, FILE_FACTS)
+    logger.warning("Arrow cannot reach %s, so footers are fetched one after another", paths[0])
+    found = (facts(path, storage.ReadableFile(spark, path)) for (path,) in listing.toLocalIterator())
+    return small_table(spark, (map(one.get, FILE_FACTS.names) for one in found), FILE_FACTS)
+
+
+def _describe(file: BinaryIO, verify_pages: bool) -> dict:
+    size = file.seek(0, 2)
+    tail = _footer(file, size)
+    try:
+        parquet = pq.ParquetFile(pa.BufferReader(tail))
+    except (pa.ArrowException, OSError) as error:
+        return {"byte_count": size, "problem": str(error)}
+    if verify_pages and (problem := _damage(file)):
+        return {"byte_count": size, "problem": problem}
+    fields = [{"name": field.name, "type": _spark_type(field.type)} for field in parquet.schema_arrow]
+    return {"byte_count": size, "layout": json.dumps({"fields": fields}), "row_count": parquet.metadata.num_rows}
+
+
+def _footer(file: BinaryIO, size: int) -> bytes:
+    """The end of a file, as a Parquet file without pages if it has a footer."""
+    file.seek(max(size - _TRAILER_BYTES, 0))
+    trailer = file.read(_TRAILER_BYTES)
+    length = int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES
+    if not trailer.endswith(_MAGIC) or length > size:
+        return trailer
+    file.seek(size - length)
+    return _MAGIC + file.read(length)
+
+
+def _damage(file: BinaryIO) -> str | None:
+    """Why the pages cannot be decoded, if so. Arrow reports a failing store with the same error."""
+
+    def decoding_error() -> str | None:
+        try:
+            pq.ParquetFile(file, buffer_size=_BUFFER_BYTES, page_checksum_verification=True).scan_contents()
+        except (pa.ArrowException, OSError) as error:
+            return str(error)
+        return None
+
+    if decoding_error() is None:
+        return None
+    # It is damage only if the store delivers every byte and decoding fails once more.
+    file.seek(0)
+    while file.read(_BUFFER_BYTES):
+        pass
+    return decoding_error()
+
+
+def _spark_type(stored: pa.DataType) -> str | dict:
+    """A type that Spark lacks passes for binary, so that only a job which wants the column fails."""
+    try:
+        return _UNSIGNED.get(str(stored)) or from_arrow_type(stored).jsonValue()
+    except PySparkTypeError:
+        return "binary"

@@ -8,11 +8,9 @@ from pyspark.sql.types import StructType
 from meterlake import storage
 from meterlake.periods import ALL_DAYS, Days, is_among
 from meterlake.sources.day_folders import DAY_PREFIX, Scan, conform, folders_of_days, scan_folders
-from meterlake.sources.tables import require_table
+from meterlake.sources.tables import STREAM_LOG, require_table
 from meterlake.sources.versions import RUN_PREFIX, current_folders
 
-_STREAM_LOG = "_spark_metadata"
-
 
 def scan_source(
     spark: SparkSession,
@@ -31,7 +29,7 @@ def scan_source(
     entries = storage.data_children(spark, path)
     has_runs, has_days = (any(name.startswith(key) for name in entries) for key in (RUN_PREFIX, DAY_PREFIX))
     is_flat = bool(entries) and not (has_runs or has_days)
-    if is_flat or storage.exists(spark, storage.join(path, _STREAM_LOG)):
+    if is_flat or storage.exists(spark, storage.join(path, STREAM_LOG)):
         return Scan(conform(spark.read.parquet(path), schema).where(is_among("date", days)))
     folders = current_folders(spark, path, days) if has_runs else folders_of_days(spark, path, days)
     return scan_folders(

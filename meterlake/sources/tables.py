@@ -25,6 +25,9 @@ INPUT_TABLES = {
 # The folder name that Spark reads as a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where Spark's file sink lists the files of a table. Readers of that table see no others.
+STREAM_LOG = "_spark_metadata"
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies inside a data folder."""

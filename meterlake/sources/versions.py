@@ -1,11 +1,16 @@
 """Reading a versioned table, which holds ``run=<id>/date=<day>/`` for every run that wrote to it.
 
-A run counts once it has its marker file, and each day is taken from the newest such run that has it.
+A run counts once it has its marker file, and each day is taken from the newest such run that has
+it. The marker holds a manifest of the runs up to its own, so a reader opens few runs however many
+there have been.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import hashlib
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,37 +19,57 @@ from pyspark.sql.types import StructType
 from meterlake import storage
 from meterlake.periods import ALL_DAYS, Days
 from meterlake.schemas import schema_of
-from meterlake.sources.day_folders import day_folder, stored_days
+from meterlake.sources.day_folders import day_folder, folders_of_days, stored_days
 from meterlake.sources.tables import no_rows
 
 RUN_PREFIX = "run="
 PUBLISHED_MARKER = "_PUBLISHED"
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """The run that holds each day and the runs not yet published, among the runs with this ``digest``."""
+
+    days: dict[str, str]
+    pending: list[str]
+    digest: str
+
+
 def is_versioned(spark: SparkSession, path: str) -> bool:
     """Whether any run has begun to write a version there."""
     return bool(storage.children(spark, path, RUN_PREFIX))
 
 
-def _versions(spark: SparkSession, path: str) -> dict[date, list[str]]:
-    """The published folders of each day, oldest first."""
-    versions = defaultdict(list)
-    for name in storage.children(spark, path, RUN_PREFIX):
-        run = storage.join(path, name)
-        if storage.exists(spark, storage.join(run, PUBLISHED_MARKER)):
-            for day in stored_days(spark, run):
-                versions[day].append(day_folder(run, day))
-    return versions
+def marker_of(path: str, run: str) -> str:
+    """The file that publishes the run with this folder name."""
+    return storage.join(path, f"{run}/{PUBLISHED_MARKER}")
+
+
+def current_manifest(spark: SparkSession, path: str, publishing: str | None = None) -> Manifest:
+    """The state of all runs, or of those up to one that is ``publishing`` itself now."""
+    runs = [run for run in storage.children(spark, path, RUN_PREFIX) if publishing is None or run <= publishing]
+    days, unsettled = _from_newest_manifest(spark, path, runs)
+    pending = []
+    for run in unsettled:
+        if run != publishing and not storage.exists(spark, marker_of(path, run)):
+            pending.append(run)
+            continue
+        for day in map(str, stored_days(spark, storage.join(path, run))):
+            days[day] = max(run, days.get(day, run))
+    return Manifest(days, pending, _digest(runs))
 
 
 def current_folders(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> dict[date, str]:
     """The folder that now holds each of ``days``."""
-    return {day: folders[-1] for day, folders in _versions(spark, path).items() if day in days}
+    runs = {date.fromisoformat(day): run for day, run in current_manifest(spark, path).days.items()}
+    return {day: day_folder(storage.join(path, run), day) for day, run in runs.items() if day in days}
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """Day folders that no new reader will open, for the store's retention rules to expire."""
-    return sorted(folder for folders in _versions(spark, path).values() for folder in folders[:-1])
+    runs = [run for run in storage.children(spark, path, RUN_PREFIX) if storage.exists(spark, marker_of(path, run))]
+    published = {folder for run in runs for folder in folders_of_days(spark, storage.join(path, run)).values()}
+    return sorted(published.difference(current_folders(spark, path).values()))
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,3 +79,20 @@ def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*current.values()).to(schema_of(schema))
+
+
+def _from_newest_manifest(spark: SparkSession, path: str, runs: list[str]) -> tuple[dict[str, str], list[str]]:
+    """The days that a stored manifest settles, and the runs that it leaves open.
+
+    A manifest is of no use once a run with an earlier id has appeared that it did not see.
+    """
+    for count in range(len(runs), 0, -1):
+        if text := storage.read_text(spark, marker_of(path, runs[count - 1])):
+            manifest = Manifest(**json.loads(text))
+            if manifest.digest == _digest(runs[:count]):
+                return manifest.days, manifest.pending + runs[count:]
+    return {}, runs
+
+
+def _digest(runs: Sequence[str]) -> str:
+    return hashlib.sha256("/".join(runs).encode()).hexdigest()

@@ -6,13 +6,23 @@ session knows works here too.
 
 from __future__ import annotations
 
+import io
+import re
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How object stores word their answers about a prefix under which nothing is stored.
+_NOT_FOUND = re.compile(r"^java\.io\.FileNotFoundException|NoSuchKey|Status Code: 404")
+_BAD_REQUEST = re.compile(r"BadRequest|Status Code: 400")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,12 +31,6 @@ def join(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def scheme_of(spark: SparkSession, path: str) -> str:
-    """The kind of file system that holds a path, also where the path leaves that to the default."""
-    file_system, _ = _resolve(spark, path)
-    return file_system.getUri().getScheme()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from its root, so that it means the same on every machine."""
     file_system, location = _resolve(spark, path)
@@ -39,19 +43,36 @@ def byte_count(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def _unless_absent(spark: SparkSession, path: str, question: Callable[[Any, Any], Any]) -> Any:
+    """Put a question to the file system; None if its error means that the path is absent.
+
+    A bad request is believed to mean that only if the parent does not list the path. A table that
+    is wrongly taken for absent would have its days overwritten.
+    """
+    file_system, location = _resolve(spark, path)
+    try:
+        return question(file_system, location)
+    except Py4JJavaError as error:
+        answer, parent = error.java_exception.toString(), location.getParent()
+        if _NOT_FOUND.search(answer):
+            return None
+        if _BAD_REQUEST.search(answer) and parent and location.getName() not in children(spark, parent.toString()):
+            return None
+        raise
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return bool(_unless_absent(spark, path, lambda file_system, location: file_system.exists(location)))
 
 
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Sorted names directly inside ``folder`` that start with ``prefix``; none if it is absent."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
+    if not exists(spark, folder):
         return []
     has_prefix = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location, has_prefix))
+    listed = _unless_absent(spark, folder, lambda files, location: files.listStatus(location, has_prefix))
+    return sorted(status.getPath().getName() for status in listed or ())
 
 
 def data_children(spark: SparkSession, folder: str) -> list[str]:
@@ -65,10 +86,78 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give something that was staged its final name; fails if that is taken."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if exists(spark, target) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it is absent."""
+    if not exists(spark, path):
+        return None
+    with ReadableFile(spark, path) as file:
+        return file.read().decode()
+
+
+def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path`` of every file among and under ``paths`` that is not hidden.
+
+    A scan would pass over files of zero bytes, so the list is taken from its index, inside the JVM.
+    """
+    index = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    found = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(index._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(found, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(uris.toDF(), spark).select(F.regexp_replace(decoded, "^(\\w+):///", "$1:/").alias("path"))
+
+
+class ReadableFile(io.RawIOBase):
+    """A file that is read at any offset through the session."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._file_system, self._location = _resolve(spark, path)
+        self._size, self._position = byte_count(spark, path), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._position
+        if left <= 0:
+            return b""
+        stream = self._file_system.open(self._location)
+        try:
+            stream.seek(self._position)
+            content = bytes(stream.readNBytes(left if size < 0 else min(size, left)))
+        finally:
+            stream.close()
+        self._position += len(content)
+        return content
+
+
 class OwnFolder:
     """A folder with a fresh name, made by this run.
 
-    It is the only thing the library moves or removes, so no path that a caller, a setting or the
+    It is the only thing the library removes, so no path that a caller, a setting or the
     data supplied can be deleted by mistake.
     """
 
@@ -91,10 +180,7 @@ class OwnFolder:
 
     def hand_over(self, child: str, receiver: OwnFolder) -> None:
         """Move one entry of this folder into ``receiver``."""
-        file_system, source = _resolve(self._spark, join(self._path, child))
-        _, target = _resolve(self._spark, join(receiver.path, child))
-        if not file_system.rename(source, target):
-            raise OSError(f"Could not move {child} from {self._path} to {receiver.path}")
+        move(self._spark, join(self._path, child), join(receiver.path, child))
 
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""

@@ -31,6 +31,14 @@ class TaskFiles:
         configured = {option: spark.conf.get(key, None) for option, key in _S3_SETTINGS.items()}
         return cls({option: value for option, value in configured.items() if value})
 
+    def can_reach(self, path: str) -> bool:
+        """Whether Arrow knows the file system of a path that exists, and is let in."""
+        try:
+            store, inner_path = self._locate(path)
+            return store.get_file_info(inner_path).type != fs.FileType.NotFound
+        except (pa.ArrowException, OSError):
+            return False
+
     def open(self, path: str) -> pa.NativeFile:
         """A file to read at any offset."""
         store, inner_path = self._locate(path)
