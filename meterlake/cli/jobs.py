@@ -12,13 +12,12 @@ from meterlake.periods import parse_day
 from meterlake.plans import bronze_upkeep
 from meterlake.plans.backfill import backfill_silver
 from meterlake.plans.daily_gold import run_daily_aggregation
-from meterlake.plans.daily_prices import PriceReport, merge_all_pairs_silver, run_daily_prices
+from meterlake.plans.daily_prices import PriceReport, run_all_pairs_prices, run_daily_prices
 from meterlake.plans.electricity_silver import SilverReport, run_electricity_silver
 from meterlake.plans.sensor_bronze import IngestReport, merge_sensor_bronze, run_sensor_bronze
 from meterlake.plans.sensor_lake import Lake, LakeReport, catch_up, replace_and_refresh, run_sensor_lake
-from meterlake.schemas import PRICE_RESPONSES
+from meterlake.plans.sensor_updates import ingest_new_responses
 from meterlake.sinks.partitions import WriteReport
-from meterlake.sources.tables import read_responses
 
 _PRICES = "table of landed price responses"
 _SERIES = "table of landed sensor responses"
@@ -30,15 +29,14 @@ _BATCH = "Parquet rows with bronze's columns"
 
 def daily_prices(spark: SparkSession, args: Namespace) -> PriceReport:
     """Turn one pair's price responses into typed bronze and one silver row per day."""
-    selection = {"coin": args.coin, "currency": args.currency, "fetched_after": args.fetched_after}
+    selection = {"coin": args.coin, "currency": args.currency, "resume": args.resume}
     paths = (args.source, args.bronze, args.silver)
     return run_daily_prices(spark, *paths, **selection, **options.rejects(args))
 
 
 def all_pairs_prices(spark: SparkSession, args: Namespace) -> PriceReport:
     """Upsert price responses into the daily table that all pairs share."""
-    responses = read_responses(spark, args.source, PRICE_RESPONSES, args.fetched_after)
-    return merge_all_pairs_silver(responses, args.silver, **options.rejects(args))
+    return run_all_pairs_prices(spark, args.source, args.silver, resume=args.resume, **options.rejects(args))
 
 
 def sensor_bronze(spark: SparkSession, args: Namespace) -> IngestReport:
@@ -53,6 +51,11 @@ def sensor_merge(spark: SparkSession, args: Namespace) -> IngestReport:
     return merge_sensor_bronze(spark, args.source, args.bronze, **selection, **options.rejects(args))
 
 
+def sensor_resume(spark: SparkSession, args: Namespace) -> LakeReport:
+    """Bring bronze and silver up to date with the sensor responses that are not yet processed."""
+    return ingest_new_responses(spark, args.source, args.bronze, args.silver, **options.rejects(args))
+
+
 def electricity_silver(spark: SparkSession, args: Namespace) -> SilverReport:
     """Refresh the electrical readings of some days, by default of the last full week."""
     bounds = (args.start_date, args.end_date)
@@ -109,11 +112,11 @@ def add_commands(commands) -> None:
     )
     job.add_argument("--coin", default="BTC", help="default: BTC")
     job.add_argument("--currency", default="USD", help="default: USD")
-    options.add_fetched_after(job)
+    options.add_resume(job)
     options.add_rejects(job)
 
     job = add_command(commands, "all-pairs-prices", all_pairs_prices, source=_PRICES, silver=_SILVER)
-    options.add_fetched_after(job)
+    options.add_resume(job)
     options.add_rejects(job)
 
     job = add_command(commands, "sensor-bronze", sensor_bronze, source=_SERIES, bronze=_BRONZE)
@@ -125,6 +128,9 @@ def add_commands(commands) -> None:
     options.add_window(job)
     options.add_rejects(job)
 
+    job = add_command(commands, "sensor-resume", sensor_resume, source=_SERIES, bronze=_BRONZE, silver=_SILVER)
+    options.add_rejects(job)
+
     job = add_command(
         commands, "electricity-silver", electricity_silver, bronze=_BRONZE, silver=_SILVER
     )

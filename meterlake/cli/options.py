@@ -102,10 +102,10 @@ def open_range(arguments: Namespace) -> DateRange:
     return DateRange(parse_day(start) if start else date.min, parse_day(end) if end else date.max)
 
 
-def add_fetched_after(parser: ArgumentParser) -> None:
-    """Where an incremental run takes up the landed responses."""
-    meaning = "pass over the responses fetched up to this time; default: take all"
-    parser.add_argument("--fetched_after", type=instant, metavar="TIME", help=meaning)
+def add_resume(parser: ArgumentParser) -> None:
+    """The switch that makes a run incremental."""
+    meaning = "take only the responses that no run with this switch has processed, however late they land"
+    parser.add_argument("--resume", action="store_true", help=meaning)
 
 
 def add_window(parser: ArgumentParser) -> None:

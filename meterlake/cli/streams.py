@@ -13,10 +13,11 @@ from meterlake.streaming.apparent_power import apparent_power
 from meterlake.streaming.landing import land_responses, read_response_files
 
 # Each stream's input schema, its job, and the option that names its second table, if it has one.
+# A job without a schema is given the paths of the files that arrive.
 STREAMS = {
     "sensor-bronze": (SERIES_RESPONSES, layers.sensor_bronze, "quarantine"),
     "price-silver": (PRICE_RESPONSES, layers.price_silver, "quarantine"),
-    "electricity-silver": (READINGS, layers.electricity_silver, None),
+    "electricity-silver": (None, layers.electricity_silver, None),
     "distinct-readings": (READINGS, layers.distinct_readings, None),
     "hourly-stats": (READINGS, live_tables.hourly_stats, None),
     "latest-state": (READINGS, live_tables.latest_state, None),
@@ -41,7 +42,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         paths.append(getattr(args, second_table))
         if paths[-1] is None:
             raise ValueError(f"The {args.name} stream needs --{second_table}")
-    arrivals = runner.read_landing(spark, args.source, schema, args.files_per_batch)
+    if schema is None:
+        arrivals = runner.read_arrivals(spark, args.source, args.files_per_batch)
+    else:
+        arrivals = runner.read_landing(spark, args.source, schema, args.files_per_batch)
     runner.run(job(arrivals, *paths), args.checkpoint, args.every)
 
 

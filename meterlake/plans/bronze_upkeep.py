@@ -59,10 +59,11 @@ def _count_readings(stored: DataFrame, batch: DataFrame, days: Days) -> DataFram
 
 def with_origin(after: DataFrame, before: DataFrame, changes: DataFrame, days: Days) -> DataFrame:
     """Add to each row after an upsert into ``days`` its ``origin``: updated, inserted or kept."""
-    origin = F.when(F.col("stored") > 0, "updated").otherwise("inserted").alias("origin")
-    changed = _count_readings(before, changes, days).where(F.col("incoming") > 0)
-    touched = is_among("date", days)
-    labelled = join_null_safe(after.where(touched), changed.select(*READING_KEY, origin), READING_KEY, "left")
+    touched, mentioned = is_among("date", days), changes.select(*READING_KEY)
+    updated = join_null_safe(before.where(touched).select(*READING_KEY), mentioned, READING_KEY, "left_semi")
+    origin = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("origin")
+    origins = mentioned.union(updated).groupBy(*READING_KEY).agg(origin)
+    labelled = join_null_safe(after.where(touched), origins, READING_KEY, "left")
     rows = labelled.unionByName(after.where(~touched), allowMissingColumns=True)
     return rows.fillna({"origin": "kept"})
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.latest import all_latest_per_key, latest_per_key
 from meterlake.schemas import ALL_PAIRS_SILVER, PRICE_BRONZE, PRICE_RESPONSES, PRICE_SILVER
+from meterlake.sinks.ledger import Ledger
 from meterlake.sinks.merge import merge_into
 from meterlake.sinks.partitions import WriteReport, dealt_out, replace_partitions
 from meterlake.sinks.quarantine import body_if_rejected, settle_responses
@@ -65,25 +66,58 @@ def run_daily_prices(
     *,
     coin: str = "BTC",
     currency: str = "USD",
-    fetched_after: datetime | None = None,
+    resume: bool = False,
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> PriceReport:
     """Replace the days that one pair's landed responses cover, in bronze and in silver.
 
-    Without a ``silver_path`` only bronze is written, and without bars neither is. A scheduled run
-    passes ``fetched_after``: older responses cannot win a day that newer ones have.
+    Without a ``silver_path`` only bronze is written, and without bars neither is. With ``resume``
+    a run reads only the responses that no such run has processed, and a late one replaces only
+    the days that no later fetch has.
     """
-    responses = for_pair(read_responses(spark, source_path, PRICE_RESPONSES, fetched_after), coin, currency)
-    with _screened(responses, quarantine_path, strict) as (parsed, rejected):
-        bars, measured = materialize_and_measure(bronze_bars(dated_bars(parsed)), size=F.count("*"))
+    responses = for_pair(read_responses(spark, source_path, PRICE_RESPONSES), coin, currency)
+    ledger = Ledger.inside(spark, bronze_path)
+    waiting = ledger.unprocessed(responses) if resume else responses
+    with _screened(waiting, quarantine_path, strict) as (parsed, rejected):
+        bars = bronze_bars(dated_bars(parsed))
+        if not resume:
+            return PriceReport(rejected, *_write_layers(bars, bronze_path, silver_path))
+        written = _write_layers(_unless_superseded(bars, ledger.entries()), bronze_path, silver_path)
+        days = dated_bars(parsed).groupBy("response_id").agg(F.collect_set("fecha").alias("days"))
+        ledger.record(parsed.join(days, "response_id", "left"))
+    return PriceReport(rejected, *written)
+
+
+def _unless_superseded(bars: DataFrame, processed: DataFrame) -> DataFrame:
+    order = F.struct(*RESPONSE_ORDER)
+    newest = processed.withColumn("fecha", F.explode("days")).groupBy("fecha").agg(F.max(order).alias("newest"))
+    return bars.join(newest, "fecha", "left").where(~(F.col("newest") > order).eqNullSafe(True))
+
+
+def _write_layers(bars: DataFrame, bronze_path: str, silver_path: str | None) -> list[WriteReport]:
+    """Store the bars once, and write bronze and silver from them side by side."""
+    bars, measured = materialize_and_measure(bars, size=F.count("*"))
     if not measured["size"]:
-        return PriceReport(rejected)
-
+        return []
+    tables = {bronze_path: bars.select(*PRICE_BRONZE.names)}
+    if silver_path:
+        tables[silver_path] = silver_days(bars)
     write = partial(replace_partitions, column="fecha", arrange=dealt_out, check_empty=False)
-    bronze = write(bars.select(*PRICE_BRONZE.names), bronze_path)
-    silver = write(silver_days(bars), silver_path) if silver_path else WriteReport()
-    return PriceReport(rejected, bronze, silver)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return list(pool.map(write, tables.values(), tables))
+
+
+def run_all_pairs_prices(
+    spark: SparkSession, source_path: str, silver_path: str, *, resume: bool = False, **options
+) -> PriceReport:
+    """:func:`merge_all_pairs_silver` for all landed responses, or with ``resume`` the unprocessed ones."""
+    responses, ledger = read_responses(spark, source_path, PRICE_RESPONSES), Ledger.inside(spark, silver_path)
+    waiting = ledger.unprocessed(responses) if resume else responses
+    report = merge_all_pairs_silver(waiting, silver_path, **options)
+    if resume:
+        ledger.record(waiting)
+    return report
 
 
 def merge_all_pairs_silver(

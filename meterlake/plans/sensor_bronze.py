@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.names import column_named
@@ -26,18 +28,21 @@ from meterlake.sources.series_responses import (
 from meterlake.sources.tables import read_responses
 from meterlake.workspace import cached
 
-# Beyond this many columns, names are being used as data and the long layout is the one to use.
-MAX_COLUMNS = 5000
-
 
 @dataclass(frozen=True)
 class Screening:
-    """What a first pass over the responses found: bronze's columns and the rejects by status."""
+    """The parsed responses, the columns that they give bronze, and the rejects by status."""
 
+    parsed: DataFrame
     columns: frozenset[str]
     rejected: dict[str, int]
     has_points: bool
 
+    def latest_points(self, wanted: Column) -> DataFrame:
+        """Of the ``wanted`` points that have a time, the last one of each reading, with its origin."""
+        points = wide_points(self.parsed, self.columns | {"entity_id", "measurement"})
+        return latest_per_key(points.where(F.col("date").isNotNull() & wanted), READING_KEY, POINT_ORIGIN)
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -47,29 +52,26 @@ class IngestReport:
     bronze: WriteReport = WriteReport()
 
 
-def screen(parsed: DataFrame, quarantine_path: str | None, strict: bool) -> Screening:
-    """Set unusable responses aside and discover the columns of the others.
+@contextmanager
+def screened(
+    responses: DataFrame, quarantine_path: str | None, strict: bool, *, find_columns: bool = True
+) -> Iterator[Screening]:
+    """Parse each body once for the block, set unusable responses aside and discover the columns.
 
     A strict run fails instead, and also on any time that cannot be parsed.
     """
-    verdicts = parsed.select(
-        "response_id",
-        "fetched_at",
-        "site",
-        "status",
-        body_if_rejected(REJECTED_STATUSES),
-        bronze_column_names().alias("names"),
-    )
-    with cached(verdicts):
-        responses = verdicts.drop("names")
-        rejected = settle_responses(responses, REJECTED_STATUSES, quarantine_path, strict)
-        names = verdicts.where(F.col("names").isNotNull()).select(F.explode_outer("names"))
-        found = [name for (name,) in names.distinct().head(MAX_COLUMNS + 1)]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The responses name over {MAX_COLUMNS} columns; store them as long cells")
-    if strict:
-        check_point_times(parsed, strict=True)
-    return Screening(frozenset(found) - {None}, rejected, has_points=bool(found))
+    names = bronze_column_names() if find_columns else F.array().cast("array<string>")
+    added = {"body": body_if_rejected(REJECTED_STATUSES), "column_names": names}
+    with cached(parse_series_responses(responses).withColumns(added)) as parsed:
+        # Every response also counts under a null name, which gives the statuses in the same pass.
+        name = F.explode(F.array_append(F.coalesce("column_names", F.array()), F.lit(None))).alias("name")
+        found = parsed.select("status", name).groupBy("status", "name").count().collect()
+        counts = {status: count for status, name, count in found if name is None}
+        verdicts = parsed.select("response_id", "fetched_at", "site", "status", "body")
+        rejected = settle_responses(verdicts, REJECTED_STATUSES, quarantine_path, strict, counts)
+        if strict:
+            check_point_times(parsed, strict=True)
+        yield Screening(parsed, frozenset(row.name for row in found) - {None}, rejected, "ok" in counts)
 
 
 def run_sensor_bronze(
@@ -87,12 +89,11 @@ def run_sensor_bronze(
     :func:`merge_sensor_bronze`, since a replace would lose the rest of the day. ``max_loss`` is the
     greatest share of a stored day that the run may wipe.
     """
-    parsed = parse_series_responses(read_responses(spark, source_path, SERIES_RESPONSES))
-    screening = screen(parsed, quarantine_path, strict)
-    if not screening.has_points:
-        return IngestReport(screening.rejected)
-    points = wide_points(parsed, screening.columns).drop(*POINT_ORIGIN)
-    written = replace_days(points, bronze_path, max_loss=max_loss, check_empty=False)
+    with screened(read_responses(spark, source_path, SERIES_RESPONSES), quarantine_path, strict) as screening:
+        if not screening.has_points:
+            return IngestReport(screening.rejected)
+        points = wide_points(screening.parsed, screening.columns).drop(*POINT_ORIGIN)
+        written = replace_days(points, bronze_path, max_loss=max_loss, check_empty=False)
     return IngestReport(screening.rejected, written)
 
 
@@ -112,19 +113,23 @@ def merge_sensor_bronze(
     parsed. All measurements count unless ``measurements`` is a regular expression to search for.
     """
     responses = read_responses(spark, source_path, SERIES_RESPONSES, window and window.start)
-    wanted = F.col("date").isNotNull()
+    wanted = F.lit(True)
     if window is not None:
         wanted &= window.holds("timestamp")
     if measurements is not None:
         wanted &= F.col("measurement").rlike(measurements)
+    return merge_responses(responses, bronze_path, wanted, quarantine_path=quarantine_path, strict=strict)
 
-    parsed = parse_series_responses(responses)
-    screening = screen(parsed, quarantine_path, strict)
-    if not screening.has_points:
-        return IngestReport(screening.rejected)
-    points = wide_points(parsed, screening.columns | {"entity_id", "measurement"}).where(wanted)
-    changes = latest_per_key(points, READING_KEY, POINT_ORIGIN).drop(*POINT_ORIGIN)
-    return IngestReport(screening.rejected, upsert_readings(changes, bronze_path))
+
+def merge_responses(
+    responses: DataFrame, bronze_path: str, wanted: Column, *, quarantine_path: str | None, strict: bool
+) -> IngestReport:
+    """Upsert the latest of the ``wanted`` points of each reading. Without any, nothing is written."""
+    with screened(responses, quarantine_path, strict) as screening:
+        if not screening.has_points:
+            return IngestReport(screening.rejected)
+        changes = screening.latest_points(wanted).drop(*POINT_ORIGIN)
+        return IngestReport(screening.rejected, upsert_readings(changes, bronze_path))
 
 
 def with_other_cells(bronze: DataFrame, shown: list[str]) -> DataFrame:

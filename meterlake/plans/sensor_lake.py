@@ -50,21 +50,29 @@ class LakeReport:
     rejected: dict[str, int] = field(default_factory=dict)
 
 
-def refresh_layers(spark: SparkSession, lake: Lake, days: Collection[date]) -> LakeReport:
-    """Rebuild ``days`` in silver from the stored bronze, and in gold from the stored silver.
+def rebuild_silver(
+    spark: SparkSession, bronze_path: str, silver_path: str, days: Collection[date]
+) -> tuple[WriteReport, tuple[date, ...]]:
+    """Make ``days`` of silver follow from the stored bronze. Returns the write and the emptied days.
 
-    A day without electrical rows is emptied, so that the layers equal a full rebuild. For that
-    reason an unreadable bronze file stops the run: it must not pass for an empty day.
+    A day without electrical rows is emptied, so that silver equals a full rebuild. For that reason
+    an unreadable bronze file stops the run: it must not pass for an empty day.
     """
+    if not days:
+        return WriteReport(), ()
+    silver = refresh_silver(spark, bronze_path, silver_path, days, skip_unreadable=False).silver
+    without_rows = set(days).difference(silver.partitions)
+    return silver, replace_with_no_rows(spark, silver_path, ELECTRICITY_SILVER, without_rows)
+
+
+def refresh_layers(spark: SparkSession, lake: Lake, days: Collection[date]) -> LakeReport:
+    """Rebuild ``days`` in silver as :func:`rebuild_silver` does, and in gold from the stored silver."""
     if not days:
         return LakeReport()
-    silver = refresh_silver(spark, lake.bronze, lake.silver, days, skip_unreadable=False).silver
+    silver, emptied = rebuild_silver(spark, lake.bronze, lake.silver, days)
     stored = read_partitions(spark, lake.silver, ELECTRICITY_SILVER, "date", silver.partitions)
     gold = write_gold(stored, lake.gold, per_class)
-
-    without_rows = set(days).difference(silver.partitions)
-    emptied = replace_with_no_rows(spark, lake.silver, stored.schema, without_rows)
-    replace_with_no_rows(spark, lake.gold, per_class(stored).schema, without_rows)
+    replace_with_no_rows(spark, lake.gold, per_class(stored).schema, set(days).difference(silver.partitions))
     return LakeReport(silver=silver, gold=gold, emptied_days=emptied)
 
 

@@ -17,6 +17,13 @@ from meterlake.functions.times import (
 )
 from meterlake.operators.joins import join_within
 from meterlake.operators.lookup import attach
+from meterlake.periods import in_any_range
+
+
+def resolve_windows(requests: DataFrame) -> DataFrame:
+    """Each bronze request's ``window_start``, which is null if its look-back is invalid."""
+    start = lookback_start(F.col("requested_at"), F.col("lookback")).alias("window_start")
+    return requests.where(F.col("job") == "bronze").select("run_id", "requested_at", start)
 
 
 def lookback_windows(requests: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -27,16 +34,16 @@ def lookback_windows(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     outside each window, so readings are counted per stretch and only those counts are joined.
     """
     start, end = F.col("window_start"), F.col("requested_at")
-    windows = requests.where(F.col("job") == "bronze").select(
-        "run_id", end, lookback_start(end, F.col("lookback")).alias("window_start")
-    )
+    windows = resolve_windows(requests)
+    first, last = windows.dropna().agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).first()
     cuts = (
         windows.where(start.isNotNull())
         .select(F.explode(F.array(start, end)).alias("cut"))
         .groupBy(time_slot("cut", HOUR).alias("hour"))
         .agg(F.collect_set("cut").alias("cuts"))
     )
-    readings = bronze.select("timestamp", "measurement", "date")
+    in_reach = in_any_range("timestamp", [] if first is None else [(first, last)])
+    readings = bronze.where(in_reach).select("timestamp", "measurement", "date")
     cuts_passed = F.array_size(F.filter("cuts", lambda cut: cut < F.col("timestamp")))
     stretches = (
         attach(readings.withColumn("hour", time_slot("timestamp", HOUR)), cuts, ["hour"], "left")
@@ -79,9 +86,11 @@ def resolve_ranges(requests: DataFrame) -> DataFrame:
 def date_ranges(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     """For each silver request: its range, and the rows and days that it would write."""
     ranges = resolve_ranges(requests)
+    bounds = ranges.agg(F.min(F.unix_date("range_start")), F.max(F.unix_date("range_end"))).first()
+    in_reach = F.col("date").between(*(F.date_from_unix_date(F.lit(bound)) for bound in bounds))
     matched = join_within(
         ranges,
-        bronze.where(is_electrical()).groupBy("date").count(),
+        bronze.where(is_electrical() & in_reach).groupBy("date").count(),
         range_bins=(F.year("range_start"), F.year(F.greatest("range_start", "range_end"))),
         point_bin=F.year("date"),
         inside=F.col("date").between(F.col("range_start"), F.col("range_end")),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.plans.sensor_bronze import merge_sensor_bronze, run_sensor_bronze, with_other_cells
+from meterlake.plans.sensor_updates import ingest_requested_windows, with_last_run
 from meterlake.quality import series_responses as audits
 from meterlake.queries.scratch import lake_with, new_lake
 from meterlake.schemas import READING_KEY, READINGS
@@ -35,6 +36,15 @@ def sensor_bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*READING_KEY, "device_class_str", "value")
 
 
+def sensor_lookback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the look-back window of every bronze run, and return bronze with each reading's last run."""
+    lake, requests = new_lake(spark), read_input(spark, data_dir, "run_requests")
+    source = input_path(data_dir, "series_responses")
+    ingest_requested_windows(requests, source, lake.bronze, quarantine_path=lake.quarantine)
+    stored = read_table(spark, lake.bronze, READINGS)
+    return with_last_run(stored.select("timestamp", "entity_id", "measurement", "value", "date"), requests)
+
+
 def series_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and size of every response. Those on which a run would fail are quarantined."""
     return audits.audit_responses(_parsed(spark, data_dir), new_lake(spark).quarantine)

@@ -1,6 +1,6 @@
 """The results of the sensor ingest queries, stated in DuckDB's SQL."""
 
-from meterlake.queries.shared_sql import SERIES_POINTS
+from meterlake.queries.shared_sql import LOOKBACK_WINDOWS, SERIES_POINTS
 
 FOLDED_BRONZE = f"""{SERIES_POINTS}
 SELECT timestamp, date, measurement, entity_id, value, other_cells FROM dated
@@ -100,3 +100,11 @@ SELECT date, timestamp, entity_id, measurement, count(*) AS point_count,
     max(fetched_at) AS last_fetched_at
 FROM dated GROUP BY ALL HAVING first_value IS DISTINCT FROM last_value
 """
+
+POINTS_IN_WINDOWS = f"""{SERIES_POINTS}, {LOOKBACK_WINDOWS}
+SELECT timestamp, entity_id, measurement, value, date, run_id
+FROM latest_points JOIN windows ON timestamp > window_start AND timestamp <= window_end
+QUALIFY row_number() OVER (
+    PARTITION BY timestamp, entity_id, measurement ORDER BY window_end DESC, run_id DESC
+) = 1
+"""

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.times import week_start
-from meterlake.periods import is_among
+from meterlake.periods import ALL_DAYS, is_among
 from meterlake.plans.bronze_upkeep import latest_changes, upsert_readings
 from meterlake.plans.daily_gold import per_class, per_entity, read_gold, run_daily_aggregation
-from meterlake.plans.electricity_silver import run_electricity_silver
+from meterlake.plans.electricity_silver import refresh_silver, run_electricity_silver
+from meterlake.plans.erasure import erase_sites
 from meterlake.plans.sensor_lake import catch_up, refresh_layers, replace_and_refresh, run_sensor_lake
 from meterlake.quality import run_requests, values
 from meterlake.quality.layers import repeats, silver_freshness
@@ -22,6 +23,7 @@ from meterlake.sources.tables import input_path, read_input, read_table
 
 SILVER_BOUNDS = ("2024-02-17", "2024-03-10")
 SCHEDULED_ON = (date(2024, 2, 21), date(2024, 3, 4), date(2024, 3, 10), date(2024, 3, 13))
+SITES_TO_ERASE = ("h00002",)
 
 _GOLD_KEY = ("date", "device_class_str", "measurement")
 
@@ -112,3 +114,11 @@ def silver_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_partitions(refetched_batch(spark, data_dir), lake.bronze, "date")
     bronze = read_table(spark, lake.bronze, READINGS)
     return silver_freshness(bronze, read_table(spark, lake.silver, ELECTRICITY_SILVER))
+
+
+def site_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers from old and new files, erase one household, and account for each layer's days."""
+    lake = lake_with(spark, data_dir, "sensor_legacy", "sensor_bronze")
+    if refresh_silver(spark, lake.bronze, lake.silver, ALL_DAYS).silver.partitions:
+        run_daily_aggregation(spark, lake.silver, lake.gold)
+    return erase_sites(spark, lake.bronze, lake.silver, lake.gold, SITES_TO_ERASE)

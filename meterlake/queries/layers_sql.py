@@ -3,6 +3,7 @@
 from meterlake.queries.shared_sql import (
     ELECTRICAL,
     LATEST_CHANGES,
+    LOOKBACK_WINDOWS,
     SAME_READING,
     SENSOR_ROWS,
     SERIES_POINTS,
@@ -78,22 +79,7 @@ SELECT date, count(*) AS bronze_rows, count(*) FILTER (fate = 'silver') AS silve
 FROM fates GROUP BY ALL
 """
 
-LOOKBACK_CONTENTS = f"""{SENSOR_ROWS},
-spans AS (
-    SELECT run_id, timezone('UTC', requested_at) AS window_end,
-        regexp_extract(
-            coalesce(lookback, '5h'), '^ *([0-9]+)(ms|s|m|h|d|w) *$', ['amount', 'unit']
-        ) AS span,
-        epoch_us(requested_at) - try_cast(span['amount'] AS BIGINT)::HUGEINT * 1000 * CASE span['unit']
-            WHEN 'ms' THEN 1 WHEN 's' THEN 1000 WHEN 'm' THEN 60000 WHEN 'h' THEN 3600000
-            WHEN 'd' THEN 86400000 WHEN 'w' THEN 604800000 END AS micros
-    FROM run_requests WHERE job = 'bronze'
-),
-windows AS (
-    SELECT run_id, window_end, coalesce(micros >= 0, false) AS valid,
-        CASE WHEN micros >= 0 THEN make_timestamp(micros::BIGINT) END AS window_start
-    FROM spans
-)
+LOOKBACK_CONTENTS = f"""{SENSOR_ROWS}, {LOOKBACK_WINDOWS}
 SELECT run_id, valid, window_start, CASE WHEN valid THEN count(timestamp) END AS row_count,
     CASE WHEN valid THEN count(DISTINCT measurement) END AS measurement_count,
     CASE WHEN valid THEN count(DISTINCT date) END AS day_count
@@ -162,3 +148,16 @@ SELECT date, CASE WHEN sum(held) = 0 THEN 'missing' WHEN sum(expected) = 0 THEN
     sum(expected)::BIGINT AS expected_rows, sum(held)::BIGINT AS stored_rows
 FROM copies GROUP BY date
 """
+
+ERASED_ROWS = f"""{SENSOR_ROWS},
+silver AS (SELECT date, entity_id, device_class_str, measurement FROM mixed WHERE device_class_str {ELECTRICAL})
+SELECT layer, date, count(*) AS rows_before,
+    count(*) FILTER (split_part(entity_id, '_', 1) = 'h00002') AS rows_erased,
+    rows_before - rows_erased AS rows_after
+FROM (
+    SELECT 'bronze' AS layer, date, entity_id FROM mixed
+    UNION ALL SELECT 'silver', date, entity_id FROM silver
+    UNION ALL SELECT 'gold', date, entity_id FROM (SELECT DISTINCT * FROM silver)
+)
+GROUP BY layer, date
+"""

@@ -201,3 +201,20 @@ latest_points AS (
         ORDER BY fetched_at DESC, response_id DESC, series_index DESC, row_index DESC
     ) = 1
 )"""
+
+LOOKBACK_WINDOWS = """
+spans AS (
+    SELECT run_id, timezone('UTC', requested_at) AS window_end,
+        regexp_extract(
+            coalesce(lookback, '5h'), '^ *([0-9]+)(ms|s|m|h|d|w) *$', ['amount', 'unit']
+        ) AS span,
+        epoch_us(requested_at) - try_cast(span['amount'] AS BIGINT)::HUGEINT * 1000 * CASE span['unit']
+            WHEN 'ms' THEN 1 WHEN 's' THEN 1000 WHEN 'm' THEN 60000 WHEN 'h' THEN 3600000
+            WHEN 'd' THEN 86400000 WHEN 'w' THEN 604800000 END AS micros
+    FROM run_requests WHERE job = 'bronze'
+),
+windows AS (
+    SELECT run_id, window_end, coalesce(micros >= 0, false) AS valid,
+        CASE WHEN micros >= 0 THEN make_timestamp(micros::BIGINT) END AS window_start
+    FROM spans
+)"""

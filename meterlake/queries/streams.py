@@ -33,7 +33,7 @@ def stream_price_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_electricity_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job on bronze files as they arrive, and return silver."""
     lake, readings = new_lake(spark), bronze_table(spark, data_dir).select(*READINGS.names)
-    replay(readings, lambda stream: layers.electricity_silver(stream, lake.silver))
+    replay(readings, lambda stream: layers.electricity_silver(stream, lake.silver), as_paths=True)
     return read_table(spark, lake.silver, ELECTRICITY_SILVER)
 
 
@@ -57,7 +57,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every entity's most recent reading as readings arrive, and return them."""
     lake, readings = new_lake(spark), bronze_table(spark, data_dir).select(*_SAMPLE_COLUMNS)
     replay(readings, lambda stream: live_tables.latest_state(stream, lake.gold))
-    return read_table(spark, lake.gold, live_tables.LATEST_STATE)
+    return live_tables.read_latest_state(spark, lake.gold)
 
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
-from contextlib import suppress
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.errors import RejectedInputError
+from meterlake.periods import Days, is_among
 from meterlake.plans import bronze_upkeep
-from meterlake.quality.files import count_values, inventory, schema_audit
+from meterlake.quality.files import inventory, schema_audit
 from meterlake.queries.scratch import bronze_table, lake_with, new_lake, refetched_batch
 from meterlake.schemas import READING_KEY, READINGS, TEXT, schema_of
-from meterlake.sinks.audited import AuditedWriter
 from meterlake.sinks.partitions import replace_partitions, salted
 from meterlake.sinks.versioned import publish_days
 from meterlake.sources.day_folders import scan_days
@@ -50,36 +47,14 @@ def partition_replace_text_keys(spark: SparkSession, data_dir: str) -> DataFrame
     return _summarize(stored, "measurement").drop("first_at")
 
 
-def partition_replace_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count bronze's days after an empty write, after one that fails midway, and after a retry."""
-    lake, batch = lake_with(spark, data_dir, "sensor_bronze"), refetched_batch(spark, data_dir)
-    writer = AuditedWriter(lake.bronze, "date")
-    phases = []
-
-    def record(phase: str) -> None:
-        counts = count_values(read_table(spark, lake.bronze, READINGS))
-        phases.append(materialize(counts.select(F.lit(phase).alias("phase"), "*")))
-
-    def refuse(_staged: DataFrame) -> None:
-        raise RejectedInputError("This drill stops the write before it is published")
-
-    writer.replace(batch.where(F.col("date").isNull()))
-    record("empty")
-    with suppress(RejectedInputError):
-        writer.replace(batch, audit=refuse)
-    record("failed")
-    writer.replace(batch)
-    record("retried")
-    return reduce(DataFrame.union, phases)
-
-
 def partition_replace_concurrent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let two runs replace overlapping days at once, and read the table in between.
 
     A cluster run rewrites all of bronze without its repeats. A scheduled run starts later with
     the refetched batch, and wins the days that they share even if it finishes first. Returns each
     day's ``run`` and ``row_count``, and ``whole_for_reader``: whether a reader that came when only
-    the quicker run was sure to be done saw all rows of the version that it was given.
+    the quicker run was sure to be done saw all rows of the version that it was given. A day that
+    was published by then and that the reader did not see is not whole.
     """
     path, bronze = new_lake(spark).bronze, bronze_table(spark, data_dir)
     runs = {"2-cluster": bronze.distinct(), "3-scheduled": refetched_batch(spark, data_dir)}
@@ -88,18 +63,23 @@ def partition_replace_concurrent(spark: SparkSession, data_dir: str) -> DataFram
     def day_sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("date", "run").agg(F.count("*").alias(name))
 
-    publish_days(bronze, path, "1-initial")
+    initial = publish_days(bronze, path, "1-initial")
     with ThreadPoolExecutor(len(runs)) as pool:
         writes = [pool.submit(publish_days, rows, path, run_id) for run_id, rows in runs.items()]
-        wait(writes, return_when=FIRST_COMPLETED)
+        quicker = wait(writes, return_when=FIRST_COMPLETED).done.pop().result()
         seen = materialize(day_sizes(read_published(spark, path, schema), "seen"))
         for write in writes:
             write.result()
 
-    whole = (F.col("seen") == F.col("written")).alias("whole_for_reader")
-    verdicts = seen.join(day_sizes(read_table(spark, path, schema), "written"), ["date", "run"])
     final = day_sizes(read_published(spark, path, schema), "row_count")
-    return final.join(verdicts.select("date", whole), "date", "left").fillna(True)
+    versions = seen.join(day_sizes(read_table(spark, path, schema), "written"), ["date", "run"]).drop("run")
+    return with_reader_verdict(final, versions, {*initial.partitions, *quicker.partitions})
+
+
+def with_reader_verdict(days: DataFrame, versions: DataFrame, published: Days) -> DataFrame:
+    """Add ``whole_for_reader``, given the rows ``seen`` and ``written`` of each version that was read."""
+    whole = F.coalesce(F.col("seen") == F.col("written"), ~is_among("date", published))
+    return days.join(versions, "date", "left").select(*days.columns, whole.alias("whole_for_reader"))
 
 
 def partition_replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +91,7 @@ def partition_replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the batch by reading, and return bronze with what happened to each row."""
     lake = lake_with(spark, data_dir, "sensor_bronze")
-    changes = bronze_upkeep.latest_changes(read_input(spark, data_dir, "sensor_refetch"))
+    changes = materialize(bronze_upkeep.latest_changes(read_input(spark, data_dir, "sensor_refetch")))
     written = bronze_upkeep.upsert_readings(changes, lake.bronze)
     stored = read_table(spark, lake.bronze, READINGS).select(*READING_KEY, "value")
     return bronze_upkeep.with_origin(stored, bronze_table(spark, data_dir), changes, written.partitions)

@@ -22,15 +22,6 @@ FROM (
 WHERE measurement <> '' GROUP BY ALL
 """
 
-DAYS_PER_RECOVERY_PHASE = f"""{SENSOR_ROWS}
-SELECT phase, date, count(*) AS row_count, count(value) AS value_count
-FROM (
-    SELECT unnest(['empty', 'failed']) AS phase, date, value FROM bronze
-    UNION ALL SELECT 'retried', date, value FROM replaced
-)
-GROUP BY ALL
-"""
-
 DAYS_AFTER_TWO_RUNS = f"""{SENSOR_ROWS}
 SELECT date, run, count(*) AS row_count, true AS whole_for_reader
 FROM (

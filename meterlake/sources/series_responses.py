@@ -33,6 +33,9 @@ TAG_PREFIX = "tag_"
 POINT_ORIGIN = ("fetched_at", "response_id", "series_index", "row_index")
 POINT_KEY = POINT_ORIGIN[1:]
 
+# The column in which a table of fixed width keeps all further cells, as a JSON object.
+EXTRA_CELLS = "extra_cells"
+
 REJECTED_STATUSES = ("unreadable", "error", "no_time")
 
 _MEMBERS = """
@@ -86,11 +89,14 @@ def _cell_names(series: Column) -> Column:
     return F.concat(_or_empty(series["columns"]), own_name, _or_empty(tag_names))
 
 
+def _left_out_of_bronze() -> Column:
+    return F.array("time_column", *map(F.lit, (*QUERY_COLUMNS, "timestamp", "date")))
+
+
 def bronze_column_names() -> Column:
     """The names under which a parsed response's points have cells in bronze."""
     names = F.array_compact(F.flatten(F.transform(F.filter("series", has_points), _cell_names)))
-    left_out = F.array("time_column", *map(F.lit, (*QUERY_COLUMNS, "timestamp", "date")))
-    return F.when(F.col("time_column").isNotNull(), F.array_except(names, left_out))
+    return F.when(F.col("time_column").isNotNull(), F.array_except(names, _left_out_of_bronze()))
 
 
 def _explode_series(parsed: DataFrame) -> DataFrame:
@@ -162,6 +168,20 @@ def wide_points(parsed: DataFrame, names: Collection[str]) -> DataFrame:
 
     The last two are null for a point without a usable time.
     """
+    return _with_cells(_explode_series(parsed), names)
+
+
+def fixed_width_points(parsed: DataFrame) -> DataFrame:
+    """Like :func:`wide_points` with silver's columns, and all other cells in :data:`EXTRA_CELLS`."""
+    names = set(READINGS.names) - {"timestamp", "date"}
+    others = F.array_except(F.array_compact("names"), F.concat(_left_out_of_bronze(), F.lit(sorted(names))))
+    series = _explode_series(parsed).withColumn("others", others)
+    located = series.withColumn("other_positions", F.transform("others", lambda name: _position(name)))
+    cells = F.map_from_arrays("others", F.transform("other_positions", _cell))
+    return _with_cells(located, names, F.to_json(cells).alias(EXTRA_CELLS))
+
+
+def _with_cells(series: DataFrame, names: Collection[str], *more: Column) -> DataFrame:
     names = sorted(names)
     stored = storable_names(set(names) - set(READINGS.names), [*READINGS.names, *POINT_ORIGIN])
     positions = F.transform(
@@ -174,9 +194,10 @@ def wide_points(parsed: DataFrame, names: Collection[str]) -> DataFrame:
         may_be_constant = name == NAME_COLUMN or name.startswith(TAG_PREFIX)
         return _cell(position) if may_be_constant else F.get("row", position)
 
-    return _timed_points(_explode_series(parsed).withColumn("positions", positions)).select(
+    return _timed_points(series.withColumn("positions", positions)).select(
         *POINT_ORIGIN,
         *(cell(index, name).alias(stored.get(name, name)) for index, name in enumerate(names)),
+        *more,
         "timestamp",
         utc_day("timestamp").alias("date"),
     )

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.analytics.readings import CURRENT, VOLTAGE, is_sample
 from meterlake.functions.names import device_of
-from meterlake.functions.times import MICROS, micros_between, time_slot, utc_day
+from meterlake.functions.times import HOUR, MICROS, micros_between, time_slot, utc_day
+from meterlake.periods import in_hours
 from meterlake.schemas import DAY, DOUBLE, INSTANT, LONG, TEXT, schema_of
-from meterlake.sinks.partitions import BATCH_ID, partition_values, replace_batch
+from meterlake.sinks.partitions import BATCH_ID, in_time_order, replace_batch
 from meterlake.sources.tables import read_partitions
 
 APPARENT_POWER = schema_of(device=TEXT, voltage_at=INSTANT, current_at=INSTANT, volt_amps=DOUBLE)
@@ -55,16 +56,20 @@ def pair_up(voltage_sides: DataFrame, current_sides: DataFrame) -> DataFrame:
 
 
 def apparent_power(bronze: DataFrame, target_path: str, sides_path: str) -> DataStreamWriter:
-    """Write each pair once, in the batch that brings the later of its two sides."""
+    """Write each pair once, in the batch that brings the later of its two sides.
+
+    A batch reads only those stored sides that lie in the hours within its reach.
+    """
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
         sides_on = partial(read_partitions, batch.sparkSession, sides_path, SIDES, "date")
-        days = replace_batch(batch, sides_path, "date", batch_id).partitions
+        days = replace_batch(batch, sides_path, "date", batch_id, arrange=in_time_order).partitions
         if not days:
             return
         new = sides_on(days).where(F.col(BATCH_ID) == batch_id)
-        days_in_reach = F.explode(F.array(*map(utc_day, _reach("timestamp")))).alias("date")
-        sides = sides_on(partition_values(new.select(days_in_reach), "date"))
+        ends = new.select(F.explode(F.array(*_reach("timestamp"))).alias("at"))
+        near_days, near_hours = ends.agg(*map(F.collect_set, (utc_day("at"), time_slot("at", HOUR)))).first()
+        sides = sides_on(near_days).where(in_hours("timestamp", near_hours))
         old = sides.where(F.col(BATCH_ID) < batch_id)
         pairs = pair_up(new, sides).unionByName(pair_up(old, new))
         replace_batch(pairs.withColumn("date", utc_day("voltage_at")), target_path, "date", batch_id)

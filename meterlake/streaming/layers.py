@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,17 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterlake.functions.times import utc_day
 from meterlake.plans.daily_prices import merge_all_pairs_silver
 from meterlake.plans.electricity_silver import electricity
-from meterlake.plans.sensor_bronze import screen
-from meterlake.schemas import INSTANT, TEXT, schema_of
+from meterlake.plans.sensor_bronze import screened
+from meterlake.schemas import ELECTRICITY_SILVER, INSTANT, TEXT, schema_of
+from meterlake.sinks.batches import append_batch
 from meterlake.sinks.merge import append_new
-from meterlake.sinks.partitions import PARQUET_OPTIONS, append_to_partitions
-from meterlake.sources.series_responses import POINT_KEY, parse_series_responses, wide_points
+from meterlake.sinks.partitions import append_to_partitions
+from meterlake.sources.day_folders import scan_files, verifying_on_failure
+from meterlake.sources.series_responses import POINT_KEY, fixed_width_points
 
 READING_IDENTITY = schema_of(timestamp=INSTANT, entity_id=TEXT, measurement=TEXT, value=TEXT)
 
 
 def sensor_bronze(responses: DataFrame, bronze_path: str, quarantine_path: str) -> DataStreamWriter:
-    """Append every point once to wide bronze, under whatever columns its batch has.
+    """Append every point once to bronze, whose files all have one layout whatever names appear.
 
     Points are stored with their place in their response. Only the first batch after a start can
     be a repeat, so only that one is checked against the stored places.
@@ -29,15 +33,12 @@ def sensor_bronze(responses: DataFrame, bronze_path: str, quarantine_path: str)
     def append(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_begun
         may_be_repeat, last_begun = last_begun != batch_id - 1, batch_id
-        parsed = parse_series_responses(batch)
-        screening = screen(parsed, quarantine_path, strict=False)
-        if not screening.has_points:
-            return
-        points = wide_points(parsed, screening.columns)
-        if may_be_repeat:
-            append_new(points, bronze_path, "date", POINT_KEY)
-        else:
-            append_to_partitions(points, bronze_path, "date")
+        with screened(batch, quarantine_path, strict=False, find_columns=False) as screening:
+            points = fixed_width_points(screening.parsed)
+            if may_be_repeat:
+                append_new(points, bronze_path, "date", POINT_KEY)
+            else:
+                append_to_partitions(points, bronze_path, "date")
 
     return responses.writeStream.foreachBatch(append)
 
@@ -51,10 +52,25 @@ def price_silver(responses: DataFrame, silver_path: str, quarantine_path: str) -
     return responses.writeStream.foreachBatch(upsert)
 
 
-def electricity_silver(bronze: DataFrame, silver_path: str) -> DataStreamWriter:
-    """Append the electrical rows of new bronze files to silver, without a shuffle."""
-    writer = electricity(bronze).writeStream.format("parquet").options(**PARQUET_OPTIONS)
-    return writer.partitionBy("date").option("path", silver_path)
+def electricity_silver(files: DataFrame, silver_path: str) -> DataStreamWriter:
+    """Append the electrical rows of new bronze ``files``, a stream of paths, to silver's day folders.
+
+    Like the batch job, it reads old files that store doubles and skips unreadable ones. The two
+    jobs write the same layout, so a batch run may replace days between two batches of the stream.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(path for (path,) in batch.collect())
+        # The files tell this batch from one with the same number in another stream.
+        name = f"{batch_id}-{hashlib.sha256(repr(paths).encode()).hexdigest()[:16]}"
+
+        def attempt(verify_pages: bool) -> None:
+            scan = scan_files(batch.sparkSession, paths, ELECTRICITY_SILVER, verify_pages=verify_pages)
+            append_batch(electricity(scan.rows), silver_path, name)
+
+        verifying_on_failure(attempt)
+
+    return files.select("path").writeStream.foreachBatch(append)
 
 
 def distinct_readings(readings: DataFrame, target_path: str) -> DataStreamWriter:

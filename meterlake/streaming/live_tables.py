@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterlake.analytics.readings import numeric_samples
 from meterlake.functions.names import is_electrical, site_of
 from meterlake.functions.times import HOUR, MINUTE, floor_time, time_slot, utc_day
+from meterlake.operators.latest import latest_per_key
 from meterlake.operators.runs import merge_spans
 from meterlake.schemas import DAY, DOUBLE, INSTANT, LONG, TEXT, schema_of
-from meterlake.sinks.merge import fold_into, merge_into
+from meterlake.sinks.merge import fold_into
+from meterlake.sinks.partitions import replace_partitions
 from meterlake.sources.tables import read_table
 
 HOURLY_STATS = schema_of(
@@ -57,11 +59,12 @@ def hourly_stats(bronze: DataFrame, target_path: str) -> DataStreamWriter:
     return singles.writeStream.foreachBatch(update)
 
 
-def latest_state(bronze: DataFrame, target_path: str, buckets: int = 16) -> DataStreamWriter:
+def latest_state(bronze: DataFrame, target_path: str, compact_every: int = 32) -> DataStreamWriter:
     """Keep every entity's most recent reading and its row count.
 
-    Spark's state store holds one row per entity and emits those that changed. They are upserted
-    into a table hashed into ``buckets`` folders, a number that must stay the same for a table.
+    Spark's state store holds one row per entity and emits those that changed. A batch writes only
+    these, into one of ``compact_every`` slots that are used in turn. The batch of the first slot
+    takes in the whole table, which frees the others. Read it with :func:`read_latest_state`.
     """
     newest = F.max(F.struct("timestamp", "value", "measurement"))
     state = (
@@ -73,18 +76,27 @@ def latest_state(bronze: DataFrame, target_path: str, buckets: int = 16) -> Data
             newest["measurement"].alias("measurement"),
             F.count("*").alias("row_count"),
         )
-        .withColumn("bucket", F.pmod(F.xxhash64("entity_id"), F.lit(buckets)))
     )
 
-    def changed_wins(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "entity_id", "left_anti").unionByName(changed)
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        merge_into(changed, target_path, "bucket", changed_wins)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        slot = batch_id % compact_every
+        if slot == 0:
+            changed = _fullest(read_table(changed.sparkSession, target_path, LATEST_STATE).unionByName(changed))
+        replace_partitions(changed.withColumn("slot", F.lit(slot)), target_path, "slot", check_empty=False)
 
     return state.writeStream.outputMode("update").foreachBatch(upsert)
 
 
+def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
+    """One row per entity from the table that :func:`latest_state` keeps."""
+    return _fullest(read_table(spark, path, LATEST_STATE))
+
+
+def _fullest(states: DataFrame) -> DataFrame:
+    """Of an entity's states, the latest has counted the most rows."""
+    return latest_per_key(states, ["entity_id"], ["row_count"])
+
+
 def online_sessions(
     bronze: DataFrame, target_path: str, max_pause_seconds: int = SESSION_PAUSE_SECONDS
 ) -> DataStreamWriter:

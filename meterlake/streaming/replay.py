@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake import storage
 from meterlake.sinks.partitions import PARQUET_OPTIONS
-from meterlake.streaming.runner import read_landing, run
+from meterlake.streaming.runner import read_arrivals, read_landing, run
 from meterlake.workspace import new_folder
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
-def replay(rows: DataFrame, job: Job, batches: int = 3) -> None:
+def replay(rows: DataFrame, job: Job, batches: int = 3, *, as_paths: bool = False) -> None:
     """Feed all of ``rows`` to ``job``, with a restart after the first batch.
 
     Rows are dealt to the deliveries in turn. The restarted job thus gets late rows for every day,
-    and repeats of rows that it has seen: the hardest order that it can meet.
+    and repeats of rows that it has seen: the hardest order that it can meet. With ``as_paths``
+    the job is given the arriving files instead of their rows.
     """
     spark = rows.sparkSession
     root = new_folder(spark, "replay")
@@ -29,10 +31,11 @@ def replay(rows: DataFrame, job: Job, batches: int = 3) -> None:
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
     dealt.write.mode("append").options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(waiting.path)
 
+    read = read_arrivals if as_paths else partial(read_landing, schema=rows.schema)
     deliveries = storage.data_children(spark, waiting.path)
     for arrivals in filter(None, (deliveries[:1], deliveries[1:])):
         files = [storage.data_children(spark, storage.join(waiting.path, name)) for name in arrivals]
         for name in arrivals:
             waiting.hand_over(name, landing)
-        stream = read_landing(spark, landing.path, rows.schema, max(map(len, files)))
+        stream = read(spark, landing.path, files_per_batch=max(map(len, files)))
         run(job(stream), storage.join(root, "checkpoint"))

@@ -23,6 +23,13 @@ def read_landing(
     return file_stream(spark, schema, files_per_batch).parquet(path).select(*schema.names)
 
 
+def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder, for a job that must see footers first."""
+    listing = StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
+    reader = file_stream(spark, listing, files_per_batch).format("binaryFile")
+    return reader.option("recursiveFileLookup", True).load(path).select("path")
+
+
 def run(writer: DataStreamWriter, checkpoint_path: str, every_seconds: int | None = None) -> None:
     """Resume a job from its checkpoint. It stops once it has caught up, unless given an interval."""
     if every_seconds is None:

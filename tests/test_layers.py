@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from math import nan
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,12 +13,15 @@ from meterlake.plans import bronze_upkeep
 from meterlake.plans.backfill import backfill_silver, read_ledger
 from meterlake.plans.daily_gold import per_class, per_entity, read_gold, run_daily_aggregation
 from meterlake.plans.electricity_silver import refresh_silver, run_electricity_silver
+from meterlake.plans.erasure import erase_sites
 from meterlake.plans.sensor_lake import Lake, catch_up, refresh_layers, replace_and_refresh, run_sensor_lake
 from meterlake.quality.layers import silver_freshness
 from meterlake.queries.upkeep import bronze_compaction
 from meterlake.queries.upkeep_sql import COMPACTED_DAYS
 from meterlake.schemas import ELECTRICITY_SILVER, READINGS, SENSOR_LEGACY, SERIES_RESPONSES
 from meterlake.sinks.partitions import replace_partitions, staging_folders
+from meterlake.sources.day_folders import scan_days, stored_days
+from meterlake.sources.footers import inspect_files
 from meterlake.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
@@ -25,6 +29,7 @@ from tests.support import (
     bronze_of,
     day,
     files_under,
+    plan_of,
     power_series,
     reading,
     rows_of,
@@ -62,7 +67,7 @@ def test_silver_keeps_the_electrical_rows_of_the_range(spark, lake):
     assert all(pq.read_schema(path).names == READINGS.names[:-1] for path in files_under(lake.silver))
 
 
-def test_the_lake_may_lie_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+def test_the_lake_may_lie_on_a_file_system_that_only_spark_knows(spark, tmp_path, capsys):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.home.link./lake", tmp_path.as_uri())
     local, mounted = Lake.under(str(tmp_path)), Lake.under("viewfs://home/lake")
     write_days(local.bronze, [on(2, 2.5)], SENSOR_LEGACY)
@@ -71,6 +76,54 @@ def test_the_lake_may_lie_on_a_file_system_that_only_spark_knows(spark, tmp_path
     report = refresh_silver(spark, mounted.bronze, mounted.silver, [day(2)])
     assert report.skipped_files == (f"{mounted.bronze}/date={day(2)}/garbage.parquet",)
     assert_rows(silver_of(spark, local), "value", [(2.5,), (3,)])
+    for lake in (local, mounted):
+        files = inspect_files(spark, [lake.bronze], verify_pages=True)
+        assert "content" not in plan_of(files, capsys)
+        assert_rows(files, "row_count", [(1,), (1,), (None,)])
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [lambda content: b"", lambda content: content[:4] + b"\xff" * 200 + content[204:]],
+    ids=["zero bytes", "pages"],
+)
+def test_a_damaged_file_is_skipped_by_default_and_never_wipes_silver(spark, lake, damaged):
+    write_days(lake.bronze, [on(1), on(2)])
+    refresh_silver(spark, lake.bronze, lake.silver, [day(2)])
+    (path,) = files_under(Path(lake.bronze, f"date={day(2)}"))
+    path.write_bytes(damaged(path.read_bytes()))
+    before = files_under(lake.silver)
+    with pytest.raises(UnreadableFilesError):
+        refresh_silver(spark, lake.bronze, lake.silver, [day(1), day(2)], strict=True)
+    with pytest.raises(UnreadableFilesError):
+        refresh_layers(spark, lake, [day(1), day(2)])
+    assert files_under(lake.silver) == before
+
+    report = run_electricity_silver(spark, lake.bronze, lake.silver, today=day(4))
+    assert [Path(skipped).name for skipped in report.skipped_files] == [path.name]
+    assert_rows(silver_of(spark, lake), "date", [(day(1),), (day(2),)])
+
+
+def test_unwanted_columns_may_have_any_type(spark, lake):
+    write_days(lake.bronze, [on(1, "5")])
+    (path,) = files_under(lake.bronze)
+    counted = pq.ParquetFile(path).read().append_column("counter", pa.array([7], pa.uint32()))
+    pq.write_table(counted.append_column("id", pa.array([bytes(16)], pa.uuid())), path)
+    refresh_silver(spark, lake.bronze, lake.silver, [day(1)])
+    assert_rows(silver_of(spark, lake), "value", [(5,)])
+
+
+def test_an_erased_site_leaves_other_days_and_columns_as_they_were(spark, lake):
+    write_days(lake.bronze, [on(1, entity="a_x"), on(2, entity="a"), on(2, entity=None, icon_str="bulb")])
+    write_days(lake.bronze, [on(3, 2.5, entity="ab_x")], SENSOR_LEGACY)
+    untouched = files_under(Path(lake.bronze, f"date={day(3)}"))
+    report = erase_sites(spark, lake.bronze, lake.silver, lake.gold, ["a"])
+    wanted = [(day(1), 1, 1, 0), (day(2), 2, 1, 1), (day(3), 1, 0, 1)]
+    assert_rows(report, "date rows_before rows_erased rows_after", wanted)
+    assert untouched.items() < files_under(lake.bronze).items()
+    assert stored_days(spark, lake.bronze) == [day(2), day(3)]
+    left = scan_days(spark, lake.bronze, READINGS, keep_other_columns=True).rows
+    assert_rows(left, "entity_id icon_str", [(None, "bulb"), ("ab_x", None)])
 
 
 def test_scheduled_runs_leave_other_weeks_and_skip_empty_ones(spark, lake):

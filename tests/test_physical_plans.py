@@ -9,8 +9,9 @@ from meterlake.plans.electricity_silver import electricity
 from meterlake.queries import electricity as reports
 from meterlake.queries import ingest, layers, prices, sensors
 from meterlake.schemas import ELECTRICITY_SILVER
+from meterlake.sinks import merge
 from meterlake.sources.inputs import scan_source
-from tests.support import day, plan_of, reading, write_days
+from tests.support import bronze_of, day, plan_of, reading, write_days
 
 
 def count(plan, node):
@@ -35,7 +36,7 @@ def test_power_reports_read_five_columns_and_filter_in_the_scan(spark, data_dir,
 
 @pytest.mark.parametrize("query", [prices.price_period_bars, ingest.series_corrections])
 def test_a_body_is_parsed_in_one_place(spark, data_dir, capsys, query):
-    assert plan_of(query(spark, data_dir), capsys).count("from_json(") == 1
+    assert plan_of(query(spark, data_dir), capsys).count("StructField(misfit,") == 1
 
 
 def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark, data_dir, capsys):
@@ -56,3 +57,16 @@ def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark, data_dir, capsys)
 def test_range_joins_are_equi_joins(spark, data_dir, capsys, query):
     plan = plan_of(query(spark, data_dir), capsys)
     assert count(plan, "CartesianProduct") == count(plan, "BroadcastNestedLoopJoin") == 0
+
+
+@pytest.mark.parametrize("query, column", [(layers.lookback_windows, "timestamp"), (layers.run_date_ranges, "date")])
+def test_dry_runs_read_only_the_span_that_is_requested(spark, data_dir, capsys, query, column):
+    pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(query(spark, data_dir), capsys)))
+    assert f"GreaterThanOrEqual({column}," in pushed and f"LessThanOrEqual({column}," in pushed
+
+
+def test_a_batch_of_readings_is_compared_with_its_own_hours_only(spark, lake, capsys, monkeypatch):
+    write_days(lake.silver, [reading("2024-03-01T03:00")])
+    monkeypatch.setattr(merge, "append_to_partitions", lambda rows, *_, **__: plan_of(rows, capsys))
+    plan = merge.append_new(bronze_of(spark, [reading("2024-03-01T10:30")]), lake.silver, "date", ["timestamp"])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,.*LessThanOrEqual\(timestamp,", plan)

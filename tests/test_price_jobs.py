@@ -14,7 +14,6 @@ from meterlake.sources.price_responses import decode_bars, parse_price_responses
 from meterlake.sources.tables import read_table
 from tests.support import (
     assert_rows,
-    at,
     bar,
     day,
     files_under,
@@ -109,11 +108,13 @@ def test_a_later_run_replaces_only_its_days(spark, lake, run_job):
     assert_rows(stored, "fecha precio_cierre", [(day(1), 10), (day(2), 21)])
 
 
-def test_a_scheduled_run_passes_over_older_fetches(spark, lake, run_job):
-    older = price_response(2, bar(1, 10), bar(2, 20), fetched_at="2024-03-02")
-    report = run_job(older, price_response(1, bar(2, 21)), fetched_after=at("2024-03-02"))
-    assert report.bronze.partitions == (day(2),)
-    assert_rows(read_table(spark, lake.silver, PRICE_SILVER), "fecha precio_cierre", [(day(2), 21)])
+def test_a_resumed_run_takes_a_late_answer_for_the_days_that_no_newer_one_has(spark, lake, run_job):
+    newer, late = price_response(1, bar(2, 21)), price_response(2, bar(1, 10), bar(2, 20), fetched_at="2024-03-02")
+    assert run_job(newer, resume=True).bronze.partitions == (day(2),)
+    assert run_job(newer, late, resume=True).bronze.partitions == (day(1),)
+    before = files_under(lake.bronze)
+    assert run_job(newer, late, resume=True).bronze.partitions == () and files_under(lake.bronze) == before
+    assert_rows(read_table(spark, lake.silver, PRICE_SILVER), "fecha precio_cierre", [(day(1), 10), (day(2), 21)])
 
 
 def test_rejected_responses_are_quarantined_once_and_write_nothing(spark, lake, run_job):

@@ -80,6 +80,8 @@ JOBS = {
     prices.price_silver_all_pairs: prices_sql.ALL_PAIRS_WITH_RESPONSE,
     ingest.sensor_bronze_job: ingest_sql.FOLDED_BRONZE,
     ingest.sensor_bronze_merge: ingest_sql.MERGED_BRONZE,
+    ingest.sensor_lookback_ingest: ingest_sql.POINTS_IN_WINDOWS,
+    layers.site_erasure: layers_sql.ERASED_ROWS,
     layers.electricity_silver_job: layers_sql.SILVER_IN_RANGE,
     layers.electricity_silver_weekly: layers_sql.SCHEDULED_WEEKS,
     layers.daily_aggregation_job: layers_sql.GOLD_PER_ENTITY,
@@ -90,7 +92,6 @@ JOBS = {
     upkeep.partition_replace: upkeep_sql.REPLACED_DAYS,
     upkeep.partition_replace_single_day: upkeep_sql.DAYS_AFTER_REPAIR,
     upkeep.partition_replace_text_keys: upkeep_sql.REPLACED_MEASUREMENTS,
-    upkeep.partition_replace_recovery: upkeep_sql.DAYS_PER_RECOVERY_PHASE,
     upkeep.partition_replace_concurrent: upkeep_sql.DAYS_AFTER_TWO_RUNS,
     upkeep.bronze_upsert: upkeep_sql.UPSERTED_READINGS,
     upkeep.bronze_schema_audit: upkeep_sql.STORED_COLUMN_TYPES,

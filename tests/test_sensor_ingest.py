@@ -8,6 +8,7 @@ import pytest
 from meterlake.errors import RejectedInputError
 from meterlake.periods import look_back
 from meterlake.plans.sensor_bronze import merge_sensor_bronze, run_sensor_bronze, with_other_cells
+from meterlake.plans.sensor_updates import ingest_lookback, ingest_new_responses
 from meterlake.quality.series_responses import audit_responses, check_point_times
 from meterlake.schemas import READINGS, SERIES_RESPONSES
 from meterlake.sources.day_folders import scan_days
@@ -174,3 +175,38 @@ def test_a_look_back_excludes_its_start_and_includes_its_end(spark, lake, landed
     report = merge_sensor_bronze(spark, source, lake.bronze, window=window, measurements="^k?W$")
     assert report.rejected == {}
     assert_rows(stored(spark, lake), "measurement value", [("W", "1"), ("W", "2")])
+
+
+def test_a_cell_is_spelled_alike_beside_a_misshapen_series(spark):
+    cells = {"2.0": 2.0, "1.23456789E7": 12345678.9, '{"z":1,"a":2.0}': {"z": 1, "a": 2.0}, "[1]": "[1]"}
+    series = {"tags": {"t": 2.0}, "columns": list("abcd"), "values": [list(cells.values())]}
+    misshapen = {"tags": [], "columns": ["a"], "values": "[[1]]"}
+    found = long_cells(parsed(spark, series_response(1, series), series_response(2, misshapen, series)))
+    assert_rows(found, "response_id cell", [(number, text) for number in (1, 2) for text in (*cells, "2.0")])
+
+
+def test_a_response_with_thousands_of_names_loses_no_cell(spark, lake, landed):
+    names = [f"field_{number}" for number in range(5001)]
+    wide = series_response(1, {"columns": ["time", *names], "values": [[NOON, *names]]})
+    merge_sensor_bronze(spark, landed(wide), lake.bronze)
+    (path,) = files_under(lake.bronze)
+    assert pq.ParquetFile(path).read(names).to_pylist() == [dict(zip(names, names))]
+
+
+@pytest.mark.parametrize("lookback", ["5H", "", "3000w", "9" * 30 + "d"])
+def test_an_invalid_look_back_is_refused_before_writing(spark, lake, landed, lookback):
+    with pytest.raises(ValueError):
+        ingest_lookback(spark, landed(series_response(1, power_series((NOON, 1)))), lake.bronze, at(NOON), lookback)
+    assert not Path(lake.bronze).exists()
+
+
+def test_a_late_answer_fills_gaps_and_overwrites_nothing_newer(spark, lake, landed):
+    early = "2024-03-04T09:00:00Z"
+    newer = series_response(1, power_series((NOON, 9)))
+    late = series_response(2, power_series((early, 1), (NOON, 2)), fetched_at="2024-03-05T11:00")
+    ingest_new_responses(spark, landed(newer), lake.bronze, lake.silver)
+    assert ingest_new_responses(spark, landed(newer, late), lake.bronze, lake.silver).silver.partitions == (day(4),)
+    before = files_under(Path(lake.bronze).parent)
+    ingest_new_responses(spark, landed(newer, late), lake.bronze, lake.silver)
+    assert files_under(Path(lake.bronze).parent) == before
+    assert_rows(spark.read.parquet(lake.silver), "timestamp value", [(at(early), 1), (at(NOON), 9)])

@@ -1,15 +1,19 @@
 """Streams that crash after a batch's write and before its commit, and then get late rows."""
 
+import json
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from meterlake.plans.electricity_silver import refresh_silver
 from meterlake.schemas import (
     ALL_PAIRS_SILVER,
     ELECTRICITY_SILVER,
     PRICE_RESPONSES,
     READINGS,
+    SENSOR_LEGACY,
     SERIES_RESPONSES,
 )
 from meterlake.sources.day_folders import scan_days
@@ -25,7 +29,9 @@ from tests.support import (
     power_series,
     price_response,
     reading,
+    rows_of,
     series_response,
+    write_days,
     write_file,
 )
 
@@ -34,12 +40,13 @@ from tests.support import (
 def feed(spark, tmp_path):
     """Runs a job on two deliveries, with the commit of the first one lost in between."""
 
-    def run(job, schema, first, second):
+    def run(job, schema, first, second, read=None):
         landing, checkpoint = tmp_path / "landing", tmp_path / "checkpoint"
+        read = read or partial(runner.read_landing, schema=schema)
 
         def deliver(records):
             write_file(landing, schema, records)
-            runner.run(job(runner.read_landing(spark, str(landing), schema)), str(checkpoint))
+            runner.run(job(read(spark, str(landing))), str(checkpoint))
 
         deliver(first)
         for name in ("0", ".0.crc"):
@@ -51,7 +58,8 @@ def feed(spark, tmp_path):
 
 def test_points_are_stored_once_under_old_and_new_names(spark, lake, feed):
     first = series_response(1, power_series(*[("2024-03-05T01:00:00Z", 1)] * 2))
-    second = series_response(3, power_series(("2024-03-05T00:00:00Z", 2)) | {"tags": {"phase": "L1"}})
+    tags = {"phase": "L1"} | {str(number): "x" for number in range(5001)}
+    second = series_response(3, power_series(("2024-03-05T00:00:00Z", 2)) | {"tags": tags})
     failed = series_response(2, body='{"error":"timeout"}')
     feed(
         lambda responses: layers.sensor_bronze(responses, lake.bronze, lake.quarantine),
@@ -60,7 +68,9 @@ def test_points_are_stored_once_under_old_and_new_names(spark, lake, feed):
         [second],
     )
     stored = scan_days(spark, lake.bronze, READINGS, keep_other_columns=True).rows
-    assert_rows(stored, "response_id value tag_phase", [(1, "1", None), (1, "1", None), (3, "2", "L1")])
+    points = sorted(rows_of(stored, "response_id", "value", "extra_cells"))
+    found = [(*row, json.loads(extra)) for *row, extra in points]
+    assert found == [(1, "1", {}), (1, "1", {}), (3, "2", {f"tag_{name}": cell for name, cell in tags.items()})]
     assert_rows(spark.read.parquet(lake.quarantine), "response_id", [(2,)])
 
 
@@ -78,10 +88,22 @@ def test_a_late_older_fetch_overwrites_no_price(spark, lake, feed):
 
 def test_silver_keeps_the_earlier_rows_of_a_day(spark, lake, feed):
     rows = [reading("2024-03-05T10:00", "1"), reading("2024-03-05T10:00", "2", kind="door")]
-    feed(lambda bronze: layers.electricity_silver(bronze, lake.silver), READINGS, rows, rows)
+    feed(partial(layers.electricity_silver, silver_path=lake.silver), READINGS, rows, rows, runner.read_arrivals)
     assert_rows(read_table(spark, lake.silver, ELECTRICITY_SILVER), "value", [(1,), (1,)])
 
 
+def test_streamed_silver_takes_old_files_and_then_a_batch_run(spark, lake, tmp_path):
+    write_days(lake.bronze, [reading("2024-03-04", 2.5)], SENSOR_LEGACY)
+    write_days(lake.bronze, [reading("2024-03-04", "3"), reading("2024-03-05", "4")])
+    runner.run(layers.electricity_silver(runner.read_arrivals(spark, lake.bronze), lake.silver), str(tmp_path / "c"))
+    wanted = [(day(4), 2.5), (day(4), 3), (day(5), 4)]
+    assert_rows(spark.read.parquet(lake.silver), "date value", wanted)
+
+    write_days(lake.bronze, [reading("2024-03-05", "5"), reading("2024-03-06", "6")])
+    refresh_silver(spark, lake.bronze, lake.silver, [day(5), day(6)])
+    assert_rows(spark.read.parquet(lake.silver), "date value", [*wanted, (day(5), 5), (day(6), 6)])
+
+
 def test_a_reading_that_comes_again_is_dropped(spark, lake, feed):
     first = [reading("2024-03-05", "5"), reading("2024-03-05", None, None), reading(None)]
     second = [*first, reading("2024-03-05", "5.0")]
@@ -103,10 +125,22 @@ def test_an_older_row_does_not_replace_the_latest_state(spark, lake, feed):
     first = [reading("2024-03-05", None), reading("2024-03-05", "7", "b")]
     second = [reading("2024-03-04", "9"), reading("2024-03-05", "10", "b")]
     feed(lambda bronze: live_tables.latest_state(bronze, lake.gold), READINGS, first, second)
-    stored = read_table(spark, lake.gold, live_tables.LATEST_STATE)
+    stored = live_tables.read_latest_state(spark, lake.gold)
     assert_rows(stored, "entity_id value row_count", [("a_lamp_power", None, 2), ("b", "7", 2)])
 
 
+def test_the_latest_state_is_written_as_changes_and_compacted_in_turn(spark, lake, tmp_path):
+    def deliver(value, *entities):
+        write_file(lake.bronze, READINGS, [reading(f"2024-03-0{value}", value, entity) for entity in entities])
+        job = live_tables.latest_state(runner.read_landing(spark, lake.bronze, READINGS), lake.gold, compact_every=2)
+        runner.run(job, str(tmp_path / "checkpoint"))
+
+    for value, entities in (("1", "abcd"), ("2", "b"), ("3", "c"), ("4", "d")):
+        deliver(value, *entities)
+    assert_rows(spark.read.parquet(f"{lake.gold}/slot=1"), "entity_id", [("d",)])
+    assert_rows(live_tables.read_latest_state(spark, lake.gold), "entity_id value", list(zip("abcd", "1234")))
+
+
 def test_a_late_row_joins_two_sessions_across_midnight(spark, lake, feed):
     times = ["2024-03-04T23:30", "2024-03-05T00:30", "2024-03-05T01:00:00.000001"]
     first, second = list(map(reading, times)), [reading("2024-03-05T00:00")]

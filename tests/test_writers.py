@@ -1,14 +1,18 @@
 """The partition writers: what they replace, what they leave, and what a failure does."""
 
+from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from meterlake import workspace
+from meterlake import storage, workspace
+from meterlake.queries.upkeep import with_reader_verdict
 from meterlake.schemas import DAY, LONG, READINGS, TEXT, schema_of
 from meterlake.sinks import partitions, versioned
 from meterlake.sinks.audited import AuditedWriter
@@ -123,7 +127,7 @@ def test_a_refused_batch_is_left_staged_until_the_next_write(spark, path):
     assert_stored(spark, path, BEFORE)
     assert len(staging_folders(spark, path)) == 2
 
-    writer.replace(on_days(spark, "new", 2))
+    assert writer.replace(on_days(spark, "new", 2)).leftovers == (foreign.name,)
     assert_stored(spark, path, [(day(1), "old"), (day(2), "new")])
     assert staging_folders(spark, path) == [foreign.name]
 
@@ -143,6 +147,41 @@ def test_the_later_run_wins_whichever_is_published_first(spark, lake):
         versioned.publish_days(on_days(spark, "again", 1), lake.bronze, "3")
 
 
+def test_a_reader_opens_only_the_newest_of_many_runs(spark, lake, monkeypatch):
+    for number in (1, 2, 3):
+        versioned.publish_days(on_days(spark, "new", number), lake.bronze, str(number))
+    monkeypatch.setattr(versions, "stored_days", lambda *_: pytest.fail("A run was listed"))
+    assert sorted(versions.current_folders(spark, lake.bronze)) == [day(1), day(2), day(3)]
+
+
+def test_a_published_day_that_a_reader_missed_is_not_whole(spark):
+    days = small_table(spark, [(day(number),) for number in (1, 2, 3, 4)], schema_of(date=DAY))
+    read = small_table(spark, [(day(1), 5, 5), (day(2), 4, 5)], schema_of(date=DAY, seen=LONG, written=LONG))
+    verdicts = with_reader_verdict(days, read, [day(1), day(2), day(3)])
+    assert_rows(verdicts, "date whole_for_reader", [(day(1), True), (day(2), False), (day(3), False), (day(4), True)])
+
+
+def test_a_table_with_a_streams_log_is_refused(spark, path):
+    Path(path, "_spark_metadata").mkdir()
+    before = files_under(path)
+    with pytest.raises(ValueError, match="stream's log"):
+        replace_partitions(on_days(spark, "new", 2), path, "date")
+    assert files_under(path) == before
+
+
+@pytest.mark.parametrize(
+    "status, folder, is_absent", [(404, "gone", True), (400, "gone", True), (400, "", False), (403, "gone", False)]
+)
+def test_only_a_missing_path_passes_for_absent(spark, path, monkeypatch, status, folder, is_absent):
+    asked, resolve = storage.join(path, folder), storage._resolve
+    # The store's answer is made up for the test.
+    answer = Py4JJavaError("refused", spark._jvm.java.io.IOException(f"Status Code: {status}"))
+    refusing = (Mock(exists=Mock(side_effect=answer)), resolve(spark, asked)[1])
+    monkeypatch.setattr(storage, "_resolve", lambda session, one: refusing if one == asked else resolve(session, one))
+    with nullcontext() if is_absent else pytest.raises(Py4JJavaError):
+        assert not storage.exists(spark, asked) and storage.children(spark, asked) == []
+
+
 def test_a_half_applied_batch_of_totals_is_added_once(spark, lake):
     schema = schema_of(date=DAY, total=LONG)
 
