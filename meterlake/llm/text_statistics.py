@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.operators.columns import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 _BLANKS = " \t\n\x0b\x0c\r"
 _WINDOW_WORDS = 5
@@ -42,7 +42,7 @@ def text_counts(text: Column | str) -> Column:
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)) != "")
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return _let(all_words, lambda words: _let(filled_lines, lambda lines: counts(words, lines)))
+    return let(all_words, lambda words: let(filled_lines, lambda lines: counts(words, lines)))
 
 
 def text_features(counts: Column) -> dict[str, Column]:
@@ -65,11 +65,6 @@ def text_features(counts: Column) -> dict[str, Column]:
     }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for all its uses in ``body``. A lambda would compute it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _repeat_words(words: Column) -> Column:
     places = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
     all_windows = F.transform(places, lambda place: F.array_join(F.slice(words, place, _WINDOW_WORDS), " "))
@@ -88,6 +83,6 @@ def _repeat_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("place"))))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(_let(ordered, repeated_places), covered))
+        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_places), covered))
 
-    return _let(all_windows, count)
+    return let(all_windows, count)

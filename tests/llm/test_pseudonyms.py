@@ -72,7 +72,8 @@ def test_a_surname_keeps_its_gendered_ending():
 def test_all_mentions_of_an_entity_get_one_surrogate(spark):
     rows = [(1, "Mary Quill called +1 (202) 555-0142. Mary left."), (2, "Ask Dr. Quill (QUILL) on 202.555.0142")]
     texts = rewritten(spark, rows)
-    given, surname, *number = re.fullmatch(r"(\w+) (\w+) called \+1 \((...)\) (...)-(....)\. \1 left\.", texts[1]).groups()
+    found = re.fullmatch(r"(\w+) (\w+) called \+1 \((...)\) (...)-(....)\. \1 left\.", texts[1])
+    given, surname, *number = found.groups()
     assert texts[2] == f"Ask Dr. {surname} ({surname.upper()}) on {'.'.join(number)}"
     assert given != "Mary" and surname != "Quill" and number != ["202", "555", "0142"]
     assert rewritten(spark, rows[::-1]) == texts

@@ -42,7 +42,7 @@ def test_the_fixed_rules_hold_at_their_borders_and_the_first_learned_one_is_name
         return " ".join([repeated, *(f"w{n}" for n in range(count)), repeated])
 
     rules = DecisionList(((Condition("words", True, 70),), (Condition("words", True, 60),)))
-    texts = [numbered(9), numbered(10), numbered(40, "a b c d e"), numbered(39, "a b c d e"), numbered(61), numbered(71)]
+    texts = [numbered(9), numbered(10), *(numbered(n, "a b c d e") for n in (40, 39)), numbered(61), numbered(71)]
     wanted = [(False, None), (True, None), (True, None), (False, None), (False, "words > 60"), (False, "words > 70")]
     judged = judge_quality(documents(spark, list(enumerate(texts))), rules)
     assert rows_of(judged.orderBy("doc_id"), "kept", "rule") == wanted
