@@ -1,7 +1,7 @@
 """From raw documents to packed token ids, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-all but the last return rows of ``docs`` unchanged, with whatever columns they have. An empty table
+all but the last return rows of ``docs``, with whatever columns they have. An empty table
 passes through all stages. The operators state what else happens to nulls, repeats and long texts.
 """
 
@@ -23,7 +23,7 @@ MIX_SHARE = 0.6
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are clearly in a language learned from ``lang``. Null and empty ones go."""
+    """Keep the texts that are clearly in a language learned from ``lang``, and fill in a missing one."""
     return keep_identified(spread(docs), fit_language_model(docs))
 
 

@@ -24,7 +24,7 @@ def spread(docs: DataFrame) -> DataFrame:
     spark, files = docs.sparkSession, docs.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     sizes = (storage.byte_count(spark, unquote(file)) for file in files)
-    if len(files) < cores / 2 and all(size < _ROW_GROUP_BYTES for size in sizes):
+    if 0 < len(files) < cores / 2 and all(size < _ROW_GROUP_BYTES for size in sizes):
         return docs.repartition(cores, "doc_id")
     return docs
 

@@ -22,6 +22,7 @@ from meterlake.llm.alignment import SubsequenceMatcher
 from meterlake.llm.arrays import map_texts, offsets_of, ranges
 from meterlake.llm.latent import PASSAGE_WORDS, Vocabulary, fit_latent_space
 from meterlake.llm.words import word_hashes
+from meterlake.workspace import stored
 
 _LEAKS = pa.list_(
     pa.struct({"item_id": pa.int64(), "cosine": pa.float64(), "share": pa.float64(), "answered": pa.bool_()})
@@ -81,7 +82,7 @@ def find_leaks(
 
 def drop_leaking(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose id has no leak. Null ids count as one id."""
-    leaking = leaks.select(F.col("doc_id").alias("leaking"))
+    leaking = stored(leaks.select(F.col("doc_id").alias("leaking")).distinct(), "leaking")
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking"]), "left_anti")
 
 

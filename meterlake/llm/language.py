@@ -78,8 +78,13 @@ def fit_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose text is in a learned language with over ``min_score``."""
-    return docs.where(model.predict("text")["score"] > min_score)
+    """The rows, with all their columns, whose text is in a learned language with over ``min_score``.
+
+    Where ``lang`` is null, it becomes the predicted language.
+    """
+    judged = docs.select(F.struct("*").alias("row"), model.predict("text").alias("best"))
+    completed = F.col("row").withField("lang", F.coalesce("row.lang", "best.lang"))
+    return judged.where(F.col("best.score") > min_score).select(completed.alias("row")).select("row.*")
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:

@@ -63,10 +63,10 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_the_filter_drops_unknown_scripts_and_keeps_all_columns(spark, model):
-    docs = documents(spark, [*sample([2000, 2001], 20), (1, None), (2, "日本語のテキスト"), (3, "42")])
+    docs = documents(spark, [*sample([2000], 20), sample([2001], 20)[0][:2], (1, None), (2, "日本語のテキスト"), (3, "42")])
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert_rows(kept, "doc_id score", [(2000, "extra"), (2001, "extra")])
+    assert_rows(kept, "doc_id lang score", [(2000, "cc", "extra"), (2001, "aa", "extra")])
 
 
 def test_without_examples_every_text_is_undetermined(spark, model):
