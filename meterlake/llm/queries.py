@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 import os
-import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ from meterlake.llm.token_shards import read_token_shards, write_token_shards
 from meterlake.llm.warc import read_archive, write_archive
 from meterlake.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
+# Stands in for a missing key, so that trial runs can be repeated. It protects nothing.
+PUBLIC_TRIAL_KEY = "trial"
+
 # The default mix: the sources of each domain but the web, and the weights of domains and languages.
 DOMAIN_SOURCES = {
     "books": ["src10", "src11", "src12", "src13", "src14"],
@@ -71,9 +76,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with surrogates for its personal data, under ``$SURROGATE_KEY`` or else a key for this run."""
-    key = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
-    replaced = replace_personal_data(_documents(spark, data_dir), key)
+    """Each text with surrogates for its personal data, under ``$SURROGATE_KEY``."""
+    key = os.environ.get("SURROGATE_KEY")
+    if not key:
+        logger.warning("SURROGATE_KEY is not set, so anyone can test guesses against these surrogates")
+    replaced = replace_personal_data(_documents(spark, data_dir), (key or PUBLIC_TRIAL_KEY).encode())
     n_entities = F.size("entities").cast("long").alias("n_entities")
     return replaced.select("doc_id", "text", n_entities, _spelled(F.col("entities")).alias("spans"))
 
