@@ -14,6 +14,7 @@ from meterlake.plans.backfill import backfill_silver
 from meterlake.plans.daily_gold import run_daily_aggregation
 from meterlake.plans.daily_prices import PriceReport, run_all_pairs_prices, run_daily_prices
 from meterlake.plans.electricity_silver import SilverReport, run_electricity_silver
+from meterlake.plans.erasure import erase_sites
 from meterlake.plans.sensor_bronze import IngestReport, merge_sensor_bronze, run_sensor_bronze
 from meterlake.plans.sensor_lake import Lake, LakeReport, catch_up, replace_and_refresh, run_sensor_lake
 from meterlake.plans.sensor_updates import ingest_new_responses
@@ -105,6 +106,12 @@ def compact(spark: SparkSession, args: Namespace) -> dict:
     return {"days": [day.asDict() for day in report.collect()]}
 
 
+def erase(spark: SparkSession, args: Namespace) -> dict:
+    """Erase the readings of some households from bronze, silver and gold."""
+    report = erase_sites(spark, args.bronze, args.silver, args.gold, args.sites)
+    return {"days": [day.asDict() for day in report.collect()]}
+
+
 def add_commands(commands) -> None:
     """Add the batch jobs to a parser's subcommands."""
     job = add_command(
@@ -162,3 +169,6 @@ def add_commands(commands) -> None:
 
     job = add_command(commands, "compact", compact, bronze=_BRONZE)
     options.add_bounds(job, default="no limit")
+
+    job = add_command(commands, "erase-sites", erase, bronze=_BRONZE, silver=_SILVER, gold="gold table per entity")
+    job.add_argument("sites", nargs="+", metavar="SITE", help="the start of its entities' ids, such as h00012")

@@ -25,7 +25,8 @@ def erase_sites(
 
     All columns stay, as text where files disagree on a type. An unreadable file stops the run, since
     it may hold such rows, and so does a table that keeps old versions. Landed responses, the
-    quarantine and the staging folders of crashed runs are not searched.
+    quarantine and the staging folders of crashed runs are not searched. A gold table without
+    entities has no rows of a site; :func:`meterlake.plans.sensor_lake.catch_up` corrects its totals.
     """
     layers = {"bronze": bronze_path, "silver": silver_path, "gold": gold_path}
     for path in layers.values():
