@@ -20,6 +20,7 @@ FEATURES = 1 << _FEATURE_BITS
 
 # Counting every text as this long keeps the rows of a slice's dense matrix few.
 ROW_BYTES = 2048
+_POINTS_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,18 @@ def _distinct_grams(texts: pa.Array, max_gram: int) -> np.ndarray:
     padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     points = np.frombuffer(byte_view(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     offsets = offsets_of(pc.utf8_length(padded).to_numpy())
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
+    keys = np.empty(0, np.uint32)
+    for start in range(0, len(points), _POINTS_PER_STEP):
+        stop = start + _POINTS_PER_STEP + max_gram - 1
+        keys = np.append(keys, _grams(points[start:stop], offsets.clip(start, stop) - start, max_gram))
+        keys.sort()
+        keys = keys[np.flatnonzero(starts_run(keys))]
+    return keys.astype(np.int64)
+
+
+def _grams(points: np.ndarray, offsets: np.ndarray, max_gram: int) -> np.ndarray:
+    rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
+    offsets = np.unique(offsets)
     keys = np.empty((max_gram, len(points)), np.uint32)
     hashes = np.ones(len(points), np.uint32)
     for extra in range(max_gram):
@@ -93,6 +105,4 @@ def _distinct_grams(texts: pa.Array, max_gram: int) -> np.ndarray:
         # An n-gram that would run into the next text repeats the shorter one at its position.
         overrun = np.maximum(offsets[1:, None] - np.arange(1, extra + 1), offsets[:-1, None])
         keys[extra, overrun] = keys[extra - 1, overrun]
-    keys = keys.ravel()
-    keys.sort()
-    return keys[np.flatnonzero(starts_run(keys))].astype(np.int64)
+    return keys

@@ -73,7 +73,8 @@ def write_token_shards(
         entry = {"shard": shard, "file": name, "n_documents": n_documents, "n_tokens": n_tokens}
         yield pa.RecordBatch.from_pylist([entry])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+    text = F.make_valid_utf8("text").alias("text")
+    rows = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange(parts_for(rows, "text", shard_bytes), "doc_id", "tie")
     manifest = ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(write_shard, MANIFEST)
     manifest.write.parquet(storage.join(folder, "manifest"))

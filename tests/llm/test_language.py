@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from meterlake.llm import spectrum
 from meterlake.llm.language import fit_language_model, keep_identified
 from meterlake.llm.spectrum import Landmarks, Presence
 from tests.llm.texts import documents, odd_rows, prose
@@ -30,11 +31,13 @@ def predictions(spark, model, rows):
     return documents(spark, rows).select("doc_id", model.predict("text").alias("best")).select("doc_id", "best.*")
 
 
-def test_the_kernel_counts_the_n_grams_that_two_texts_share():
+@pytest.mark.parametrize("step", [5, 1000])
+def test_the_kernel_counts_the_n_grams_that_two_texts_share(step, monkeypatch):
     def grams(text):
         padded = f" {text.lower()} "
         return {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}
 
+    monkeypatch.setattr(spectrum, "_POINTS_PER_STEP", step)
     texts = ["Banana bread", "ananas", "", "é", "Straße 😀 straße"]
     presence = Presence.of(pa.array(texts), 4)
     landmarks = Landmarks(presence.bitmaps())
