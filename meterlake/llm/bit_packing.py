@@ -62,7 +62,7 @@ class ShardWriter:
         self._file, self._bits, self._block_tokens = file, bits, block_tokens
         self._pending = np.empty(0, np.uint32)
         self._block_bytes: list[int] = []
-        self._checks: list[int] = []
+        self._crcs: list[int] = []
         self._doc_ids = [np.empty(0, np.int64)]
         self._counts = [np.empty(0, np.int64)]
 
@@ -82,7 +82,7 @@ class ShardWriter:
             self._write_block(self._pending)
         doc_ids, offsets = np.concatenate(self._doc_ids), offsets_of(np.concatenate(self._counts))
         self._file.write(offsets_of(self._block_bytes).astype("<i8").tobytes())
-        self._file.write(np.array(self._checks, "<u4").tobytes())
+        self._file.write(np.array(self._crcs, "<u4").tobytes())
         self._file.write(np.append(doc_ids, offsets).astype("<i8").tobytes())
         trailer = (offsets[-1], len(doc_ids), self._block_tokens, self._bits, _MAGIC)
         self._file.write(struct.pack(_TRAILER, *trailer))
@@ -92,7 +92,7 @@ class ShardWriter:
         packed = pack(ids, self._bits)
         self._file.write(packed)
         self._block_bytes.append(len(packed))
-        self._checks.append(zlib.crc32(packed))
+        self._crcs.append(zlib.crc32(packed))
 
 
 class ShardReader:
@@ -110,7 +110,7 @@ class ShardReader:
         tables = [("<i8", blocks + 1), ("<u4", blocks), ("<i8", documents), ("<i8", documents + 1)]
         sizes = [np.dtype(kind).itemsize * count for kind, count in tables]
         file.seek(trailer_at - sum(sizes))
-        self._block_offsets, self._checks, self.doc_ids, self.token_offsets = (
+        self._block_offsets, self._crcs, self.doc_ids, self.token_offsets = (
             np.frombuffer(file.read(size), kind) for (kind, _), size in zip(tables, sizes)
         )
 
@@ -123,7 +123,7 @@ class ShardReader:
         bounds = self._block_offsets[first : last + 1] - self._block_offsets[first]
         packed = memoryview(self._file.read(int(bounds[-1])))
         for block, (a, b) in enumerate(zip(bounds, bounds[1:]), first):
-            if zlib.crc32(packed[a:b]) != self._checks[block]:
+            if zlib.crc32(packed[a:b]) != self._crcs[block]:
                 raise ValueError(f"Block {block} is damaged")
         skipped = first * self._block_tokens
         return unpack(packed, self.bits)[start - skipped : stop - skipped]

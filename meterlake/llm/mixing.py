@@ -86,14 +86,17 @@ def leaf_budgets(
     weighted = materialize(leaves.withColumn("weights", weights).where(F.array_min("weights") > 0))
     if budget is None:
         budget = round(corpus_share * (weighted.agg(F.sum("supply")).first()[0] or 0))
-    above = leaves.sparkSession.range(1).select(F.array().cast("array<string>"), F.lit(budget).cast("long"))
-    for depth in range(len(levels)):
+
+    def budgets_at(depth: int) -> DataFrame:
         nodes = weighted.groupBy(F.slice("leaf", 1, depth + 1).alias("node")).agg(
             (F.sum("supply") * max_epochs).alias("capacity"), F.max(F.col("weights")[depth]).alias("weight")
         )
         children = nodes.withColumn("parent", F.slice("node", 1, depth))
-        above = _shared_among_siblings(children.join(above.toDF("parent", "available"), "parent"))
-    return weighted.drop("weights").join(above.toDF("leaf", "budget"), "leaf")
+        if depth == 0:
+            return _shared_among_siblings(children.withColumn("available", F.lit(budget).cast("long")))
+        return _shared_among_siblings(children.join(budgets_at(depth - 1).toDF("parent", "available"), "parent"))
+
+    return weighted.drop("weights").join(budgets_at(len(levels) - 1).toDF("leaf", "budget"), "leaf")
 
 
 def _weight(level: Level, depth: int) -> Column:
