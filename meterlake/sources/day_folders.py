@@ -214,19 +214,17 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns and types of ``schema``."""
     stored = {original_name(column.name): column for column in rows.schema}
 
-    def convert(source: StructField | None, wanted: DataType) -> Column:
+    def convert(wanted: StructField) -> Column:
+        source = stored.get(original_name(wanted.name))
         if source is None:
-            return F.lit(None).cast(wanted)
-        if (source.dataType, wanted) == (TEXT, DOUBLE):
-            return to_number(column_named(source.name))
-        return column_named(source.name).cast(wanted)
-
-    return rows.select(
-        *(
-            convert(stored.get(original_name(column.name)), column.dataType).alias(column.name)
-            for column in schema
-        )
-    )
+            return F.lit(None).cast(wanted.dataType).alias(wanted.name)
+        column = column_named(source.name)
+        if (source.dataType, wanted.dataType) == (TEXT, DOUBLE):
+            return to_number(column).alias(wanted.name)
+        is_unchanged = (source.name, source.dataType) == (wanted.name, wanted.dataType)
+        return column if is_unchanged else column.cast(wanted.dataType).alias(wanted.name)
+
+    return rows.select(*map(convert, schema))
 
 
 @dataclass

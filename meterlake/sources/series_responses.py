@@ -8,6 +8,7 @@ Names are therefore resolved to positions once per series, and a point only cost
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,6 @@ TAG_PREFIX = "tag_"
 POINT_ORIGIN = ("fetched_at", "response_id", "series_index", "row_index")
 POINT_KEY = POINT_ORIGIN[1:]
 
-# The column in which a table of fixed width keeps all further cells, as a JSON object.
-EXTRA_CELLS = "extra_cells"
-
 REJECTED_STATUSES = ("unreadable", "error", "no_time")
 
 _MEMBERS = """
@@ -135,9 +133,9 @@ def _explode_points(series: DataFrame) -> DataFrame:
     return series.select("*", F.posexplode_outer("values").alias("row_index", "row"))
 
 
-def _cell(position: Column) -> Column:
-    constant = F.get("constants", position - F.col("width"))
-    return F.when(position < F.col("width"), F.get("row", position)).otherwise(constant)
+def _cell(position: str) -> str:
+    """A point's cell as SQL, so that thousands of them reach Spark in one call."""
+    return f"IF({position} < width, get(row, {position}), get(constants, {position} - width))"
 
 
 def long_cells(parsed: DataFrame) -> DataFrame:
@@ -147,7 +145,7 @@ def long_cells(parsed: DataFrame) -> DataFrame:
         _explode_points(_explode_series(parsed).withColumn("last_uses", last_uses))
         .select("*", F.posexplode_outer("last_uses").alias("position", "column_name"))
         .where(F.col("column_name").isNotNull())
-        .select(*POINT_ORIGIN, "column_name", _cell(F.col("position")).alias("cell"))
+        .select(*POINT_ORIGIN, "column_name", F.expr(_cell("position")).alias("cell"))
     )
 
 
@@ -172,13 +170,13 @@ def wide_points(parsed: DataFrame, names: Collection[str]) -> DataFrame:
 
 
 def fixed_width_points(parsed: DataFrame) -> DataFrame:
-    """Like :func:`wide_points` with silver's columns, and all other cells in :data:`EXTRA_CELLS`."""
+    """Like :func:`wide_points` with silver's columns, and all other cells as JSON in ``extra_cells``."""
     names = set(READINGS.names) - {"timestamp", "date"}
     others = F.array_except(F.array_compact("names"), F.concat(_left_out_of_bronze(), F.lit(sorted(names))))
     series = _explode_series(parsed).withColumn("others", others)
     located = series.withColumn("other_positions", F.transform("others", lambda name: _position(name)))
-    cells = F.map_from_arrays("others", F.transform("other_positions", _cell))
-    return _with_cells(located, names, F.to_json(cells).alias(EXTRA_CELLS))
+    cells = F.map_from_arrays("others", F.expr(f"transform(other_positions, place -> {_cell('place')})"))
+    return _with_cells(located, names, F.to_json(cells).alias("extra_cells"))
 
 
 def _with_cells(series: DataFrame, names: Collection[str], *more: Column) -> DataFrame:
@@ -189,15 +187,13 @@ def _with_cells(series: DataFrame, names: Collection[str], *more: Column) -> Dat
         lambda name: F.when(name != F.col("time_column"), _position(name)),
     )
 
-    def cell(index: int, name: str) -> Column:
-        position = F.get("positions", index)
+    def cell(index: int, name: str) -> str:
+        position = f"get(positions, {index})"
         may_be_constant = name == NAME_COLUMN or name.startswith(TAG_PREFIX)
-        return _cell(position) if may_be_constant else F.get("row", position)
-
-    return _timed_points(series.withColumn("positions", positions)).select(
-        *POINT_ORIGIN,
-        *(cell(index, name).alias(stored.get(name, name)) for index, name in enumerate(names)),
-        *more,
-        "timestamp",
-        utc_day("timestamp").alias("date"),
-    )
+        return _cell(position) if may_be_constant else f"get(row, {position})"
+
+    # The optimizer's time grows with the square of a projection's computed columns, but not of a generator's.
+    generator = F.expr(f"inline(array(struct({', '.join(starmap(cell, enumerate(names)))})))")
+    cells = [generator.alias(*(stored.get(name, name) for name in names))] if names else []
+    points = _timed_points(series.withColumn("positions", positions))
+    return points.select(*POINT_ORIGIN, *cells, *more, "timestamp", utc_day("timestamp").alias("date"))
