@@ -4,18 +4,25 @@ from datetime import timedelta
 
 import pytest
 
-from meterlake.analytics import energy, power
+from meterlake.analytics import energy, entities, power, prices, supply
+from meterlake.models.lines import market_beta
+from meterlake.quality.layers import repeats
 from meterlake.quality.price_responses import refetch_plan
-from meterlake.schemas import PRICE_RESPONSES
-from meterlake.sources.price_responses import parse_price_responses
+from meterlake.quality.sensors import reporting_gaps, stuck_sensors
+from meterlake.quality.series_responses import corrections
+from meterlake.schemas import PRICE_RESPONSES, SERIES_RESPONSES
+from meterlake.sources.price_responses import current_bars, parse_price_responses
+from meterlake.sources.series_responses import parse_series_responses
 from tests.support import (
     assert_rows,
     at,
     bar,
     bronze_of,
     day,
+    power_series,
     price_response,
     reading,
+    series_response,
     table,
 )
 
@@ -44,6 +51,20 @@ def sensors(spark):
     return build
 
 
+@pytest.fixture
+def closes(spark):
+    """Priced days from each coin's closes by day of March."""
+
+    def build(**coins):
+        responses = [
+            price_response(number, *(bar(*close) for close in days.items()), coin=coin)
+            for number, (coin, days) in enumerate(coins.items())
+        ]
+        return prices.priced_days(current_bars(parse_price_responses(table(spark, PRICE_RESPONSES, responses))))
+
+    return build
+
+
 def test_solar_totals_are_those_of_integrated_power(sensors):
     bronze = sensors(a_solar_power={10: -1000, 12: -500, 15: 0}, a_oven_power={11.5: 3000, 12.5: 0})
     assert_rows(power.daily_energy(bronze), "entity_id kwh", [("a_solar_power", -3), ("a_oven_power", 3)])
@@ -90,3 +111,80 @@ def test_open_outages_and_bad_closes_are_to_be_fetched_again(spark):
     plan = refetch_plan(parse_price_responses(table(spark, PRICE_RESPONSES, responses)))
     wanted = [("BTC", day(3), day(4), 2), ("BTC", day(6), day(9), 0), ("ETH", day(7), day(8), 0)]
     assert_rows(plan, "fsym first_day last_day unusable_days", wanted)
+
+
+def test_a_counter_that_resets_at_midnight_counts_from_zero(sensors):
+    use = energy.daily_use(sensors(a_energy={22: 5, 24 - TICK: 7, 24: 0.5, 25: 0.5, 26: 2}))
+    assert_rows(use, "day kwh reading_count reset_count closing_kwh", [(day(4), 2, 2, 0, 7), (day(5), 2, 3, 1, 2)])
+
+
+def test_tariff_bands_change_on_the_hour_and_rest_on_weekends(sensors):
+    counter = {0: 0, 7 - TICK: 1, 7: 3, 17: 7, 21 - TICK: 15, 21: 31, 5 * 24 + 18: 63}
+    wanted = [("off_peak", 33, 2.64), ("standard", 18, 2.7), ("peak", 12, 3.6)]
+    assert_rows(energy.time_of_use_cost(sensors(a_energy=counter)), "band kwh cost", wanted)
+
+
+def test_equal_consumers_are_placed_by_their_ids(sensors):
+    meters = {f"a_{name}_energy": {0: 0, 1: kwh} for name, kwh in zip("wxyz", (1, 1, 1, 5))}
+    wanted = [(1, "a_z_energy", 5 / 8), (2, "a_w_energy", 1 / 8), (3, "a_x_energy", 1 / 8)]
+    assert_rows(energy.top_consumers(sensors(**meters)), "place entity_id share", wanted)
+
+
+def test_a_gap_is_longer_than_six_hours(sensors):
+    gaps = reporting_gaps(sensors(a_power={0: 1, 6: 1, 12 + TICK: 1, 13: 1}, b_power={7: 1}, c_power={6: 1}))
+    wanted = [("a_power", hour(6), hour(12 + TICK), 21600.000001), ("c_power", hour(6), None, 7 * 3600)]
+    assert_rows(gaps, "entity_id gap_start gap_end gap_seconds", wanted)
+
+
+def test_a_gauge_is_stuck_from_eight_equal_readings_other_than_zero(sensors):
+    values = [5] * 7 + [6] * 8 + [0] * 9
+    assert_rows(stuck_sensors(sensors(a_power=dict(enumerate(values)))), "started_at stuck_value", [(hour(7), 6)])
+
+
+def test_voltage_and_current_serve_for_ten_minutes(sensors):
+    bronze = sensors(a_voltage={0: 200}, a_current={0: 2}, a_power={0: 400, 1 / 6: -100, 1 / 6 + TICK: 1})
+    assert_rows(supply.power_factor(bronze), "watts power_factor", [(400, 1), (-100, 0.25), (1, None)])
+
+
+def test_a_sag_lies_below_nine_tenths_of_the_lower_median(sensors):
+    volts = [180, 179, 170, 200, 210, 210, 210, 221]
+    episodes = supply.voltage_excursions(sensors(a_voltage=dict(enumerate(volts))))
+    wanted = [("sag", hour(1), 2, 170, 200), ("swell", hour(7), 1, 221, 200)]
+    assert_rows(episodes, "kind started_at reading_count extreme_volts usual_volts", wanted)
+
+
+def test_a_name_that_returns_is_a_new_version_and_the_greater_wins_a_tie(spark):
+    names = [(0, "Lamp"), (1, None), (2, "Lamp"), (2, "lamp"), (30, "Lamp"), (31, "Lamp")]
+    history = entities.name_history(bronze_of(spark, [reading(hour(n), friendly_name_str=name) for n, name in names]))
+    wanted = [(1, "Lamp", hour(0), hour(2)), (2, "lamp", hour(2), hour(30)), (3, "Lamp", hour(30), None)]
+    assert_rows(history, "version friendly_name_str valid_from valid_to", wanted)
+
+
+def test_copies_conflict_if_their_text_differs_or_one_is_null(spark):
+    copies = [["1"], ["1", "1"], ["1", "1.0"], ["1", None], [None, None]]
+    rows = [reading(hour(number), value) for number, values in enumerate(copies) for value in values]
+    columns = "row_count reading_count repeated_readings conflicting_readings"
+    assert_rows(repeats(bronze_of(spark, rows)), columns, [(9, 5, 4, 2)])
+
+
+def test_a_correction_that_is_taken_back_is_none(spark):
+    times = ["2024-03-04T00:00:00Z", "2024-03-04T01:00:00Z"]
+    fetches = enumerate([(1, 1), (2, 2), (1, 3)])
+    responses = [series_response(number, power_series(*zip(times, values))) for number, values in fetches]
+    found = corrections(parse_series_responses(table(spark, SERIES_RESPONSES, responses)))
+    assert_rows(found, "timestamp point_count first_value last_value", [(hour(1), 3, "1", "3")])
+
+
+def test_a_coin_that_moves_with_the_square_of_the_market_has_a_beta_of_two(closes):
+    market = {number: 10 + number % 4 for number in range(1, 22)}
+    squared = {number: close**2 for number, close in market.items()}
+    betas = market_beta(closes(BTC=market, ETH=squared, NEW=squared | {1: 0}))
+    assert_rows(betas, "fsym sample_count beta correlation", [("BTC", 20, 1, 1), ("ETH", 20, 2, 1)])
+
+
+def test_days_without_a_price_are_carried_and_add_no_step_to_averages(closes):
+    days = closes(BTC={1: 0, 2: 100, 3: -5, 5: 451})
+    wanted = [(day(2), 100, False), (day(3), 100, True), (day(4), 100, True), (day(5), 451, False)]
+    assert_rows(prices.fill_calendar(days), "fecha close carried", wanted)
+    assert_rows(prices.moving_averages(days), "ema_12 ema_26", [(100, 100), (154, 126)])
+    assert_rows(prices.rolling_stats(days), "fecha daily_return", [(day(2), None), (day(5), None)])
