@@ -2,7 +2,7 @@
 
 The matrix has a row for every passage of the corpus and of the queries, and a column for every
 word of the queries. The queries are weighted up, so that their directions are not lost among the
-corpus's. Two passes read all passages, and only sums of fixed size reach the driver. See Halko,
+corpus's. Two passes read all passages, and only sums of fixed size are collected. See Halko,
 Martinsson and Tropp, "Finding Structure with Randomness" (2011).
 """
 
