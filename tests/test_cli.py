@@ -85,7 +85,7 @@ def test_price_commands(run, lake, tmp_path):
     source = write_file(tmp_path / "responses", PRICE_RESPONSES, responses)
     report = run("daily-prices", source=source, bronze=lake.bronze, silver=lake.silver, coin="ETH")
     assert report["rejected"] == {"unreadable": 1}
-    assert report["silver"] == {"partitions": ["2024-03-01"], "row_count": 1, "dropped_rows": 0}
+    assert report["silver"] == {"partitions": ["2024-03-01"], "row_count": 1, "dropped_rows": 0, "leftovers": []}
     assert run("all-pairs-prices", source=source, silver=lake.gold)["silver"]["row_count"] == 1
 
 
