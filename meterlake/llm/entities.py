@@ -49,7 +49,9 @@ def _digits(text: str) -> str:
 
 
 def _card(text: str) -> str | None:
-    return None if luhn_remainder(_digits(text)) else _digits(text)
+    """Sixteen digits count even with a wrong check digit, since a mistyped number gives most of a card away."""
+    digits = _digits(text)
+    return digits if len(digits) == 16 or not luhn_remainder(digits) else None
 
 
 def _iban(text: str) -> str | None:
@@ -85,7 +87,7 @@ _IDENTIFIERS: dict[str, tuple[str, Callable[[str], str | None]]] = {
 
 
 def identifiers(text: str) -> Iterator[Mention]:
-    """The addresses and numbers in a text. Those that have a checksum must pass it."""
+    """The addresses and numbers in a text."""
     for kind, (pattern, identity_of) in _IDENTIFIERS.items():
         for match in regex.finditer(pattern, text):
             if identity := identity_of(match[0]):
