@@ -21,20 +21,32 @@ from meterlake.workspace import stored
 # The share of the remaining words that the mix draws.
 MIX_SHARE = 0.6
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _for_python(docs: DataFrame) -> DataFrame:
+    """Spread the texts over the cores, in small batches unless the session says otherwise.
+
+    Executors and their Python workers keep the buffers of their largest batch from stage to stage.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(ARROW_BATCH_BYTES, settings.get(ARROW_BATCH_BYTES, "4m"))
+    return spread(docs)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are clearly in a language learned from ``lang``, and fill in a missing one."""
-    return keep_identified(spread(docs), fit_language_model(docs))
+    return keep_identified(_for_python(docs), fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of copies and near copies."""
-    return keep_one_per_class(docs, duplicate_classes(spread(docs)))
+    return keep_one_per_class(docs, duplicate_classes(_for_python(docs)))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote or paraphrase an item of the ``benchmark`` table."""
-    return drop_leaking(docs, find_leaks(spread(docs), read_table(spark, sf_dir, "benchmark")))
+    return drop_leaking(docs, find_leaks(_for_python(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token shards, and return each document's place, length and checksum in them."""
-    return token_round_trip(docs)
+    return token_round_trip(_for_python(docs))
 
 
 STAGES = [

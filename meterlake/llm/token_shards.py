@@ -7,6 +7,7 @@ manifest says which shards count, so a lost executor leaves an unlisted file at
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -22,14 +23,14 @@ from meterlake import storage
 from meterlake.llm.arrays import binary_column, slice_bounds, text_slices
 from meterlake.llm.bit_packing import ShardReader, ShardWriter, bits_for
 from meterlake.llm.corpus import parts_for
-from meterlake.llm.tokenizing import TextEncoder
+from meterlake.llm.tokenizing import TextEncoder, vocabulary_size
 from meterlake.task_files import TaskFiles
 
 MANIFEST = "shard long, file string, n_documents long, n_tokens long"
 
 # Stands in a shard for a null document id, and sorts first as null does.
 _NO_ID = -(2**63)
-_ENCODE_BYTES = 8 << 20
+_ENCODE_BYTES = 4 << 20
 _READ_TOKENS = 1 << 18
 
 
@@ -39,7 +40,7 @@ def write_token_shards(
     tokenizer_path: str,
     *,
     end_id: int,
-    shard_bytes: int = 256 << 20,
+    shard_bytes: int = 64 << 20,
     block_tokens: int = 1 << 16,
 ) -> DataFrame:
     """Encode every ``text``, append ``end_id``, and write the ids in ascending order of ``doc_id``.
@@ -52,7 +53,7 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    bits = bits_for(max(TextEncoder(definition).vocabulary_size, end_id + 1))
+    bits = bits_for(max(vocabulary_size(definition), end_id + 1))
     files, root = TaskFiles.of(spark), storage.qualified(spark, folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +62,8 @@ def write_token_shards(
             return
         shard = TaskContext.get().partitionId()
         name = f"shards/{shard:06d}-{uuid.uuid4().hex}.tokens"
+        # A task has one core, and each further thread of the library would keep its own cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = TextEncoder(definition)
         with files.create(f"{root}/{name}") as file:
             writer = ShardWriter(file, bits, block_tokens)

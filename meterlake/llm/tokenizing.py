@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from meterlake.llm.arrays import binary_column, byte_view, offsets_of, text_slices
 
 # A task remembers this many pieces from batch to batch. Any other is encoded again when it returns.
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 150_000
 _PIECES_PER_CALL = 1024
 
 
@@ -31,9 +31,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._splits_locally = _splits_locally(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
-        self.vocabulary_size = max(vocabulary.values()) + 1
         # A byte-level token is spelled with one character per byte.
-        self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._pieces = pa.array([], pa.binary())
         self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
@@ -85,6 +84,14 @@ class TextEncoder:
             self._uses = self._uses[kept]
 
 
+def vocabulary_size(definition: str) -> int:
+    """One more than the greatest id that a tokenizer can give, without loading it."""
+    parsed = json.loads(definition)
+    vocabulary = parsed["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return 1 + max(chain(ids, (token["id"] for token in parsed.get("added_tokens") or [])))
+
+
 def _splits_locally(definition: dict) -> bool:
     """Whether the tokenizer is a plain byte-level BPE, for which the cuts of :func:`_cut` are safe."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
