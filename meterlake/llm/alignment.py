@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 import numpy as np
 
 _UNREACHED = np.full(2, -(2**40))
 _COMPARISONS_PER_STEP = 1 << 20
 
+# The words that the narrow band may pass over on each side after a mismatch, the cheapest first.
+_SKIPS = sorted(product(range(5), repeat=2), key=max)[1:]
+
 
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     """Whether ``limit`` insertions, deletions and substitutions turn one into the other.
 
-    Only the band of diagonals that can still lead to the end is followed, and of each only the
-    furthest point reached with so many edits. See Ukkonen, "Algorithms for Approximate String
-    Matching" (1985). The elements must not be negative.
+    A narrow band that moves with the alignment is tried first. Failing that, the band takes in all
+    diagonals that can still lead to the end, and of each the furthest point reached with so many
+    edits. See Ukkonen, "Algorithms for Approximate String Matching" (1985). No element may be negative.
     """
     short, long = sorted((one, other), key=len)
     gap = len(long) - len(short)
-    if gap + np.count_nonzero(short != long[: len(short)]) <= limit:
+    if _narrow_band_edits(short.tolist(), long.tolist(), limit) <= limit:
         return True
     if gap > limit or np.count_nonzero(np.isin(long, short, invert=True)) > limit:
         return False
@@ -39,6 +43,20 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return False
 
 
+def _narrow_band_edits(one: list[int], other: list[int], limit: int) -> int:
+    """The edits of some alignment: after a mismatch it goes on at the nearest two words that agree."""
+    row = column = edits = 0
+    rows, columns = len(one), len(other)
+    while edits <= limit and row < rows and column < columns:
+        if one[row] == other[column]:
+            row, column = row + 1, column + 1
+            continue
+        agreeing = ((a, b) for a, b in _SKIPS if one[row + a : row + a + 2] == other[column + b : column + b + 2])
+        down, across = next(agreeing, _SKIPS[-1])
+        row, column, edits = row + down, column + across, edits + max(down, across)
+    return edits + max(rows - row, columns - column, 0)
+
+
 def _slide(rows: np.ndarray, columns: np.ndarray, diagonals: np.ndarray, reach: np.ndarray) -> None:
     """Advance ``reach`` along each diagonal while the words agree, in ever longer strides."""
     moving, stride = np.arange(len(reach)), 4
