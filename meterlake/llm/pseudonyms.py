@@ -29,20 +29,20 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Null and empty texts stay as they are, and long ones are searched whole. Repeated rows and null
     or shared ids are each rewritten on their own. No rows give no rows. Other columns are ignored.
     """
-    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
-    detected = map_texts("text", _detect, from_arrow_type(_MENTIONS).simpleString(), budget=4 << 20)
-    mentions = stored(rows.select("row", detected.alias("found")).select("row", F.inline("found")), "mentions")
+    found = map_texts("text", _detect, from_arrow_type(_MENTIONS).simpleString(), budget=4 << 20)
+    searched = docs.select("doc_id", "text", found.alias("found"))
+    row = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    personal = stored(searched.where(F.size("found") > 0).withColumn("row", row), "personal")
+    mentions = personal.select("row", F.inline("found"))
     surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), key)
-    edit = F.struct("start", "end", "kind", "surrogate")
-    per_row = mentions.join(surrogates, _ENTITY).groupBy("row").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    edited = rows.join(stored(per_row, "edits"), "row", "left")
-    # Texts without an edit do not travel to Python.
-    rewritten = _rewritten(F.when(F.col("edits").isNotNull(), F.make_valid_utf8("text")), F.col("edits"))
-    return edited.select(
-        "row.doc_id",
-        F.coalesce(rewritten, "text").alias("text"),
-        F.coalesce(F.transform("edits", lambda edit: edit.dropFields("surrogate")), F.array()).alias("entities"),
+    edits = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("edits")
+    edited = personal.join(mentions.join(surrogates, _ENTITY).groupBy("row").agg(edits), "row").select(
+        "doc_id",
+        _rewritten(F.make_valid_utf8("text"), F.col("edits")).alias("text"),
+        F.transform("edits", lambda edit: edit.dropFields("surrogate")).alias("entities"),
     )
+    # Searching again spares the texts without personal data from being stored or shuffled.
+    return edited.union(searched.where(F.size("found") == 0).select("doc_id", "text", F.array()))
 
 
 def assign_surrogates(distinct: DataFrame, key: bytes) -> DataFrame:
@@ -93,7 +93,6 @@ def _rewritten(text: Column, edits: Column) -> Column:
 
     @F.arrow_udf("string")
     def rewrite_all(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        pairs = zip(texts, changes)
-        return pa.array((rewrite(a.as_py(), b.as_py()) if a.is_valid else None for a, b in pairs), pa.string())
+        return pa.array((rewrite(one.as_py(), its.as_py()) for one, its in zip(texts, changes)), pa.string())
 
     return rewrite_all(text, edits)
