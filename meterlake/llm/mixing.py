@@ -19,9 +19,6 @@ from meterlake.workspace import materialize, stored
 
 UNNAMED = "(none)"
 
-# A leaf's order is summed up in ranges of about this many documents, so no task sorts a whole leaf.
-_RANGE_ROWS = 2048
-
 
 @dataclass(frozen=True)
 class Level:
@@ -134,9 +131,13 @@ def _turn() -> Column:
 
 
 def _last_turns(sizes: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per leaf with an unfinished epoch, the ``last_turn`` that is needed to reach its budget."""
+    """Per leaf with an unfinished epoch, the ``last_turn`` that is needed to reach its budget.
+
+    The order is summed up in ranges, and only the range in which the budget runs out is sorted.
+    Either step gives a task about the square root of a leaf's documents.
+    """
     turns = Lookup.of(plans.where("rest > 0"), ["leaf"]).attach(sizes).withColumn("turn", _turn())
-    ranged = turns.withColumn("range", F.floor(F.col("turn") * F.ceil(F.col("documents") / _RANGE_ROWS)))
+    ranged = turns.withColumn("range", F.floor(F.col("turn") * F.sqrt("documents")))
     last_ranges = _where_reached(ranged, "range")
     inside = attach(ranged.drop("rest"), last_ranges, ["leaf", "range"])
     return _where_reached(inside, "turn").select("leaf", F.col("turn").alias("last_turn"))
