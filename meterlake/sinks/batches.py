@@ -28,5 +28,4 @@ def append_batch(rows: DataFrame, path: str, batch_name: str) -> None:
         append_to_partitions(rows, written, "date")
         storage.touch(spark, storage.join(written, _WRITTEN))
     for day in storage.data_children(spark, written):
-        for name in storage.data_children(spark, storage.join(written, day)):
-            storage.move(spark, storage.join(written, f"{day}/{name}"), storage.join(path, f"{day}/{name}"))
+        storage.move_data_files(spark, storage.join(written, day), storage.join(path, day))

@@ -99,7 +99,8 @@ def _is_emptied(spark: SparkSession, folder: str) -> bool:
 
 def day_of_file(path: Column | str) -> Column:
     """The day that names the folder which a file lies under."""
-    return F.regexp_extract(path, f".*/{_DAY_FOLDER}/", 1).try_cast("date")
+    # Without the anchor, a path that has no such folder is searched anew from each of its characters.
+    return F.regexp_extract(path, rf"\A.*/{_DAY_FOLDER}/", 1).try_cast("date")
 
 
 def group_files(
@@ -188,10 +189,11 @@ def scan_files(
         FileGroup(file.day, _parsed_layout(file.layout), 1, file.row_count or 0, (file.path,))
         for file in files.collect()
     )
+    in_day_folders = any(group.day for group in groups)
+    day = F.coalesce(day_of_file("_metadata.file_path"), "date") if in_day_folders else F.col("date")
     rows = no_rows(spark, schema)
     for read in _plan_reads(_readable(groups), schema):
         stored = spark.read.schema(StructType(read.fields)).options(**_READ_OPTIONS).parquet(*read.paths)
-        day = F.coalesce(day_of_file("_metadata.file_path"), "date")
         rows = rows.union(conform(stored, schema).withColumn("date", day))
     return Scan(rows, groups)
 

@@ -21,8 +21,16 @@ _NOT_FOUND = re.compile(r"^java\.io\.FileNotFoundException|NoSuchKey|Status Code
 _BAD_REQUEST = re.compile(r"BadRequest|Status Code: 400")
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _as_sequence(spark: SparkSession, array):
+    return _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -70,9 +78,13 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Sorted names directly inside ``folder`` that start with ``prefix``; none if it is absent."""
     if not exists(spark, folder):
         return []
-    has_prefix = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
-    listed = _unless_absent(spark, folder, lambda files, location: files.listStatus(location, has_prefix))
-    return sorted(status.getPath().getName() for status in listed or ())
+    listed = _unless_absent(spark, folder, lambda file_system, location: file_system.listStatus(location))
+    if not listed:
+        return []
+    # The paths leave the JVM as one text, since each call into it is a round trip.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+    names = (path.rpartition("/")[2] for path in _as_sequence(spark, paths).mkString("\0").split("\0"))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def data_children(spark: SparkSession, folder: str) -> list[str]:
@@ -94,6 +106,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Like :func:`move`, for each file of a staged folder that is not hidden."""
+    file_system, folder = _resolve(spark, target)
+    staged = _resolve(spark, source)[1]
+    file_system.mkdirs(folder)
+    for name in data_children(spark, source):
+        final = folder.suffix(f"/{name}")
+        if file_system.exists(final) or not file_system.rename(staged.suffix(f"/{name}"), final):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{path}-{uuid.uuid4().hex}"
@@ -120,7 +143,7 @@ def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     A scan would pass over files of zero bytes, so the list is taken from its index, inside the JVM.
     """
     index = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    found = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(index._jdf.inputFiles())
+    found = _as_sequence(spark, index._jdf.inputFiles())
     uris = spark._jsparkSession.createDataset(found, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
     return DataFrame(uris.toDF(), spark).select(F.regexp_replace(decoded, "^(\\w+):///", "$1:/").alias("path"))

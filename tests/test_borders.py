@@ -188,3 +188,33 @@ def test_days_without_a_price_are_carried_and_add_no_step_to_averages(closes):
     assert_rows(prices.fill_calendar(days), "fecha close carried", wanted)
     assert_rows(prices.moving_averages(days), "ema_12 ema_26", [(100, 100), (154, 126)])
     assert_rows(prices.rolling_stats(days), "fecha daily_return", [(day(2), None), (day(5), None)])
+
+
+def test_a_weekly_bar_starts_on_monday_and_opens_with_its_first_known_open(spark):
+    bars = [
+        bar(3, 5) | {"open": 4, "high": 6, "low": 3, "volumefrom": 1},
+        bar(4, 7) | {"high": 9, "low": 5, "volumefrom": 2},
+        bar(10, 8) | {"open": 6, "high": 8, "low": 4},
+        bar(11, 0) | {"open": 1, "high": 99, "low": 1, "volumefrom": 4},
+    ]
+    parsed = parse_price_responses(table(spark, PRICE_RESPONSES, [price_response(1, *bars)]))
+    wanted = [
+        ("week", day(4) - timedelta(7), 1, 4, 6, 3, 5, 1),
+        ("week", day(4), 2, 6, 9, 4, 8, 2),
+        ("month", day(1), 3, 4, 9, 3, 8, 3),
+    ]
+    found = prices.period_bars(prices.priced_days(current_bars(parsed)))
+    assert_rows(found, "period period_start day_count open high low close volumefrom", wanted)
+
+
+def test_the_weekly_mean_spans_seven_calendar_days_and_the_drawdown_all(closes):
+    stats = prices.rolling_stats(closes(BTC={1: 100, 7: 50, 8: 75, 9: 187.5}))
+    wanted = [(100, None, 0), (75, None, -0.5), (62.5, None, -0.25), (312.5 / 3, 0.5**0.5, 0)]
+    assert_rows(stats, "mean_7d volatility_30d drawdown", wanted)
+
+
+def test_the_catalog_takes_each_attribute_from_the_latest_row_that_has_it(spark):
+    rows = [(0, "W", "Lamp"), (1, "W", "Hall"), (1, "W", "Porch"), (30, "kW", None), (30, "kW", None)]
+    bronze = bronze_of(spark, [reading(hour(n), unit=unit, friendly_name_str=name) for n, unit, name in rows])
+    columns = "first_at last_at row_count day_count measurement friendly_name_str"
+    assert_rows(entities.catalog(bronze), columns, [(hour(0), hour(30), 5, 2, "kW", "Porch")])
