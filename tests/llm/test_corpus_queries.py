@@ -3,13 +3,16 @@
 import hashlib
 import os
 import re
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterlake.llm import queries
@@ -17,7 +20,7 @@ from meterlake.llm.secret_scan import BASE_RULES
 from meterlake.workspace import stored
 from tests.llm.test_quality import COUNTS, counted
 from tests.llm.test_repeats import brute_force
-from tests.llm.test_secret_scan import scanned
+from tests.llm.test_secret_scan import FRAGMENTS, scanned
 from tests.llm.test_token_shards import library_ids, vocabulary
 from tests.llm.texts import documents, edited, odd_rows
 from tests.support import assert_rows, rows_of
@@ -87,6 +90,35 @@ def test_secrets_are_digested(spark, folder, texts):
     assert_rows(queries.secret_spans(spark, folder), "doc_id n_assign n_access n_hex base_sha256 spans", wanted)
 
 
+def test_base_spans_are_whole_matches(spark, tmp_path):
+    # The credentials and the garbled texts are made up for the test.
+    pieces = [*FRAGMENTS, "token=", "Secret' : '", *"\0\r\t\u0130\u017f\u212a\u0307\u2028\ufeff\U00010400"]
+    rows = [((n - 150) * 7**15, "".join(Random(n).choices(pieces, k=n))) for n in range(300)]
+    rows += [(1, f'é token = "{"f" * 24}"'), (2, None), (3, f"AKIA{'A' * 15} {'f' * 23} token=short")]
+    rules = {
+        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
+    wanted = []
+    for doc_id, text in rows:
+        found = [
+            (kind, *match.span())
+            for kind, (pattern, group, least) in rules.items()
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= least
+        ]
+        spans = ",".join(f"{kind}:{a}:{b}" for kind, a, b in sorted(found, key=lambda span: span[1]))
+        counts = Counter(span[0] for span in found)
+        wanted.append((doc_id, *(counts[kind] for kind in rules), hashlib.sha256(spans.encode()).hexdigest()))
+    docs = documents(spark, rows).withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = stored(queries.secret_spans(spark, str(tmp_path)), "digests")
+    assert_rows(digests, "doc_id n_assign n_access n_hex", [row[:4] for row in wanted])
+    assert_rows(digests.where("doc_id = 1"), "spans", [("assign:2:35,hex:11:35",)])
+    assert_rows(digests, "doc_id n_assign n_access n_hex base_sha256", wanted)
+
+
 def test_the_mix_moves_toward_its_weights(spark, folder):
     tokens = dict(rows_of(queries.mixed_sources(spark, folder).groupBy("domain").sum("n_tokens")))
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
