@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import settings
@@ -24,19 +24,42 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks hold that many rows: one if they fit it, else one for each core at least.
+
+    Spark sizes tasks by compressed bytes, and readings take many times as much in memory.
+    """
+    needed = -(-row_count // settings.task_rows(spark))
+    return 1 if needed <= 1 else max(needed, spark.sparkContext.defaultParallelism)
+
+
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], *, light: Transform, heavy: Transform
+    rows: DataFrame, keys: Sequence[str], *, light: Transform, heavy: Transform, split_by: str | None = None
 ) -> DataFrame:
     """Compute one result in two ways, chosen by the size of each group. Keys must not be null.
 
     ``light`` gets the groups that are known to fit a task, already partitioned by ``keys``, so it
     needs no further shuffle. ``heavy`` gets the others, if there are any, and must spread each
-    over many tasks.
+    over many tasks. With ``split_by``, they come partitioned by the keys and that column. More rows
+    make more partitions, not larger ones.
     """
-    limit = settings.heavy_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).count()
-    heavy_keys = Lookup.of(sizes.where(F.col("count") > limit).select(*keys), keys)
+    size, totals = F.col("count"), Observation()
+    is_heavy = size > settings.heavy_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(*keys).count().observe(
+        totals,
+        F.coalesce(F.sum(F.when(~is_heavy, size)), F.lit(0)).alias("light"),
+        F.coalesce(F.sum(F.when(is_heavy, size)), F.lit(0)).alias("heavy"),
+    )
+    heavy_keys = Lookup.of(sizes.where(is_heavy).select(*keys), keys)
     if heavy_keys.is_empty:
-        return light(rows.repartition(*keys))
-    light_rows = heavy_keys.attach(rows, "left_anti").repartition(*keys)
-    return light(light_rows).unionByName(heavy(heavy_keys.attach(rows, "left_semi")))
+        return light(_partitioned(rows, totals.get["light"], keys))
+    light_rows = _partitioned(heavy_keys.attach(rows, "left_anti"), totals.get["light"], keys)
+    heavy_rows = heavy_keys.attach(rows, "left_semi")
+    if split_by is not None:
+        heavy_rows = _partitioned(heavy_rows, totals.get["heavy"], [*keys, split_by])
+    return light(light_rows).unionByName(heavy(heavy_rows))
+
+
+def _partitioned(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
+    tasks = tasks_for(rows.sparkSession, row_count)
+    return rows.repartition(*keys) if tasks == 1 else rows.repartition(tasks, *keys)

@@ -60,4 +60,5 @@ def plausible_ranges(bronze: DataFrame, deviations: float = 4.0, slack: float =
         _SERIES,
         light=clipped_by(clip_in_task),
         heavy=clipped_by(clip_across_tasks),
+        split_by="timestamp",
     )

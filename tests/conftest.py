@@ -1,5 +1,6 @@
 """The session and the input tables that the tests share."""
 
+import json
 import os
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from meterlake.plans.sensor_lake import Lake
 from meterlake.session import start_session
 from tests.odd_tables import write_odd_tables
-from tests.support import AT_SCALE
+from tests.support import AT_SCALE, Task
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,32 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def tasks_of(spark, tmp_path_factory):
+    """Runs a job under an event log of its own, and returns its result and what each of its tasks did."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+
+    def run(job):
+        folder = tmp_path_factory.mktemp("events")
+        conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_bytes().splitlines())
+        return result, [Task.of(event["Task Metrics"]) for event in events if "Task Metrics" in event]
+
+    return run
+
+
 @pytest.fixture
 def at_scale(configure):
     for key, value in AT_SCALE.items():

@@ -5,6 +5,7 @@ import math
 import uuid
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,24 @@ from meterlake.sources.tables import INPUT_TABLES, input_path, small_table
 AT_SCALE = {settings.HEAVY_GROUP_ROWS: 25, settings.SLICE_SECONDS: 600, settings.BROADCAST_BYTES: 0}
 
 
+class Task(NamedTuple):
+    """The rows that a task took from a shuffle, gave to one and wrote, and its bytes for sorts and hash tables."""
+
+    received: int
+    shuffled: int
+    written: int
+    memory: int
+
+    @classmethod
+    def of(cls, metrics):
+        return cls(
+            metrics["Shuffle Read Metrics"]["Total Records Read"],
+            metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+            metrics["Output Metrics"]["Records Written"],
+            metrics["Peak On Heap Execution Memory"],
+        )
+
+
 def at(text):
     """A UTC instant."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
