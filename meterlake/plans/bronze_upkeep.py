@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterlake.operators.distinct import distinct_in_ranges
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.latest import latest_per_key
 from meterlake.periods import ALL_DAYS, Days, is_among
-from meterlake.schemas import DAY, LONG, READING_KEY, READINGS, SENSOR_BRONZE, schema_of
+from meterlake.schemas import DAY, LONG, READING_KEY, READING_ORDER, READINGS, SENSOR_BRONZE, schema_of
 from meterlake.sinks.audited import AuditedWriter
 from meterlake.sinks.merge import upsert_into
-from meterlake.sinks.partitions import WriteReport, partition_values, replace_partitions
+from meterlake.sinks.partitions import WriteReport, as_read, partition_values, replace_partitions
 from meterlake.sinks.quarantine import fail_on_any
 from meterlake.sources.day_folders import FileGroup, conform, folders_of_days, group_files, scan_days
 from meterlake.sources.tables import small_table
@@ -123,7 +124,9 @@ def compact_bronze(
     scan = scan_days(spark, path, schema, days=days, keep_other_columns=True)
     if not scan.groups:
         return small_table(spark, [], COMPACTION_REPORT)
-    written = replace_partitions(scan.rows.distinct(), path, "date", check_empty=False)
+    order = [name for name in READING_ORDER if name in scan.rows.columns]
+    distinct = distinct_in_ranges(scan.rows, order, sum(group.row_count for group in scan.groups))
+    written = replace_partitions(distinct, path, "date", arrange=as_read, check_empty=False)
     after = group_files(spark, folders_of_days(spark, path, written.partitions))
 
     current = set(schema_of(schema)) - set(schema_of(date=DAY))

@@ -34,6 +34,9 @@ ELECTRICAL_CLASSES = ("voltage", "power", "energy", "current")
 # The columns that identify one reading in bronze.
 READING_KEY = ("date", "timestamp", "entity_id", "measurement")
 
+# The same columns in the order that keeps an entity's readings together, where they compress best.
+READING_ORDER = ("date", "entity_id", "timestamp", "measurement")
+
 # The twelve bronze columns that silver keeps.
 READINGS = schema_of(
     timestamp=INSTANT,

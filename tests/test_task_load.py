@@ -1,13 +1,15 @@
 """How much a single task holds, and how often a row is shuffled."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from meterlake import settings
+from meterlake.plans.bronze_upkeep import compact_bronze
 from meterlake.quality.sensors import plausible_ranges
 from meterlake.schemas import SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
-from tests.support import at, bronze_of, day, reading, rows_of, write_file
+from tests.support import assert_rows, at, bronze_of, day, reading, rows_of, write_days, write_file
 
 DAYS = [day(number) for number in range(1, 13)]
 ROWS = 4800
@@ -54,3 +56,12 @@ def test_clipping_gives_a_task_its_share_of_rows(spark, configure, tasks_of, ent
     found, tasks = tasks_of(lambda: rows_of(plausible_ranges(bronze_of(spark, rows)), "kept_count"))
     assert found == [(ROWS // entities,)] * entities
     assert max(task.received for task in tasks) <= 600
+
+
+def test_compaction_shuffles_once_into_small_tasks(spark, lake, tasks_of):
+    for _ in range(2):
+        write_days(lake.bronze, readings())
+    report, tasks = tasks_of(partial(compact_bronze, spark, lake.bronze))
+    assert_rows(report, "date rows_before rows_after", [(one, 800, 400) for one in DAYS])
+    assert max(task.received for task in tasks) <= 600
+    assert sum(task.shuffled for task in tasks) < 2.1 * ROWS
