@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans.sensor_lake import Lake
-from meterlake.sinks.partitions import append_to_partitions
+from meterlake.sinks.partitions import append_to_partitions, gathered_if_scattered
 from meterlake.sources.tables import read_input
 from meterlake.workspace import new_folder
 
@@ -19,7 +19,7 @@ def lake_with(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     """A new lake whose bronze holds ``tables`` by day, each with its own columns and types."""
     lake = new_lake(spark)
     for table in tables:
-        append_to_partitions(read_input(spark, data_dir, table), lake.bronze, "date")
+        append_to_partitions(read_input(spark, data_dir, table), lake.bronze, "date", arrange=gathered_if_scattered)
     return lake
 
 

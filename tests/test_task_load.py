@@ -4,11 +4,14 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake import settings
 from meterlake.plans.bronze_upkeep import compact_bronze
 from meterlake.quality.sensors import plausible_ranges
+from meterlake.queries import layers
 from meterlake.schemas import SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
+from meterlake.sinks import partitions
 from tests.support import assert_rows, at, bronze_of, day, reading, rows_of, write_days, write_file
 
 DAYS = [day(number) for number in range(1, 13)]
@@ -65,3 +68,32 @@ def test_compaction_shuffles_once_into_small_tasks(spark, lake, tasks_of):
     assert_rows(report, "date rows_before rows_after", [(one, 800, 400) for one in DAYS])
     assert max(task.received for task in tasks) <= 600
     assert sum(task.shuffled for task in tasks) < 2.1 * ROWS
+
+
+def test_erasure_neither_sorts_nor_shuffles_the_readings(spark, folder, configure, tasks_of):
+    configure("spark.sql.files.maxPartitionBytes", 256)
+    report, tasks = tasks_of(partial(layers.site_erasure, spark, folder))
+    erased = report.groupBy("layer").agg(F.sum("rows_erased").alias("rows"))
+    assert_rows(erased, "layer rows", [("bronze", ROWS // 2), ("silver", ROWS // 2), ("gold", 24)])
+    assert_written_unsorted(tasks)
+    assert sum(task.shuffled for task in tasks) < ROWS / 2
+
+
+def test_a_scan_that_would_make_tiny_files_is_gathered(spark, lake):
+    rows = spark.range(240, numPartitions=20).withColumn("slot", F.col("id") % 12)
+    partitions.append_to_partitions(rows, lake.bronze, "slot", arrange=partitions.gathered_if_scattered)
+    assert len(spark.read.parquet(lake.bronze).inputFiles()) == 12
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark, configure):
+    first = partitions.side_by_side(spark)
+    first.__enter__()
+    with partitions.side_by_side(spark):
+        first.__exit__(None, None, None)
+        assert int(spark.conf.get(partitions.OPEN_FILES)) > 32
+    assert spark.conf.get(partitions.OPEN_FILES, None) is None
+
+    configure(partitions.OPEN_FILES, 3)
+    with partitions.side_by_side(spark):
+        assert spark.conf.get(partitions.OPEN_FILES) == "3"
+    assert spark.conf.get(partitions.OPEN_FILES) == "3"
