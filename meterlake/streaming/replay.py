@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake import storage
-from meterlake.sinks.partitions import PARQUET_OPTIONS
+from meterlake.sinks.partitions import PARQUET_OPTIONS, side_by_side
 from meterlake.streaming.runner import read_arrivals, read_landing, run
 from meterlake.workspace import new_folder
 
@@ -29,7 +29,8 @@ def replay(rows: DataFrame, job: Job, batches: int = 3, *, as_paths: bool = Fals
     waiting = storage.OwnFolder(spark, root, "waiting-")
     landing = storage.OwnFolder(spark, root, "landing-")
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
-    dealt.write.mode("append").options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(waiting.path)
+    with side_by_side(spark):
+        dealt.write.mode("append").options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(waiting.path)
 
     read = read_arrivals if as_paths else partial(read_landing, schema=rows.schema)
     deliveries = storage.data_children(spark, waiting.path)

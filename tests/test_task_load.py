@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlake import settings
 from meterlake.plans.bronze_upkeep import compact_bronze
 from meterlake.quality.sensors import plausible_ranges
-from meterlake.queries import layers
+from meterlake.queries import layers, streams
 from meterlake.schemas import SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
 from meterlake.sinks import partitions
 from tests.support import assert_rows, at, bronze_of, day, reading, rows_of, write_days, write_file
@@ -97,3 +97,9 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark, configure):
     with partitions.side_by_side(spark):
         assert spark.conf.get(partitions.OPEN_FILES) == "3"
     assert spark.conf.get(partitions.OPEN_FILES) == "3"
+
+
+def test_sides_are_delivered_without_a_sort(spark, folder, tasks_of):
+    pairs, tasks = tasks_of(partial(streams.stream_apparent_power, spark, folder))
+    assert_rows(pairs, "volt_amps", [(4,)] * (ROWS // 2))
+    assert_written_unsorted(tasks)
