@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join where null keys equal each other. The keys in the result are the left side's."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *also: Column) -> DataFrame:
+    """Join where null keys equal each other and ``also`` holds. The keys in the result are the left side's."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), [*same, *also], how).drop(*renamed.values())
 
 
 def join_within(

@@ -44,7 +44,7 @@ def upsert_readings(changes: DataFrame, bronze_path: str) -> WriteReport:
         spark, schema = changes.sparkSession, changes.schema
         return scan_days(spark, bronze_path, schema, days=days, keep_other_columns=True).rows
 
-    return upsert_into(changes, bronze_path, "date", READING_KEY, read_stored)
+    return upsert_into(changes, bronze_path, "date", READING_ORDER, read_stored)
 
 
 def _count_readings(stored: DataFrame, batch: DataFrame, days: Days) -> DataFrame:

@@ -14,7 +14,7 @@ from meterlake.operators.latest import latest_per_key
 from meterlake.periods import TimeWindow
 from meterlake.plans.bronze_upkeep import replace_days, upsert_readings
 from meterlake.quality.series_responses import check_point_times
-from meterlake.schemas import READING_KEY, SERIES_RESPONSES
+from meterlake.schemas import READING_ORDER, SERIES_RESPONSES
 from meterlake.sinks.partitions import WriteReport
 from meterlake.sinks.quarantine import body_if_rejected, settle_responses
 from meterlake.sources.column_names import original_name
@@ -41,7 +41,9 @@ class Screening:
     def latest_points(self, wanted: Column) -> DataFrame:
         """Of the ``wanted`` points that have a time, the last one of each reading, with its origin."""
         points = wide_points(self.parsed, self.columns | {"entity_id", "measurement"})
-        return latest_per_key(points.where(F.col("date").isNotNull() & wanted), READING_KEY, POINT_ORIGIN)
+        # Hashing would scatter the points of an entity, whose cells are mostly alike and compress together.
+        ranged = points.where(F.col("date").isNotNull() & wanted).repartitionByRange(*READING_ORDER)
+        return latest_per_key(ranged, READING_ORDER, POINT_ORIGIN)
 
 
 @dataclass(frozen=True)

@@ -116,8 +116,6 @@ def _upsert_unless_stale(points: DataFrame, bronze_path: str) -> WriteReport:
         return WriteReport()
     origin = F.struct(*POINT_ORIGIN)
     stored = scan_days(points.sparkSession, bronze_path, TRACED_READINGS, days=measured["days"]).rows
-    traced = stored.where(F.col("fetched_at").isNotNull())
-    newest = traced.groupBy(*READING_KEY).agg(F.max(origin).alias("_stored_origin"))
-    is_stale = (F.col("_stored_origin") > origin).eqNullSafe(True)
-    changes = join_null_safe(points, newest, READING_KEY, "left").where(~is_stale).drop("_stored_origin")
+    traced = stored.where(F.col("fetched_at").isNotNull()).select(*READING_KEY, origin.alias("_stored_origin"))
+    changes = join_null_safe(points, traced, READING_KEY, "left_anti", F.col("_stored_origin") > origin)
     return upsert_readings(changes, bronze_path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake import settings, storage
@@ -29,6 +29,7 @@ from meterlake.sinks.partitions import (
     partitions_seen,
     replace_partitions,
 )
+from meterlake.sources.column_names import storable_names
 from meterlake.sources.tables import no_rows, read_partitions
 from meterlake.workspace import materialize_and_measure
 
@@ -88,21 +89,37 @@ def upsert_into(
     """Let each row replace all stored rows of its key, or be added. Null keys are equal.
 
     ``read_stored`` reads the touched partitions. The columns of both sides are kept. If the batch's
-    keys are small enough to broadcast, stored rows go from file to file without a shuffle.
+    keys are small enough to broadcast, stored rows go from file to file without a shuffle. Otherwise
+    both sides are shuffled into ranges of ``keys``, and no further if these begin with ``column``.
     """
     if not storage.exists(rows.sparkSession, path):
         return replace_partitions(rows, path, column, check_empty=False)
     batch = _stage(rows, column, keys)
     if not batch.partitions:
         return WriteReport()
-    mentioned, added, arrange = batch.rows.select(*keys), batch.rows, gathered
+    stored = read_stored(batch.partitions)
     if batch.has_small_keys:
-        mentioned, added, arrange = F.broadcast(mentioned), gathered(added, column), as_read
-    kept = join_null_safe(read_stored(batch.partitions), mentioned, keys, "left_anti")
-    merged = kept.unionByName(added, allowMissingColumns=True)
+        kept = join_null_safe(stored, F.broadcast(batch.rows.select(*keys)), keys, "left_anti")
+        merged = kept.unionByName(gathered(batch.rows, column), allowMissingColumns=True)
+    else:
+        merged = _upserted_in_ranges(stored, batch.rows, keys)
+    arrange = as_read if batch.has_small_keys or keys[0] == column else gathered
     return replace_partitions(merged, path, column, arrange=arrange, check_empty=False)
 
 
+def _upserted_in_ranges(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace stored rows by the ``rows`` of their key. Any column name may occur, so the marks take free ones."""
+    is_kept, is_new = storable_names(["_is_kept", "_is_new"], taken=[*stored.columns, *rows.columns]).values()
+    old, new = stored.withColumn(is_new, F.lit(False)), rows.withColumn(is_new, F.lit(True))
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .repartitionByRange(*keys)
+        .withColumn(is_kept, F.col(is_new) == F.max(is_new).over(Window.partitionBy(*keys)))
+        .where(F.col(is_kept))
+        .drop(is_new, is_kept)
+    )
+
+
 def fold_into(
     rows: DataFrame, batch_id: int, path: str, column: str, combine: Callable[[DataFrame], DataFrame]
 ) -> WriteReport:

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake import settings
-from meterlake.plans.bronze_upkeep import compact_bronze
+from meterlake.plans.bronze_upkeep import compact_bronze, upsert_readings
 from meterlake.quality.sensors import plausible_ranges
 from meterlake.queries import layers, streams
-from meterlake.schemas import SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
+from meterlake.schemas import READINGS, SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
 from meterlake.sinks import partitions
+from meterlake.sources.tables import read_table
 from tests.support import assert_rows, at, bronze_of, day, reading, rows_of, write_days, write_file
 
 DAYS = [day(number) for number in range(1, 13)]
@@ -103,3 +104,13 @@ def test_sides_are_delivered_without_a_sort(spark, folder, tasks_of):
     pairs, tasks = tasks_of(partial(streams.stream_apparent_power, spark, folder))
     assert_rows(pairs, "volt_amps", [(4,)] * (ROWS // 2))
     assert_written_unsorted(tasks)
+
+
+def test_a_large_upsert_shuffles_stored_rows_once(spark, lake, at_scale, configure, tasks_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    write_days(lake.bronze, [*readings(), *[reading("2024-03-01", "old", None), reading("2024-03-01", "twice")] * 2])
+    changes = bronze_of(spark, [reading(str(one), "new", None) for one in DAYS])
+    _, tasks = tasks_of(partial(upsert_readings, changes, lake.bronze))
+    values = read_table(spark, lake.bronze, READINGS).groupBy("value").count()
+    assert_rows(values, "value count", [("2", ROWS), ("twice", 2), ("new", 12)])
+    assert sum(task.shuffled for task in tasks) < 1.1 * ROWS
