@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.operators.distinct import distinct_in_ranges
 from meterlake.periods import Days, is_among
 from meterlake.plans import bronze_upkeep
 from meterlake.quality.files import inventory, schema_audit
 from meterlake.queries.scratch import bronze_table, lake_with, new_lake, refetched_batch
-from meterlake.schemas import READING_KEY, READINGS, TEXT, schema_of
-from meterlake.sinks.partitions import replace_partitions, salted
+from meterlake.schemas import READING_KEY, READING_ORDER, READINGS, TEXT, schema_of
+from meterlake.sinks.partitions import as_read, gathered, gathered_if_scattered, replace_partitions, salted
 from meterlake.sinks.versioned import publish_days
 from meterlake.sources.day_folders import scan_days
 from meterlake.sources.tables import read_input, read_table, read_text_partitioned
@@ -57,15 +58,18 @@ def partition_replace_concurrent(spark: SparkSession, data_dir: str) -> DataFram
     was published by then and that the reader did not see is not whole.
     """
     path, bronze = new_lake(spark).bronze, bronze_table(spark, data_dir)
-    runs = {"2-cluster": bronze.distinct(), "3-scheduled": refetched_batch(spark, data_dir)}
+    runs = [
+        ("2-cluster", distinct_in_ranges(bronze, READING_ORDER), as_read),
+        ("3-scheduled", refetched_batch(spark, data_dir), gathered),
+    ]
     schema = schema_of(READINGS, run=TEXT)
 
     def day_sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("date", "run").agg(F.count("*").alias(name))
 
-    initial = publish_days(bronze, path, "1-initial")
+    initial = publish_days(bronze, path, "1-initial", arrange=gathered_if_scattered)
     with ThreadPoolExecutor(len(runs)) as pool:
-        writes = [pool.submit(publish_days, rows, path, run_id) for run_id, rows in runs.items()]
+        writes = [pool.submit(publish_days, rows, path, run_id, arrange=arrange) for run_id, rows, arrange in runs]
         quicker = wait(writes, return_when=FIRST_COMPLETED).done.pop().result()
         seen = materialize(day_sizes(read_published(spark, path, schema), "seen"))
         for write in writes:

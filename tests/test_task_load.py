@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlake import settings
 from meterlake.plans.bronze_upkeep import compact_bronze, upsert_readings
 from meterlake.quality.sensors import plausible_ranges
-from meterlake.queries import layers, streams
+from meterlake.queries import layers, streams, upkeep
 from meterlake.schemas import READINGS, SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
 from meterlake.sinks import partitions
 from meterlake.sources.tables import read_table
@@ -114,3 +114,10 @@ def test_a_large_upsert_shuffles_stored_rows_once(spark, lake, at_scale, configu
     values = read_table(spark, lake.bronze, READINGS).groupBy("value").count()
     assert_rows(values, "value count", [("2", ROWS), ("twice", 2), ("new", 12)])
     assert sum(task.shuffled for task in tasks) < 1.1 * ROWS
+
+
+def test_concurrent_runs_shuffle_the_table_once(spark, folder, configure, tasks_of):
+    configure("spark.sql.files.maxPartitionBytes", 256)
+    days, tasks = tasks_of(partial(upkeep.partition_replace_concurrent, spark, folder))
+    assert_rows(days, "run row_count whole_for_reader", [("3-scheduled", 1, True), *[("2-cluster", 400, True)] * 11])
+    assert sum(task.shuffled for task in tasks) < 1.1 * ROWS
