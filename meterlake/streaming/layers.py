@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.times import utc_day
+from meterlake.operators.distinct import distinct_in_ranges
 from meterlake.plans.daily_prices import merge_all_pairs_silver
 from meterlake.plans.electricity_silver import electricity
 from meterlake.plans.sensor_bronze import screened
-from meterlake.schemas import ELECTRICITY_SILVER, INSTANT, TEXT, schema_of
+from meterlake.schemas import ELECTRICITY_SILVER, INSTANT, READING_ORDER, TEXT, schema_of
 from meterlake.sinks.batches import append_batch
 from meterlake.sinks.merge import append_new
 from meterlake.sinks.partitions import append_to_partitions
@@ -78,8 +79,8 @@ def distinct_readings(readings: DataFrame, target_path: str) -> DataStreamWriter
     identity = READING_IDENTITY.names
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        dated = batch.distinct().withColumn("date", utc_day("timestamp"))
-        append_new(dated, target_path, "date", identity)
+        dated = batch.withColumn("date", utc_day("timestamp"))
+        append_new(distinct_in_ranges(dated, READING_ORDER), target_path, "date", identity)
 
     timed = readings.where(F.col("timestamp").isNotNull()).select(*identity)
     return timed.writeStream.foreachBatch(append)

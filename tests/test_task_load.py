@@ -121,3 +121,10 @@ def test_concurrent_runs_shuffle_the_table_once(spark, folder, configure, tasks_
     days, tasks = tasks_of(partial(upkeep.partition_replace_concurrent, spark, folder))
     assert_rows(days, "run row_count whole_for_reader", [("3-scheduled", 1, True), *[("2-cluster", 400, True)] * 11])
     assert sum(task.shuffled for task in tasks) < 1.1 * ROWS
+
+
+def test_a_streams_repeats_are_dropped_in_small_tasks(spark, folder, tasks_of):
+    kept, tasks = tasks_of(partial(streams.stream_dedupe_readings, spark, folder))
+    assert kept.count() == kept.distinct().count() == ROWS
+    assert_written_unsorted(tasks)
+    assert max(task.received for task in tasks if task.shuffled) <= 600
