@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake import settings
 from meterlake.plans.bronze_upkeep import compact_bronze, upsert_readings
+from meterlake.plans.sensor_lake import refresh_layers
 from meterlake.quality.sensors import plausible_ranges
 from meterlake.queries import layers, streams, upkeep
 from meterlake.schemas import READINGS, SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
@@ -128,3 +129,10 @@ def test_a_streams_repeats_are_dropped_in_small_tasks(spark, folder, tasks_of):
     assert kept.count() == kept.distinct().count() == ROWS
     assert_written_unsorted(tasks)
     assert max(task.received for task in tasks if task.shuffled) <= 600
+
+
+def test_a_refresh_of_many_days_sorts_no_readings(spark, lake, tasks_of):
+    write_days(lake.bronze, readings())
+    report, tasks = tasks_of(partial(refresh_layers, spark, lake, DAYS))
+    assert (report.silver.row_count, report.gold.partitions) == (ROWS, tuple(DAYS))
+    assert_written_unsorted(tasks)
