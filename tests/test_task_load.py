@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake import settings
+from meterlake.periods import ALL_DAYS
 from meterlake.plans.bronze_upkeep import compact_bronze, upsert_readings
+from meterlake.plans.electricity_silver import refresh_silver
 from meterlake.plans.sensor_lake import refresh_layers
 from meterlake.quality.sensors import plausible_ranges
 from meterlake.queries import layers, streams, upkeep
@@ -136,3 +138,12 @@ def test_a_refresh_of_many_days_sorts_no_readings(spark, lake, tasks_of):
     report, tasks = tasks_of(partial(refresh_layers, spark, lake, DAYS))
     assert (report.silver.row_count, report.gold.partitions) == (ROWS, tuple(DAYS))
     assert_written_unsorted(tasks)
+
+
+def test_a_run_past_a_damaged_file_sorts_no_readings(spark, lake, tasks_of):
+    write_days(lake.bronze, readings())
+    # The damage is made up for the test.
+    write_file(f"{lake.bronze}/date={DAYS[0]}", READINGS, []).write_bytes(b"")
+    report, tasks = tasks_of(partial(refresh_silver, spark, lake.bronze, lake.silver, ALL_DAYS, verify_pages=True))
+    assert (report.silver.row_count, len(report.skipped_files)) == (ROWS, 1)
+    assert_written_unsorted(tasks)
