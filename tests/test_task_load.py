@@ -147,3 +147,9 @@ def test_a_run_past_a_damaged_file_sorts_no_readings(spark, lake, tasks_of):
     report, tasks = tasks_of(partial(refresh_silver, spark, lake.bronze, lake.silver, ALL_DAYS, verify_pages=True))
     assert (report.silver.row_count, len(report.skipped_files)) == (ROWS, 1)
     assert_written_unsorted(tasks)
+
+
+def test_streamed_silver_sorts_no_readings(spark, folder, tasks_of):
+    silver, tasks = tasks_of(partial(streams.stream_electricity_silver, spark, folder))
+    assert silver.count() == ROWS
+    assert {task.memory for task in tasks if task.written} == {0}
