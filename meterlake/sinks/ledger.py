@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from meterlake import storage
+from meterlake import settings, storage
+from meterlake.operators.lookup import total_bytes
 from meterlake.schemas import DAY, INSTANT, INT, LONG, schema_of
 from meterlake.sources.day_folders import conform
 from meterlake.sources.tables import read_table
@@ -39,9 +40,16 @@ class Ledger:
         return read_table(self.spark, self.path, ENTRIES)
 
     def unprocessed(self, responses: DataFrame) -> DataFrame:
-        """The responses without an entry. Bodies fetched before the oldest of them are not read."""
+        """The responses without an entry. Bodies fetched before the oldest of them are not read.
+
+        If their ids are few enough to broadcast, no body is shuffled.
+        """
         waiting = responses.select("response_id", "fetched_at").join(self.entries(), "response_id", "left_anti")
-        waiting, measured = materialize_and_measure(waiting, oldest=F.min(F.unix_micros("fetched_at")))
+        waiting, measured = materialize_and_measure(
+            waiting, oldest=F.min(F.unix_micros("fetched_at")), size=total_bytes(waiting.schema)
+        )
+        if measured["size"] <= settings.broadcast_bytes(self.spark):
+            waiting = F.broadcast(waiting)
         recent = responses.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(measured["oldest"]).cast(LONG)))
         return recent.join(waiting, "response_id", "left_semi")
 

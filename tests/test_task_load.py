@@ -13,10 +13,11 @@ from meterlake.plans.electricity_silver import refresh_silver
 from meterlake.plans.sensor_lake import refresh_layers
 from meterlake.quality.sensors import plausible_ranges
 from meterlake.queries import layers, streams, upkeep
-from meterlake.schemas import READINGS, SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH
+from meterlake.schemas import READINGS, SENSOR_BRONZE, SENSOR_LEGACY, SENSOR_REFETCH, SERIES_RESPONSES
 from meterlake.sinks import partitions
+from meterlake.sinks.ledger import Ledger
 from meterlake.sources.tables import read_table
-from tests.support import assert_rows, at, bronze_of, day, reading, rows_of, write_days, write_file
+from tests.support import assert_rows, at, bronze_of, day, reading, rows_of, series_response, table, write_days, write_file
 
 DAYS = [day(number) for number in range(1, 13)]
 ROWS = 4800
@@ -119,6 +120,16 @@ def test_a_large_upsert_shuffles_stored_rows_once(spark, lake, at_scale, configu
     assert sum(task.shuffled for task in tasks) < 1.1 * ROWS
 
 
+def test_new_responses_are_picked_without_shuffling_their_bodies(spark, lake, configure, tasks_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    responses = table(spark, SERIES_RESPONSES, [series_response(number, body="{}") for number in (1, 2, 3)])
+    ledger = Ledger.inside(spark, lake.bronze)
+    ledger.record(responses.where("response_id = 2"))
+    waiting, tasks = tasks_of(partial(rows_of, ledger.unprocessed(responses), "response_id", "body"))
+    assert sorted(waiting) == [(1, "{}"), (3, "{}")]
+    assert sum(task.shuffled for task in tasks) == 0
+
+
 def test_concurrent_runs_shuffle_the_table_once(spark, folder, configure, tasks_of):
     configure("spark.sql.files.maxPartitionBytes", 256)
     days, tasks = tasks_of(partial(upkeep.partition_replace_concurrent, spark, folder))
